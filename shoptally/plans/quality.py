@@ -73,7 +73,11 @@ def profile_fields(messages: DataFrame) -> DataFrame:
     json_values.allow_repeated_names(spark)
     payload = F.explode(json_values.parse_value(F.col("msg_value")))
     top_level = spark.sql(
-        "SELECT topic, arrived_at, key, value FROM {payloads}, LATERAL variant_explode(payload)",
+        """
+        SELECT topic, arrived_at, key, value
+        FROM {payloads}, LATERAL variant_explode(payload)
+        WHERE key IS NOT NULL
+        """,
         payloads=messages.select("topic", "arrived_at", payload.alias("payload")),
     )
     # An object is listed once as a field itself and once more to be opened as a parent.

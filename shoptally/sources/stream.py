@@ -55,12 +55,17 @@ class StreamSource(ABC):
     def watermarked(self, rows: DataFrame, time: str, delay_seconds: int = 0) -> DataFrame:
         """`rows` with a watermark on `time` that heartbeats advance as well."""
         delay = f"{delay_seconds + self.disorder_seconds} seconds"
+        is_message = ~F.col("is_heartbeat")
+        # Only a batch with a heartbeat would make these nullable, and saved state has one schema.
+        required = [field.name for field in rows.schema if not field.nullable]
+        nullable = {name: F.when(is_message, F.col(name)) for name in required if name != time}
         return (
             self.with_heartbeats(rows, time)
             .withWatermark(time, delay)
             # No filter is pushed below an observation, so the watermark sees every heartbeat.
             .observe("clock", F.count_if("is_heartbeat").alias("heartbeats"))
-            .where("NOT is_heartbeat")
+            .where(is_message)
+            .withColumns(nullable)
             .drop("is_heartbeat")
         )
 

@@ -1,74 +1,37 @@
-"""Sources on the job's own clock rather than the broker's."""
+"""A source on the job's own clock rather than the broker's."""
 
 import time
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shoptally.sources.replay import Replay
-from shoptally.sources.stream import StreamSource, started
-
-_POLL_SECONDS = 0.1
+from shoptally.schemas import WINDOW_SECONDS
+from shoptally.sources.stream import StreamSource
 
 
 class WallClock(StreamSource):
     """Stamps the messages of another source with the time at which the job takes them up.
 
-    A heartbeat every second moves the watermark, so windows close on time on an idle topic. Spark
-    saves each micro-batch's time in the checkpoint; a retried batch is stamped as before.
+    Every trigger brings a heartbeat that moves the watermark, so windows close on time on an idle
+    topic. Spark saves each micro-batch's time in the checkpoint; a retry is stamped as before.
     """
 
-    def __init__(self, messages: StreamSource):
+    def __init__(self, messages: StreamSource, window_seconds: int = WINDOW_SECONDS):
         self.spark = messages.spark
         self._messages = messages
+        self._window_seconds = window_seconds
 
     def read(self, *topics: str) -> DataFrame:
         return self._messages.read(*topics).withColumn("arrived_at", F.current_timestamp())
 
     def heartbeats(self) -> DataFrame:
-        ticks = self.spark.readStream.format("rate").option("numPartitions", 1).load()
+        reader = self.spark.readStream.format("rate-micro-batch")
+        ticks = reader.options(rowsPerBatch=1, numPartitions=1).load()
         return ticks.select(F.current_timestamp().alias("arrived_at"))
 
     def run(self, *writers: DataStreamWriter) -> list[StreamingQuery]:
-        return self._messages.run(*writers)
-
-
-class ReplayOnWallClock(WallClock):
-    """Feeds a replay to jobs that stay up, then idles until the clock has closed the last window."""
-
-    def __init__(self, replay: Replay, window_seconds: int):
-        super().__init__(replay)
-        self._replay = replay
-        self._window_seconds = window_seconds
-
-    def run(self, *writers: DataStreamWriter) -> list[StreamingQuery]:
-        self._replay.release_step()
-        with started(self.spark, writers, self._replay.query_settings()) as queries:
-            taken_up = max(_first_batch_after(query, 0) for query in queries)
-            while self._replay.release_step():
-                released = time.time()
-                taken_up = max(_first_batch_after(query, released) for query in queries)
-            last_end = (taken_up // self._window_seconds + 1) * self._window_seconds
-            for query in queries:
-                _await_progress(query, lambda done: _seconds(done.eventTime.get("watermark")) >= last_end)
-        return queries
-
-
-def _first_batch_after(query: StreamingQuery, moment: float) -> float:
-    """Wait for a batch that began after `moment`, and so saw all input until then; give its time."""
-    return _seconds(_await_progress(query, lambda done: _seconds(done.timestamp) > moment).timestamp)
-
-
-def _await_progress(query: StreamingQuery, reached):
-    while query.isActive:
-        for progress in query.recentProgress:
-            if reached(progress):
-                return progress
-        time.sleep(_POLL_SECONDS)
-    raise query.exception() or RuntimeError("the query was stopped before its last window closed")
-
-
-def _seconds(iso_time: str | None) -> float:
-    return datetime.fromisoformat(iso_time).timestamp() if iso_time else 0.0
+        """If the messages come to an end, idle until the clock has closed the last window."""
+        finished = self._messages.run(*writers)
+        time.sleep(self._window_seconds - time.time() % self._window_seconds)
+        return finished + self._messages.run(*writers)

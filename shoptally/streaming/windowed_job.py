@@ -25,7 +25,7 @@ from shoptally.sinks.tables import AppendTable
 from shoptally.sinks.topics import Sink, folder_topic
 from shoptally.sources.replay import replay_topics
 from shoptally.sources.stream import StreamSource
-from shoptally.sources.wall_clock import ReplayOnWallClock
+from shoptally.sources.wall_clock import WallClock
 from shoptally.storage import Folder, work_folder
 from shoptally.streaming.batches import each_batch
 
@@ -88,5 +88,5 @@ def wall_clock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "wall-clock")
     results = folder_topic(work / RESULTS_TOPIC)
     with replay_topics(spark, data_dir, *INPUT_TOPICS) as replay:
-        run_windowed_job(ReplayOnWallClock(replay, WINDOW_SECONDS), work, results)
+        run_windowed_job(WallClock(replay), work, results)
     return _read_back(results)
