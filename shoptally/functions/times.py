@@ -25,7 +25,7 @@ def event_time(text: Column) -> Column:
     return F.when(text.rlike(_SENDER_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
-def shifted(time: Column | str, seconds: int) -> Column:
+def shifted(time: Column | str, seconds: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS_PER_SECOND)
 
 

@@ -6,9 +6,9 @@ The sample decides only how evenly the work is spread: every row lands in a bloc
 Cuts use the whole sort order, so even rows that share one timestamp are divided.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptally.session import cluster_width
@@ -18,76 +18,78 @@ BLOCK = "_block"
 
 BLOCK_ROWS_SETTING = "spark.shoptally.minBlockRows"
 DEFAULT_BLOCK_ROWS = 25_000
-MAX_BLOCKS = 32_768
+MAX_CUTS = 16_384
 _BLOCKS_PER_TASK = 8
 _SAMPLES_PER_BLOCK = 8
+_TO_THE_MICROSECOND = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
 class Blocks:
     """The places at which the large groups of `rows` are cut along `order`.
 
-    There are never more than `MAX_BLOCKS` cuts in all, which bounds everything that is broadcast.
+    The cuts, never more than `MAX_CUTS`, become a constant of the plan. A task that is run again
+    after a failure therefore puts every row into the same block as before.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        # Without keys all rows are one group. The optimizer must not see that as a constant, or
-        # it would turn the hash joins on it into nested loops.
-        self.group = F.struct(*keys) if keys else F.size(F.array(order[0]))
-        self._place = F.struct(*order)
-        self._cuts, self._most_cuts = self._choose_cuts(rows)
-
-    @property
-    def any_hot(self) -> bool:
-        return self._most_cuts > 0
+        # Keys whose hashes collide merely share their cuts.
+        self.key_hash = F.xxhash64(*keys, F.lit(0))
+        self._place = F.struct(self.key_hash.alias("key_hash"), *order)
+        places = rows.select(self._place.alias("place"))
+        cuts, self._cut_count, hot_hashes = _choose_cuts(places)
+        place_type = places.schema["place"].dataType.simpleString()
+        self._cuts = F.from_json(F.lit(cuts), f"array<{place_type}>", _TO_THE_MICROSECOND)
+        self.any_hot = self._cut_count > 0
+        self.is_hot = self.key_hash.isin(hot_hashes)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add `BLOCK`: 0, 1, 2 ... along the order for a hot key, null for any other key."""
+        """Add `BLOCK`: a number that rises along the order for a hot key, null for any other."""
         if not self.any_hot:
             return rows.withColumn(BLOCK, F.lit(None).cast("int"))
-        rows = self._with_cuts(rows).withColumns(
-            {"_place": self._place, BLOCK: F.when(F.col("_cuts").isNotNull(), 0)}
-        )
-        # A binary search, unrolled so that it stays in generated code.
-        for bit in reversed(range(self._most_cuts.bit_length())):
-            ahead = f"{BLOCK} + {1 << bit}"
-            rows = rows.withColumn(
-                BLOCK, F.expr(f"IF(get(_cuts, {ahead} - 1) <= _place, {ahead}, {BLOCK})")
-            )
-        return rows.drop("_cuts", "_place")
+        block = self._count_cuts(self._place, lambda cut, place: cut <= place)
+        return rows.withColumn(BLOCK, F.when(self.is_hot, block))
 
     def replicate(self, per_key: DataFrame) -> DataFrame:
         """Add `BLOCK` to a table with the same keys, repeating a hot key's row for each block."""
-        blocks = F.sequence(F.lit(0), F.array_size("_cuts"))
-        return self._with_cuts(per_key).withColumn(BLOCK, F.explode_outer(blocks)).drop("_cuts")
-
-    def _with_cuts(self, rows: DataFrame) -> DataFrame:
-        grouped = rows.withColumn("_group", self.group)
-        return grouped.join(F.broadcast(self._cuts), "_group", "left").drop("_group")
-
-    def _choose_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
-        spark = rows.sparkSession
-        block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-        budget = min(MAX_BLOCKS, _BLOCKS_PER_TASK * cluster_width(spark)) * _SAMPLES_PER_BLOCK
-        places = rows.select(self.group.alias("_group"), self._place.alias("_place"))
-        with cached(places.sample(min(1.0, _SAMPLES_PER_BLOCK / block_rows), seed=1)) as sample:
-            size = sample.count()
-            if size < 2 * _SAMPLES_PER_BLOCK:
-                return None, 0
-            cuts = (
-                sample.sample(min(1.0, budget / size), seed=2)
-                .limit(budget)
-                .groupBy("_group")
-                .agg(F.filter(F.sort_array(F.collect_list("_place")), _is_cut).alias("_cuts"))
-                .where("size(_cuts) > 0")
-                .toArrow()
+        first = self._count_cuts(self.key_hash, lambda cut, key_hash: cut.key_hash < key_hash)
+        last = self._count_cuts(self.key_hash, lambda cut, key_hash: cut.key_hash <= key_hash)
+        return per_key.withColumn(BLOCK, F.explode_outer(F.when(self.is_hot, F.sequence(first, last))))
+
+    def _count_cuts(self, probe: Column, precedes: Callable[[Column, Column], Column]) -> Column:
+        """How many of the sorted cuts precede `probe`: a binary search."""
+        strides = F.lit([1 << bit for bit in reversed(range(self._cut_count.bit_length()))])
+
+        def advance(search: Column, stride: Column) -> Column:
+            ahead = search.found + stride
+            passed = precedes(F.get(self._cuts, ahead - 1), search.probe)
+            return F.when(passed, search.withField("found", ahead)).otherwise(search)
+
+        start = F.struct(F.lit(0).alias("found"), probe.alias("probe"))
+        return F.aggregate(strides, start, advance).found
+
+
+def _choose_cuts(places: DataFrame) -> tuple[str, int, list[int]]:
+    """The sorted cuts as JSON, their number and the hashes of the keys that have any."""
+    spark = places.sparkSession
+    block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    budget = min(MAX_CUTS, _BLOCKS_PER_TASK * cluster_width(spark)) * _SAMPLES_PER_BLOCK
+    number = F.row_number().over(Window.partitionBy("place.key_hash").orderBy("place"))
+    with cached(places.sample(min(1.0, _SAMPLES_PER_BLOCK / block_rows), seed=1)) as sample:
+        size = sample.count()
+        if size < 2 * _SAMPLES_PER_BLOCK:
+            return "[]", 0, []
+        return (
+            sample.sample(min(1.0, budget / size), seed=2)
+            .limit(budget)
+            .withColumn("number", number)
+            .where(F.col("number") % _SAMPLES_PER_BLOCK == 0)
+            .agg(
+                F.to_json(F.sort_array(F.collect_list("place")), _TO_THE_MICROSECOND),
+                F.count("*"),
+                F.collect_set("place.key_hash"),
             )
-        if cuts.num_rows == 0:
-            return None, 0
-        return spark.createDataFrame(cuts), max(len(group) for group in cuts["_cuts"])
-
-
-def _is_cut(_: Column, index: Column) -> Column:
-    return (index + 1) % _SAMPLES_PER_BLOCK == 0
+            .first()
+        )
 
 
 def join_lookup(
@@ -95,7 +97,8 @@ def join_lookup(
 ) -> DataFrame:
     """Join `rows` to a `lookup` of any size that has one row per key, salting the hot keys.
 
-    The rows of a hot key are divided along `spread_by`. A null key matches a null key.
+    The rows of a hot key are divided along `spread_by`. The keys have the same types on both sides,
+    and a null key matches a null key.
     """
     blocks = Blocks(rows, keys, spread_by)
     on = list(keys)

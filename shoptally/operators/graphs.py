@@ -1,28 +1,33 @@
-"""Graph algorithms as joins and aggregates. Lineage is cut by writing to shared storage."""
+"""Graph algorithms as joins and aggregates. Lineage is cut by writing to shared storage.
+
+What a hub receives is combined within each task before the shuffle. Its many outgoing edges meet
+the values in a plain join, which adaptive execution broadcasts or splits by their measured size.
+"""
 
 import itertools
-import math
+from collections.abc import Iterator
+from contextlib import AbstractContextManager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptally.session import settings
 from shoptally.storage import materialize, scratch_folder
 
-_STEPS_PER_CHECK = 10
+_STEPS_PER_CHECK = 8
+_MOST_CHECKS = 100
+_SMALL_GRAPH_EDGES = 400_000
+_EDGES_PER_TASK = 25_000
 
 
-def propagate(edges: DataFrame, values: DataFrame, base: DataFrame, steps: int = 1) -> DataFrame:
-    """Give each node its `base` plus the weighted `values` of its sources, `steps` times over.
+def walk(edges: DataFrame, gains: DataFrame, steps: int) -> DataFrame:
+    """What each node gathers in `steps`: its own gain plus the weighted result of its sources.
 
-    `edges` has source, target and weight; `values`, `base` and the result have node and value.
-    What a hub receives is summed within each task; its many outgoing edges are divided by
-    adaptive skew handling.
+    `edges` is a stored table of source, target and weight; `gains` and the result have node and value.
     """
-    for _ in range(steps):
-        sent = edges.join(values.toDF("source", "value"), "source")
-        received = sent.selectExpr("target AS node", "weight * value AS value")
-        values = received.unionByName(base).groupBy("node").agg(F.sum("value").alias("value"))
-    return values
+    with _loop_settings(edges):
+        return materialize(_propagate(edges, gains, gains, steps - 1))
 
 
 def page_rank(
@@ -30,62 +35,123 @@ def page_rank(
 ) -> DataFrame:
     """The weighted PageRank (node, value) of all `nodes`, each within `tolerance` of its own value.
 
-    The weights of a node's outgoing edges add up to 1; a node without any passes its score to all.
+    Both inputs are stored tables. The weights of a node's outgoing edges add up to 1; a node without
+    any passes its score to all.
 
     At the solution every node holds the same amount more than it receives over edges. If that
     surplus varies by a fraction e, no score is off by more than about 2e, which gives a stopping
     rule that holds for the smallest scores too.
     """
-    size = nodes.count()
+    # A loop on a node only scales its score. Taking loops out makes the rest converge much sooner.
+    loops = edges.where("source = target").select("source", (1 - F.col("weight") * damping).alias("kept"))
+    kept = F.coalesce("kept", F.lit(1))
+    onward = edges.where("source != target").join(loops, "source", "left")
+    onward = onward.select("source", "target", (F.col("weight") * damping / kept).alias("weight"))
+
     scores = nodes.select("node", F.lit(1.0).alias("value"))
-    if size == 0:
+    if nodes.isEmpty():
         return scores
-    edges = edges.withColumn("weight", F.col("weight") * damping)
-    enough_steps = math.log(tolerance * (1 - damping) / (4 * size), damping)
-    with scratch_folder(nodes.sparkSession, "page-rank") as scratch:
-        for steps in itertools.count(0, _STEPS_PER_CHECK):
-            balance = propagate(edges, scores, scores.withColumn("value", -F.col("value")))
-            least, surplus, most = balance.agg(-F.max("value"), -F.avg("value"), -F.min("value")).first()
-            deviation = max(most - surplus, surplus - least) / surplus
-            if deviation <= tolerance / (2 + tolerance) or steps >= 2 * enough_steps:
-                break
+    with scratch_folder(nodes.sparkSession, "page-rank") as scratch, _loop_settings(edges):
+        onward = materialize(onward, scratch)
+        for _ in range(_MOST_CHECKS):
+            surplus, deviation = _surplus(onward, scores)
+            if deviation <= tolerance / (2 + tolerance):
+                scores = scores.join(loops.withColumnRenamed("source", "node"), "node", "left")
+                scores = materialize(scores.select("node", (F.col("value") / kept).alias("value")))
+                return scores.withColumn("value", F.col("value") / scores.agg(F.sum("value")).scalar())
             base = nodes.select("node", F.lit(surplus).alias("value"))
-            scores = materialize(propagate(edges, scores, base, _STEPS_PER_CHECK), scratch)
-        total = scores.agg(F.sum("value")).first()[0]
-        return materialize(scores.withColumn("value", F.col("value") / total))
+            scores = materialize(_propagate(onward, scores, base, _STEPS_PER_CHECK), scratch)
+    raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance}")
+
+
+def _propagate(edges: DataFrame, values: DataFrame, base: DataFrame, steps: int) -> DataFrame:
+    """Give each node its `base` plus the weighted `values` of its sources, `steps` times over."""
+    for _ in range(steps):
+        values = _sent(edges, values).union(base).groupBy("node").agg(F.sum("value").alias("value"))
+    return values
+
+
+def _sent(edges: DataFrame, values: DataFrame) -> DataFrame:
+    sources = values.toDF("source", "value")
+    return edges.join(sources, "source").selectExpr("target AS node", "weight * value AS value")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """A (node, component) row for each end of the undirected `links` (a, b).
+def _surplus(edges: DataFrame, scores: DataFrame) -> tuple[float, float]:
+    """What a node holds beyond what it receives on average, and the greatest relative deviation."""
+    least, mean, most = (
+        scores.union(_sent(edges, scores).selectExpr("node", "-value"))
+        .groupBy("node")
+        .agg(F.sum("value").alias("surplus"))
+        .agg(F.min("surplus"), F.avg("surplus"), F.max("surplus"))
+        .first()
+    )
+    return mean, max(most - mean, mean - least) / mean
+
+
+def connected_components(links: DataFrame, few_links: int = 50_000) -> DataFrame:
+    """A (node, component) row for each end of the undirected `links` (a, b), a stored table.
 
     Each pass merges every node into the neighbour that comes first in a fresh random order. That
     shrinks any graph by a constant factor, so even a long chain takes only logarithmically many
-    passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Once no more
+    than `few_links` are left, a union-find saves the last dozen passes.
     """
     with scratch_folder(links.sparkSession, "components") as scratch:
         passes = []
         for seed in itertools.count():
             merged = materialize(_merge_neighbours(links, seed), scratch)
             passes.append(merged.selectExpr("stack(2, a, new_a, b, new_b) AS (node, component)").distinct())
-            remaining = merged.where("new_a != new_b")
-            if remaining.isEmpty():
+            links = merged.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+            links = links.where("a != b").distinct()
+            if links.count() <= few_links:
                 break
-            links = remaining.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
-        components = passes.pop()
+        components = _union_find(links)
         for earlier in reversed(passes):
-            components = earlier.join(components.toDF("component", "final"), "component", "left").select(
-                "node", F.coalesce("final", "component").alias("component")
-            )
+            relabelled = earlier.join(components.toDF("component", "final"), "component", "left")
+            components = relabelled.select("node", F.coalesce("final", "component").alias("component"))
         return materialize(components)
 
 
+def _union_find(links: DataFrame) -> DataFrame:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents, schema = {}, None
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            schema = batch.schema
+            for a, b in zip(*batch.to_pydict().values(), strict=True):
+                parents[root(a)] = root(b)
+        if parents:
+            yield pa.record_batch([list(parents), [root(node) for node in parents]], schema=schema)
+
+    return links.repartition(1).mapInArrow(label, links.schema).toDF("node", "component")
+
+
 def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
     """Add to each link the nodes `new_a` and `new_b` into which its ends are merged."""
-    first_end = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab"))
+    ends = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab")
     chosen = (
-        links.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("choice"))
+        links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("choice"))
         .groupBy("node")
         .agg(F.min("choice")["node"])
     )
     return links.join(chosen.toDF("a", "new_a"), "a").join(chosen.toDF("b", "new_b"), "b")
+
+
+def _loop_settings(edges: DataFrame) -> AbstractContextManager:
+    """Plan the steps over a small graph once: planning each anew would take longer than running it."""
+    edge_count = edges.count()
+    fixed_plan = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": str(2 + edge_count // _EDGES_PER_TASK),
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
+    }
+    return settings(edges.sparkSession, fixed_plan if edge_count <= _SMALL_GRAPH_EDGES else {})

@@ -12,6 +12,8 @@ from shoptally.functions import money, times
 from shoptally.operators import history, parsing
 from shoptally.schemas import EVENT_TYPE_COUNT, METRIC_KEY, USER_TOTAL_SPEND, WINDOW_SECONDS
 
+TOTALS_SCHEMA = f"metric STRING, metric_key STRING, records BIGINT, spend {money.TOTAL_TYPE}"
+
 
 def contributions(events: DataFrame, purchases: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per event (needs `event_type`) and per purchase (needs `user_id` and `amount`)."""
@@ -47,6 +49,17 @@ def totals(rows: DataFrame, *by: Column | str, **extra: Column) -> DataFrame:
     )
 
 
+def as_totals(rows: DataFrame) -> DataFrame:
+    """Each contribution as the totals of one record, to be added to totals from elsewhere."""
+    return rows.withColumns({"records": F.lit(1), "spend": F.col("amount")})
+
+
+def add_up(partial_totals: DataFrame, *extra: Column) -> DataFrame:
+    """One row of totals per metric and key, with any `extra` aggregates."""
+    sums = (F.sum(name).alias(name) for name in ("records", "spend"))
+    return partial_totals.groupBy(*METRIC_KEY).agg(*sums, *extra)
+
+
 def metric_value() -> Column:
     """What a row of totals reports: the count of an event type or the spend of a user."""
     return (

@@ -8,7 +8,7 @@ blocks of a hot key together from one summary row each.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptally.operators.blocks import BLOCK, Blocks
@@ -41,6 +41,11 @@ def total(value: Column | str, exclusive: bool = False) -> Running:
     return Running(value, F.sum, lambda a, b: F.coalesce(a + b, a, b), exclusive)
 
 
+def count() -> Running:
+    """The number of rows so far, the row itself included."""
+    return total(F.lit(1))
+
+
 def highest(value: Column | str, exclusive: bool = False) -> Running:
     """The greatest value so far."""
     return Running(value, F.max, F.greatest, exclusive)
@@ -72,48 +77,45 @@ def scan(
     """
     blocks = Blocks(rows, keys, order)
     direction = F.desc if descending else F.asc
-    rows = blocks.assign(rows)
     # Spark sorts fastest on a leading column whose first bytes differ, which ids rarely do.
-    block_hash = F.xxhash64(blocks.group, BLOCK)
+    block_hash = F.xxhash64(blocks.key_hash, BLOCK)
     in_block = Window.partitionBy(block_hash, *keys, BLOCK).orderBy(*map(direction, order))
     values = {
-        name: running.accumulate(running.value).over(
-            in_block.rowsBetween(Window.unboundedPreceding, -1 if running.exclusive else 0)
-        )
+        name: running.accumulate(running.value).over(_so_far(in_block, running.exclusive))
         for name, running in columns.items()
     }
-    scanned = rows.withColumns(values)
+    scanned = blocks.assign(rows).withColumns(values)
     if not blocks.any_hot:
         return scanned.drop(BLOCK)
 
-    # One row per block of a hot key, so at most twice `MAX_BLOCKS` rows are broadcast.
+    # One row per block of a hot key, so at most twice `MAX_CUTS` rows are broadcast.
+    block_id = F.struct(*keys, BLOCK)
     place = F.struct(*order)
     summaries = (
-        rows.where(F.isnotnull(BLOCK))
-        .groupBy(blocks.group.alias("_group"), BLOCK)
+        blocks.assign(rows.where(blocks.is_hot))
+        .groupBy(*keys, BLOCK)
         .agg(*(running.summary(place, descending).alias(name) for name, running in columns.items()))
     )
-    earlier_blocks = (
-        Window.partitionBy("_group")
-        .orderBy(direction(BLOCK))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = _so_far(Window.partitionBy(blocks.key_hash, *keys).orderBy(direction(BLOCK)), True)
+    opening = F.struct(
+        *(running.accumulate(name).over(earlier_blocks).alias(name) for name, running in columns.items())
     )
-    openings = {
-        f"_opening_{name}": running.accumulate(name).over(earlier_blocks)
-        for name, running in columns.items()
-    }
+    openings = summaries.select(block_id.alias("_id"), opening.alias("_opening"))
     stitched = {
-        name: running.combine(F.col(f"_opening_{name}"), F.col(name))
-        for name, running in columns.items()
+        name: running.combine(F.col("_opening")[name], F.col(name)) for name, running in columns.items()
     }
     return (
-        scanned.withColumn("_group", blocks.group)
-        .join(F.broadcast(summaries.withColumns(openings).drop(*columns)), ["_group", BLOCK], "left")
+        scanned.withColumn("_id", block_id)
+        .join(F.broadcast(openings), "_id", "left")
         .withColumns(stitched)
-        .drop("_group", BLOCK, *openings)
+        .drop("_id", "_opening", BLOCK)
     )
 
 
+def _so_far(window: WindowSpec, exclusive: bool) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
+
+
 def fold(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, combine: Combine
 ) -> DataFrame:

@@ -66,15 +66,16 @@ def blank_unless_of_type(messages: DataFrame, *types: str) -> DataFrame:
     return messages.withColumn("msg_value", F.when(json.may_spell(value, *types), value))
 
 
+def event_types(messages: DataFrame, *other_fields: str) -> DataFrame:
+    """Running dialect: add the `event_type` under which a message is counted."""
+    counted_as = F.when(F.col("readable"), or_unknown("event_type")).otherwise(PARSE_ERROR)
+    return decode(messages, "event_type", *other_fields).withColumn("event_type", counted_as)
+
+
 def parse_events(messages: DataFrame) -> DataFrame:
     """Running dialect: add `user_id`, `event_type` and `ts_text`, none of them ever null."""
-    event_type = F.when(F.col("readable"), or_unknown("event_type")).otherwise(PARSE_ERROR)
-    return decode(messages, "user_id", "event_type", "timestamp").withColumns(
-        {
-            "user_id": or_unknown("user_id"),
-            "event_type": event_type,
-            "ts_text": F.coalesce("timestamp", times.iso_text("arrived_at")),
-        }
+    return event_types(messages, "user_id", "timestamp").withColumns(
+        {"user_id": or_unknown("user_id"), "ts_text": F.coalesce("timestamp", times.iso_text("arrived_at"))}
     )
 
 

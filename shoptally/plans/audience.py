@@ -76,7 +76,7 @@ def link_users(events: DataFrame) -> DataFrame:
         .where(F.col("users").between(2, MAX_USERS_PER_ADDRESS))
     )
     links = uses.join(shared, "ip").selectExpr("user_id AS a", "first_user AS b").where("a != b")
-    components = graphs.connected_components(links).toDF("user_id", "component")
+    components = graphs.connected_components(materialize(links)).toDF("user_id", "component")
     groups = components.groupBy("component").agg(
         F.min("user_id").alias("group_id"), F.count("*").alias("group_size")
     )

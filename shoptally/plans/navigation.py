@@ -34,8 +34,8 @@ def click_rates(events: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
-def page_steps(events: DataFrame) -> DataFrame:
-    """`transitions` and `mean_seconds` per (from_page, to_page) within sessions.
+def single_steps(events: DataFrame) -> DataFrame:
+    """Each page view as a step of its user within a session: from_page, to_page and `seconds` between.
 
     A session's first view has a null `from_page`, so every viewed page occurs as a `to_page`.
     """
@@ -46,19 +46,22 @@ def page_steps(events: DataFrame) -> DataFrame:
         from_page=ordered.previous("page"),
         left_at=ordered.previous("event_time"),
     )
-    return views.groupBy("from_page", F.col("page").alias("to_page")).agg(
-        F.count("*").alias("transitions"),
-        F.avg(times.seconds_between("left_at", "event_time")).alias("mean_seconds"),
-    )
+    seconds = times.seconds_between("left_at", "event_time")
+    return views.select("user_id", "from_page", F.col("page").alias("to_page"), seconds.alias("seconds"))
+
+
+def page_steps(events: DataFrame) -> DataFrame:
+    """`transitions` and `mean_seconds` of the single steps per (from_page, to_page)."""
+    steps = single_steps(events).groupBy("from_page", "to_page")
+    return steps.agg(F.count("*").alias("transitions"), F.avg("seconds").alias("mean_seconds"))
 
 
 def with_shares(steps: DataFrame) -> DataFrame:
-    """The steps between two pages, with their `share` of all that leave the first."""
+    """The stored steps between two pages, with their `share` of all that leave the first."""
     steps = steps.where("from_page IS NOT NULL")
     leaving = steps.groupBy("from_page").agg(F.sum("transitions").alias("leaving"))
-    return join_lookup(steps, leaving, ["from_page"], ["to_page"], "inner").selectExpr(
-        "from_page", "to_page", "transitions", "transitions / leaving AS share", "mean_seconds"
-    )
+    joined = join_lookup(steps, leaving, ["from_page"], ["to_page"], "inner")
+    return joined.withColumn("share", F.col("transitions") / F.col("leaving")).drop("leaving")
 
 
 def rank_pages(events: DataFrame) -> DataFrame:
@@ -112,7 +115,7 @@ def purchase_chances(events: DataFrame, activity: DataFrame, steps: int = 10) ->
         .selectExpr("next_page AS source", "page AS target", "views / view_count AS weight")
     )
     first_step = pages.selectExpr("page AS node", "buys_next AS value")
-    chances = graphs.propagate(materialize(edges), first_step, first_step, steps - 1)
+    chances = graphs.walk(materialize(edges), first_step, steps)
     return pages.select("page", "view_count").join(chances.toDF("page", "purchase_probability"), "page")
 
 
@@ -140,7 +143,8 @@ def page_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, share and mean time of every step from one page to the next."""
-    return with_shares(materialize(page_steps(archive.events(spark, data_dir))))
+    steps = with_shares(materialize(page_steps(archive.events(spark, data_dir))))
+    return steps.select("from_page", "to_page", "transitions", "share", "mean_seconds")
 
 
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:

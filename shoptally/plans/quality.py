@@ -169,8 +169,8 @@ def profile_delays(events: DataFrame, activity: DataFrame) -> DataFrame:
 
 def message_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages of each topic break each of the senders' rules."""
-    events = parsing.type_events(archive.messages(spark, data_dir, EVENTS_TOPIC))
-    activity = parsing.type_activity(archive.messages(spark, data_dir, ACTIVITY_TOPIC))
+    events = parsing.type_events(archive.messages_to_parse(spark, data_dir, EVENTS_TOPIC))
+    activity = parsing.type_activity(archive.messages_to_parse(spark, data_dir, ACTIVITY_TOPIC))
     return check_rules(events, EVENTS_TOPIC, event_rules()).union(
         check_rules(activity, ACTIVITY_TOPIC, activity_rules())
     )
@@ -178,7 +178,7 @@ def message_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift: every field that messages carry, with its JSON kinds and when it was seen."""
-    return profile_fields(archive.messages(spark, data_dir, *INPUT_TOPICS))
+    return profile_fields(archive.messages_to_parse(spark, data_dir, *INPUT_TOPICS))
 
 
 def event_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +188,7 @@ def event_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dialect_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the running and the windowed job disagree about a user's spend."""
-    return reconcile_dialects(archive.messages(spark, data_dir, ACTIVITY_TOPIC))
+    return reconcile_dialects(archive.messages_to_parse(spark, data_dir, ACTIVITY_TOPIC))
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:

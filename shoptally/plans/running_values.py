@@ -13,7 +13,7 @@ from shoptally.storage import materialize
 def running_counts(events: DataFrame) -> DataFrame:
     """Each record with the number of records of its type that have arrived up to it."""
     keyed = events.withColumn("event_type", parsing.or_unknown("event_type"))
-    counted = ordered.scan(keyed, ["event_type"], RECORD_ORDER, running_count=ordered.total(F.lit(1)))
+    counted = ordered.scan(keyed, ["event_type"], RECORD_ORDER, running_count=ordered.count())
     return counted.select("record_id", "event_type", "running_count")
 
 
@@ -66,4 +66,4 @@ def running_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_count_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """10-second counts of the event topic without gaps, so that charts show outages as zeros."""
-    return dense_counts(archive.messages(spark, data_dir, EVENTS_TOPIC))
+    return dense_counts(archive.messages_to_parse(spark, data_dir, EVENTS_TOPIC))

@@ -10,19 +10,19 @@ from shoptally.sources import archive
 
 def parse_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event message as the running job sees it: with defaults, or as a parse error."""
-    events = parsing.parse_events(archive.messages(spark, data_dir, EVENTS_TOPIC))
+    events = parsing.parse_events(archive.messages_to_parse(spark, data_dir, EVENTS_TOPIC))
     return events.select(*POSITION, "user_id", "event_type", "ts_text")
 
 
 def parse_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every activity message as the running job sees it: user, type and purchase amount."""
-    activity = parsing.parse_activity(archive.messages(spark, data_dir, ACTIVITY_TOPIC))
+    activity = parsing.parse_activity(archive.messages_to_parse(spark, data_dir, ACTIVITY_TOPIC))
     return activity.select(*POSITION, "user_id", "activity_type", F.col("amount").cast("double"))
 
 
 def declared_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable event messages, which SQL can afterwards query as `user_events`."""
-    events = parsing.declare_events(archive.messages(spark, data_dir, EVENTS_TOPIC))
+    events = parsing.declare_events(archive.messages_to_parse(spark, data_dir, EVENTS_TOPIC))
     events.select(*POSITION, *parsing.EVENT_TEXT, "proc_time", "event_time").createOrReplaceTempView(
         "user_events"
     )
@@ -31,7 +31,7 @@ def declared_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def declared_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable activity messages. SQL can query them as `user_activity`, with `details` nested."""
-    activity = parsing.declare_activity(archive.messages(spark, data_dir, ACTIVITY_TOPIC))
+    activity = parsing.declare_activity(archive.messages_to_parse(spark, data_dir, ACTIVITY_TOPIC))
     header = (*POSITION, *parsing.ACTIVITY_TEXT)
     activity.select(*header, "details", "proc_time").createOrReplaceTempView("user_activity")
     return spark.table("user_activity").select(*header, "details.*", "proc_time")

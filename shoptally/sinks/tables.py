@@ -16,14 +16,28 @@ from shoptally.storage import Folder, OwnFolder
 
 
 class _Table:
-    """A folder of `batch=<label>` subfolders, each optionally divided by one more column."""
+    """A folder of `batch=<label>` subfolders, each optionally divided by one more column.
 
-    def __init__(self, folder: Folder, schema: StructType | str, divided_by: str | None = None):
+    Rows are shuffled to give each division few files, unless there are only `few_divisions` anyway.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType | str,
+        divided_by: str | None = None,
+        few_divisions: bool = False,
+    ):
         self.folder = folder
         self.schema = StructType.fromDDL(schema if isinstance(schema, str) else schema.simpleString())
         self._divided_by = divided_by
+        self._few_divisions = few_divisions
         self._written: dict[str, OwnFolder] = {}
 
+    def is_empty(self) -> bool:
+        """Has no batch been stored yet?"""
+        return not self._labels()
+
     def _labels(self) -> list[str]:
         return [name.removeprefix("batch=") for name in self.folder.names("batch=")]
 
@@ -32,8 +46,8 @@ class _Table:
 
     def _publish(self, rows: DataFrame, label: str) -> OwnFolder:
         rows = rows.to(self.schema)
-        if self._divided_by:
-            # Few files per division, while a large division is still written by many tasks.
+        if self._divided_by and not self._few_divisions:
+            # Unlike a repartition, this still has a large division written by many tasks.
             rows = rows.hint("rebalance", self._divided_by)
         hidden = self.folder.fresh("_writing")
         rows.write.option("timeZone", "UTC").parquet(hidden.path, partitionBy=self._divided_by)
@@ -102,7 +116,7 @@ class KeyedTable(_Table):
 
     _WHOLE = "-whole"
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], merge_every: int = 10):
+    def __init__(self, folder: Folder, schema: StructType | str, keys: Sequence[str], merge_every: int = 10):
         super().__init__(folder, schema)
         self.keys = list(keys)
         self._merge_every = merge_every
@@ -120,13 +134,18 @@ class KeyedTable(_Table):
         if label.endswith(self._WHOLE):
             self._forget_before(current[0])
 
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The table as of now or as batch `before` found it; `only` names the keys to look up."""
-        versions = self._versions(self._current(before))
-        if only is not None:
+    def read(self) -> DataFrame:
+        return self._newest(self._versions(self._current()))
+
+    def prepend_to(self, rows: DataFrame, before: int) -> DataFrame:
+        """`rows` plus the stored row of each of their keys, as batch `before` first found it."""
+        labels = self._current(before)
+        stored = self._versions(labels)
+        if labels:
             key = F.struct(*self.keys)
-            versions = versions.join(only.select(key.alias("_key")), key == F.col("_key"), "semi")
-        return self._newest(versions)
+            wanted = rows.select(*self.keys).distinct().select(key.alias("_key"))
+            stored = self._newest(stored.join(wanted, key == F.col("_key"), "semi"))
+        return rows.unionByName(stored.drop("batch"), allowMissingColumns=True)
 
     def _current(self, before: int | None = None) -> list[str]:
         """The last whole copy and the batches after it."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shoptally.sources.stream import StreamSource, await_all, started
+from shoptally.sources.stream import StreamSource, run_together
 
 
 @dataclass
@@ -44,9 +44,7 @@ class KafkaSource(StreamSource):
             trigger = {"availableNow": True}
         else:
             trigger = {"processingTime": f"{self.trigger_seconds} seconds"}
-        with started(self.spark, [writer.trigger(**trigger) for writer in writers], {}) as queries:
-            await_all(queries)
-        return queries
+        return run_together(self.spark, [writer.trigger(**trigger) for writer in writers], {})
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

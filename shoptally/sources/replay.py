@@ -1,18 +1,16 @@
-"""Replaying an archived table as a stream, to reprocess it with the jobs that run live.
+"""Replaying archived tables as a stream, to reprocess them with the jobs that run live.
 
-The rows of a table lie in no order, so they are first copied into *steps*: consecutive ranges of
-arrival time, each of many files. One step at a time is moved into the folder that Spark's file
-source watches, and the job is run until it has caught up. Each step is thus one micro-batch, and
-the job resumes from its checkpoint for the next. The last step comes with a heartbeat from the
-far future, which closes whatever is still open.
+The rows of a table lie in no order, but a micro-batch must not bring arrivals from before the last
+one. So topics that fit into one micro-batch are read where they lie, and anything larger is first
+copied into *steps*: consecutive ranges of arrival time, each of many files. The last micro-batch
+comes with a heartbeat from the far future, which closes whatever is still open.
 """
 
-from __future__ import annotations
-
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +20,15 @@ from pyspark.sql.types import TimestampType
 from shoptally.functions.times import epoch_micros
 from shoptally.session import cluster_width
 from shoptally.sources import archive
-from shoptally.sources.stream import StreamSource, await_all, started
+from shoptally.sources.stream import StreamSource, run_together
 from shoptally.storage import OwnFolder, scratch_folder
 
 MIN_STEPS_SETTING = "spark.shoptally.replay.minSteps"
 END_OF_INPUT = datetime(9000, 1, 1, tzinfo=UTC)
 
-_DEFAULT_MIN_STEPS = 2
-_FEWEST_ROWS_PER_TASK = 5_000
 _MOST_ROWS_PER_TASK = 1_000_000
+_FEWEST_ROWS_PER_FILE = 5_000
+_FEWEST_ROWS_PER_STATE_PARTITION = 20_000
 # With more steps than this, letting every task write to every step would leave tiny files.
 _MOST_STEPS_WITHOUT_SHUFFLE = 8
 
@@ -45,33 +43,81 @@ _MOUNTED_FILE_SYSTEM_SETTINGS = {
 
 
 class Replay(StreamSource):
-    """A finite stream of `rows` in the order of column `by`, staged in `folder`.
+    """A finite stream in micro-batches of about `step_rows`, with its own files in `folder`."""
+
+    def __init__(self, folder: OwnFolder, step_rows: float):
+        self.spark = folder.spark
+        self._beats = folder / "heartbeats"
+        self._step_rows = step_rows
+
+    def heartbeats(self) -> DataFrame:
+        return self.spark.readStream.schema("arrived_at TIMESTAMP").parquet(self._beats.create().path)
+
+    def _tasks(self, fewest_rows_each: int) -> int:
+        """Among how many tasks to share a step."""
+        busy_cores = min(self.spark.sparkContext.defaultParallelism, self._step_rows / fewest_rows_each)
+        return math.ceil(max(1, busy_cores, self._step_rows / _MOST_ROWS_PER_TASK))
+
+    def _signal_end(self) -> None:
+        if self._beats.exists() and not self._beats.names("part-"):
+            beat = self.spark.range(1, numPartitions=1).select(F.lit(END_OF_INPUT).alias("arrived_at"))
+            beat.write.mode("append").parquet(self._beats.path)
+
+    def _catch_up(self, writers: Sequence[DataStreamWriter], flush: bool) -> list[StreamingQuery]:
+        """Process what is visible. Without `flush`, the next step emits what this one has closed."""
+        overrides = {
+            "spark.sql.shuffle.partitions": str(self._tasks(_FEWEST_ROWS_PER_STATE_PARTITION)),
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(flush),
+            **(_MOUNTED_FILE_SYSTEM_SETTINGS if self._beats.scheme == "file" else {}),
+        }
+        return run_together(self.spark, [writer.trigger(availableNow=True) for writer in writers], overrides)
+
+
+class DirectReplay(Replay):
+    """The file `streams` of some topics in a single micro-batch, without copying them."""
+
+    def __init__(self, streams: Mapping[str, DataFrame], row_count: int, folder: OwnFolder):
+        super().__init__(folder, row_count)
+        self._streams = streams
+
+    def read(self, *topics: str) -> DataFrame:
+        return reduce(DataFrame.unionByName, (self._streams[topic] for topic in topics))
+
+    def run(self, *writers: DataStreamWriter) -> list[StreamingQuery]:
+        self._signal_end()
+        return self._catch_up(writers, flush=True)
+
 
-    A step also ends at each of the `pauses`, so that `run(until=...)` can stop exactly there.
+class SteppedReplay(Replay):
+    """`rows` in about `steps` micro-batches along column `by`.
+
+    One step at a time is moved into the folder that the stream watches, and the job resumes from
+    its checkpoint for each. The stream also seems to end at each of the `pauses`, and the next `run`
+    takes it up from there.
     """
 
     def __init__(
         self,
         rows: DataFrame,
+        row_count: int,
         folder: OwnFolder,
+        steps: int,
         by: str = "arrived_at",
-        min_steps: int = 1,
         pauses: Sequence[datetime] = (),
     ):
-        self.spark = rows.sparkSession
+        is_time = isinstance(rows.schema[by].dataType, TimestampType)
+        placed = rows.withColumn("_place", F.unix_micros(by) if is_time else F.col(by))
+        shares = [step / steps for step in range(1, steps)]
+        even_cuts = placed.approxQuantile("_place", shares, 0.1 / steps) if shares else []
+        self._cuts = sorted({*map(int, even_cuts), *map(epoch_micros, pauses)})
+        self._steps_before_pause = {self._cuts.index(epoch_micros(pause)) + 1 for pause in pauses}
+
+        super().__init__(folder, row_count / (len(self._cuts) + 1))
         self._schema = rows.schema
         self._staged = folder / "staged"
         self._inbox = (folder / "inbox").create()
-        self._beats = folder / "heartbeats"
         self._released = 0
-
-        is_time = isinstance(rows.schema[by].dataType, TimestampType)
-        rows = rows.withColumn("_place", F.unix_micros(by) if is_time else F.col(by))
-        steps, self._tasks, rows_per_task = self._size(rows.count(), min_steps)
-        shares = [step / steps for step in range(1, steps)]
-        even_cuts = rows.approxQuantile("_place", shares, 0.1 / steps) if shares else []
-        self._cuts = sorted({*map(int, even_cuts), *map(epoch_micros, pauses)})
-        self._stage(rows, rows_per_task)
+        self._stage(placed)
 
     def read(self, *topics: str) -> DataFrame:
         """The stream of `topics`, or of all rows if none is named."""
@@ -79,77 +125,65 @@ class Replay(StreamSource):
         rows = stream.parquet(self._inbox.path)
         return rows.where(F.col("topic").isin(*topics)) if topics else rows
 
-    def heartbeats(self) -> DataFrame:
-        return self.spark.readStream.schema("arrived_at TIMESTAMP").parquet(self._beats.create().path)
-
-    def run(self, *writers: DataStreamWriter, until: datetime | None = None) -> list[StreamingQuery]:
-        """Feed the `writers` the rest of the input, or the part of it before the pause `until`."""
-        last_step = self._cuts.index(epoch_micros(until)) if until else len(self._cuts)
-        writers = [writer.trigger(availableNow=True) for writer in writers]
-        finished = []
-        while True:
-            if self._released <= last_step:
-                self.release_step()
-            caught_up = self._released > last_step
-            if self._released > len(self._cuts):
+    def run(self, *writers: DataStreamWriter) -> list[StreamingQuery]:
+        finished, stops = [], False
+        while not stops:
+            step = self._staged / f"step={self._released}"
+            if step.exists():
+                step.move_to(self._inbox / str(self._released))
+            self._released += 1
+            is_last = self._released > len(self._cuts)
+            if is_last:
                 self._signal_end()
-            # While more steps follow, their batches emit what the watermark has closed.
-            flush = {"spark.sql.streaming.noDataMicroBatches.enabled": str(caught_up)}
-            with started(self.spark, writers, {**self.query_settings(), **flush}) as queries:
-                await_all(queries)
-            finished += queries
-            if caught_up:
-                return finished
-
-    def release_step(self) -> bool:
-        """Make the next step visible to the stream. False if there was none left."""
-        if self._released > len(self._cuts):
-            return False
-        step = self._staged / f"step={self._released}"
-        if step.exists():
-            step.move_to(self._inbox / str(self._released))
-        self._released += 1
-        return True
-
-    def query_settings(self) -> dict[str, str]:
-        """Settings that fit a query's state partitions to the size of a step."""
-        mounted = _MOUNTED_FILE_SYSTEM_SETTINGS if self._inbox.scheme == "file" else {}
-        return {"spark.sql.shuffle.partitions": str(self._tasks), **mounted}
-
-    def _size(self, row_count: int, min_steps: int) -> tuple[int, int, int]:
-        """The number of steps, of tasks per step and of rows per task."""
-        configured = int(self.spark.conf.get(MIN_STEPS_SETTING, str(_DEFAULT_MIN_STEPS)))
-        needed = math.ceil(row_count / (_MOST_ROWS_PER_TASK * cluster_width(self.spark)))
-        steps = max(min_steps, configured, needed)
-        step_rows = max(1, row_count / steps)
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = math.ceil(
-            max(step_rows / _MOST_ROWS_PER_TASK, min(cores, step_rows / _FEWEST_ROWS_PER_TASK))
-        )
-        return steps, tasks, max(_FEWEST_ROWS_PER_TASK, math.ceil(step_rows / tasks))
-
-    def _stage(self, rows: DataFrame, rows_per_file: int) -> None:
+            stops = is_last or self._released in self._steps_before_pause
+            finished += self._catch_up(writers, flush=stops)
+        return finished
+
+    def _stage(self, placed: DataFrame) -> None:
         cases = "".join(f"WHEN _place < {cut} THEN {step} " for step, cut in enumerate(self._cuts))
         step = F.expr(f"CASE {cases}ELSE {len(self._cuts)} END") if self._cuts else F.lit(0)
-        rows = rows.withColumn("step", step).drop("_place")
+        rows = placed.withColumn("step", step).drop("_place")
         if len(self._cuts) >= _MOST_STEPS_WITHOUT_SHUFFLE:
             rows = rows.hint("rebalance", "step")
-        writer = rows.write.option("maxRecordsPerFile", rows_per_file).partitionBy("step")
+        file_rows = max(_FEWEST_ROWS_PER_FILE, self._step_rows / self._tasks(_FEWEST_ROWS_PER_FILE))
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(file_rows)).partitionBy("step")
         writer.parquet(self._staged.path)
 
-    def _signal_end(self) -> None:
-        if self._beats.exists() and not self._beats.names("part-"):
-            beat = self.spark.range(1, numPartitions=1).select(F.lit(END_OF_INPUT).alias("arrived_at"))
-            beat.write.mode("append").parquet(self._beats.path)
-
 
 @contextmanager
-def replay_rows(rows: DataFrame, **options) -> Iterator[Replay]:
-    """A `Replay` of `rows` whose staged copy is removed at the end of the block."""
-    with scratch_folder(rows.sparkSession, "replay") as folder:
-        yield Replay(rows, folder, **options)
+def replay_rows(rows: DataFrame, min_steps: int = 1, **options) -> Iterator[SteppedReplay]:
+    """Any `rows` as a stream. The staged copy is removed at the end of the block."""
+    spark, row_count = rows.sparkSession, rows.count()
+    with scratch_folder(spark, "replay") as folder:
+        yield SteppedReplay(rows, row_count, folder, _steps(spark, row_count, min_steps), **options)
 
 
-def replay_topics(spark: SparkSession, data_dir: str, *topics: str, **options):
-    """`replay_rows` for archived topics."""
-    return replay_rows(archive.messages(spark, data_dir, *topics), **options)
+@contextmanager
+def replay_topics(
+    spark: SparkSession,
+    data_dir: str,
+    *topics: str,
+    min_steps: int = 1,
+    by: str = "arrived_at",
+    pauses: Sequence[datetime] = (),
+) -> Iterator[Replay]:
+    """Archived topics as a stream, in as few micro-batches as their size and the arguments allow."""
+    sizes = {topic: archive.split_sizes(archive.messages(spark, data_dir, topic)) for topic in topics}
+    row_count = sum(total for total, _ in sizes.values())
+    steps = _steps(spark, row_count, min_steps)
+
+    def in_place(topic: str) -> DataFrame:
+        stream = archive.table_stream(spark, data_dir, archive.TOPIC_TABLES[topic])
+        return archive.spread(stream, *sizes[topic]).withColumn("topic", F.lit(topic))
+
+    with scratch_folder(spark, "replay") as folder:
+        if steps > 1 or pauses:
+            rows = archive.messages(spark, data_dir, *topics)
+            yield SteppedReplay(rows, row_count, folder, steps, by, pauses)
+        else:
+            yield DirectReplay({topic: in_place(topic) for topic in topics}, row_count, folder)
+
+
+def _steps(spark: SparkSession, row_count: int, at_least: int) -> int:
+    needed = math.ceil(row_count / (_MOST_ROWS_PER_TASK * cluster_width(spark)))
+    return max(at_least, needed, int(spark.conf.get(MIN_STEPS_SETTING, "1")))

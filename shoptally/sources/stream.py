@@ -1,8 +1,7 @@
 """What a streaming job needs from its source, whether that is a broker or a replayed archive."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shoptally.session import settings
 
 # Used unless the session has its own values: keep state off the heap and save only its changes,
-# and merge sessions within each task so that a hot user does not flood one partition.
+# merge sessions within each task so that a hot user does not flood one partition, and do not
+# compress a cached micro-batch, which is gone a moment later.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
@@ -70,25 +71,20 @@ class StreamSource(ABC):
         )
 
 
-@contextmanager
-def started(
+def run_together(
     spark: SparkSession, writers: Sequence[DataStreamWriter], overrides: Mapping[str, str]
-) -> Iterator[list[StreamingQuery]]:
-    """Start one query per writer under the given settings, and stop them when the block ends."""
+) -> list[StreamingQuery]:
+    """Run one query per writer under the given settings. If one fails, the others are stopped."""
     unset = {key: value for key, value in _STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
     queries = []
     try:
         with settings(spark, {**unset, **overrides}):
             for writer in writers:
                 queries.append(writer.start())
-        yield queries
+        waiting = queries
+        while waiting:
+            waiting = [query for query in waiting if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()
-
-
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended; raise as soon as one of them fails."""
-    waiting = list(queries)
-    while waiting:
-        waiting = [query for query in waiting if not query.awaitTermination(1)]
+    return queries

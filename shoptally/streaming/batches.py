@@ -6,16 +6,18 @@ Such jobs instead *carry* the few rows that still matter from one batch to the n
 apply the hot-key-safe batch operators to the carried and the new rows together.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptally.functions.times import shifted
 from shoptally.sinks.tables import AppendTable, SnapshotTable
+from shoptally.sinks.topics import Sink
+from shoptally.sources.replay import replay_topics
 from shoptally.sources.stream import StreamSource
 from shoptally.storage import Folder, cached, work_folder
 
@@ -81,9 +83,22 @@ def each_batch_carrying(
     return each_batch(stream, state, handle)
 
 
-def run_to_table(source: StreamSource, stream: DataFrame, purpose: str) -> DataFrame:
-    """Append `stream` to a new table until its finite `source` ends, and return that table."""
-    work = work_folder(source.spark, purpose)
-    output = AppendTable(work / "output", stream.schema)
-    source.run(each_batch(stream, work, output.append))
-    return output.read()
+@dataclass(frozen=True)
+class TableJob:
+    """A job on some `topics` whose `writer(source, state, output)` emits rows of one `schema`."""
+
+    name: str
+    topics: Sequence[str]
+    writer: Callable[[StreamSource, Folder, Sink], DataStreamWriter]
+    schema: str
+
+    def run(self, source: StreamSource, folder: Folder) -> DataFrame:
+        """Append to a table below `folder` until the source ends, and return that table."""
+        output = AppendTable(folder / "output", self.schema)
+        source.run(self.writer(source, folder, output))
+        return output.read()
+
+    def replay(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Run over the archived topics in a new work folder."""
+        with replay_topics(spark, data_dir, *self.topics) as source:
+            return self.run(source, work_folder(spark, self.name))

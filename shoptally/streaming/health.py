@@ -7,12 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoptally.functions import times
 from shoptally.operators import parsing
 from shoptally.schemas import EVENTS_TOPIC, INPUT_TOPICS
-from shoptally.sinks.tables import AppendTable
 from shoptally.sinks.topics import Sink
-from shoptally.sources.replay import replay_topics
 from shoptally.sources.stream import StreamSource
-from shoptally.storage import Folder, work_folder
-from shoptally.streaming.batches import Batch, each_batch_carrying, run_to_table
+from shoptally.storage import Folder
+from shoptally.streaming.batches import Batch, TableJob, each_batch, each_batch_carrying
 
 # A window raises an alert from this many messages on, if more than this share is unreadable.
 ALERT_MIN_MESSAGES = 20
@@ -24,14 +22,15 @@ SPIKE_FACTOR = 3
 BASELINE_MINUTES = 30
 
 _MINUTE_COUNTS_SCHEMA = "event_type STRING, minute_start TIMESTAMP, events BIGINT"
-SPIKES_SCHEMA = f"{_MINUTE_COUNTS_SCHEMA}, baseline DOUBLE"
 
 
-def malformed_rates(source: StreamSource, length: str = "5 minutes") -> DataFrame:
-    """The share of unreadable messages per topic and window; the windowed job skips them silently."""
+def malformed_rates_writer(
+    source: StreamSource, state: Folder, output: Sink, length: str = "5 minutes"
+) -> DataStreamWriter:
+    """Report the share of unreadable messages per topic and window; other jobs skip them silently."""
     messages, malformed = F.col("messages"), F.col("malformed")
     too_many = (messages >= ALERT_MIN_MESSAGES) & (malformed * 100 > messages * ALERT_MALFORMED_PERCENT)
-    return (
+    rates = (
         source.watermarked(parsing.decode(source.read(*INPUT_TOPICS)), "arrived_at")
         .groupBy("topic", F.window("arrived_at", length))
         .agg(F.count("*").alias("messages"), F.count_if(~F.col("readable")).alias("malformed"))
@@ -44,6 +43,7 @@ def malformed_rates(source: StreamSource, length: str = "5 minutes") -> DataFram
             too_many.alias("alert"),
         )
     )
+    return each_batch(rates, state, output.append)
 
 
 def spikes_writer(source: StreamSource, state: Folder, output: Sink) -> DataStreamWriter:
@@ -69,7 +69,7 @@ def spikes_writer(source: StreamSource, state: Folder, output: Sink) -> DataStre
         return batch.rows.where((F.col("minute_start") > horizon) | (minute == first_minute))
 
     counts = (
-        source.watermarked(parsing.parse_events(source.read(EVENTS_TOPIC)), "arrived_at")
+        source.watermarked(parsing.event_types(source.read(EVENTS_TOPIC)), "arrived_at")
         .groupBy(F.window("arrived_at", "1 minute"), "event_type")
         .agg(F.count("*").alias("events"))
         .selectExpr("event_type", "window.start AS minute_start", "events", "true AS is_new")
@@ -77,16 +77,23 @@ def spikes_writer(source: StreamSource, state: Folder, output: Sink) -> DataStre
     return each_batch_carrying(counts, state, advance, _MINUTE_COUNTS_SCHEMA, clock="minute_start")
 
 
+MALFORMED_RATES = TableJob(
+    "malformed-rates",
+    INPUT_TOPICS,
+    malformed_rates_writer,
+    """
+    topic STRING, window_end TIMESTAMP, messages BIGINT, malformed BIGINT, malformed_share DOUBLE,
+    alert BOOLEAN
+    """,
+)
+SPIKES = TableJob("spikes", [EVENTS_TOPIC], spikes_writer, f"{_MINUTE_COUNTS_SCHEMA}, baseline DOUBLE")
+
+
 def malformed_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unreadable messages per topic and five minutes, with an alert where they pass 5%."""
-    with replay_topics(spark, data_dir, *INPUT_TOPICS) as source:
-        return run_to_table(source, malformed_rates(source), "malformed-rates")
+    return MALFORMED_RATES.replay(spark, data_dir)
 
 
 def traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes in which an event type is more than three times its level of the last half hour."""
-    work = work_folder(spark, "spikes")
-    output = AppendTable(work / "output", SPIKES_SCHEMA)
-    with replay_topics(spark, data_dir, EVENTS_TOPIC) as source:
-        source.run(spikes_writer(source, work, output))
-    return output.read()
+    return SPIKES.replay(spark, data_dir)

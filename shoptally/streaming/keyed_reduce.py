@@ -52,14 +52,9 @@ class KeyedReduce:
         return each_batch(self._rows, self._state, advance)
 
     def _values(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        later = ordered.fold(batch, ["key"], self._order, "value", self._combine)
-        earlier = self.table.read(before=batch_id, only=batch.select("key").distinct())
-        earlier = earlier.toDF("earlier_key", "earlier")
-        value_type = self.table.schema["value"].dataType
-        combined = self._combine(F.col("earlier"), F.col("value")).cast(value_type)
-        return later.join(earlier, F.col("key").eqNullSafe(F.col("earlier_key")), "left").select(
-            "key", F.when(F.isnull("earlier"), F.col("value")).otherwise(combined).alias("value")
-        )
+        # Stored values have nulls for the order, which puts each in front of its key's records.
+        rows = self.table.prepend_to(batch, before=batch_id)
+        return ordered.fold(rows, ["key"], self._order, "value", self._combine)
 
 
 def _single_purchase() -> Column:

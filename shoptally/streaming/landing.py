@@ -93,10 +93,14 @@ def _reason(type_column: str) -> Column:
     )
 
 
+def run_landing(source: StreamSource, folder: Folder) -> LandingZone:
+    """Land the source's topics in a zone below `folder`."""
+    zone = LandingZone(folder / "zone")
+    zone.run(source, folder)
+    return zone
+
+
 def land_topics_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land both topics and count, per hour, what was stored and what was rejected and why."""
-    work = work_folder(spark, "landing")
-    zone = LandingZone(work / "zone")
     with replay_topics(spark, data_dir, *INPUT_TOPICS) as source:
-        zone.run(source, work)
-    return zone.outcomes()
+        return run_landing(source, work_folder(spark, "landing")).outcomes()

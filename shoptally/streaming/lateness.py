@@ -2,20 +2,17 @@
 
 import logging
 from collections import Counter
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from shoptally.functions import times
 from shoptally.operators import ordered, parsing
 from shoptally.schemas import ACTIVITY_TOPIC, EVENTS_TOPIC, MESSAGE_SCHEMA, POSITION, WINDOW_SECONDS
 from shoptally.sinks.tables import AppendTable
-from shoptally.sinks.topics import Sink
 from shoptally.sources.replay import replay_topics
 from shoptally.sources.stream import StreamSource
-from shoptally.storage import Folder, cached, work_folder
+from shoptally.storage import Folder, work_folder
 from shoptally.streaming.batches import Batch, each_batch, each_batch_carrying
 
 logger = logging.getLogger(__name__)
@@ -23,15 +20,13 @@ logger = logging.getLogger(__name__)
 ALLOWED_LATENESS_SECONDS = 30
 ALLOWED_LEAD_SECONDS = 60
 
-WINDOW_COUNTS_SCHEMA = "window_end TIMESTAMP, event_type STRING, events BIGINT"
-ROUTES = ("timely", "late", "untimed")
-ROUTED_SCHEMA = f"{MESSAGE_SCHEMA}, user_id STRING, event_time TIMESTAMP, progress TIMESTAMP"
+ROUTED_SCHEMA = f"{MESSAGE_SCHEMA}, user_id STRING, event_time TIMESTAMP, progress TIMESTAMP, route STRING"
 
 _LEFT_OUT = "left_out"
 
 
-def run_event_time_counts(source: StreamSource, state: Folder, output: Sink) -> Counter:
-    """Count events per type in event-time windows; return how many were late, early or untimed.
+def run_event_time_counts(source: StreamSource, folder: Folder) -> tuple[AppendTable, Counter]:
+    """Count events per type in event-time windows. Also tells how many were late, early or untimed.
 
     Lateness is judged against each message's own arrival, so the result does not depend on
     batching, and one clock in the future cannot drag the watermark past everyone else. While the
@@ -59,19 +54,17 @@ def run_event_time_counts(source: StreamSource, state: Folder, output: Sink) ->
         .agg(F.count("*").alias("events"))
         .select(F.col("window.end").alias("window_end"), "event_type", "events")
     )
-    left_out = Counter()
-    for query in source.run(each_batch(counts, state, output.append)):
+    output, left_out = AppendTable(folder / "output", counts.schema), Counter()
+    for query in source.run(each_batch(counts, folder, output.append)):
         for progress in query.recentProgress:
             if _LEFT_OUT in progress.observedMetrics:
                 left_out.update(progress.observedMetrics[_LEFT_OUT].asDict())
     logger.info("messages left out of the event-time windows: %s", dict(left_out))
-    return left_out
+    return output, left_out
 
 
-def routing_writer(
-    source: StreamSource, state: Folder, outputs: Mapping[str, Sink], topic: str = ACTIVITY_TOPIC
-) -> DataStreamWriter:
-    """Send each message to the output of one of the `ROUTES`.
+def run_routing(source: StreamSource, folder: Folder, topic: str = ACTIVITY_TOPIC) -> AppendTable:
+    """Store each message in one of the folders `route=timely`, `route=late` and `route=untimed`.
 
     A partition's *progress* is the greatest credible event time at a lower offset; a message too
     far behind it is late. One row per partition is carried between batches.
@@ -84,16 +77,16 @@ def routing_writer(
         .when(times.shifted("event_time", ALLOWED_LATENESS_SECONDS) < F.col("progress"), "late")
         .otherwise("timely")
     )
+    routes = AppendTable(folder / "routes", ROUTED_SCHEMA, divided_by="route", few_divisions=True)
 
     def advance(batch: Batch) -> DataFrame:
         progress = ordered.highest("event_time", exclusive=True)
         judged = ordered.scan(batch.rows, ["partition_id"], ["msg_offset"], progress=progress)
-        with cached(judged.where("msg_offset IS NOT NULL").withColumn("route", route)) as routed:
-            for name in ROUTES:
-                outputs[name].append(routed.where(F.col("route") == name), batch.number)
+        routes.append(judged.where("msg_offset IS NOT NULL").withColumn("route", route), batch.number)
         return batch.rows.groupBy("partition_id").agg(F.max("event_time").alias("event_time"))
 
-    return each_batch_carrying(messages, state, advance, "partition_id BIGINT, event_time TIMESTAMP")
+    source.run(each_batch_carrying(messages, folder, advance, "partition_id BIGINT, event_time TIMESTAMP"))
+    return routes
 
 
 def _with_event_time(messages: DataFrame, field: str) -> DataFrame:
@@ -108,17 +101,13 @@ def _runs_ahead() -> Column:
 
 def event_time_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per type in 10-second windows of the senders' clocks, without late and early ones."""
-    work = work_folder(spark, "event-time-counts")
-    output = AppendTable(work / "output", WINDOW_COUNTS_SCHEMA)
     with replay_topics(spark, data_dir, EVENTS_TOPIC) as source:
-        run_event_time_counts(source, work, output)
-    return output.read()
+        counts, _ = run_event_time_counts(source, work_folder(spark, "event-time-counts"))
+    return counts.read()
 
 
 def late_message_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity messages that are more than 30 seconds behind their partition's progress."""
-    work = work_folder(spark, "routing")
-    outputs = {route: AppendTable(work / route, ROUTED_SCHEMA) for route in ROUTES}
     with replay_topics(spark, data_dir, ACTIVITY_TOPIC, by="msg_offset") as source:
-        source.run(routing_writer(source, work, outputs))
-    return outputs["late"].read().select(*POSITION, "user_id", "event_time", "progress")
+        routes = run_routing(source, work_folder(spark, "routing"))
+    return routes.read().where("route = 'late'").select(*POSITION, "user_id", "event_time", "progress")

@@ -1,0 +1,60 @@
+"""The streaming jobs as they are deployed: each takes a source and a folder of its own.
+
+The folder holds the job's checkpoint, state and tables. Started again on the same folder, a job
+goes on where it stopped.
+"""
+
+from collections.abc import Callable
+
+from shoptally.sinks.console import ConsoleLog
+from shoptally.sinks.tables import AppendTable
+from shoptally.sinks.topics import Sink
+from shoptally.sources.stream import StreamSource
+from shoptally.sources.wall_clock import WallClock
+from shoptally.storage import Folder
+from shoptally.streaming import dashboards, health, landing, lateness, retries, serving, spending, visits
+from shoptally.streaming.running_job import FIGURES_SCHEMA, LOG_LINES, run_running_job
+from shoptally.streaming.windowed_job import run_windowed_job
+
+_TABLE_JOBS = (
+    dashboards.SLIDING_COUNTS,
+    dashboards.ACTIVE_USERS,
+    dashboards.SPEND_ROLLUP,
+    dashboards.LEADERBOARD,
+    health.MALFORMED_RATES,
+    health.SPIKES,
+    retries.DROP_RETRIES,
+    spending.VELOCITY_ALERTS,
+    visits.VISITS,
+    visits.VIEWS_BEFORE_PURCHASE,
+    visits.ABANDONED_CARTS,
+)
+
+
+def _running(source: StreamSource, folder: Folder, results: Sink | None = None) -> None:
+    figures = AppendTable(folder / "figures", FIGURES_SCHEMA)
+    run_running_job(source, folder, ConsoleLog(*LOG_LINES), results, figures)
+
+
+def _wall_clock(source: StreamSource, folder: Folder, results: Sink) -> None:
+    run_windowed_job(WallClock(source), folder, results)
+
+
+# Jobs that write only to their folder and the console.
+STORING_JOBS: dict[str, Callable[[StreamSource, Folder], object]] = {
+    "running": _running,
+    "landing": landing.run_landing,
+    "current-metrics": serving.run_current_metrics,
+    "presence": serving.run_presence,
+    "event-time-counts": lateness.run_event_time_counts,
+    "late-routing": lateness.run_routing,
+    "expiring-spend": spending.run_expiring_spend,
+    **{job.name: job.run for job in _TABLE_JOBS},
+}
+
+# Jobs that also take the results topic.
+PUBLISHING_JOBS: dict[str, Callable[[StreamSource, Folder, Sink], None]] = {
+    "running-results": _running,
+    "windowed": run_windowed_job,
+    "wall-clock": _wall_clock,
+}

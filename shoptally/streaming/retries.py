@@ -12,12 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoptally.functions import times
 from shoptally.operators import ordered
 from shoptally.schemas import ACTIVITY_TOPIC, MESSAGE_ORDER, MESSAGE_SCHEMA, POSITION
-from shoptally.sinks.tables import AppendTable
 from shoptally.sinks.topics import Sink
-from shoptally.sources.replay import replay_topics
 from shoptally.sources.stream import StreamSource
-from shoptally.storage import Folder, work_folder
-from shoptally.streaming.batches import Batch, each_batch_carrying
+from shoptally.storage import Folder
+from shoptally.streaming.batches import Batch, TableJob, each_batch_carrying
 
 RETRY_SECONDS = 10 * times.MINUTE
 
@@ -32,7 +30,7 @@ def drop_retries_writer(
 
     def advance(batch: Batch) -> DataFrame:
         copies = ordered.scan(
-            batch.rows, ["digest"], MESSAGE_ORDER, last_copy=ordered.highest("arrived_at", True)
+            batch.rows, ["digest"], MESSAGE_ORDER, last_copy=ordered.highest("arrived_at", exclusive=True)
         )
         is_first = F.isnull("last_copy") | (_expiry("last_copy") < F.col("arrived_at"))
         kept = copies.where(F.isnotnull("msg_offset") & is_first)
@@ -57,10 +55,9 @@ def _digest(*texts: str) -> Column:
     return F.unhex(F.sha2(F.concat_ws(":", *lengths, *texts), 256))
 
 
+DROP_RETRIES = TableJob("drop-retries", [ACTIVITY_TOPIC], drop_retries_writer, MESSAGE_SCHEMA)
+
+
 def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity messages that remain once retries within ten minutes are dropped."""
-    work = work_folder(spark, "retries")
-    cleaned = AppendTable(work / "cleaned", MESSAGE_SCHEMA)
-    with replay_topics(spark, data_dir, ACTIVITY_TOPIC) as source:
-        source.run(drop_retries_writer(source, work, cleaned))
-    return cleaned.read().select(*POSITION, "msg_key", "arrived_at")
+    return DROP_RETRIES.replay(spark, data_dir).select(*POSITION, "msg_key", "arrived_at")

@@ -4,13 +4,12 @@ Spark's state store holds the values and hands on only the keys that a batch cha
 whole values rather than increments, so applying a batch twice does no harm.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from shoptally.functions.money import TOTAL_TYPE
 from shoptally.operators import metrics, parsing
 from shoptally.schemas import ACTIVITY_TOPIC, EVENTS_TOPIC, INPUT_TOPICS, METRIC_KEY, POSITION
 from shoptally.sinks.tables import AppendTable, KeyedTable
@@ -23,47 +22,32 @@ from shoptally.streaming.batches import each_batch
 # Where the restart drill interrupts the job.
 DRILL_STOP = datetime(2025, 4, 7, 6, tzinfo=UTC)
 
-CURRENT_METRICS_SCHEMA = """
-    metric STRING, metric_key STRING, records BIGINT, metric_value DOUBLE, updated_at TIMESTAMP
-"""
-STARTING_VALUES_SCHEMA = f"metric STRING, metric_key STRING, records BIGINT, spend {TOTAL_TYPE}"
-PRESENCE_SCHEMA = "user_id STRING, logged_in BOOLEAN, changed_at TIMESTAMP, session_id STRING"
-
-
-def current_metrics_table(folder: Folder) -> KeyedTable:
-    return KeyedTable(folder, CURRENT_METRICS_SCHEMA, METRIC_KEY)
-
 
 def save_starting_values(events: DataFrame, activity: DataFrame, folder: Folder) -> AppendTable:
     """Total both metrics over the history, unless `folder` already holds the result."""
-    table = AppendTable(folder, STARTING_VALUES_SCHEMA)
+    table = AppendTable(folder, metrics.TOTALS_SCHEMA)
     table.append(metrics.totals(metrics.history_contributions(events, activity)), "history")
     return table
 
 
-def current_metrics_writer(
-    source: StreamSource, state: Folder, table: KeyedTable, start_from: AppendTable | None = None
-) -> DataStreamWriter:
-    """Keep `table` at the all-time count of each event type and spend of each user.
+def run_current_metrics(
+    source: StreamSource, folder: Folder, start_from: AppendTable | None = None
+) -> KeyedTable:
+    """Keep a table at the all-time count of each event type and spend of each user.
 
     Starting values enter the state with the first batch, so no batch has to look them up.
     """
-    rows = metrics.message_contributions(
-        source.read(EVENTS_TOPIC), source.read(ACTIVITY_TOPIC), "arrived_at"
-    ).select(*METRIC_KEY, F.lit(1).alias("records"), F.col("amount").alias("spend"), "arrived_at")
+    events, activity = source.read(EVENTS_TOPIC), source.read(ACTIVITY_TOPIC)
+    rows = metrics.as_totals(metrics.message_contributions(events, activity, "arrived_at"))
     if start_from:
         rows = rows.unionByName(start_from.stream(), allowMissingColumns=True)
-    totals = rows.groupBy(*METRIC_KEY).agg(
-        F.sum("records").alias("records"),
-        F.sum("spend").alias("spend"),
-        F.max("arrived_at").alias("updated_at"),
-    )
+    totals = metrics.add_up(rows, F.max("arrived_at").alias("updated_at"))
     changes = totals.select(*METRIC_KEY, "records", metrics.metric_value(), "updated_at")
-    return each_batch(changes, state, table.upsert, mode="update")
+    return _serve(source, changes, folder, METRIC_KEY)
 
 
-def presence_writer(source: StreamSource, state: Folder, table: KeyedTable) -> DataStreamWriter:
-    """Keep `table` at each user's latest login or logout, in whatever order they arrive.
+def run_presence(source: StreamSource, folder: Folder) -> KeyedTable:
+    """Keep a table at each user's latest login or logout, in whatever order they arrive.
 
     A clock that runs ahead is capped at the arrival time, or it would pin the user's state.
     """
@@ -81,41 +65,39 @@ def presence_writer(source: StreamSource, state: Folder, table: KeyedTable) -> D
         .agg(F.max(change).alias("latest"))
         .select("user_id", "latest.logged_in", "latest.changed_at", "latest.session_id")
     )
-    return each_batch(changes, state, table.upsert, mode="update")
+    return _serve(source, changes, folder, ["user_id"])
+
+
+def _serve(source: StreamSource, changes: DataFrame, folder: Folder, keys: Sequence[str]) -> KeyedTable:
+    table = KeyedTable(folder / "table", changes.schema, keys)
+    source.run(each_batch(changes, folder, table.upsert, mode="update"))
+    return table
 
 
 def current_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of both running metrics after the topics have been streamed into it."""
-    work = work_folder(spark, "current-metrics")
-    table = current_metrics_table(work / "table")
     with replay_topics(spark, data_dir, *INPUT_TOPICS, min_steps=3) as source:
-        source.run(current_metrics_writer(source, work, table))
-    return table.read()
+        return run_current_metrics(source, work_folder(spark, "current-metrics")).read()
 
 
 def running_metrics_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: each key's value when the job is stopped, and after it has resumed."""
     work = work_folder(spark, "restart")
     with replay_topics(spark, data_dir, *INPUT_TOPICS, pauses=[DRILL_STOP]) as source:
-        table = current_metrics_table(work / "table")
-        source.run(current_metrics_writer(source, work, table), until=DRILL_STOP)
-        at_stop = table.read().select(*METRIC_KEY, F.col("metric_value").alias("value_at_stop"))
-        at_stop = materialize(at_stop, work)
-
-        # The second run shares nothing with the first but the saved folders.
-        table = current_metrics_table(work / "table")
-        source.run(current_metrics_writer(source, work, table))
-    resumed = table.read().join(at_stop, list(METRIC_KEY), "left")
-    return resumed.select(*METRIC_KEY, "value_at_stop", "metric_value")
+        stopped = run_current_metrics(source, work).read()
+        at_stop = materialize(stopped.select(*METRIC_KEY, stopped.metric_value.alias("value_at_stop")), work)
+        # The second run shares nothing with the first but the saved folder.
+        resumed = run_current_metrics(source, work).read()
+    both = resumed.join(at_stop, list(METRIC_KEY), "left")
+    return both.select(*METRIC_KEY, "value_at_stop", "metric_value")
 
 
 def history_bootstrap_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time metrics: the totals of the history, continued on the topics."""
     work = work_folder(spark, "bootstrap")
     start = save_starting_values(*archive.histories(spark, data_dir), work / "starting-values")
-    table = current_metrics_table(work / "table")
     with replay_topics(spark, data_dir, *INPUT_TOPICS) as source:
-        source.run(current_metrics_writer(source, work, table, start_from=start))
+        table = run_current_metrics(source, work, start_from=start)
     before = start.read().select(*METRIC_KEY, metrics.metric_value().alias("history_value"))
     return (
         table.read()
@@ -127,8 +109,5 @@ def history_bootstrap_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_presence_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is logged in once the event topic has been streamed into the presence table."""
-    work = work_folder(spark, "presence")
-    table = KeyedTable(work / "table", PRESENCE_SCHEMA, ["user_id"])
     with replay_topics(spark, data_dir, EVENTS_TOPIC) as source:
-        source.run(presence_writer(source, work, table))
-    return table.read()
+        return run_presence(source, work_folder(spark, "presence")).read()

@@ -9,13 +9,13 @@ from shoptally.functions.money import AMOUNT_TYPE, TOTAL_TYPE
 from shoptally.operators import history, ordered, parsing
 from shoptally.operators.blocks import join_lookup
 from shoptally.schemas import ACTIVITY_TOPIC, POSITION, POSITION_SCHEMA
-from shoptally.sinks.tables import AppendTable
+from shoptally.sinks.tables import AppendTable, SnapshotTable
 from shoptally.sinks.topics import Sink
 from shoptally.sources import archive
 from shoptally.sources.replay import replay_topics
 from shoptally.sources.stream import StreamSource
 from shoptally.storage import Folder, cached, materialize, work_folder
-from shoptally.streaming.batches import Batch, carried_table, each_batch, each_batch_carrying
+from shoptally.streaming.batches import Batch, TableJob, carried_table, each_batch, each_batch_carrying
 
 EXPIRY_SECONDS = times.HOUR
 VELOCITY_SECONDS = 5 * times.MINUTE
@@ -25,18 +25,15 @@ EXPIRING_TOTALS_SCHEMA = f"""
     user_id STRING, started_at TIMESTAMP, updated_at TIMESTAMP, purchases BIGINT,
     total_spend {TOTAL_TYPE}
 """
-VELOCITY_ALERTS_SCHEMA = f"""
-    {POSITION_SCHEMA}, user_id STRING, arrived_at TIMESTAMP, recent_purchases BIGINT,
-    recent_spend DOUBLE
-"""
 COMPARED_PURCHASES_SCHEMA = f"""
     {POSITION_SCHEMA}, user_id STRING, amount DOUBLE, past_purchases BIGINT, past_mean DOUBLE,
     past_largest DOUBLE, above_history BOOLEAN
 """
 
 
-def expiring_spend_writer(source: StreamSource, state: Folder, changes: Sink) -> DataStreamWriter:
-    """Send each batch's changed totals to `changes`, and carry only those not yet expired."""
+def run_expiring_spend(source: StreamSource, folder: Folder) -> tuple[AppendTable, SnapshotTable]:
+    """Keep two tables: every change of a user's total, and the totals that have not yet expired."""
+    changes = AppendTable(folder / "changes", EXPIRING_TOTALS_SCHEMA)
     # Every message moves the clock, but only possible purchases are worth parsing.
     activity = parsing.parse_activity(parsing.blank_unless_of_type(source.read(ACTIVITY_TOPIC), "purchase"))
     is_purchase = F.col("activity_type") == "purchase"
@@ -58,7 +55,8 @@ def expiring_spend_writer(source: StreamSource, state: Folder, changes: Sink) ->
         return totals.where(_expires_at("updated_at") >= batch.clock)
 
     stream = activity.select("arrived_at", "user_id", F.when(is_purchase, activity.amount).alias("amount"))
-    return each_batch_carrying(stream, state, advance, EXPIRING_TOTALS_SCHEMA, source.disorder_seconds)
+    source.run(each_batch_carrying(stream, folder, advance, EXPIRING_TOTALS_SCHEMA, source.disorder_seconds))
+    return changes, carried_table(folder, EXPIRING_TOTALS_SCHEMA)
 
 
 def _join_up(parts: DataFrame) -> DataFrame:
@@ -148,23 +146,24 @@ def above_history_writer(
     return each_batch(purchases.select(*POSITION, "user_id", "amount"), state, enrich)
 
 
+VELOCITY_ALERTS = TableJob(
+    "velocity-alerts",
+    [ACTIVITY_TOPIC],
+    velocity_writer,
+    f"{POSITION_SCHEMA}, user_id STRING, arrived_at TIMESTAMP, recent_purchases BIGINT, recent_spend DOUBLE",
+)
+
+
 def expiring_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals still alive when the activity topic ends; one expires after an hour unused."""
-    work = work_folder(spark, "expiring-spend")
-    changes = AppendTable(work / "changes", EXPIRING_TOTALS_SCHEMA)
     with replay_topics(spark, data_dir, ACTIVITY_TOPIC) as source:
-        source.run(expiring_spend_writer(source, work, changes))
-    alive = carried_table(work, EXPIRING_TOTALS_SCHEMA).read()
-    return alive.withColumn("total_spend", F.col("total_spend").cast("double"))
+        _, alive = run_expiring_spend(source, work_folder(spark, "expiring-spend"))
+    return alive.read().withColumn("total_spend", F.col("total_spend").cast("double"))
 
 
 def purchase_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases at which a user has spent more than 1,000 within five minutes."""
-    work = work_folder(spark, "velocity")
-    alerts = AppendTable(work / "alerts", VELOCITY_ALERTS_SCHEMA)
-    with replay_topics(spark, data_dir, ACTIVITY_TOPIC) as source:
-        source.run(velocity_writer(source, work, alerts))
-    return alerts.read()
+    return VELOCITY_ALERTS.replay(spark, data_dir)
 
 
 def purchases_above_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,28 +19,21 @@ from shoptally.schemas import (
     POSITION_SCHEMA,
     PRODUCT_ACTIVITY_TYPES,
 )
-from shoptally.sinks.tables import AppendTable
 from shoptally.sinks.topics import Sink
-from shoptally.sources.replay import replay_topics
 from shoptally.sources.stream import StreamSource
-from shoptally.storage import Folder, work_folder
-from shoptally.streaming.batches import Batch, each_batch_carrying, run_to_table
+from shoptally.storage import Folder
+from shoptally.streaming.batches import Batch, TableJob, each_batch, each_batch_carrying
 
 VISIT_GAP_SECONDS = 30 * times.MINUTE
 VIEW_LOOKBACK_SECONDS = 5 * times.MINUTE
 CART_PATIENCE_SECONDS = 30 * times.MINUTE
 
-VIEWED_PURCHASES_SCHEMA = f"""
-    {POSITION_SCHEMA}, user_id STRING, purchased_at TIMESTAMP, page_views BIGINT, last_page STRING
-"""
-ABANDONED_SCHEMA = f"{POSITION_SCHEMA}, user_id STRING, product STRING, added_at TIMESTAMP"
-
 _ACTION = (*POSITION, "user_id", "event_time", "arrived_at")
 _ACTION_SCHEMA = f"{POSITION_SCHEMA}, user_id STRING, event_time TIMESTAMP"
 
 
-def closed_visits(source: StreamSource) -> DataFrame:
-    """Each user's visits over both topics, emitted when no message can extend them any more."""
+def visits_writer(source: StreamSource, state: Folder, output: Sink) -> DataStreamWriter:
+    """Emit each user's visits over both topics, when no message can extend them any more."""
     events = parsing.declare_events(source.read(EVENTS_TOPIC))
     activity = parsing.declare_activity(source.read(ACTIVITY_TOPIC))
     spend = F.when(F.col("activity_type") == "purchase", F.col("amount")).alias("spend")
@@ -51,7 +44,7 @@ def closed_visits(source: StreamSource) -> DataFrame:
     )
     # Clocks can err in both directions, and the bounds are included.
     disorder = 2 * CLOCK_TOLERANCE_SECONDS + 1
-    return (
+    visits = (
         source.watermarked(actions, "event_time", disorder)
         .groupBy("user_id", F.session_window("event_time", f"{VISIT_GAP_SECONDS} seconds"))
         .agg(
@@ -63,6 +56,7 @@ def closed_visits(source: StreamSource) -> DataFrame:
         )
         .drop("session_window")
     )
+    return each_batch(visits, state, output.append)
 
 
 def views_before_purchase_writer(source: StreamSource, state: Folder, output: Sink) -> DataStreamWriter:
@@ -171,25 +165,36 @@ def _known_before(batch: Batch) -> Column:
     return times.shifted(batch.clock, -CLOCK_TOLERANCE_SECONDS)
 
 
+VISITS = TableJob(
+    "visits",
+    INPUT_TOPICS,
+    visits_writer,
+    "user_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, events BIGINT, activities BIGINT, spend DOUBLE",
+)
+VIEWS_BEFORE_PURCHASE = TableJob(
+    "views-before-purchase",
+    INPUT_TOPICS,
+    views_before_purchase_writer,
+    f"{POSITION_SCHEMA}, user_id STRING, purchased_at TIMESTAMP, page_views BIGINT, last_page STRING",
+)
+ABANDONED_CARTS = TableJob(
+    "abandoned-carts",
+    [ACTIVITY_TOPIC],
+    abandoned_carts_writer,
+    f"{POSITION_SCHEMA}, user_id STRING, product STRING, added_at TIMESTAMP",
+)
+
+
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits, which end after 30 idle minutes, with their counts and spend."""
-    with replay_topics(spark, data_dir, *INPUT_TOPICS) as source:
-        return run_to_table(source, closed_visits(source), "visits")
+    return VISITS.replay(spark, data_dir)
 
 
 def purchase_page_view_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with the number and the last of its user's page views in the five minutes before."""
-    work = work_folder(spark, "views-before-purchase")
-    output = AppendTable(work / "output", VIEWED_PURCHASES_SCHEMA)
-    with replay_topics(spark, data_dir, *INPUT_TOPICS) as source:
-        source.run(views_before_purchase_writer(source, work, output))
-    return output.read()
+    return VIEWS_BEFORE_PURCHASE.replay(spark, data_dir)
 
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products put into a cart and neither bought nor removed within 30 minutes."""
-    work = work_folder(spark, "abandoned-carts")
-    signals = AppendTable(work / "signals", ABANDONED_SCHEMA)
-    with replay_topics(spark, data_dir, ACTIVITY_TOPIC) as source:
-        source.run(abandoned_carts_writer(source, work, signals))
-    return signals.read()
+    return ABANDONED_CARTS.replay(spark, data_dir)
