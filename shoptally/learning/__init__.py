@@ -1 +1 @@
-"""Jobs that learn from the history: segments, scores, suggestions and forecasts."""
+"""Models learned from the history: segments, chances of buying, suggestions, forecasts, oddities."""
