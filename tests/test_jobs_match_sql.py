@@ -1,0 +1,18 @@
+"""Every job whose result SQL can state gives exactly that result."""
+
+import pytest
+
+from shoptally.catalog import expected_sql, jobs
+from tests.compare import assert_matches_sql
+
+STATED_JOBS = [pytest.param(job, id=name) for name, job in jobs().items() if expected_sql(job)]
+
+
+@pytest.mark.parametrize("job", STATED_JOBS)
+def test_on_the_sample(spark, samples, job):
+    assert_matches_sql(job(spark, samples["medium"]), expected_sql(job), samples["medium"])
+
+
+@pytest.mark.parametrize("job", STATED_JOBS)
+def test_on_odd_rows_in_many_batches_and_blocks(spark, odd_archive, finely_cut, job):
+    assert_matches_sql(job(spark, odd_archive), expected_sql(job), odd_archive)
