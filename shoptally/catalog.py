@@ -12,7 +12,6 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 _JOB_PACKAGES = ("streaming", "plans", "learning")
 _ROOT = Path(__file__).parent
-# Common table expressions that every statement can use.
 _SHARED_SQL = ("operators/parsed_messages.sql", "operators/timed_history.sql")
 
 
@@ -35,7 +34,10 @@ def expected_sql(job: Job) -> str | None:
     It lies beside the job's module under the job's name, and is written for clarity, not speed.
     """
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    if not path.exists():
-        return None
+    return with_shared_tables(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def with_shared_tables(query: str) -> str:
+    """`query` with the parsed messages and the timed history in front, as common table expressions."""
     shared = ",\n".join((_ROOT / name).read_text(encoding="utf-8").rstrip() for name in _SHARED_SQL)
-    return f"WITH\n{shared}\nSELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+    return f"WITH\n{shared}\nSELECT * FROM (\n{query})"

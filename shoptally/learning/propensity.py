@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +27,13 @@ TRAINING_CUTOFFS = 2
 
 # The small constants pull the rates of rarely seen users towards ordinary values.
 _FEATURES = (
-    "ln((active_days + 0.5) / (days_known + 7))",
+    "ln((active_days + 0.5d) / (days_known + 7))",
     "ln(1 + recent_days)",
     "ln(days_absent)",
     "ln(records / active_days)",
-    "ln((buying_days + 0.5) / (active_days + 2))",
+    "ln((buying_days + 0.5d) / (active_days + 2))",
     "ln((past_cart_adds + 1) / (active_days + 2))",
-    "ln((past_purchases + 0.5) / (past_cart_adds + 2))",
+    "ln((past_purchases + 0.5d) / (past_cart_adds + 2))",
 )
 
 
@@ -67,17 +67,18 @@ def user_snapshots(events: DataFrame, activity: DataFrame, cutoff: date) -> Data
 
 def fit_propensity(snapshots: DataFrame) -> LogisticRegressionModel:
     """Fit on the earlier cutoffs only, whose outcomes were all known at the latest one."""
-    examples = snapshots.where("weeks_back > 0").select(_features(), _label())
+    examples = snapshots.where("weeks_back > 0").select(F.array(*map(F.expr, _FEATURES)).alias("x"), _label())
     # One neutral example of each outcome keeps the fit defined while the history is too short.
-    neutral = array_to_vector(F.array_repeat(F.lit(0.0), len(_FEATURES)))
-    prior = snapshots.sparkSession.range(2, numPartitions=1).select(neutral, F.col("id").cast("double"))
-    return LogisticRegression(regParam=0.001).fit(examples.union(prior))
+    neutral = F.array_repeat(F.lit(0.0), len(_FEATURES))
+    examples = examples.union(snapshots.sparkSession.range(2, numPartitions=1).select(neutral, "id"))
+    return LogisticRegression(regParam=0.001).fit(examples.withColumn("features", array_to_vector("x")))
 
 
 def score_users(snapshots: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add `score`. It is rounded, since its last digits depend on the order in which tasks finished."""
-    scored = model.transform(snapshots.select("*", _features()))
-    return scored.select(*snapshots.columns, F.round(vector_to_array("probability")[1], 6).alias("score"))
+    terms = zip(model.coefficients.tolist(), _FEATURES, strict=True)
+    log_odds = model.intercept + sum(weight * F.expr(feature) for weight, feature in terms)
+    return snapshots.withColumn("score", F.round(1 / (1 + F.exp(-log_odds)), 6))
 
 
 def prediction_quality(scored: DataFrame) -> dict[str, float | None]:
@@ -91,10 +92,6 @@ def prediction_quality(scored: DataFrame) -> dict[str, float | None]:
     return {"area_under_roc": area, **errors.first().asDict()}
 
 
-def _features() -> Column:
-    return array_to_vector(F.array(*map(F.expr, _FEATURES))).alias("features")
-
-
 def _label() -> Column:
     return F.col("bought").cast("double").alias("label")
 

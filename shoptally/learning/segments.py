@@ -12,8 +12,6 @@ from shoptally.sources import archive
 from shoptally.storage import Folder, cached, materialize, work_folder
 
 SEGMENTS = 5
-# K-means can settle in a poor optimum, for instance by spending a centre on one outsize account.
-_ATTEMPTS = 3
 
 
 def centre_table(folder: Folder) -> SnapshotTable:
@@ -31,15 +29,16 @@ def fit_centres(users: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
     Most users have the same few small counts, so the fit runs on distinct points with weights.
     """
-    points = users.groupBy(*ACTION_COUNTS).count()
-    centres = []
-    with cached(points.select(array_to_vector(F.array(*_point())).alias("features"), "count")) as points:
-        if points.count():
-            learner = KMeans(k=segments, weightCol="count", tol=0.01)
-            models = [learner.setSeed(seed).fit(points) for seed in range(_ATTEMPTS)]
-            best = min(models, key=lambda model: model.summary.trainingCost)
-            centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
-    numbered = F.posexplode(F.lit(centres).cast("array<array<double>>"))
+    points = users.groupBy(F.array(*_point()).alias("point")).count()
+    with cached(points):
+        if points.count() <= segments:
+            centres = [row.point for row in points.collect()]
+        else:
+            # Seeding by distance would spend a centre on the one outsize account.
+            learner = KMeans(k=segments, weightCol="count", initMode="random", maxIter=30, tol=0.02, seed=1)
+            model = learner.fit(points.withColumn("features", array_to_vector("point")))
+            centres = [centre.tolist() for centre in model.clusterCenters()]
+    numbered = F.posexplode(F.lit(sorted(centres, key=sum)).cast("array<array<double>>"))
     return users.sparkSession.range(1, numPartitions=1).select(numbered.alias("segment", "centre"))
 
 

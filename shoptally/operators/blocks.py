@@ -76,7 +76,8 @@ def _choose_cuts(places: DataFrame) -> tuple[str, int, list[int]]:
     number = F.row_number().over(Window.partitionBy("place.key_hash").orderBy("place"))
     with cached(places.sample(min(1.0, _SAMPLES_PER_BLOCK / block_rows), seed=1)) as sample:
         size = sample.count()
-        if size < 2 * _SAMPLES_PER_BLOCK:
+        # An input that is no more than one task's share gains nothing from being divided.
+        if size < _BLOCKS_PER_TASK * _SAMPLES_PER_BLOCK:
             return "[]", 0, []
         return (
             sample.sample(min(1.0, budget / size), seed=2)

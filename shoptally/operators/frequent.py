@@ -31,8 +31,10 @@ def frequent_values(fields: DataFrame, share: float) -> DataFrame:
         )
         for name in names
     )
+    # Unlike a global aggregate, a constant group does not try to merge no sketches at all.
     return (
-        partial.agg(F.array(*merged).alias("fields"))
+        partial.groupBy(F.lit("all"))
+        .agg(F.array(*merged).alias("fields"))
         .select(F.inline("fields"))
         .select("field_name", F.inline("top").alias("field_value", "records"), "total_records")
         .where(F.isnotnull("field_value") & (F.col("records") >= F.col("total_records") * share))

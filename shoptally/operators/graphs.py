@@ -9,11 +9,11 @@ from collections.abc import Iterator
 from contextlib import AbstractContextManager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.session import settings
-from shoptally.storage import materialize, scratch_folder
+from shoptally.storage import Folder, materialize, scratch_folder
 
 _STEPS_PER_CHECK = 8
 _MOST_CHECKS = 100
@@ -24,10 +24,12 @@ _EDGES_PER_TASK = 25_000
 def walk(edges: DataFrame, gains: DataFrame, steps: int) -> DataFrame:
     """What each node gathers in `steps`: its own gain plus the weighted result of its sources.
 
-    `edges` is a stored table of source, target and weight; `gains` and the result have node and value.
+    `edges` has source, target and weight; `gains` and the result have node and value.
     """
-    with _loop_settings(edges):
-        return materialize(_propagate(edges, gains, gains, steps - 1))
+    with scratch_folder(edges.sparkSession, "walk") as scratch:
+        flows = materialize(_flows(edges, gains), scratch)
+        with _loop_settings(flows):
+            return materialize(_propagate(flows, gains, steps - 1))
 
 
 def page_rank(
@@ -35,57 +37,59 @@ def page_rank(
 ) -> DataFrame:
     """The weighted PageRank (node, value) of all `nodes`, each within `tolerance` of its own value.
 
-    Both inputs are stored tables. The weights of a node's outgoing edges add up to 1; a node without
-    any passes its score to all.
+    The weights of a node's outgoing `edges`, a stored table, add up to 1. A node without any passes
+    its score to all.
 
     At the solution every node holds the same amount more than it receives over edges. If that
     surplus varies by a fraction e, no score is off by more than about 2e, which gives a stopping
     rule that holds for the smallest scores too.
     """
     # A loop on a node only scales its score. Taking loops out makes the rest converge much sooner.
-    loops = edges.where("source = target").select("source", (1 - F.col("weight") * damping).alias("kept"))
-    kept = F.coalesce("kept", F.lit(1))
-    onward = edges.where("source != target").join(loops, "source", "left")
-    onward = onward.select("source", "target", (F.col("weight") * damping / kept).alias("weight"))
-
-    scores = nodes.select("node", F.lit(1.0).alias("value"))
-    if nodes.isEmpty():
-        return scores
-    with scratch_folder(nodes.sparkSession, "page-rank") as scratch, _loop_settings(edges):
-        onward = materialize(onward, scratch)
-        for _ in range(_MOST_CHECKS):
-            surplus, deviation = _surplus(onward, scores)
-            if deviation <= tolerance / (2 + tolerance):
-                scores = scores.join(loops.withColumnRenamed("source", "node"), "node", "left")
-                scores = materialize(scores.select("node", (F.col("value") / kept).alias("value")))
-                return scores.withColumn("value", F.col("value") / scores.agg(F.sum("value")).scalar())
-            base = nodes.select("node", F.lit(surplus).alias("value"))
-            scores = materialize(_propagate(onward, scores, base, _STEPS_PER_CHECK), scratch)
-    raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance}")
-
-
-def _propagate(edges: DataFrame, values: DataFrame, base: DataFrame, steps: int) -> DataFrame:
-    """Give each node its `base` plus the weighted `values` of its sources, `steps` times over."""
-    for _ in range(steps):
-        values = _sent(edges, values).union(base).groupBy("node").agg(F.sum("value").alias("value"))
-    return values
+    edges = edges.withColumn("weight", F.col("weight") * damping)
+    loops = edges.where("source = target").selectExpr("source", "1 / (1 - weight) AS boost")
+    onward = (
+        edges.where("source != target")
+        .join(loops, "source", "left")
+        .selectExpr("source", "target", "weight * coalesce(boost, 1) AS weight")
+    )
+    with scratch_folder(nodes.sparkSession, "page-rank") as scratch:
+        flows = materialize(_flows(onward, nodes.withColumn("value", F.lit(1.0))), scratch)
+        with _loop_settings(flows):
+            settled = _settle(flows, tolerance / (2 + tolerance), scratch)
+        boosted = settled.join(loops.toDF("node", "boost"), "node", "left")
+        scores = materialize(boosted.selectExpr("node", "value * coalesce(boost, 1) AS value"))
+    return scores.withColumn("value", F.col("value") / scores.agg(F.sum("value")).scalar())
 
 
-def _sent(edges: DataFrame, values: DataFrame) -> DataFrame:
-    sources = values.toDF("source", "value")
-    return edges.join(sources, "source").selectExpr("target AS node", "weight * value AS value")
+def _flows(edges: DataFrame, gains: DataFrame) -> DataFrame:
+    """The edges plus a weightless loop on each node that brings its `gain`, so a step is one join."""
+    loops = gains.selectExpr("node", "node", "0", "value")
+    return edges.selectExpr("source", "target", "weight", "0 AS gain").union(loops)
 
 
-def _surplus(edges: DataFrame, scores: DataFrame) -> tuple[float, float]:
-    """What a node holds beyond what it receives on average, and the greatest relative deviation."""
-    least, mean, most = (
-        scores.union(_sent(edges, scores).selectExpr("node", "-value"))
-        .groupBy("node")
-        .agg(F.sum("value").alias("surplus"))
-        .agg(F.min("surplus"), F.avg("surplus"), F.max("surplus"))
-        .first()
-    )
-    return mean, max(most - mean, mean - least) / mean
+def _gather(flows: DataFrame, values: DataFrame, share: Column) -> DataFrame:
+    """Sum per target a `share` computed from each flow and the `value` of its source."""
+    joined = flows.join(values.toDF("source", "value"), "source")
+    return joined.groupBy(F.col("target").alias("node")).agg(F.sum(share).alias("value"))
+
+
+def _propagate(flows: DataFrame, values: DataFrame, steps: int, gain_factor: float = 1.0) -> DataFrame:
+    share = F.col("weight") * F.col("value") + F.col("gain") * gain_factor
+    for _ in range(steps):
+        values = _gather(flows, values, share)
+    return values
+
+
+def _settle(flows: DataFrame, allowed_deviation: float, scratch: Folder) -> DataFrame:
+    """Propagate until all nodes hold nearly the same surplus over what they receive."""
+    values = flows.where("gain > 0").selectExpr("target AS node", "gain AS value")
+    for _ in range(_MOST_CHECKS):
+        surpluses = _gather(flows, values, F.expr("(gain - weight) * value"))
+        least, mean, most = surpluses.agg(F.min("value"), F.avg("value"), F.max("value")).first()
+        if mean is None or max(most - mean, mean - least) <= allowed_deviation * mean:
+            return values
+        values = materialize(_propagate(flows, values, _STEPS_PER_CHECK, gain_factor=mean), scratch)
+    raise ArithmeticError("PageRank did not converge")
 
 
 def connected_components(links: DataFrame, few_links: int = 50_000) -> DataFrame:

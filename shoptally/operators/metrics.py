@@ -8,9 +8,9 @@ They are combined within each task before the shuffle, so a dominant key costs n
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptally.functions import money, times
+from shoptally.functions import money
 from shoptally.operators import history, parsing
-from shoptally.schemas import EVENT_TYPE_COUNT, METRIC_KEY, USER_TOTAL_SPEND, WINDOW_SECONDS
+from shoptally.schemas import EVENT_TYPE_COUNT, METRIC_KEY, USER_TOTAL_SPEND
 
 TOTALS_SCHEMA = f"metric STRING, metric_key STRING, records BIGINT, spend {money.TOTAL_TYPE}"
 
@@ -67,9 +67,3 @@ def metric_value() -> Column:
         .otherwise(F.col("spend").cast("double"))
         .alias("metric_value")
     )
-
-
-def window_results(rows: DataFrame, time: Column | str, seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Both metrics per tumbling window of a batch; `updated_at` is the window's end."""
-    windows = totals(rows, times.window_end(time, seconds).alias("updated_at"))
-    return windows.select(*METRIC_KEY, metric_value(), "updated_at")

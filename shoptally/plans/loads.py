@@ -4,7 +4,7 @@ import itertools
 import logging
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.functions import times
@@ -64,31 +64,26 @@ def backfill_windows(event_dump: Folder, activity_dump: Folder, table: DatedTabl
     The dates that the dumps cover are replaced in `table`. Returns the number of lines skipped
     for being unreadable or having no valid time.
     """
-    events, skipped_events = _timed_lines(event_dump, "event_type")
-    activity, skipped_activity = _timed_lines(activity_dump, "user_id", "activity_type", nested="details")
-    purchases = activity.where("activity_type = 'purchase'").withColumn(
+    events = _timed_lines(event_dump, "event_type")
+    activity = _timed_lines(activity_dump, "user_id", "activity_type", nested="details")
+    # Lines without a time are counted along with the others, in windows that have no end.
+    purchases = activity.where("activity_type = 'purchase' OR updated_at IS NULL").withColumn(
         "amount", parsing.declared_amount(F.col("details"))
     )
-    windows = metrics.window_results(metrics.contributions(events, purchases, "event_time"), "event_time")
     # A window belongs to the date of its records; its end may be the next midnight.
-    window_date = times.utc_date(times.shifted("updated_at", -WINDOW_SECONDS))
-    table.replace_dates(windows.withColumn("window_date", window_date), "backfill")
-
-    skipped = sum(counter.get.get("lines", 0) for counter in (skipped_events, skipped_activity))
+    window_date = times.utc_date(times.shifted("updated_at", -WINDOW_SECONDS)).alias("window_date")
+    with cached(metrics.totals(metrics.contributions(events, purchases, "updated_at"), "updated_at")) as totals:
+        windows = totals.where("updated_at IS NOT NULL")
+        table.replace_dates(windows.select("*", metrics.metric_value(), window_date), "backfill")
+        skipped = totals.where("updated_at IS NULL").agg(F.sum("records")).first()[0] or 0
     logger.info("backfill skipped %d lines", skipped)
     return skipped
 
 
-def _timed_lines(dump: Folder, *fields: str, nested: str | None = None) -> tuple[DataFrame, Observation]:
-    """The lines that have an event time, and a counter of the others that fills as they are read."""
+def _timed_lines(dump: Folder, *fields: str, nested: str | None = None) -> DataFrame:
+    """The lines' fields, and as `updated_at` the end of the window that holds their event time."""
     lines = parsing.decode(read_json_lines(dump), "timestamp", *fields, nested=nested)
-    skipped = Observation()
-    timed = (
-        lines.withColumn("event_time", times.event_time(F.col("timestamp")))
-        .observe(skipped, F.count_if(F.isnull("event_time")).alias("lines"))
-        .where("event_time IS NOT NULL")
-    )
-    return timed, skipped
+    return lines.withColumn("updated_at", times.window_end(times.event_time(F.col("timestamp")), WINDOW_SECONDS))
 
 
 def compacted_table(folder: Folder) -> SnapshotTable:

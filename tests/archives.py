@@ -5,12 +5,10 @@ import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from shoptally.schemas import ARCHIVE_TABLES
+from tests.compare import arrow_table
 
 SALE_START = datetime(2025, 4, 7, 4, 30, tzinfo=UTC)
 HISTORY_START = datetime(2025, 3, 3, tzinfo=UTC)
@@ -104,10 +102,9 @@ _ODD_TIMES = [
 
 
 def write_archive(folder, **tables):
-    """Write the given lists of dicts, and all other tables empty. Needs an active Spark session."""
+    """Write the given lists of dicts, and all other tables empty."""
     for name, fields in ARCHIVE_TABLES.items():
-        schema = to_arrow_schema(StructType.fromDDL(fields))
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), Path(folder) / f"{name}.parquet")
+        pq.write_table(arrow_table(tables.get(name, []), fields), Path(folder) / f"{name}.parquet")
     return str(folder)
 
 

@@ -1,4 +1,4 @@
-"""Comparing results, whatever their row order."""
+"""Building small inputs, and comparing results whatever their row order."""
 
 import math
 from datetime import UTC, datetime
@@ -6,6 +6,9 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shoptally.schemas import ARCHIVE_TABLES
 
@@ -20,6 +23,17 @@ _SPARK_TYPES = {
 }
 
 
+def arrow_table(rows, fields):
+    """Tuples or dicts under a Spark schema. Needs an active Spark session."""
+    schema = to_arrow_schema(StructType.fromDDL(fields))
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
+
+
+def frame(spark, rows, fields):
+    return spark.createDataFrame(arrow_table(rows, fields), fields)
+
+
 def database(data_dir):
     """An in-process DuckDB with the archive's tables as views."""
     connection = duckdb.connect()
@@ -29,9 +43,9 @@ def database(data_dir):
     return connection
 
 
-def rows_of(frame):
+def rows_of(result):
     """A DataFrame's rows as tuples, with times as naive UTC and decimals as floats."""
-    columns = (column.to_pylist() for column in frame.toArrow().columns)
+    columns = (column.to_pylist() for column in result.toArrow().columns)
     return [tuple(map(_plain, row)) for row in zip(*columns, strict=True)]
 
 
@@ -44,14 +58,14 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(frame, sql, data_dir):
+def assert_matches_sql(result, sql, data_dir):
     """Column names, column types and rows all agree with what DuckDB gives for `sql`."""
     with database(data_dir) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPES[str(kind)] for kind in expected.types]
-        actual = [(name, kind.removesuffix("_ntz")) for name, kind in frame.dtypes]
+        actual = [(name, kind.removesuffix("_ntz")) for name, kind in result.dtypes]
         assert actual == list(zip(expected.columns, types, strict=True)), (actual, types)
-        assert_same_rows(frame, expected.fetchall())
+        assert_same_rows(result, expected.fetchall())
 
 
 def _plain(value):

@@ -19,6 +19,8 @@ def spark():
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # The tests run thousands of tiny jobs, for which the optimizing compiler comes too late.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -29,20 +31,16 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def samples():
-    """The sample archives by size."""
-    root = Path(os.environ["TEST_DATA_DIR"])
-    return {"small": str(root / "sf0.001"), "medium": str(root / "sf0.01"), "large": str(root / "sf0.1")}
-
-
-@pytest.fixture(scope="session")
-def odd_archive(spark, tmp_path_factory):
-    return write_archive(tmp_path_factory.mktemp("odd"), **odd_tables())
-
-
-@pytest.fixture(scope="session")
-def empty_archive(spark, tmp_path_factory):
-    return write_archive(tmp_path_factory.mktemp("empty"))
+def archives(spark, tmp_path_factory):
+    """Archive folders by kind: the samples in three sizes, one of odd rows and one without any."""
+    samples = Path(os.environ["TEST_DATA_DIR"])
+    return {
+        "small": str(samples / "sf0.001"),
+        "medium": str(samples / "sf0.01"),
+        "large": str(samples / "sf0.1"),
+        "odd": write_archive(tmp_path_factory.mktemp("odd"), **odd_tables()),
+        "empty": write_archive(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture

@@ -1,0 +1,13 @@
+"""No job needs any input to be there."""
+
+import pytest
+
+from shoptally.catalog import jobs
+
+# These report on every rule or hour, whether or not anything happened.
+FIXED_ROWS = {"message_validation_report": 8, "event_volume_forecast": 3 * 168}
+
+
+@pytest.mark.parametrize("name", jobs())
+def test_job_runs_without_input(spark, archives, name):
+    assert jobs()[name](spark, archives["empty"]).count() == FIXED_ROWS.get(name, 0)

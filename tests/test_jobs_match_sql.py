@@ -9,10 +9,10 @@ STATED_JOBS = [pytest.param(job, id=name) for name, job in jobs().items() if exp
 
 
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_the_sample(spark, samples, job):
-    assert_matches_sql(job(spark, samples["medium"]), expected_sql(job), samples["medium"])
+def test_on_the_sample(spark, archives, job):
+    assert_matches_sql(job(spark, archives["medium"]), expected_sql(job), archives["medium"])
 
 
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_odd_rows_in_many_batches_and_blocks(spark, odd_archive, finely_cut, job):
-    assert_matches_sql(job(spark, odd_archive), expected_sql(job), odd_archive)
+def test_on_odd_rows_in_many_batches_and_blocks(spark, archives, finely_cut, job):
+    assert_matches_sql(job(spark, archives["odd"]), expected_sql(job), archives["odd"])
