@@ -22,7 +22,9 @@ def epoch_micros(instant: datetime) -> int:
 
 def event_time(text: Column) -> Column:
     """The sender's clock read as UTC; null unless it is well formed and names a real time."""
-    return F.when(text.rlike(_SENDER_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    since_epoch = text.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    micros = F.call_function("div", since_epoch, F.expr("INTERVAL '0.000001' SECOND"))
+    return F.when(text.rlike(_SENDER_TIME), F.timestamp_micros(micros))
 
 
 def shifted(time: Column | str, seconds: Column | int) -> Column:

@@ -76,7 +76,7 @@ def fit_propensity(snapshots: DataFrame) -> LogisticRegressionModel:
 
 def score_users(snapshots: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add `score`. It is rounded, since its last digits depend on the order in which tasks finished."""
-    terms = zip(model.coefficients.tolist(), _FEATURES, strict=True)
+    terms = zip(model.coefficients.toArray().tolist(), _FEATURES, strict=True)
     log_odds = model.intercept + sum(weight * F.expr(feature) for weight, feature in terms)
     return snapshots.withColumn("score", F.round(1 / (1 + F.exp(-log_odds)), 6))
 

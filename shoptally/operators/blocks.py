@@ -10,7 +10,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
+from shoptally.functions.evaluation import computed_once
 from shoptally.session import cluster_width
 from shoptally.storage import cached
 
@@ -21,7 +23,7 @@ DEFAULT_BLOCK_ROWS = 25_000
 MAX_CUTS = 16_384
 _BLOCKS_PER_TASK = 8
 _SAMPLES_PER_BLOCK = 8
-_TO_THE_MICROSECOND = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
 class Blocks:
@@ -36,63 +38,62 @@ class Blocks:
         self.key_hash = F.xxhash64(*keys, F.lit(0))
         self._place = F.struct(self.key_hash.alias("key_hash"), *order)
         places = rows.select(self._place.alias("place"))
-        cuts, self._cut_count, hot_hashes = _choose_cuts(places)
-        place_type = places.schema["place"].dataType.simpleString()
-        self._cuts = F.from_json(F.lit(cuts), f"array<{place_type}>", _TO_THE_MICROSECOND)
-        self.any_hot = self._cut_count > 0
+        cuts, hot_hashes = _choose_cuts(places)
+        self._tree = _search_tree(cuts, places.schema["place"].dataType)
+        self.any_hot = bool(cuts)
         self.is_hot = self.key_hash.isin(hot_hashes)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `BLOCK`: a number that rises along the order for a hot key, null for any other."""
         if not self.any_hot:
             return rows.withColumn(BLOCK, F.lit(None).cast("int"))
-        block = self._count_cuts(self._place, lambda cut, place: cut <= place)
-        return rows.withColumn(BLOCK, F.when(self.is_hot, block))
+        placed = rows.withColumn("_place", self._place)
+        return self._count_cuts(placed, BLOCK, lambda cut: cut <= F.col("_place")).drop("_place")
 
     def replicate(self, per_key: DataFrame) -> DataFrame:
         """Add `BLOCK` to a table with the same keys, repeating a hot key's row for each block."""
-        first = self._count_cuts(self.key_hash, lambda cut, key_hash: cut.key_hash < key_hash)
-        last = self._count_cuts(self.key_hash, lambda cut, key_hash: cut.key_hash <= key_hash)
-        return per_key.withColumn(BLOCK, F.explode_outer(F.when(self.is_hot, F.sequence(first, last))))
+        rows = self._count_cuts(per_key, "_first", lambda cut: cut.key_hash < self.key_hash)
+        rows = self._count_cuts(rows, "_last", lambda cut: cut.key_hash <= self.key_hash)
+        return rows.withColumn(BLOCK, F.explode_outer(F.sequence("_first", "_last"))).drop("_first", "_last")
 
-    def _count_cuts(self, probe: Column, precedes: Callable[[Column, Column], Column]) -> Column:
-        """How many of the sorted cuts precede `probe`: a binary search."""
-        strides = F.lit([1 << bit for bit in reversed(range(self._cut_count.bit_length()))])
+    def _count_cuts(self, rows: DataFrame, name: str, precedes: Callable[[Column], Column]) -> DataFrame:
+        """Add as `name` how many cuts precede each row of a hot key, by descending the tree."""
+        rows = rows.withColumn(name, F.when(self.is_hot, 0))
+        for level in self._tree:
+            goes_right = F.when(precedes(F.get(level, name)), 1).otherwise(0)
+            rows = rows.withColumn(name, 2 * F.col(name) + goes_right)
+        return rows.withColumn(name, computed_once(F.col(name)))
 
-        def advance(search: Column, stride: Column) -> Column:
-            ahead = search.found + stride
-            passed = precedes(F.get(self._cuts, ahead - 1), search.probe)
-            return F.when(passed, search.withField("found", ahead)).otherwise(search)
 
-        start = F.struct(F.lit(0).alias("found"), probe.alias("probe"))
-        return F.aggregate(strides, start, advance).found
-
-
-def _choose_cuts(places: DataFrame) -> tuple[str, int, list[int]]:
-    """The sorted cuts as JSON, their number and the hashes of the keys that have any."""
+def _choose_cuts(places: DataFrame) -> tuple[list[str], list[int]]:
+    """The sorted cuts, each as JSON, and the hashes of the keys that have any."""
     spark = places.sparkSession
     block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
     budget = min(MAX_CUTS, _BLOCKS_PER_TASK * cluster_width(spark)) * _SAMPLES_PER_BLOCK
     number = F.row_number().over(Window.partitionBy("place.key_hash").orderBy("place"))
+    in_order = F.sort_array(F.collect_list("place"))
     with cached(places.sample(min(1.0, _SAMPLES_PER_BLOCK / block_rows), seed=1)) as sample:
         size = sample.count()
         # An input that is no more than one task's share gains nothing from being divided.
         if size < _BLOCKS_PER_TASK * _SAMPLES_PER_BLOCK:
-            return "[]", 0, []
+            return [], []
         return (
             sample.sample(min(1.0, budget / size), seed=2)
             .limit(budget)
             .withColumn("number", number)
             .where(F.col("number") % _SAMPLES_PER_BLOCK == 0)
-            .agg(
-                F.to_json(F.sort_array(F.collect_list("place")), _TO_THE_MICROSECOND),
-                F.count("*"),
-                F.collect_set("place.key_hash"),
-            )
+            .agg(F.transform(in_order, lambda cut: F.to_json(cut, _EXACT_TIMES)), F.collect_set("place.key_hash"))
             .first()
         )
 
 
+def _search_tree(cuts: list[str], place_type: DataType) -> list[Column]:
+    """A binary search tree as one constant array per level, which generated code can descend."""
+    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+    levels = (",".join(cuts[stride - 1 :: 2 * stride]) for stride in strides)
+    return [F.from_json(F.lit(f"[{level}]"), ArrayType(place_type), _EXACT_TIMES) for level in levels]
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
 ) -> DataFrame:

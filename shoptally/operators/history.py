@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.functions import money, times
+from shoptally.functions.evaluation import computed_once
 
 
 def with_event_time(records: DataFrame) -> DataFrame:
     """Add `event_time`, null where the sender's clock text is not valid."""
-    return records.withColumn("event_time", times.event_time(F.col("ts_text")))
+    return records.withColumn("event_time", computed_once(times.event_time(F.col("ts_text"))))
 
 
 def timed(records: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoptally.functions import json_values as json
 from shoptally.functions import money, times
+from shoptally.functions.evaluation import computed_once
 from shoptally.schemas import PARSE_ERROR, UNKNOWN
 
 # How far a sender's clock may be from the arrival time and still be believed.
@@ -89,7 +90,7 @@ def parse_activity(messages: DataFrame) -> DataFrame:
     usable = F.col("readable") & F.col("amount").isNotNull()
     return (
         decode(messages, "user_id", "activity_type", nested="details")
-        .withColumn("amount", _computed_once(amount.otherwise(0)))
+        .withColumn("amount", computed_once(amount.otherwise(0)))
         .withColumns(
             {
                 "user_id": or_unknown(F.when(usable, F.col("user_id"))),
@@ -159,7 +160,7 @@ def declare_purchases(messages: DataFrame) -> DataFrame:
     return (
         declare_activity(possibly_of_type(messages, "purchase"))
         .where("activity_type = 'purchase'")
-        .withColumn("amount", _computed_once(F.col("amount")))
+        .withColumn("amount", computed_once(F.col("amount")))
         .where("amount IS NOT NULL")
     )
 
@@ -171,7 +172,8 @@ def with_user_and_credible_time(rows: DataFrame) -> DataFrame:
     """
     drift = F.abs(times.micros_between("arrived_at", "event_time"))
     credible = drift <= CLOCK_TOLERANCE_SECONDS * times.MICROS_PER_SECOND
-    return rows.where(F.col("user_id").isNotNull() & credible)
+    timed = rows.where("user_id IS NOT NULL").withColumn("event_time", computed_once(F.col("event_time")))
+    return timed.where(credible)
 
 
 def _timed(rows: DataFrame) -> DataFrame:
@@ -181,8 +183,3 @@ def _timed(rows: DataFrame) -> DataFrame:
 def _typed(value: Column, readers: dict) -> Column:
     fields = (read(json.member(value, name)).alias(name) for name, read in readers.items())
     return F.when(json.is_object(value), F.struct(*fields))
-
-
-def _computed_once(value: Column) -> Column:
-    """`value` behind a generator, so that later filters on it do not repeat its computation."""
-    return F.explode(F.array(value))

@@ -45,9 +45,9 @@ def read_results(messages: DataFrame) -> DataFrame:
 def latest_results(messages: DataFrame) -> DataFrame:
     """The newest value and the number of `updates` per job kind, metric and key.
 
-    Delivery is at least once, so messages that say the same count once.
+    Delivery is at least once, so a repeated message counts once.
     """
-    updates = read_results(messages).drop("msg_value").distinct()
+    updates = read_results(messages.select("msg_value").distinct())
     return updates.groupBy("job_kind", *METRIC_KEY).agg(
         F.count("*").alias("updates"),
         F.max_by("metric_value", "updated_at").alias("metric_value"),

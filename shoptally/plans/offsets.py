@@ -98,7 +98,8 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         F.max("msg_offset").alias("high"),
     )
     words = ordered.scan(materialize(words), _PARTITION, ["word"], high_before=ordered.previous("high"))
-    holes_within = F.transform(F.split(F.btrim(F.bin("bits"), F.lit("0")), "1+"), lambda zeros: F.length(zeros))
+    pattern = F.expr("IF(messages > high - low, '', btrim(bin(bits), '0'))")
+    holes_within = F.transform(F.split(pattern, "1+"), lambda zeros: F.length(zeros))
     holes = F.concat(F.array(F.col("low") - F.col("high_before") - 1), holes_within)
     return (
         words.withColumn("holes", F.filter(holes, lambda missing: missing > 0))
