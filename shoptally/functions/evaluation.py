@@ -5,5 +5,8 @@ from pyspark.sql import functions as F
 
 
 def computed_once(value: Column) -> Column:
-    """`value` behind a one-row generator. Without it, Spark copies it into every later filter on it."""
+    """`value` behind a one-row generator. Without it, Spark copies it into every later filter on it.
+
+    Take fields out of structs before this step, or the scan reads those structs whole.
+    """
     return F.explode(F.array(value))

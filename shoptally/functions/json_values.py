@@ -5,6 +5,7 @@ against a JSON null, the number 2 against the string "2", an object against a st
 one.
 """
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, SparkSession
@@ -16,6 +17,11 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "damaged",
 }
 
+# Spark's parsers stop after the first value and overlook what follows. So a text is parsed as the
+# first of two list items, and this word, which no sender can know, is the second. It comes out in
+# second place only if the text is exactly one value.
+_SEAL = secrets.token_hex(8)
+
 
 def allow_repeated_names(spark: SparkSession) -> None:
     """Let the last of a repeated name count inside VARIANT values, as it does in `from_json`."""
@@ -23,62 +29,38 @@ def allow_repeated_names(spark: SparkSession) -> None:
 
 
 def parse_object(text: Column, fields: Mapping[str, str]) -> Column:
-    """A one-element array: the `fields` (name: SQL type) of `text`, null unless it is one object.
-
-    `from_json` stops after the first value and overlooks what follows. So the text is parsed as
-    the first of two list items, the second being a seal with the text's hash. The seal comes out
-    in second place only if the text is exactly one value.
+    """The `fields` (name: SQL type) of `text` as a struct, null unless it is exactly one object.
 
-    Explode the result: filters stay above a generator, so each text is parsed only once.
+    This is a one-row generator. Filters stay above it, so each text is parsed only once.
     """
-    seal = F.xxhash64(text).cast("string")
-    envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    envelope = F.concat(F.lit('{"items":['), text, F.lit(f',{{"_seal":"{_SEAL}"}}]}}'))
     declared = "".join(f"`{name}` {sql_type}, " for name, sql_type in fields.items())
     schema = f"items ARRAY<STRUCT<{declared}_seal STRING>>, damaged STRING"
 
     def opened(parsed: Column) -> Column:
-        items = parsed["items"]
-        intact = parsed["damaged"].isNull() & (F.size(items) == 2)
-        return F.when(intact & (F.get(items, 1)["_seal"] == seal), F.get(items, 0))
+        sealed = parsed["damaged"].isNull() & (F.get(parsed["items"], 1)["_seal"] == _SEAL)
+        return F.when(sealed, F.get(parsed["items"], 0))
 
-    return F.transform(F.array(F.from_json(envelope, schema, _STANDARD_JSON)), opened)
+    return F.explode(F.transform(F.array(F.from_json(envelope, schema, _STANDARD_JSON)), opened))
 
 
 def parse_value(text: Column) -> Column:
     """Like `parse_object`, but gives the whole of any one JSON value as a VARIANT."""
-    seal = F.xxhash64(text)
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
 
     def opened(parsed: Column) -> Column:
-        sealed = F.try_variant_get(parsed, "$[1]", "bigint") == seal
+        sealed = F.try_variant_get(parsed, "$[1]", "string") == _SEAL
         return F.when(sealed, F.try_variant_get(parsed, "$[0]", "variant"))
 
-    return F.transform(F.array(items), opened)
+    return F.explode(F.transform(F.array(items), opened))
 
 
-def may_spell(text: Column, *words: str) -> Column:
-    """False only if no JSON string in `text` can equal one of the plain `words`.
+def members(value: Column, fields: str) -> Column:
+    """The `fields` ("name TYPE, ...") of a VARIANT as a struct, null unless it is an object.
 
-    A substring search is far cheaper than parsing. Letters can only hide in a Unicode escape.
+    A field of type VARIANT is SQL null if it is absent, and a VARIANT null if it is JSON null.
     """
-    found = text.contains("\\u")
-    for word in words:
-        found = found | text.contains(word)
-    return found
-
-
-def member(value: Column, name: str) -> Column:
-    """A field of a VARIANT object: SQL null if absent, a VARIANT null if it is JSON null."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
-
-
-def is_object(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "struct<>").isNotNull()
-
-
-def as_text(value: Column) -> Column:
-    """A string as it is; any other non-null value as its JSON text."""
-    return value.try_cast("string")
+    return F.try_variant_get(value, "$", f"struct<{fields}>")
 
 
 def as_number(value: Column) -> Column:
@@ -92,6 +74,10 @@ def as_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
 
 
+def is_object(value: Column) -> Column:
+    return members(value, "").isNotNull()
+
+
 def json_kind(value: Column) -> Column:
     """'object', 'array', 'string', 'boolean', 'null' or 'number'."""
     kinds = F.expr("map('ARRAY', 'array', 'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')")

@@ -51,7 +51,9 @@ def train_on_history(events: DataFrame, activity: DataFrame, model: SnapshotTabl
         model.replace(_tally(_visit_states(_active_minutes(history.all_records(events, activity)))))
 
 
-def intent_writer(source: StreamSource, state: Folder, model: SnapshotTable, scores: Sink) -> DataStreamWriter:
+def intent_writer(
+    source: StreamSource, state: Folder, model: SnapshotTable, scores: Sink
+) -> DataStreamWriter:
     """Score each visit after every active minute, then learn from the visits that have ended."""
 
     def advance(batch: Batch) -> DataFrame:
@@ -66,11 +68,10 @@ def intent_writer(source: StreamSource, state: Folder, model: SnapshotTable, sco
         model.replace(learned.agg(*_sums("seen", "bought")), batch.number + 1)
         return states.where(is_open).select("user_id", "active_at", "in_minute.*")
 
-    messages = parsing.decode(source.read(*INPUT_TOPICS), "user_id", "event_type", "activity_type")
-    actions = messages.select("user_id", "event_type", "activity_type", "arrived_at")
-    return each_batch_carrying(
-        source.with_heartbeats(actions, "arrived_at"), state, advance, _MINUTES_SCHEMA, source.disorder_seconds
-    )
+    fields = ("user_id", "event_type", "activity_type")
+    messages = parsing.decode(source.read(*INPUT_TOPICS), *fields)
+    actions = source.with_heartbeats(messages.select(*fields, "arrived_at"), "arrived_at")
+    return each_batch_carrying(actions, state, advance, _MINUTES_SCHEMA, source.disorder_seconds)
 
 
 def _minute(time: Column | str) -> Column:
@@ -130,7 +131,8 @@ def _situation() -> Column:
 
 
 def _tally(states: DataFrame) -> DataFrame:
-    return states.groupBy("situation").agg(F.count("*").alias("seen"), F.count_if("buys_later").alias("bought"))
+    situations = states.groupBy("situation")
+    return situations.agg(F.count("*").alias("seen"), F.count_if("buys_later").alias("bought"))
 
 
 def _chances(tallies: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ SHARING_SIGNS = {
     "several_browsers": "hours_with_several_browsers / active_hours",
     "long_days": "ln(active_hours / active_days)",
 }
+SIGNS = SCRIPT_SIGNS | SHARING_SIGNS
 SUSPICIOUS_SCORE = 3.0
 
 # A user with this many records gets half the score that the same behaviour would earn in the long run.
@@ -43,17 +44,16 @@ Norms = dict[str, tuple[float, float]]
 def user_signs(events: DataFrame, activity: DataFrame) -> DataFrame:
     """Every user's number of `records` and signs. A sign is null if there is nothing to measure."""
     measures = _presence(events, activity).join(_movement(events), "user_id", "left")
-    signs = (F.expr(formula).alias(name) for name, formula in (SCRIPT_SIGNS | SHARING_SIGNS).items())
+    signs = (F.expr(formula).alias(name) for name, formula in SIGNS.items())
     return measures.select("user_id", "records", *signs)
 
 
 def learn_norms(signs: DataFrame) -> Norms:
     """The median and the spread of each sign that any user has."""
-    names = [*SCRIPT_SIGNS, *SHARING_SIGNS]
-    deciles = dict(zip(names, signs.approxQuantile(names, [0.1, 0.5, 0.9], 0.001), strict=True))
+    deciles = signs.approxQuantile(list(SIGNS), [0.1, 0.5, 0.9], 0.001)
     return {
         name: (levels[1], max((levels[2] - levels[0]) / _DECILE_RANGE, _LEAST_SPREAD))
-        for name, levels in deciles.items()
+        for name, levels in zip(SIGNS, deciles, strict=True)
         if levels
     }
 
@@ -72,9 +72,7 @@ def score_signs(signs: DataFrame, norms: Norms) -> DataFrame:
         .when(script > shared, "script")
         .otherwise("shared")
     )
-    strongest = F.greatest(
-        *(F.struct(excess(name).alias("by"), F.lit(name).alias("sign")) for name in SCRIPT_SIGNS | SHARING_SIGNS)
-    )
+    strongest = F.greatest(*(F.struct(excess(name).alias("by"), F.lit(name).alias("sign")) for name in SIGNS))
     return signs.select(
         "user_id",
         "records",

@@ -71,7 +71,7 @@ def _choose_cuts(places: DataFrame) -> tuple[list[str], list[int]]:
     block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
     budget = min(MAX_CUTS, _BLOCKS_PER_TASK * cluster_width(spark)) * _SAMPLES_PER_BLOCK
     number = F.row_number().over(Window.partitionBy("place.key_hash").orderBy("place"))
-    in_order = F.sort_array(F.collect_list("place"))
+    cuts = F.transform(F.sort_array(F.collect_list("place")), lambda cut: F.to_json(cut, _EXACT_TIMES))
     with cached(places.sample(min(1.0, _SAMPLES_PER_BLOCK / block_rows), seed=1)) as sample:
         size = sample.count()
         # An input that is no more than one task's share gains nothing from being divided.
@@ -82,7 +82,7 @@ def _choose_cuts(places: DataFrame) -> tuple[list[str], list[int]]:
             .limit(budget)
             .withColumn("number", number)
             .where(F.col("number") % _SAMPLES_PER_BLOCK == 0)
-            .agg(F.transform(in_order, lambda cut: F.to_json(cut, _EXACT_TIMES)), F.collect_set("place.key_hash"))
+            .agg(cuts, F.collect_set("place.key_hash"))
             .first()
         )
 

@@ -31,7 +31,7 @@ def contributions(events: DataFrame, purchases: DataFrame, *keep: Column | str)
 
 def message_contributions(events: DataFrame, activity: DataFrame, *keep: Column | str) -> DataFrame:
     """The contributions of raw messages in the running dialect."""
-    return contributions(parsing.parse_events(events), parsing.parse_purchases(activity), *keep)
+    return contributions(parsing.event_types(events), parsing.parse_purchases(activity), *keep)
 
 
 def history_contributions(events: DataFrame, activity: DataFrame, *keep: Column | str) -> DataFrame:

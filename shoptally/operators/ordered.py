@@ -91,12 +91,13 @@ def scan(
     # One row per block of a hot key, so at most twice `MAX_CUTS` rows are broadcast.
     block_id = F.struct(*keys, BLOCK)
     place = F.struct(*order)
+    at_block_end = (running.summary(place, descending).alias(name) for name, running in columns.items())
     summaries = (
         blocks.assign(rows.where(blocks.is_hot))
         .groupBy(*keys, BLOCK)
-        .agg(*(running.summary(place, descending).alias(name) for name, running in columns.items()))
+        .agg(F.first(blocks.key_hash).alias("_hash"), *at_block_end)
     )
-    earlier_blocks = _so_far(Window.partitionBy(blocks.key_hash, *keys).orderBy(direction(BLOCK)), True)
+    earlier_blocks = _so_far(Window.partitionBy("_hash", *keys).orderBy(direction(BLOCK)), exclusive=True)
     opening = F.struct(
         *(running.accumulate(name).over(earlier_blocks).alias(name) for name, running in columns.items())
     )

@@ -13,9 +13,9 @@ All functions keep the columns of their input; Spark prunes those that a job doe
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptally.functions import json_values as json
-from shoptally.functions import money, times
+from shoptally.functions import json_values, money, times
 from shoptally.functions.evaluation import computed_once
+from shoptally.functions.json_values import as_integer, as_number
 from shoptally.schemas import PARSE_ERROR, UNKNOWN
 
 # How far a sender's clock may be from the arrival time and still be believed.
@@ -24,47 +24,44 @@ CLOCK_TOLERANCE_SECONDS = 10 * times.MINUTE
 EVENT_TEXT = ("event_id", "event_type", "user_id", "timestamp", "session_id")
 ACTIVITY_TEXT = ("activity_id", "activity_type", "user_id", "timestamp")
 
-_METADATA = {"ip": json.as_text, "user_agent": json.as_text, "page": json.as_text}
-_PRODUCT_DETAILS = {"product": json.as_text, "price": json.as_number, "quantity": json.as_integer}
-_ALL_DETAILS = {
-    "element": json.as_text,
-    "page": json.as_text,
-    "query": json.as_text,
-    "results_count": json.as_integer,
-    **_PRODUCT_DETAILS,
-}
+# The nested objects as they are first read: numbers stay VARIANT until their type has been checked.
+_METADATA = "ip STRING, user_agent STRING, page STRING"
+PRODUCT_DETAILS = "product STRING, price VARIANT, quantity VARIANT"
+_ALL_DETAILS = f"element STRING, page STRING, query STRING, results_count VARIANT, {PRODUCT_DETAILS}"
 
 
-def decode(messages: DataFrame, *text_fields: str, nested: str | None = None) -> DataFrame:
+def decode(messages: DataFrame, *text_fields: str, **objects: str) -> DataFrame:
     """Add top-level fields of `msg_value` as columns, and `readable`: is it one JSON object?
 
-    `text_fields` become strings and `nested` a VARIANT. All are null for an unreadable message.
+    `text_fields` become strings. Each of the `objects` becomes a struct of the given fields, null
+    unless it is an object, and `has_<name>` tells whether it is present at all.
     """
-    types = dict.fromkeys(text_fields, "STRING")
-    if nested:
-        json.allow_repeated_names(messages.sparkSession)
-        types[nested] = "VARIANT"
-    payload = F.explode(json.parse_object(F.col("msg_value"), types))
-    return (
-        messages.withColumn("payload", payload)
-        .selectExpr("*", "payload IS NOT NULL AS readable", *(f"payload.`{n}`" for n in types))
-        .drop("payload")
-    )
+    if objects:
+        json_values.allow_repeated_names(messages.sparkSession)
+    types = dict.fromkeys(text_fields, "STRING") | dict.fromkeys(objects, "VARIANT")
+    payload = F.col("payload")
+    columns = {"readable": payload.isNotNull(), **{name: payload[name] for name in text_fields}}
+    for name, fields in objects.items():
+        columns[name] = json_values.members(payload[name], fields)
+        columns[f"has_{name}"] = payload[name].isNotNull()
+    parsed = messages.withColumn("payload", json_values.parse_object(F.col("msg_value"), types))
+    return parsed.withColumns(columns).drop("payload")
 
 
 def or_unknown(key: Column | str) -> Column:
     return F.coalesce(key, F.lit(UNKNOWN))
 
 
-def possibly_of_type(messages: DataFrame, *types: str) -> DataFrame:
-    """Spare the parser those messages that cannot be of one of the `types`."""
-    return messages.where(json.may_spell(F.col("msg_value"), *types))
-
+def may_be_of_type(*types: str) -> Column:
+    """False only if no JSON string in `msg_value` can equal one of the `types`.
 
-def blank_unless_of_type(messages: DataFrame, *types: str) -> DataFrame:
-    """Like `possibly_of_type`, but the other messages stay with a null value to show time passing."""
-    value = F.col("msg_value")
-    return messages.withColumn("msg_value", F.when(json.may_spell(value, *types), value))
+    A substring search is far cheaper than parsing. Letters can only hide in a Unicode escape.
+    """
+    text = F.col("msg_value")
+    found = text.contains("\\u")
+    for name in types:
+        found = text.contains(name) | found
+    return found
 
 
 def event_types(messages: DataFrame, *other_fields: str) -> DataFrame:
@@ -86,11 +83,11 @@ def parse_activity(messages: DataFrame) -> DataFrame:
     Only purchases have an amount other than 0. One whose amount cannot be worked out is a
     `parse_error`.
     """
-    amount = F.when(F.col("activity_type") == "purchase", running_amount(F.col("details")))
+    amount = F.when(F.col("activity_type") == "purchase", running_amount()).otherwise(0)
     usable = F.col("readable") & F.col("amount").isNotNull()
     return (
-        decode(messages, "user_id", "activity_type", nested="details")
-        .withColumn("amount", computed_once(amount.otherwise(0)))
+        decode(messages, "user_id", "activity_type", details=PRODUCT_DETAILS)
+        .withColumn("amount", computed_once(amount))
         .withColumns(
             {
                 "user_id": or_unknown(F.when(usable, F.col("user_id"))),
@@ -104,82 +101,75 @@ def parse_activity(messages: DataFrame) -> DataFrame:
 
 def parse_purchases(messages: DataFrame) -> DataFrame:
     """The purchases of the running dialect."""
-    return parse_activity(possibly_of_type(messages, "purchase")).where("activity_type = 'purchase'")
+    return parse_activity(messages.where(may_be_of_type("purchase"))).where("activity_type = 'purchase'")
 
 
-def running_amount(details: Column) -> Column:
-    """The amount in VARIANT `details`: what is absent has a default, what is mistyped gives null."""
-    price, quantity = json.member(details, "price"), json.member(details, "quantity")
-    price_number, quantity_number = json.as_number(price), json.as_number(quantity)
-    well_typed = (
-        (details.isNull() | json.is_object(details))
-        & (price.isNull() | price_number.isNotNull())
-        & (quantity.isNull() | quantity_number.isNotNull())
-    )
-    return F.when(well_typed, money.amount_with_defaults(price_number, quantity_number))
+def running_amount() -> Column:
+    """The amount in decoded `PRODUCT_DETAILS`: what is absent has a default, what is mistyped gives null."""
+    details = F.col("details")
+    price = F.when(details.price.isNull(), 0).otherwise(as_number(details.price))
+    quantity = F.when(details.quantity.isNull(), 1).otherwise(as_number(details.quantity))
+    well_typed = (details.isNotNull() | ~F.col("has_details")) & price.isNotNull() & quantity.isNotNull()
+    return F.when(well_typed, money.amount_with_defaults(price, quantity))
 
 
-def declared_amount(details: Column) -> Column:
-    """The amount in VARIANT `details`, null without a numeric price and an integer quantity."""
-    price, quantity = json.member(details, "price"), json.member(details, "quantity")
-    return money.amount(json.as_number(price), json.as_integer(quantity))
+def declared_amount() -> Column:
+    """The amount in decoded `PRODUCT_DETAILS`, null without a numeric price and an integer quantity."""
+    return money.amount(as_number(F.col("details.price")), as_integer(F.col("details.quantity")))
 
 
 def type_events(messages: DataFrame) -> DataFrame:
     """Every message with all event fields, `event_time` and `readable`."""
-    events = decode(messages, *EVENT_TEXT, nested="metadata")
-    return _timed(events).withColumn("metadata", _typed(F.col("metadata"), _METADATA))
+    return with_event_time(decode(messages, *EVENT_TEXT, metadata=_METADATA))
 
 
 def type_activity(messages: DataFrame) -> DataFrame:
     """Every message with all activity fields, `event_time` and `readable`."""
-    activity = decode(messages, *ACTIVITY_TEXT, nested="details")
-    return _timed(activity).withColumn("details", _typed(F.col("details"), _ALL_DETAILS))
+    activity = with_event_time(decode(messages, *ACTIVITY_TEXT, details=_ALL_DETAILS))
+    results_count = as_integer(F.col("details.results_count"))
+    return activity.withColumn("details", _typed_details().withField("results_count", results_count))
 
 
 def declare_events(messages: DataFrame) -> DataFrame:
     """Declared dialect: the top-level event fields, `proc_time` and `event_time`."""
-    events = decode(messages, *EVENT_TEXT).where("readable")
-    return _timed(events).withColumn("proc_time", F.col("arrived_at"))
+    events = with_event_time(decode(messages, *EVENT_TEXT).where("readable"))
+    return events.withColumn("proc_time", F.col("arrived_at"))
 
 
 def declare_activity(messages: DataFrame) -> DataFrame:
     """Declared dialect: the activity fields, `amount`, `proc_time` and `event_time`."""
-    activity = decode(messages, *ACTIVITY_TEXT, nested="details").where("readable")
-    return _timed(activity).withColumns(
-        {
-            "details": _typed(F.col("details"), _PRODUCT_DETAILS),
-            "amount": declared_amount(F.col("details")),
-            "proc_time": F.col("arrived_at"),
-        }
+    activity = with_event_time(decode(messages, *ACTIVITY_TEXT, details=PRODUCT_DETAILS).where("readable"))
+    return activity.withColumns(
+        {"details": _typed_details(), "amount": declared_amount(), "proc_time": F.col("arrived_at")}
     )
 
 
 def declare_purchases(messages: DataFrame) -> DataFrame:
     """The purchases of the declared dialect that have an `amount`."""
     return (
-        declare_activity(possibly_of_type(messages, "purchase"))
+        declare_activity(messages.where(may_be_of_type("purchase")))
         .where("activity_type = 'purchase'")
         .withColumn("amount", computed_once(F.col("amount")))
         .where("amount IS NOT NULL")
     )
 
 
+def with_event_time(decoded: DataFrame) -> DataFrame:
+    """Add `event_time`, null unless the message's `timestamp` is valid."""
+    return decoded.withColumn("event_time", times.event_time(F.col("timestamp")))
+
+
 def with_user_and_credible_time(rows: DataFrame) -> DataFrame:
     """Keep rows that name a user and whose event time is close to their arrival.
 
     This bounds the disorder of event time, which is what lets a stream close and forget things.
     """
     drift = F.abs(times.micros_between("arrived_at", "event_time"))
-    credible = drift <= CLOCK_TOLERANCE_SECONDS * times.MICROS_PER_SECOND
     timed = rows.where("user_id IS NOT NULL").withColumn("event_time", computed_once(F.col("event_time")))
-    return timed.where(credible)
-
-
-def _timed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("event_time", times.event_time(F.col("timestamp")))
+    return timed.where(drift <= CLOCK_TOLERANCE_SECONDS * times.MICROS_PER_SECOND)
 
 
-def _typed(value: Column, readers: dict) -> Column:
-    fields = (read(json.member(value, name)).alias(name) for name, read in readers.items())
-    return F.when(json.is_object(value), F.struct(*fields))
+def _typed_details() -> Column:
+    details = F.col("details")
+    priced = details.withField("price", as_number(details.price))
+    return priced.withField("quantity", as_integer(details.quantity))

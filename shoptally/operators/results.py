@@ -29,7 +29,7 @@ def read_results(messages: DataFrame) -> DataFrame:
     running_value = F.coalesce(body["count"], body["total_spend"])
     utc_text = F.concat(F.btrim(body["updated_at"], F.lit("Z")), F.lit("Z"))
     return (
-        messages.withColumn("body", F.explode(parse_object(F.col("msg_value"), _RESULT_FIELDS)))
+        messages.withColumn("body", parse_object(F.col("msg_value"), _RESULT_FIELDS))
         .where(body["metric"].isNotNull())
         .select(
             "msg_value",

@@ -99,7 +99,8 @@ def save_daily_sketches(events: DataFrame, table: AppendTable, label: str) -> No
     """Store one sketch of the users per arrival date and event type."""
     daily = (
         events.where("user_id IS NOT NULL")
-        .groupBy(times.utc_date("arrived_at").alias("day"), parsing.or_unknown("event_type").alias("event_type"))
+        .withColumn("event_type", parsing.or_unknown("event_type"))
+        .groupBy(times.utc_date("arrived_at").alias("day"), "event_type")
         .agg(F.count("*").alias("records"), sketches.distinct_sketch("user_id").alias("sketch"))
     )
     # By default a task starts sorting its rows once it holds 128 sketches; these are small.

@@ -15,10 +15,9 @@ from shoptally.sources import archive
 def flat_contributions(events: DataFrame, defaults: bool) -> DataFrame:
     """The table's contributions with `ts`; `defaults` chooses the running or the declared dialect."""
     amount = money.amount_with_defaults if defaults else money.amount
-    props = F.explode(json_values.parse_object(F.col("props"), {"k": "VARIANT"}))
     purchases = (
         events.where("event_type = 'purchase'")
-        .withColumn("props", props)
+        .withColumn("props", json_values.parse_object(F.col("props"), {"k": "VARIANT"}))
         .select(
             "ts",
             F.concat(F.lit("user_"), F.col("user_id").cast("string")).alias("user_id"),

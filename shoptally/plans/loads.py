@@ -65,25 +65,25 @@ def backfill_windows(event_dump: Folder, activity_dump: Folder, table: DatedTabl
     for being unreadable or having no valid time.
     """
     events = _timed_lines(event_dump, "event_type")
-    activity = _timed_lines(activity_dump, "user_id", "activity_type", nested="details")
+    activity = _timed_lines(activity_dump, "user_id", "activity_type", details=parsing.PRODUCT_DETAILS)
     # Lines without a time are counted along with the others, in windows that have no end.
-    purchases = activity.where("activity_type = 'purchase' OR updated_at IS NULL").withColumn(
-        "amount", parsing.declared_amount(F.col("details"))
-    )
+    purchases = activity.where("activity_type = 'purchase' OR event_time IS NULL")
+    purchases = purchases.withColumn("amount", parsing.declared_amount())
+    rows = metrics.contributions(events, purchases, "event_time")
+    window_end = times.window_end("event_time", WINDOW_SECONDS).alias("updated_at")
     # A window belongs to the date of its records; its end may be the next midnight.
-    window_date = times.utc_date(times.shifted("updated_at", -WINDOW_SECONDS)).alias("window_date")
-    with cached(metrics.totals(metrics.contributions(events, purchases, "updated_at"), "updated_at")) as totals:
+    window_date = times.utc_date("event_time").alias("window_date")
+    with cached(metrics.totals(rows, window_end, window_date)) as totals:
         windows = totals.where("updated_at IS NOT NULL")
-        table.replace_dates(windows.select("*", metrics.metric_value(), window_date), "backfill")
+        table.replace_dates(windows.select("*", metrics.metric_value()), "backfill")
         skipped = totals.where("updated_at IS NULL").agg(F.sum("records")).first()[0] or 0
     logger.info("backfill skipped %d lines", skipped)
     return skipped
 
 
-def _timed_lines(dump: Folder, *fields: str, nested: str | None = None) -> DataFrame:
-    """The lines' fields, and as `updated_at` the end of the window that holds their event time."""
-    lines = parsing.decode(read_json_lines(dump), "timestamp", *fields, nested=nested)
-    return lines.withColumn("updated_at", times.window_end(times.event_time(F.col("timestamp")), WINDOW_SECONDS))
+def _timed_lines(dump: Folder, *text_fields: str, **objects: str) -> DataFrame:
+    lines = read_json_lines(dump)
+    return parsing.with_event_time(parsing.decode(lines, "timestamp", *text_fields, **objects))
 
 
 def compacted_table(folder: Folder) -> SnapshotTable:

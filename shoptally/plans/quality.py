@@ -71,7 +71,7 @@ def profile_fields(messages: DataFrame) -> DataFrame:
     """How often and when each field of the top two levels occurs with each JSON kind, per topic."""
     spark = messages.sparkSession
     json_values.allow_repeated_names(spark)
-    payload = F.explode(json_values.parse_value(F.col("msg_value")))
+    payload = json_values.parse_value(F.col("msg_value"))
     top_level = spark.sql(
         """
         SELECT topic, arrived_at, key, value
@@ -127,14 +127,14 @@ def shared_event_ids(events: DataFrame) -> DataFrame:
 
 def reconcile_dialects(activity: DataFrame) -> DataFrame:
     """Each user's spend in both dialects, and the purchases that account for the difference."""
-    messages = parsing.possibly_of_type(activity, "purchase")
+    messages = activity.where(parsing.may_be_of_type("purchase"))
     return (
-        parsing.decode(messages, "user_id", "activity_type", nested="details")
+        parsing.decode(messages, "user_id", "activity_type", details=parsing.PRODUCT_DETAILS)
         .where("activity_type = 'purchase'")
         .select(
             parsing.or_unknown("user_id").alias("user_id"),
-            parsing.running_amount(F.col("details")).alias("running"),
-            parsing.declared_amount(F.col("details")).alias("windowed"),
+            parsing.running_amount().alias("running"),
+            parsing.declared_amount().alias("windowed"),
         )
         .groupBy("user_id")
         .agg(

@@ -20,9 +20,8 @@ def summarize_sessions(events: DataFrame) -> DataFrame:
     kind = F.col("event_type")
     view_order = F.when(F.isnotnull("page"), F.struct(*EVENT_TIME_ORDER))
     return (
-        history.timed(events)
+        history.timed(events.withColumn("page", F.when(kind == "page_view", F.col("metadata.page"))))
         .where("session_id IS NOT NULL")
-        .withColumn("page", F.when(kind == "page_view", F.col("metadata.page")))
         .groupBy(*SESSION)
         .agg(
             F.min("event_time").alias("started_at"),
@@ -66,11 +65,11 @@ def hourly_peaks(events: DataFrame) -> DataFrame:
 
 def attribute_purchases(events: DataFrame, activity: DataFrame) -> DataFrame:
     """Each purchase with its user's latest login of the day before: an as-of join."""
-    logins = history.timed(events.where("event_type = 'login'")).selectExpr(
+    logins = history.timed(events.where("event_type = 'login'").select("*", "metadata.*")).selectExpr(
         "user_id",
         *EVENT_TIME_ORDER,
         "false AS is_purchase",
-        "struct(event_time AS login_at, session_id, metadata.user_agent) AS login",
+        "struct(event_time AS login_at, session_id, user_agent) AS login",
     )
     purchases = history.with_event_time(history.purchases(activity)).selectExpr(
         "user_id", *EVENT_TIME_ORDER, "true AS is_purchase", "double(amount) AS amount"

@@ -1,13 +1,14 @@
 """The Parquet archive: a folder with one `<table>.parquet` file or directory per table."""
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptally.schemas import ACTIVITY_TOPIC, ARCHIVE_TABLES, EVENTS_TOPIC, POSITION
+from shoptally.schemas import ACTIVITY_TOPIC, ARCHIVE_TABLES, EVENTS_TOPIC, MESSAGE_SCHEMA, POSITION
 
-TOPIC_TABLES = {EVENTS_TOPIC: "events_topic", ACTIVITY_TOPIC: "activity_topic"}
+_TOPIC_TABLES = {EVENTS_TOPIC: "events_topic", ACTIVITY_TOPIC: "activity_topic"}
 
 # A task parses this many messages in about the time that a shuffle takes to start.
 _MESSAGES_WORTH_A_SHUFFLE = 20_000
@@ -18,42 +19,47 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The files of one table as a stream."""
-    # The file source takes a single file only if it is named by a pattern.
-    return spark.readStream.schema(ARCHIVE_TABLES[name]).parquet(f"{data_dir}/{name}.parque[t]")
-
-
 def messages(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     """The raw messages of `topics`, with the topic's name in column `topic`."""
-    tables = (
-        table(spark, data_dir, TOPIC_TABLES[topic]).withColumn("topic", F.lit(topic)) for topic in topics
-    )
+    tables = (table(spark, data_dir, _TOPIC_TABLES[name]).withColumn("topic", F.lit(name)) for name in topics)
     return reduce(DataFrame.unionByName, tables)
 
 
-def messages_to_parse(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
-    """`messages`, dealt out to all cores if the files would leave most of them idle."""
-    rows = messages(spark, data_dir, *topics)
-    few_splits = rows.rdd.getNumPartitions() <= len(topics) * spark.sparkContext.defaultParallelism
-    return spread(rows, *split_sizes(rows)) if few_splits else rows
+def message_stream(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+    """The files of one topic as a stream of `messages`."""
+    # The file source takes a single file only if it is named by a pattern.
+    files = f"{data_dir}/{_TOPIC_TABLES[topic]}.parque[t]"
+    return spark.readStream.schema(MESSAGE_SCHEMA).parquet(files).withColumn("topic", F.lit(topic))
+
 
+class Layout(NamedTuple):
+    """How many messages a topic has in all, and in its largest input split."""
 
-def split_sizes(rows: DataFrame) -> tuple[int, int]:
-    """The rows of a table in all and in its largest input split. Parquet footers tell both."""
-    splits = rows.groupBy(F.spark_partition_id()).count()
-    total, largest = splits.agg(F.sum("count"), F.max("count")).first()
-    return total or 0, largest or 0
+    total: int = 0
+    largest_split: int = 0
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the topic's `rows` if one task would have to parse over twice its share of them.
 
-def spread(rows: DataFrame, total: int, largest_split: int) -> DataFrame:
-    """Shuffle messages if one task would have to parse over twice its share of them.
+        A row group is never divided, and parsing a message costs far more than moving it.
+        """
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        is_lopsided = self.largest_split > max(2 * self.total / cores, _MESSAGES_WORTH_A_SHUFFLE)
+        return rows.repartition(cores, *POSITION) if is_lopsided else rows
 
-    A row group is never divided, and parsing a message costs far more than moving it.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_lopsided = largest_split > max(2 * total / cores, _MESSAGES_WORTH_A_SHUFFLE)
-    return rows.repartition(cores, *POSITION) if is_lopsided else rows
+
+def layouts(spark: SparkSession, data_dir: str, *topics: str) -> dict[str, Layout]:
+    """The layout of each topic. Only the Parquet footers are read for it."""
+    splits = messages(spark, data_dir, *topics).groupBy("topic", F.spark_partition_id()).count()
+    found = splits.groupBy("topic").agg(F.sum("count"), F.max("count")).collect()
+    return dict.fromkeys(topics, Layout()) | {topic: Layout(*sizes) for topic, *sizes in found}
+
+
+def messages_to_parse(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
+    """`messages`, dealt out to all cores if the files would leave most of them idle."""
+    found = layouts(spark, data_dir, *topics)
+    tables = (layout.spread(messages(spark, data_dir, topic)) for topic, layout in found.items())
+    return reduce(DataFrame.unionByName, tables)
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:

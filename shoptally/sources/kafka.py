@@ -35,9 +35,12 @@ class KafkaSource(StreamSource):
             **self.options,
         }
 
+    def records(self, *topics: str) -> DataFrame:
+        """The stream as the connector gives it."""
+        return self.spark.readStream.format("kafka").options(**self.reader_options(*topics)).load()
+
     def read(self, *topics: str) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.reader_options(*topics))
-        return from_kafka_records(reader.load())
+        return from_kafka_records(self.records(*topics))
 
     def run(self, *writers: DataStreamWriter) -> list[StreamingQuery]:
         if self.stop_when_caught_up:

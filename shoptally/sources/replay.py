@@ -168,20 +168,19 @@ def replay_topics(
     pauses: Sequence[datetime] = (),
 ) -> Iterator[Replay]:
     """Archived topics as a stream, in as few micro-batches as their size and the arguments allow."""
-    sizes = {topic: archive.split_sizes(archive.messages(spark, data_dir, topic)) for topic in topics}
-    row_count = sum(total for total, _ in sizes.values())
+    layouts = archive.layouts(spark, data_dir, *topics)
+    row_count = sum(layout.total for layout in layouts.values())
     steps = _steps(spark, row_count, min_steps)
-
-    def in_place(topic: str) -> DataFrame:
-        stream = archive.table_stream(spark, data_dir, archive.TOPIC_TABLES[topic])
-        return archive.spread(stream, *sizes[topic]).withColumn("topic", F.lit(topic))
-
     with scratch_folder(spark, "replay") as folder:
         if steps > 1 or pauses:
             rows = archive.messages(spark, data_dir, *topics)
             yield SteppedReplay(rows, row_count, folder, steps, by, pauses)
         else:
-            yield DirectReplay({topic: in_place(topic) for topic in topics}, row_count, folder)
+            streams = {
+                topic: layout.spread(archive.message_stream(spark, data_dir, topic))
+                for topic, layout in layouts.items()
+            }
+            yield DirectReplay(streams, row_count, folder)
 
 
 def _steps(spark: SparkSession, row_count: int, at_least: int) -> int:

@@ -53,6 +53,10 @@ class StreamSource(ABC):
         beats = beats.select(F.col("arrived_at").alias(time), F.lit(True).alias("is_heartbeat"))
         return rows.unionByName(beats, allowMissingColumns=True)
 
+    def read_by_arrival(self, *topics: str) -> DataFrame:
+        """`read` with a watermark on `arrived_at`. Every message moves it, also one that a job ignores."""
+        return self.watermarked(self.read(*topics), "arrived_at")
+
     def watermarked(self, rows: DataFrame, time: str, delay_seconds: int = 0) -> DataFrame:
         """`rows` with a watermark on `time` that heartbeats advance as well."""
         delay = f"{delay_seconds + self.disorder_seconds} seconds"
@@ -63,7 +67,7 @@ class StreamSource(ABC):
         return (
             self.with_heartbeats(rows, time)
             .withWatermark(time, delay)
-            # No filter is pushed below an observation, so the watermark sees every heartbeat.
+            # No filter is pushed below an observation, so the watermark sees every row.
             .observe("clock", F.count_if("is_heartbeat").alias("heartbeats"))
             .where(is_message)
             .withColumns(nullable)

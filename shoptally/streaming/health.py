@@ -31,7 +31,7 @@ def malformed_rates_writer(
     messages, malformed = F.col("messages"), F.col("malformed")
     too_many = (messages >= ALERT_MIN_MESSAGES) & (malformed * 100 > messages * ALERT_MALFORMED_PERCENT)
     rates = (
-        source.watermarked(parsing.decode(source.read(*INPUT_TOPICS)), "arrived_at")
+        parsing.decode(source.read_by_arrival(*INPUT_TOPICS))
         .groupBy("topic", F.window("arrived_at", length))
         .agg(F.count("*").alias("messages"), F.count_if(~F.col("readable")).alias("malformed"))
         .select(
@@ -69,7 +69,7 @@ def spikes_writer(source: StreamSource, state: Folder, output: Sink) -> DataStre
         return batch.rows.where((F.col("minute_start") > horizon) | (minute == first_minute))
 
     counts = (
-        source.watermarked(parsing.event_types(source.read(EVENTS_TOPIC)), "arrived_at")
+        parsing.event_types(source.read_by_arrival(EVENTS_TOPIC))
         .groupBy(F.window("arrived_at", "1 minute"), "event_type")
         .agg(F.count("*").alias("events"))
         .selectExpr("event_type", "window.start AS minute_start", "events", "true AS is_new")

@@ -90,9 +90,7 @@ def run_routing(source: StreamSource, folder: Folder, topic: str = ACTIVITY_TOPI
 
 
 def _with_event_time(messages: DataFrame, field: str) -> DataFrame:
-    decoded = parsing.decode(messages, field, "timestamp")
-    timed = decoded.withColumn("event_time", times.event_time(F.col("timestamp")))
-    return timed.drop("timestamp", "readable")
+    return parsing.with_event_time(parsing.decode(messages, field, "timestamp")).drop("timestamp", "readable")
 
 
 def _runs_ahead() -> Column:

@@ -13,7 +13,9 @@ from shoptally.storage import Folder, work_folder
 from shoptally.streaming.serving import run_current_metrics
 
 
-def compare_delivery(events: DataFrame, activity: DataFrame, source: StreamSource, state: Folder) -> DataFrame:
+def compare_delivery(
+    events: DataFrame, activity: DataFrame, source: StreamSource, state: Folder
+) -> DataFrame:
     """Both metrics per key as published from the two tables and as consumed from the finite `source`.
 
     A key is `intact` if the two agree. A purchase without a price or quantity is published with a

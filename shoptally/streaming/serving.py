@@ -52,7 +52,7 @@ def run_presence(source: StreamSource, folder: Folder) -> KeyedTable:
     A clock that runs ahead is capped at the arrival time, or it would pin the user's state.
     """
     kinds = ("login", "logout")
-    events = parsing.declare_events(parsing.possibly_of_type(source.read(EVENTS_TOPIC), *kinds))
+    events = parsing.declare_events(source.read(EVENTS_TOPIC).where(parsing.may_be_of_type(*kinds)))
     change = F.struct(
         F.least("event_time", "arrived_at").alias("changed_at"),
         *POSITION,

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shoptally.functions import times
 from shoptally.operators import ordered, parsing
-from shoptally.operators.parsing import CLOCK_TOLERANCE_SECONDS
+from shoptally.operators.parsing import CLOCK_TOLERANCE_SECONDS, may_be_of_type
 from shoptally.schemas import (
     ACTIVITY_TOPIC,
     EVENTS_TOPIC,
@@ -64,11 +64,11 @@ def views_before_purchase_writer(source: StreamSource, state: Folder, output: Si
 
     Purchases still waiting and the views that they or later ones may need are carried.
     """
-    events = parsing.type_events(parsing.possibly_of_type(source.read(EVENTS_TOPIC), "page_view"))
+    events = parsing.type_events(source.read(EVENTS_TOPIC).where(may_be_of_type("page_view")))
     views = events.where("event_type = 'page_view'").selectExpr(
         *_ACTION, "true AS is_view", "metadata.page"
     )
-    activity = parsing.declare_activity(parsing.possibly_of_type(source.read(ACTIVITY_TOPIC), "purchase"))
+    activity = parsing.declare_activity(source.read(ACTIVITY_TOPIC).where(may_be_of_type("purchase")))
     purchases = activity.where("activity_type = 'purchase'").selectExpr(*_ACTION, "false AS is_view")
     actions = parsing.with_user_and_credible_time(views.unionByName(purchases, allowMissingColumns=True))
     is_view, time = F.col("is_view"), F.col("event_time")
@@ -123,7 +123,7 @@ def abandoned_carts_writer(source: StreamSource, state: Folder, signals: Sink) -
 
     Adds still waiting are carried, and so are purchases and removals that a late add may precede.
     """
-    messages = parsing.possibly_of_type(source.read(ACTIVITY_TOPIC), *PRODUCT_ACTIVITY_TYPES)
+    messages = source.read(ACTIVITY_TOPIC).where(may_be_of_type(*PRODUCT_ACTIVITY_TYPES))
     actions = (
         parsing.with_user_and_credible_time(parsing.declare_activity(messages))
         .where(F.col("activity_type").isin(*PRODUCT_ACTIVITY_TYPES))
@@ -169,7 +169,10 @@ VISITS = TableJob(
     "visits",
     INPUT_TOPICS,
     visits_writer,
-    "user_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, events BIGINT, activities BIGINT, spend DOUBLE",
+    """
+    user_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, events BIGINT, activities BIGINT,
+    spend DOUBLE
+    """,
 )
 VIEWS_BEFORE_PURCHASE = TableJob(
     "views-before-purchase",

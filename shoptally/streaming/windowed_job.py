@@ -31,12 +31,14 @@ from shoptally.streaming.batches import each_batch
 
 STATEMENTS = {
     EVENT_TYPE_COUNT: """
-        SELECT event_type AS metric_key, count(*) AS metric_value, window.end AS updated_at
+        SELECT :metric AS metric, event_type AS metric_key,
+               double(count(*)) AS metric_value, window.end AS updated_at
         FROM {user_events}
         GROUP BY window(proc_time, :length), event_type
     """,
     USER_TOTAL_SPEND: """
-        SELECT user_id AS metric_key, sum(amount) AS metric_value, window.end AS updated_at
+        SELECT :metric AS metric, user_id AS metric_key,
+               double(sum(amount)) AS metric_value, window.end AS updated_at
         FROM {user_activity}
         WHERE activity_type = 'purchase'
         GROUP BY window(proc_time, :length), user_id
@@ -52,17 +54,16 @@ def run_windowed_job(
     The statements are separate queries, so a quiet topic does not hold back the other's windows.
     Open windows are saved below `state` and survive a restart.
     """
+    activity = source.read_by_arrival(ACTIVITY_TOPIC).where(parsing.may_be_of_type("purchase"))
     tables = {
-        "user_events": parsing.declare_events(source.read(EVENTS_TOPIC)),
-        "user_activity": parsing.declare_activity(source.read(ACTIVITY_TOPIC)),
+        "user_events": parsing.declare_events(source.read_by_arrival(EVENTS_TOPIC)),
+        "user_activity": parsing.declare_activity(activity),
     }
-    tables = {name: source.watermarked(rows, "proc_time") for name, rows in tables.items()}
 
     def insert(metric: str, statement: str) -> DataStreamWriter:
-        windows = source.spark.sql(statement, {"length": f"{window_seconds} seconds"}, **tables)
-        messages = windows.withColumns(
-            {"metric": F.lit(metric), "metric_value": F.col("metric_value").cast("double")}
-        ).select(windowed_result_message().alias("msg_value"))
+        parameters = {"metric": metric, "length": f"{window_seconds} seconds"}
+        windows = source.spark.sql(statement, parameters, **tables)
+        messages = windows.select(windowed_result_message().alias("msg_value"))
         return each_batch(
             messages, state / metric, lambda rows, number: results.append(rows, f"{metric}-{number}")
         )

@@ -80,7 +80,9 @@ ODD_ACTIVITY = [
 # Repeated entries make a value more frequent. The last two users sort differently in UTF-16.
 _USERS = ["hot"] * 7 + ["ann", "ann", "bob", "cy", "di", "Ann", "ann ", "", "unknown", None, "～", "😀"]
 _EVENT_TYPES = ["page_view"] * 9 + ["login"] * 3 + ["logout", "logout", "Login", "", "unknown", None]
-_ACTIVITY_TYPES = ["purchase", "add_to_cart"] * 4 + ["remove_from_cart", "click", "search"] * 2 + ["wish", None]
+_ACTIVITY_TYPES = (
+    ["purchase", "add_to_cart"] * 4 + ["remove_from_cart", "click", "search"] * 2 + ["wish", None]
+)
 _PAGES = ["/"] * 4 + ["/cart", "/cart", "/cart/", "/cart?a=1?b", "?x", "/é", "/deep", "", None]
 _PRODUCTS = ["kettle"] * 3 + ["easel", "tent", "Tent", "lamp", "oar", "～", "😀", "", None]
 _QUERIES = ["red tent", " Red\t\r\nTENT ", "ÉTÉ", "été", "a b", " ", "", None]
@@ -123,7 +125,8 @@ def topic(*timed_payloads):
         arrival = SALE_START + timedelta(seconds=seconds)
         if isinstance(payload, dict):
             payload = json.dumps({"timestamp": clock_text(arrival), **payload})
-        messages.append({"partition_id": 0, "msg_offset": offset, "msg_value": payload, "arrived_at": arrival})
+        position = {"partition_id": 0, "msg_offset": offset}
+        messages.append({**position, "msg_value": payload, "arrived_at": arrival})
     return messages
 
 
@@ -238,7 +241,7 @@ def _odd_commits(dice):
 
 
 def _odd_flat_events(dice, size):
-    props = ['{"k": 3}', '{"k": 0}', '{"k": 2.0}', '{"k": "2"}', '{"k": 4294967296}', '{"k": 2} x', "{}", None]
+    props = [*(json.dumps({"k": k}) for k in (3, 0, 2.0, "2", 2**32)), '{"k": 2} x', "{}", None]
     return [
         {
             "event_id": dice.randrange(size),

@@ -38,14 +38,16 @@ def test_distinct_users(spark, data_dir):
               FROM event_records WHERE user_id IS NOT NULL)
         GROUP BY ALL
     """
-    assert_distinct_counts_close(rows_of(audience.approx_distinct_users(spark, data_dir)), exact(data_dir, sql))
+    estimates = rows_of(audience.approx_distinct_users(spark, data_dir))
+    assert_distinct_counts_close(estimates, exact(data_dir, sql))
 
 
 def test_active_users_on_the_stream(spark, data_dir, finely_cut):
     sql = """
         SELECT time_bucket(INTERVAL 15 MINUTE, arrived_at) + to_minutes(15 * step),
                count(*), count(DISTINCT user_id)
-        FROM (SELECT arrived_at, user_id, unnest(range(1, 5)) AS step FROM top_level WHERE user_id IS NOT NULL)
+        FROM (SELECT arrived_at, user_id, unnest(range(1, 5)) AS step FROM top_level)
+        WHERE user_id IS NOT NULL
         GROUP BY 1
     """
     assert_distinct_counts_close(rows_of(stream_approx_active_users(spark, data_dir)), exact(data_dir, sql))
@@ -74,7 +76,8 @@ def test_heavy_hitters(spark, data_dir):
         FROM (UNPIVOT (SELECT user_id, ip, page FROM event_records) ON COLUMNS(*))
         GROUP BY name, value
     """
-    reported = {(name, value): rest for name, value, *rest in rows_of(audience.approx_heavy_hitters(spark, data_dir))}
+    rows = rows_of(audience.approx_heavy_hitters(spark, data_dir))
+    reported = {(name, value): counts for name, value, *counts in rows}
     for name, value, records, total in exact(data_dir, sql):
         if found := reported.pop((name, value), None):
             assert records >= 0.003 * total and abs(found[0] - records) <= 0.001 * total and found[1] == total

@@ -41,7 +41,7 @@ def test_page_importance_is_within_its_tolerance_of_the_exact_solution(spark, ar
 def test_components_of_a_chain_a_hub_and_a_pair(spark):
     names = random.Random(3).sample(range(1000), 300)
     chain, hub, pair = names[:200], names[200:298], names[298:]
-    links = [*itertools.pairwise(chain), *((spoke, hub[0]) for spoke in hub[1:]), tuple(pair), tuple(pair[::-1])]
+    links = [*itertools.pairwise(chain), *((spoke, hub[0]) for spoke in hub[1:]), pair, pair[::-1]]
 
     found = {}
     for node, component in rows_of(connected_components(frame(spark, links, "a INT, b INT"), few_links=40)):
@@ -51,10 +51,12 @@ def test_components_of_a_chain_a_hub_and_a_pair(spark):
 
 def test_shared_baskets_equal_counting_all_pairs(spark):
     dice = random.Random(4)
-    baskets = [sorted(dice.sample(range(40), size)) for size in [40, 31, 31, *dice.choices([1, 2, 3, 6], k=60)]]
+    sizes = [40, 31, 31, *dice.choices([1, 2, 3, 6], k=60)]
+    baskets = [sorted(dice.sample(range(40), size)) for size in sizes]
     support = Counter(item for basket in baskets for item in basket)
     pairs = Counter(pair for basket in baskets for pair in itertools.combinations(basket, 2))
-    expected = [(a, b, n, n * len(baskets) / support[a] / support[b]) for (a, b), n in pairs.items() if n >= 2]
+    expected = [(a, b, n, n * len(sizes) / support[a] / support[b]) for (a, b), n in pairs.items() if n >= 2]
 
     contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    assert_same_rows(shared_baskets(frame(spark, contents * 2, "basket INT, item INT"), chunk_items=7), expected)
+    repeated = frame(spark, contents * 2, "basket INT, item INT")
+    assert_same_rows(shared_baskets(repeated, chunk_items=7), expected)

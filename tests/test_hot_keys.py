@@ -75,7 +75,8 @@ def test_lookup_matches_each_row_once(spark, either_way, rows):
 
 def test_a_key_is_divided_even_if_all_its_rows_share_one_time(spark):
     size = 600_000
-    rows = spark.range(size).selectExpr("IF(id % 3 = 0, -1, id % 5000) AS key", "timestamp_seconds(0) AS at", "id")
+    one_third_hot = "IF(id % 3 = 0, -1, id % 5000) AS key"
+    rows = spark.range(size).selectExpr(one_third_hot, "timestamp_seconds(0) AS at", "id")
     blocks = Blocks(rows, ["key"], ["at", "id"]).assign(rows).groupBy("key", BLOCK).count()
     total, largest = blocks.agg(F.sum("count"), F.max("count")).first()
     assert total == size

@@ -86,7 +86,8 @@ def test_suggestions_beat_the_bestsellers(spark, archives):
     popularity = pd.Series([product for products in known.values() for product in products]).value_counts()
     bestsellers = sorted(popularity.index, key=lambda product: (-popularity[product], product))
     judged = known.keys() & later.keys()
-    baseline = sum(bool(later[user] & set([p for p in bestsellers if p not in known[user]][:10])) for user in judged)
+    popular = {user: [name for name in bestsellers if name not in known[user]][:10] for user in judged}
+    baseline = sum(not later[user].isdisjoint(popular[user]) for user in judged)
 
     result = recommendations.product_recommendations(spark, data_dir)
     suggested = table_of(result).groupby("user_id")["product"].agg(set)
@@ -109,7 +110,10 @@ def test_users_get_all_that_is_left_of_a_small_catalogue(spark, archives):
 
 
 def test_forecast_halves_the_error_of_a_constant(spark, archives):
-    sql = "SELECT event_type, date_trunc('hour', arrived_at) AS hour, count(*) AS n FROM events_history GROUP BY ALL"
+    sql = """
+        SELECT event_type, date_trunc('hour', arrived_at) AS hour, count(*) AS n
+        FROM events_history GROUP BY ALL
+    """
     counts = database(archives["large"]).sql(sql).df()
     week = table_of(forecast.event_volume_forecast(spark, archives["large"]))
     assert week.groupby("event_type").hour_start.nunique().tolist() == [168] * 3
@@ -147,7 +151,8 @@ def test_a_planted_script_and_shared_account_are_the_only_suspects(spark, tmp_pa
             moment += timedelta(seconds=pause)
             metadata = {"ip": f"10.0.0.{device}", "user_agent": f"b/{device}", "page": dice.choice(pages)}
             view = {"event_type": "page_view", "user_id": user, "session_id": session, "metadata": metadata}
-            events.append({**view, "record_id": len(events), "ts_text": clock_text(moment), "arrived_at": moment})
+            clocks = {"ts_text": clock_text(moment), "arrived_at": moment}
+            events.append({"record_id": len(events), **view, **clocks})
 
     def browse(user, hour, device):
         visit(user, hour, device, [dice.lognormvariate(3, 1) for _ in range(12)], ["/", "/offers", "/cart"])

@@ -13,7 +13,9 @@ from shoptally.schemas import MESSAGE_SCHEMA
 from tests.archives import NO_OBJECTS, ODD_ACTIVITY, ODD_EVENTS, topic
 from tests.compare import assert_same_rows, frame, rows_of
 
-EVENT = '{"event_type": "login", "user_id": "u{1}", "timestamp": "2025-04-07T05:00:00", "metadata": {"ip": null}}'
+EVENT = json.dumps(
+    {"event_type": "login", "user_id": "u{1}", "timestamp": "2025-04-07T05:00:00", "metadata": {"ip": None}}
+)
 PURCHASE = '{"activity_type": "purchase", "user_id": "u", "details": {"price": 12.25, "quantity": 3}}'
 
 
@@ -80,7 +82,9 @@ def test_running_activity(spark, activity_texts):
         details = body.get("details", {})
         if header[1] != "purchase":
             return *header, 0.0
-        factors = [details.get("price", 0), details.get("quantity", 1)] if isinstance(details, dict) else [None]
+        if not isinstance(details, dict):
+            return expected(None)
+        factors = details.get("price", 0), details.get("quantity", 1)
         return (*header, float(factors[0] * factors[1])) if all(map(is_number, factors)) else expected(None)
 
     rows = [(text, *expected(as_object(text))) for text in activity_texts]

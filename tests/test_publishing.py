@@ -41,7 +41,8 @@ def test_messages_parse_back_to_their_records(spark, archives):
         for record in read_table(archives["odd"], table)
     }
     assert len(published) == len(expected)
-    assert {(topic, number): (key, json.loads(value)) for topic, number, _, key, value in published} == expected
+    parsed = {(topic, number): (key, json.loads(value)) for topic, number, _, key, value in published}
+    assert parsed == expected
 
 
 def test_a_key_keeps_to_one_partition_in_arrival_order(spark, archives, folder, finely_cut):

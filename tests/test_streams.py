@@ -76,7 +76,9 @@ def test_the_running_job_counts_nothing_twice_after_a_failure(spark, archives, f
 
     values = read_results(results.read()).select(*METRIC_KEY, "metric_value")
     assert_matches_sql(values, with_shared_tables(RUNNING_VALUES_SQL), archives["odd"])
-    finals = "SELECT metric, metric_key, count(*), round(sum(amount), 2) FROM message_contributions GROUP BY ALL"
+    finals = """
+        SELECT metric, metric_key, count(*), round(sum(amount), 2) FROM message_contributions GROUP BY ALL
+    """
     assert_same_rows(
         latest_results(results.read()).select(*METRIC_KEY, "updates", "metric_value"),
         database(archives["odd"]).sql(with_shared_tables(finals)).fetchall(),
@@ -94,11 +96,9 @@ def test_carried_rows_survive_a_failure(spark, archives, folder):
 
 
 def test_a_window_is_sent_once_when_it_closes_and_stays_open_over_a_stop(spark, tmp_path, folder):
-    data_dir = write_archive(
-        tmp_path,
-        events_topic=topic((0, event("login")), (10, event("login")), (19.999, event("login"))),
-        activity_topic=topic((9.999, activity("purchase")), (12, activity("click")), (16, activity("purchase"))),
-    )
+    logins = topic((0, event("login")), (10, event("login")), (19.999, event("login")))
+    actions = topic((9.999, activity("purchase")), (12, activity("click")), (16, activity("purchase")))
+    data_dir = write_archive(tmp_path, events_topic=logins, activity_topic=actions)
     results = folder_topic(folder / "results")
 
     def sent():
@@ -127,7 +127,9 @@ def test_wall_clock_windows_close_while_the_topics_are_idle(spark, archives, fol
     ends = [end for (end,) in rows_of(windows.select(F.unix_seconds("updated_at")))]
     assert all(start < end <= time.time() and end % 2 == 0 for end in ends)
 
-    totals = "SELECT metric, metric_key, sum(amount)::DOUBLE AS total FROM declared_contributions GROUP BY ALL"
+    totals = """
+        SELECT metric, metric_key, sum(amount)::DOUBLE AS total FROM declared_contributions GROUP BY ALL
+    """
     summed = windows.groupBy(*METRIC_KEY).agg(F.sum("metric_value").alias("total"))
     assert_matches_sql(summed, with_shared_tables(totals), archives["odd"])
 
@@ -142,7 +144,7 @@ def test_a_restart_without_new_input_changes_nothing(spark, archives, folder):
 
 def test_late_early_and_untimed_events_are_reported(spark, tmp_path, folder):
     clocks = {99.999: 60, 100: 69, 101: 161, 102: 162.001}
-    events = [(arrival, event("login", timestamp=clock_text(after(clock)))) for arrival, clock in clocks.items()]
+    events = [(second, event("login", timestamp=clock_text(after(sent)))) for second, sent in clocks.items()]
     data_dir = write_archive(tmp_path, events_topic=topic(*events, (103, "{}"), (104, None)))
     with replay_topics(spark, data_dir, EVENTS_TOPIC, min_steps=2) as source:
         counts, left_out = lateness.run_event_time_counts(source, folder)
@@ -154,8 +156,8 @@ def test_every_message_takes_exactly_one_route(spark, archives, folder):
     with replay_topics(spark, archives["odd"], ACTIVITY_TOPIC) as source:
         routed = lateness.run_routing(source, folder).read()
     assert_same_rows(routed.select("route").distinct(), [("timely",), ("late",), ("untimed",)])
-    columns = ("partition_id", "msg_offset", "msg_key", "msg_value")
-    assert_matches_sql(routed.select(*columns), f"SELECT {', '.join(columns)} FROM activity_topic", archives["odd"])
+    messages = routed.select("partition_id", "msg_offset", "msg_key", "msg_value")
+    assert_matches_sql(messages, "SELECT * EXCLUDE arrived_at FROM activity_topic", archives["odd"])
 
 
 def test_a_cart_is_signalled_only_when_no_late_purchase_can_settle_it(spark, tmp_path, folder):
@@ -176,7 +178,8 @@ def test_a_cart_is_signalled_only_when_no_late_purchase_can_settle_it(spark, tmp
 
 
 def test_payloads_are_forgotten_once_they_can_cause_no_drop(spark, tmp_path, folder):
-    data_dir = write_archive(tmp_path, activity_topic=topic((0, "a"), (1, "b"), (600, "a"), (1200, "a"), (1801, "a")))
+    messages = topic((0, "a"), (1, "b"), (600, "a"), (1200, "a"), (1801, "a"))
+    data_dir = write_archive(tmp_path, activity_topic=messages)
     with replay_topics(spark, data_dir, ACTIVITY_TOPIC, min_steps=2) as source:
         cleaned = retries.DROP_RETRIES.run(source, folder)
     assert_same_rows(cleaned.select("msg_offset", "msg_value"), [(0, "a"), (1, "b"), (4, "a")])

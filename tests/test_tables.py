@@ -98,7 +98,8 @@ def test_a_backfill_counts_skipped_lines_and_leaves_other_dates(spark, folder):
     # The last three lines are broken on purpose.
     first = dump("first", login("06T23:59:59"), login("07T00:00:00"), login("31T00:00:00"), "{", "{}")
     assert loads.backfill_windows(first, nothing, table) == 3
-    assert loads.backfill_windows(dump("second", *[login("07T09:00:00")] * 2), dump("broken", "{"), table) == 1
+    second = dump("second", login("07T09:00:00"), login("07T09:00:09"))
+    assert loads.backfill_windows(second, dump("broken", "{"), table) == 1
     assert loads.backfill_windows(folder / "broken", nothing, table) == 1
     windows = table.read().select("window_date", "metric_value")
     assert_same_rows(windows, [(date(2025, 4, 6), 1.0), (date(2025, 4, 7), 2.0)])
