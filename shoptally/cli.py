@@ -41,6 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("job", choices=[*PUBLISHING_JOBS, *STORING_JOBS])
     live.add_argument("--brokers", required=True, help="bootstrap servers")
     live.add_argument("--folder", required=True, help="where the job keeps its state and tables")
+    live.add_argument("--trigger-seconds", type=int, default=1, help="least time between micro-batches")
     live.add_argument("--until-caught-up", action="store_true", help="stop at the topics' present end")
     live.set_defaults(command=_live)
 
@@ -73,7 +74,11 @@ def _run(options: argparse.Namespace) -> None:
 def _live(options: argparse.Namespace) -> None:
     spark = _session(options.job)
     source = KafkaSource(
-        spark, options.brokers, f"shoptally-{options.job}", stop_when_caught_up=options.until_caught_up
+        spark,
+        options.brokers,
+        group_prefix=f"shoptally-{options.job}",
+        trigger_seconds=options.trigger_seconds,
+        stop_when_caught_up=options.until_caught_up,
     )
     folder = Folder(spark, options.folder)
     if options.job in PUBLISHING_JOBS:

@@ -1,13 +1,8 @@
-"""What several models count, and where their held-out week begins."""
-
-from datetime import UTC, datetime
+"""The actions that several models count per user."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Models are fitted on what arrived before this midnight and judged on what arrived from then on.
-HOLDOUT_START = datetime(2025, 3, 31, tzinfo=UTC)
-
 _ACTIONS = {
     "page_views": ("event_type", "page_view"),
     "searches": ("activity_type", "search"),

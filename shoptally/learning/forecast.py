@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptally.functions import times
-from shoptally.learning.features import HOLDOUT_START
+from shoptally.learning.holdout import HOLDOUT_START
 from shoptally.operators import history
 from shoptally.schemas import EVENT_TYPES
 from shoptally.sources import archive

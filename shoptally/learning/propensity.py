@@ -5,7 +5,6 @@ that time, and whether they bought in the week after it. The features are rates
 than totals, so they mean the same whatever the length of the history before a cutoff.
 """
 
-import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -15,13 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.functions import times
-from shoptally.learning.features import HOLDOUT_START, action_counts
+from shoptally.learning.features import action_counts
+from shoptally.learning.holdout import HOLDOUT_START, report_quality
 from shoptally.operators import history
 from shoptally.sources import archive
 from shoptally.storage import materialize, work_folder
 
-logger = logging.getLogger(__name__)
-
 HORIZON_DAYS = 7
 TRAINING_CUTOFFS = 2
 
@@ -104,5 +102,5 @@ def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_propensity(snapshots)
     model.save((work / "model").path)
     scored = score_users(snapshots.where("weeks_back = 0"), model)
-    logger.info("purchase propensity on the held-out week: %s", prediction_quality(scored))
+    report_quality(work, prediction_quality(scored))
     return scored.select("user_id", "past_purchases", "score", "bought")

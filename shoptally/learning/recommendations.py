@@ -6,21 +6,18 @@ the taste that suits both best. A user's best new products are then certain to b
 some taste's ranking, so they are found by a join on the rank and not by scoring the whole catalogue.
 """
 
-import logging
 from datetime import datetime
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptally.learning.features import HOLDOUT_START
+from shoptally.learning.holdout import HOLDOUT_START, report_quality
 from shoptally.operators import history, ordered
 from shoptally.sinks.tables import SnapshotTable
 from shoptally.sources import archive
 from shoptally.storage import Folder, materialize, work_folder
 
-logger = logging.getLogger(__name__)
-
 PLACES = 10
 TASTES = 12
 
@@ -128,5 +125,5 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     if not known.isEmpty():
         table.replace(suggest(known, *learn_tastes(known)))
     later = interactions(activity, HOLDOUT_START, None)
-    logger.info("hit rate of the suggestions on later interactions: %s", hit_rate(table.read(), later))
+    report_quality(work, {"hit_rate": hit_rate(table.read(), later)})
     return table.read()

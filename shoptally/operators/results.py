@@ -3,20 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptally.functions.json_values import parse_object
+from shoptally.functions.evaluation import computed_once
 from shoptally.schemas import METRIC_KEY
 
 # The fields of all three shapes.
-_RESULT_FIELDS = {
-    "metric": "STRING",
-    "metric_key": "STRING",
-    "metric_value": "DOUBLE",
-    "event_type": "STRING",
-    "count": "BIGINT",
-    "user_id": "STRING",
-    "total_spend": "DOUBLE",
-    "updated_at": "STRING",
-}
+_RESULT_FIELDS = """
+    metric STRING, metric_key STRING, metric_value DOUBLE, event_type STRING, count BIGINT,
+    user_id STRING, total_spend DOUBLE, updated_at STRING
+"""
 
 
 def read_results(messages: DataFrame) -> DataFrame:
@@ -29,7 +23,7 @@ def read_results(messages: DataFrame) -> DataFrame:
     running_value = F.coalesce(body["count"], body["total_spend"])
     utc_text = F.concat(F.btrim(body["updated_at"], F.lit("Z")), F.lit("Z"))
     return (
-        messages.withColumn("body", parse_object(F.col("msg_value"), _RESULT_FIELDS))
+        messages.withColumn("body", computed_once(F.from_json("msg_value", _RESULT_FIELDS)))
         .where(body["metric"].isNotNull())
         .select(
             "msg_value",

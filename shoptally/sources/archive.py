@@ -25,18 +25,21 @@ def messages(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def message_stream(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    """The files of one topic as a stream of `messages`."""
+def message_stream(spark: SparkSession, data_dir: str, topic: str, files_per_batch: int | None) -> DataFrame:
+    """The files of one topic as a stream of `messages`, in no particular order."""
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only if it is named by a pattern.
-    files = f"{data_dir}/{_TOPIC_TABLES[topic]}.parque[t]"
-    return spark.readStream.schema(MESSAGE_SCHEMA).parquet(files).withColumn("topic", F.lit(topic))
+    return reader.parquet(f"{data_dir}/{_TOPIC_TABLES[topic]}.parque[t]").withColumn("topic", F.lit(topic))
 
 
 class Layout(NamedTuple):
-    """How many messages a topic has in all, and in its largest input split."""
+    """How many messages a topic has in all and in its largest input split, and in how many files."""
 
     total: int = 0
     largest_split: int = 0
+    files: int = 0
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Shuffle the topic's `rows` if one task would have to parse over twice its share of them.
@@ -50,8 +53,14 @@ class Layout(NamedTuple):
 
 def layouts(spark: SparkSession, data_dir: str, *topics: str) -> dict[str, Layout]:
     """The layout of each topic. Only the Parquet footers are read for it."""
-    splits = messages(spark, data_dir, *topics).groupBy("topic", F.spark_partition_id()).count()
-    found = splits.groupBy("topic").agg(F.sum("count"), F.max("count")).collect()
+
+    def split_sizes(topic: str) -> DataFrame:
+        split = (F.col("_metadata.file_path").alias("file"), "_metadata.file_block_start")
+        sizes = table(spark, data_dir, _TOPIC_TABLES[topic]).groupBy(*split).count()
+        return sizes.withColumn("topic", F.lit(topic))
+
+    splits = reduce(DataFrame.union, map(split_sizes, topics)).groupBy("topic")
+    found = splits.agg(F.sum("count"), F.max("count"), F.approx_count_distinct("file")).collect()
     return dict.fromkeys(topics, Layout()) | {topic: Layout(*sizes) for topic, *sizes in found}
 
 

@@ -1,9 +1,9 @@
 """Replaying archived tables as a stream, to reprocess them with the jobs that run live.
 
-The rows of a table lie in no order, but a micro-batch must not bring arrivals from before the last
-one. So topics that fit into one micro-batch are read where they lie, and anything larger is first
-copied into *steps*: consecutive ranges of arrival time, each of many files. The last micro-batch
-comes with a heartbeat from the far future, which closes whatever is still open.
+The rows of a table lie in no order. That does not matter if they fit into one micro-batch or the job
+takes them in any order, and they are then read where they lie. Otherwise they are first copied into
+*steps*: consecutive ranges of arrival time, each of many files. The last micro-batch comes with a
+heartbeat from the far future, which closes whatever is still open.
 """
 
 import math
@@ -74,10 +74,10 @@ class Replay(StreamSource):
 
 
 class DirectReplay(Replay):
-    """The file `streams` of some topics in a single micro-batch, without copying them."""
+    """The file `streams` of some topics, without a copy."""
 
-    def __init__(self, streams: Mapping[str, DataFrame], row_count: int, folder: OwnFolder):
-        super().__init__(folder, row_count)
+    def __init__(self, streams: Mapping[str, DataFrame], folder: OwnFolder, step_rows: float):
+        super().__init__(folder, step_rows)
         self._streams = streams
 
     def read(self, *topics: str) -> DataFrame:
@@ -164,23 +164,28 @@ def replay_topics(
     data_dir: str,
     *topics: str,
     min_steps: int = 1,
-    by: str = "arrived_at",
+    by: str | None = "arrived_at",
     pauses: Sequence[datetime] = (),
 ) -> Iterator[Replay]:
-    """Archived topics as a stream, in as few micro-batches as their size and the arguments allow."""
+    """Archived topics as a stream, in as few micro-batches as their size and the arguments allow.
+
+    Batches follow column `by`. A job that needs neither an order nor heartbeats passes None.
+    """
     layouts = archive.layouts(spark, data_dir, *topics)
     row_count = sum(layout.total for layout in layouts.values())
     steps = _steps(spark, row_count, min_steps)
+    whole_files_will_do = by is None and all(layout.files >= steps for layout in layouts.values())
+
+    def in_place(topic: str) -> DataFrame:
+        files_per_batch = layouts[topic].files // steps if steps > 1 else None
+        return layouts[topic].spread(archive.message_stream(spark, data_dir, topic, files_per_batch))
+
     with scratch_folder(spark, "replay") as folder:
-        if steps > 1 or pauses:
-            rows = archive.messages(spark, data_dir, *topics)
-            yield SteppedReplay(rows, row_count, folder, steps, by, pauses)
+        if (steps == 1 or whole_files_will_do) and not pauses:
+            yield DirectReplay({topic: in_place(topic) for topic in topics}, folder, row_count / steps)
         else:
-            streams = {
-                topic: layout.spread(archive.message_stream(spark, data_dir, topic))
-                for topic, layout in layouts.items()
-            }
-            yield DirectReplay(streams, row_count, folder)
+            rows = archive.messages(spark, data_dir, *topics)
+            yield SteppedReplay(rows, row_count, folder, steps, by or "arrived_at", pauses)
 
 
 def _steps(spark: SparkSession, row_count: int, at_least: int) -> int:

@@ -31,6 +31,7 @@ class StreamSource(ABC):
 
     spark: SparkSession
     disorder_seconds: int = 0
+    stop_when_caught_up: bool = True
 
     @abstractmethod
     def read(self, *topics: str) -> DataFrame:

@@ -33,5 +33,7 @@ class WallClock(StreamSource):
     def run(self, *writers: DataStreamWriter) -> list[StreamingQuery]:
         """If the messages come to an end, idle until the clock has closed the last window."""
         finished = self._messages.run(*writers)
+        if not self._messages.stop_when_caught_up:
+            return finished
         time.sleep(self._window_seconds - time.time() % self._window_seconds)
         return finished + self._messages.run(*writers)

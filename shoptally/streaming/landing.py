@@ -102,5 +102,5 @@ def run_landing(source: StreamSource, folder: Folder) -> LandingZone:
 
 def land_topics_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land both topics and count, per hour, what was stored and what was rejected and why."""
-    with replay_topics(spark, data_dir, *INPUT_TOPICS) as source:
+    with replay_topics(spark, data_dir, *INPUT_TOPICS, by=None) as source:
         return run_landing(source, work_folder(spark, "landing")).outcomes()

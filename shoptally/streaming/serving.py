@@ -76,7 +76,7 @@ def _serve(source: StreamSource, changes: DataFrame, folder: Folder, keys: Seque
 
 def current_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of both running metrics after the topics have been streamed into it."""
-    with replay_topics(spark, data_dir, *INPUT_TOPICS, min_steps=3) as source:
+    with replay_topics(spark, data_dir, *INPUT_TOPICS, min_steps=3, by=None) as source:
         return run_current_metrics(source, work_folder(spark, "current-metrics")).read()
 
 
@@ -96,7 +96,7 @@ def history_bootstrap_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time metrics: the totals of the history, continued on the topics."""
     work = work_folder(spark, "bootstrap")
     start = save_starting_values(*archive.histories(spark, data_dir), work / "starting-values")
-    with replay_topics(spark, data_dir, *INPUT_TOPICS) as source:
+    with replay_topics(spark, data_dir, *INPUT_TOPICS, by=None) as source:
         table = run_current_metrics(source, work, start_from=start)
     before = start.read().select(*METRIC_KEY, metrics.metric_value().alias("history_value"))
     return (
@@ -109,5 +109,5 @@ def history_bootstrap_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_presence_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is logged in once the event topic has been streamed into the presence table."""
-    with replay_topics(spark, data_dir, EVENTS_TOPIC) as source:
+    with replay_topics(spark, data_dir, EVENTS_TOPIC, by=None) as source:
         return run_presence(source, work_folder(spark, "presence")).read()

@@ -172,6 +172,6 @@ def purchases_above_history(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "above-history")
     records = materialize(buying_records(archive.activity(spark, data_dir)), work)
     output = AppendTable(work / "output", COMPARED_PURCHASES_SCHEMA)
-    with replay_topics(spark, data_dir, ACTIVITY_TOPIC) as source:
+    with replay_topics(spark, data_dir, ACTIVITY_TOPIC, by=None) as source:
         source.run(above_history_writer(source, work, records, output))
     return output.read()

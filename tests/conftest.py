@@ -48,9 +48,13 @@ def folder(spark, tmp_path):
     return Folder(spark, tmp_path / "work")
 
 
+@pytest.fixture(scope="session")
+def fine_cuts():
+    """Settings that take the paths meant for large inputs, in a time zone an odd amount away from UTC."""
+    return {BLOCK_ROWS_SETTING: "8", MIN_STEPS_SETTING: "3", "spark.sql.session.timeZone": "Asia/Kathmandu"}
+
+
 @pytest.fixture
-def finely_cut(spark):
-    """Take the paths meant for large inputs, in a time zone that is far from UTC by an odd amount."""
-    values = {BLOCK_ROWS_SETTING: "8", MIN_STEPS_SETTING: "3", "spark.sql.session.timeZone": "Asia/Kathmandu"}
-    with settings(spark, values):
+def finely_cut(spark, fine_cuts):
+    with settings(spark, fine_cuts):
         yield

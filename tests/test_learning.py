@@ -8,7 +8,8 @@ import pandas as pd
 import pytest
 
 from shoptally.learning import forecast, intent, oddities, propensity, recommendations, segments
-from shoptally.learning.features import ACTION_COUNTS, HOLDOUT_START
+from shoptally.learning.features import ACTION_COUNTS
+from shoptally.learning.holdout import HOLDOUT_START
 from shoptally.schemas import INPUT_TOPICS
 from shoptally.sinks.tables import AppendTable
 from shoptally.sources import archive

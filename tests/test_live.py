@@ -46,10 +46,8 @@ def running(spark, job, *arguments):
         try:
             yield future
         finally:
-            while not future.done():
-                for query in spark.streams.active:
-                    query.stop()
-                time.sleep(0.1)
+            for query in spark.streams.active:
+                query.stop()
 
 
 def test_wall_clock_windows_come_out_without_any_further_message(spark, tmp_path_factory, folder):

@@ -14,12 +14,14 @@ from shoptally.operators.results import latest_results, read_results
 from shoptally.schemas import ACTIVITY_TOPIC, EVENTS_TOPIC, INPUT_TOPICS, METRIC_KEY
 from shoptally.sinks.tables import AppendTable
 from shoptally.sinks.topics import folder_topic
-from shoptally.sources.replay import replay_topics
+from shoptally.sources import archive
+from shoptally.sources.replay import DirectReplay, replay_rows, replay_topics
 from shoptally.sources.wall_clock import WallClock
 from shoptally.streaming import lateness, retries, running_job, serving, visits, windowed_job
 from shoptally.streaming.batches import carried_table
+from shoptally.streaming.keyed_reduce import KeyedReduce
 from tests.archives import SALE_START, clock_text, topic, write_archive
-from tests.compare import assert_matches_sql, assert_same_rows, database, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, database, frame, rows_of
 
 RUNNING_VALUES_SQL = """
     SELECT metric, metric_key,
@@ -142,6 +144,29 @@ def test_a_restart_without_new_input_changes_nothing(spark, archives, folder):
     assert (folder / "table").names() == batches
 
 
+def test_a_job_that_needs_no_order_takes_the_files_as_they_lie(spark, archives, tmp_path, folder):
+    events = archive.table(spark, archives["odd"], "events_topic")
+    events.repartition(3).write.parquet(str(tmp_path / "events_topic.parquet"))
+    with replay_topics(spark, str(tmp_path), EVENTS_TOPIC, min_steps=3, by=None) as source:
+        assert isinstance(source, DirectReplay)
+        table = serving.run_presence(source, folder)
+    assert len(table.folder.names()) == 3
+    assert_matches_sql(table.read(), expected_sql(serving.user_presence_state), archives["odd"])
+
+
+def test_a_keyed_reduce_emits_the_keys_that_each_batch_changes(spark, folder):
+    rows = [("a", "x", after(0)), (None, "p", after(1)), ("a", "y", after(2)), ("a", "z", after(9))]
+    letters = frame(spark, rows, "name STRING, letter STRING, arrived_at TIMESTAMP")
+    changes = AppendTable(folder / "changes", "key STRING, value STRING")
+    with replay_rows(letters, pauses=[after(5)]) as source:
+        for _ in range(2):
+            stream = source.read()
+            words = KeyedReduce(stream, folder, stream.name, stream.letter, ["arrived_at"], F.concat)
+            source.run(words.writer(changes))
+    assert_same_rows(changes.read(), [("a", "xy"), (None, "p"), ("a", "xyz")])
+    assert_same_rows(words.table.read(), [("a", "xyz"), (None, "p")])
+
+
 def test_late_early_and_untimed_events_are_reported(spark, tmp_path, folder):
     clocks = {99.999: 60, 100: 69, 101: 161, 102: 162.001}
     events = [(second, event("login", timestamp=clock_text(after(sent)))) for second, sent in clocks.items()]
