@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoptally.functions import times
 from shoptally.learning.features import action_counts
 from shoptally.operators import history
-from shoptally.operators.blocks import join_lookup
+from shoptally.operators.joins import salted_join
 from shoptally.plans import navigation
 from shoptally.sources import archive
 from shoptally.storage import materialize
@@ -125,7 +125,7 @@ def _movement(events: DataFrame) -> DataFrame:
     mean_pause = F.sum("pauses") / count
     variance = F.try_divide(F.sum("squares") - count * mean_pause * mean_pause, count - 1)
     return (
-        join_lookup(own_steps, navigation.with_shares(all_steps), step, ["user_id"], "inner")
+        salted_join(own_steps, navigation.with_shares(all_steps), step, ["user_id"])
         .groupBy("user_id")
         .agg(
             mean_pause.alias("mean_pause"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoptally.learning.holdout import HOLDOUT_START, report_quality
 from shoptally.operators import history, ordered
+from shoptally.operators.joins import adaptive_join
 from shoptally.sinks.tables import SnapshotTable
 from shoptally.sources import archive
 from shoptally.storage import Folder, materialize, work_folder
@@ -48,7 +49,7 @@ def learn_tastes(known: DataFrame, tastes: int = TASTES) -> tuple[DataFrame, Dat
     """
     products = known.groupBy("product").agg(F.count("*").alias("users"))
     copies = F.ceil(F.col("users") / _MOST_USERS_PER_ITEM)
-    ratings = known.join(products, "product").select(
+    ratings = adaptive_join(known, products, ["product"]).select(
         F.hash("user_id").alias("user"),
         F.hash("product", F.pmod(F.xxhash64("user_id"), copies)).alias("item"),
         F.lit(1.0).alias("rating"),

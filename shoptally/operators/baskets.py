@@ -9,6 +9,7 @@ different tasks match. The one basket that a pair may have lost this way is look
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptally.operators.joins import adaptive_join
 from shoptally.storage import materialize
 
 
@@ -21,7 +22,7 @@ def shared_baskets(contents: DataFrame, chunk_items: int = 256) -> DataFrame:
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     # From here on baskets carry their size, and compare by it first.
     members = materialize(
-        members.join(sizes, "basket").select(F.struct("size", "basket").alias("basket"), "item")
+        adaptive_join(members, sizes, ["basket"]).select(F.struct("size", "basket").alias("basket"), "item")
     )
     items = materialize(
         members.groupBy("item").agg(F.count("*").alias("support"), F.max("basket").alias("largest"))

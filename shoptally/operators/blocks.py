@@ -92,21 +92,3 @@ def _search_tree(cuts: list[str], place_type: DataType) -> list[Column]:
     strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
     levels = (",".join(cuts[stride - 1 :: 2 * stride]) for stride in strides)
     return [F.from_json(F.lit(f"[{level}]"), ArrayType(place_type), _EXACT_TIMES) for level in levels]
-
-
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
-) -> DataFrame:
-    """Join `rows` to a `lookup` of any size that has one row per key, salting the hot keys.
-
-    The rows of a hot key are divided along `spread_by`. The keys have the same types on both sides,
-    and a null key matches a null key.
-    """
-    blocks = Blocks(rows, keys, spread_by)
-    on = list(keys)
-    if blocks.any_hot:
-        rows, lookup = blocks.assign(rows), blocks.replicate(lookup)
-        on.append(BLOCK)
-    left = rows.withColumn("_on", F.struct(*on))
-    right = lookup.withColumn("_on", F.struct(*on)).drop(*on)
-    return left.join(right, "_on", how).drop("_on", BLOCK)

@@ -1,7 +1,7 @@
 """Graph algorithms as joins and aggregates. Lineage is cut by writing to shared storage.
 
 What a hub receives is combined within each task before the shuffle. Its many outgoing edges meet
-the values in a plain join, which adaptive execution broadcasts or splits by their measured size.
+the values in a join that adaptive execution broadcasts or splits by their measured size.
 """
 
 import itertools
@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptally.operators.joins import adaptive_join
 from shoptally.session import settings
 from shoptally.storage import Folder, materialize, scratch_folder
 
-_STEPS_PER_CHECK = 8
+_STEPS_PER_CHECK = 9
 _MOST_CHECKS = 100
 _SMALL_GRAPH_EDGES = 400_000
 _EDGES_PER_TASK = 25_000
@@ -69,7 +70,8 @@ def _flows(edges: DataFrame, gains: DataFrame) -> DataFrame:
 
 def _gather(flows: DataFrame, values: DataFrame, share: Column) -> DataFrame:
     """Sum per target a `share` computed from each flow and the `value` of its source."""
-    joined = flows.join(values.toDF("source", "value"), "source")
+    # Hashing the few values of a partition spares each step a sort of its many flows.
+    joined = adaptive_join(flows, values.toDF("source", "value").hint("shuffle_hash"), ["source"])
     return joined.groupBy(F.col("target").alias("node")).agg(F.sum(share).alias("value"))
 
 
@@ -145,7 +147,9 @@ def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min("choice")["node"])
     )
-    return links.join(chosen.toDF("a", "new_a"), "a").join(chosen.toDF("b", "new_b"), "b")
+    for end in "ab":
+        links = adaptive_join(links, chosen.toDF(end, f"new_{end}"), [end])
+    return links
 
 
 def _loop_settings(edges: DataFrame) -> AbstractContextManager:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptally.operators import ordered
+from shoptally.operators.joins import small_join
 from shoptally.storage import materialize
 
 # Bins grow by about 1.6% each, so a few thousand of them cover all 64-bit integers.
@@ -29,7 +30,7 @@ def exact_quantiles(
         )
     )
     candidates = (
-        binned.join(materialize(_bins_holding(histogram, keys, percents)), [*keys, "_bin"])
+        small_join(binned, materialize(_bins_holding(histogram, keys, percents)), [*keys, "_bin"], [value])
         .groupBy(*keys, "_percent", "_place", value)
         .agg(F.count("*").alias("_rows"))
     )

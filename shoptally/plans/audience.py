@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shoptally.functions import sketches, times
 from shoptally.operators import graphs, history, parsing
-from shoptally.operators.blocks import join_lookup
 from shoptally.operators.frequent import frequent_values
+from shoptally.operators.joins import salted_join
 from shoptally.session import settings
 from shoptally.sinks.tables import AppendTable, SnapshotTable
 from shoptally.sources import archive
@@ -75,12 +75,12 @@ def link_users(events: DataFrame) -> DataFrame:
         .agg(F.min("user_id").alias("first_user"), F.count("*").alias("users"))
         .where(F.col("users").between(2, MAX_USERS_PER_ADDRESS))
     )
-    links = uses.join(shared, "ip").selectExpr("user_id AS a", "first_user AS b").where("a != b")
-    components = graphs.connected_components(materialize(links)).toDF("user_id", "component")
+    links = salted_join(uses, shared, ["ip"], ["user_id"]).selectExpr("user_id AS a", "first_user AS b")
+    components = graphs.connected_components(materialize(links.where("a != b"))).toDF("user_id", "component")
     groups = components.groupBy("component").agg(
         F.min("user_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    linked = join_lookup(components, groups, ["component"], ["user_id"], "inner")
+    linked = salted_join(components, groups, ["component"], ["user_id"])
     return (
         uses.select("user_id")
         .distinct()

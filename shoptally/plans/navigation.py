@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptally.functions import times
 from shoptally.operators import graphs, history, ordered
-from shoptally.operators.blocks import join_lookup
+from shoptally.operators.joins import salted_join
 from shoptally.schemas import EVENT_TIME_ORDER
 from shoptally.sources import archive
 from shoptally.storage import materialize
@@ -60,14 +60,14 @@ def with_shares(steps: DataFrame) -> DataFrame:
     """The stored steps between two pages, with their `share` of all that leave the first."""
     steps = steps.where("from_page IS NOT NULL")
     leaving = steps.groupBy("from_page").agg(F.sum("transitions").alias("leaving"))
-    joined = join_lookup(steps, leaving, ["from_page"], ["to_page"], "inner")
+    joined = salted_join(steps, leaving, ["from_page"], ["to_page"])
     return joined.withColumn("share", F.col("transitions") / F.col("leaving")).drop("leaving")
 
 
 def rank_pages(events: DataFrame) -> DataFrame:
     """Each page's PageRank `score` in the graph of observed steps."""
     steps = materialize(page_steps(events))
-    pages = materialize(steps.selectExpr("to_page AS node").distinct())
+    pages = steps.selectExpr("to_page AS node").distinct()
     edges = with_shares(steps).selectExpr("from_page AS source", "to_page AS target", "share AS weight")
     return graphs.page_rank(pages, materialize(edges)).toDF("page", "score")
 
@@ -109,13 +109,9 @@ def purchase_chances(events: DataFrame, activity: DataFrame, steps: int = 10) ->
         )
     )
     # A page's chance flows back to the pages that lead to it.
-    edges = (
-        outcomes.where("next_page IS NOT NULL")
-        .join(pages, "page")
-        .selectExpr("next_page AS source", "page AS target", "views / view_count AS weight")
-    )
-    first_step = pages.selectExpr("page AS node", "buys_next AS value")
-    chances = graphs.walk(materialize(edges), first_step, steps)
+    moves = salted_join(outcomes.where("next_page IS NOT NULL"), pages, ["page"], ["next_page"])
+    edges = moves.selectExpr("next_page AS source", "page AS target", "views / view_count AS weight")
+    chances = graphs.walk(edges, pages.selectExpr("page AS node", "buys_next AS value"), steps)
     return pages.select("page", "view_count").join(chances.toDF("page", "purchase_probability"), "page")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptally.operators import metrics, ordered
+from shoptally.operators.joins import small_join
 from shoptally.schemas import ACTIVITY_TOPIC, ARCHIVE_TABLES, EVENTS_TOPIC, INPUT_TOPICS, METRIC_KEY
 from shoptally.sinks.tables import AppendTable
 from shoptally.sinks.topics import Sink
@@ -36,18 +37,18 @@ def unread_ranges(commits: DataFrame, messages: DataFrame) -> DataFrame:
 
 def take_over(commits: DataFrame, messages: DataFrame, results: Sink, new_commits: Sink, label: str) -> None:
     """Total both metrics over what each group has yet to read, and only then move its positions."""
-    # Once stored, the ranges have a known size, and Spark broadcasts them if that is small enough.
     ranges = materialize(unread_ranges(commits, messages))
     first_unread = ranges.groupBy(*_PARTITION).agg(F.min("start_offset").alias("first_unread"))
     # A message is parsed once however many groups need it, and not at all if none does.
-    unread = messages.join(first_unread, _PARTITION).where("msg_offset >= first_unread")
+    unread = small_join(messages, first_unread, _PARTITION, ["msg_offset"]).where("msg_offset >= first_unread")
     rows = metrics.message_contributions(
         unread.where(F.col("topic") == EVENTS_TOPIC),
         unread.where(F.col("topic") == ACTIVITY_TOPIC),
         *_PARTITION,
         "msg_offset",
     )
-    totals = metrics.totals(rows.join(ranges, _PARTITION).where("msg_offset >= start_offset"), "group_id")
+    per_group = small_join(rows, ranges, _PARTITION, ["msg_offset"]).where("msg_offset >= start_offset")
+    totals = metrics.totals(per_group, "group_id")
     results.append(totals.select("group_id", *METRIC_KEY, metrics.metric_value()), label)
 
     positions = ranges.select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptally.functions import times
 from shoptally.operators import history, ordered
-from shoptally.operators.blocks import join_lookup
+from shoptally.operators.joins import salted_join
 from shoptally.schemas import EVENT_TIME_ORDER
 from shoptally.sources import archive
 from shoptally.storage import materialize
@@ -117,7 +117,7 @@ def daily_funnel(events: DataFrame, activity: DataFrame) -> DataFrame:
         .where("first_login IS NOT NULL")
     )
     middles = (
-        join_lookup(steps.where(~is_end), ends, user_day, EVENT_TIME_ORDER, "inner")
+        salted_join(steps.where(~is_end), ends, user_day, EVENT_TIME_ORDER)
         .groupBy(*user_day)
         .agg(
             F.min(time_of("page_view", time >= F.col("first_login"))).alias("view"),

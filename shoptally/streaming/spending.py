@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoptally.functions import times
 from shoptally.functions.money import AMOUNT_TYPE, TOTAL_TYPE
 from shoptally.operators import history, ordered, parsing
-from shoptally.operators.blocks import join_lookup
+from shoptally.operators.joins import salted_join
 from shoptally.schemas import ACTIVITY_TOPIC, POSITION, POSITION_SCHEMA
 from shoptally.sinks.tables import AppendTable, SnapshotTable
 from shoptally.sinks.topics import Sink
@@ -138,7 +138,7 @@ def above_history_writer(
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            compared = join_lookup(batch, records, ["user_id"], POSITION, "left").withColumn(
+            compared = salted_join(batch, records, ["user_id"], POSITION, "left").withColumn(
                 "above_history", F.col("amount") > F.col("past_largest")
             )
             output.append(compared.fillna({"past_purchases": 0, "above_history": False}), batch_id)

@@ -6,8 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shoptally.operators import ordered
-from shoptally.operators.blocks import BLOCK, BLOCK_ROWS_SETTING, Blocks, join_lookup
+from shoptally.operators import joins, ordered
+from shoptally.operators.blocks import BLOCK, BLOCK_ROWS_SETTING, Blocks
 from shoptally.session import settings
 from tests.compare import assert_same_rows, frame, rows_of
 
@@ -66,13 +66,29 @@ def test_fold_keeps_the_order_for_a_rule_that_does_not_commute(spark, either_way
     )
 
 
-def test_lookup_matches_each_row_once(spark, either_way, rows):
+@pytest.mark.parametrize("broadcast_rows", [4, 3])
+def test_a_lookup_matches_each_row_once(spark, either_way, rows, broadcast_rows, monkeypatch):
+    monkeypatch.setattr(joins, "MOST_BROADCAST_ROWS", broadcast_rows)
     names = {"hot": "H", None: "N", "a": "A", "absent": "X"}
     lookup = frame(spark, list(names.items()), "key STRING, name STRING")
-    joined = join_lookup(frame(spark, rows, SCHEMA), lookup, ["key"], ["id"], "left")
+    joined = joins.small_join(frame(spark, rows, SCHEMA), lookup, ["key"], ["id"], "left")
     assert_same_rows(joined, [(*row, names.get(row[0])) for row in rows])
 
 
+def test_spark_can_split_a_join_to_an_aggregate_of_the_same_key(spark, capsys):
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    rows = spark.range(50_000, numPartitions=4).selectExpr("IF(id % 10 > 0, -1, id % 1000) AS key", "id")
+    with settings(spark, as_if_large):
+        joined = joins.adaptive_join(rows, rows.groupBy("key").count(), ["key"])
+        assert len(joined.collect()) == 50_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_a_key_is_divided_even_if_all_its_rows_share_one_time(spark):
     size = 600_000
     one_third_hot = "IF(id % 3 = 0, -1, id % 5000) AS key"
