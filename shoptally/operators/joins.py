@@ -17,10 +17,11 @@ def adaptive_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     """A join that adaptive execution may broadcast, or else split at its hot keys.
 
     Spark splits a join only if both sides come straight from a shuffle, and a lookup that was just
-    grouped by the keys does not. Joining on their hash as well gives it a shuffle of its own.
+    grouped by the keys does not. A null-safe comparison gives it a shuffle of its own.
     """
-    on = {"_hash": F.xxhash64(*keys), "_keys": F.struct(*keys)}
-    return rows.withColumns(on).join(lookup.withColumns(on).drop(*keys), list(on), how).drop(*on)
+    theirs = {key: f"_lookup_{key}" for key in keys}
+    equal = [F.col(key).eqNullSafe(F.col(their_key)) for key, their_key in theirs.items()]
+    return rows.join(lookup.withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
 
 
 def salted_join(

@@ -38,9 +38,9 @@ def unread_ranges(commits: DataFrame, messages: DataFrame) -> DataFrame:
 def take_over(commits: DataFrame, messages: DataFrame, results: Sink, new_commits: Sink, label: str) -> None:
     """Total both metrics over what each group has yet to read, and only then move its positions."""
     ranges = materialize(unread_ranges(commits, messages))
-    first_unread = ranges.groupBy(*_PARTITION).agg(F.min("start_offset").alias("first_unread"))
+    first_unread = ranges.groupBy(*_PARTITION).agg(F.min("start_offset").alias("first"))
     # A message is parsed once however many groups need it, and not at all if none does.
-    unread = small_join(messages, first_unread, _PARTITION, ["msg_offset"]).where("msg_offset >= first_unread")
+    unread = small_join(messages, first_unread, _PARTITION, ["msg_offset"]).where("msg_offset >= first")
     rows = metrics.message_contributions(
         unread.where(F.col("topic") == EVENTS_TOPIC),
         unread.where(F.col("topic") == ACTIVITY_TOPIC),

@@ -1,7 +1,7 @@
 """Parquet tables that are safe to write from a job that may be retried.
 
 Every write goes to a hidden folder and is then renamed into place. Readers therefore see a batch
-whole or not at all, and a batch that is delivered again finds its folder and does nothing. Like
+whole or not at all, and a batch that is delivered again finds its folder and stores nothing. Like
 Spark's own checkpoints, this needs a file system with atomic renames. A table has one writer,
 except that an `AppendTable` can have several with different labels.
 """
@@ -70,11 +70,18 @@ def _numbered(number: int) -> str:
     return f"{number:012d}"
 
 
+def _discard(rows: DataFrame) -> None:
+    """Compute a batch that is already stored. A stream saves its state only while its rows are read."""
+    rows.write.format("noop").mode("append").save()
+
+
 class AppendTable(_Table):
     """Grows by whole batches, each stored once."""
 
     def append(self, rows: DataFrame, label: int | str) -> None:
-        if not self._batch(str(label)).exists():
+        if self._batch(str(label)).exists():
+            _discard(rows)
+        else:
             self._publish(rows, str(label))
 
     def read(self) -> DataFrame:
@@ -125,6 +132,7 @@ class KeyedTable(_Table):
         """Insert or replace the keys in `changes`, which has one row for each."""
         label, current = _numbered(batch_id), self._current()
         if current and label <= current[-1]:
+            _discard(changes)
             return
         if len(current) >= self._merge_every:
             newest = changes.to(self.schema).withColumn("batch", F.lit(label))

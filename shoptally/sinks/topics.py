@@ -14,7 +14,7 @@ DELIVERY_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3", "kafka.linger.ms"
 
 
 class Sink(Protocol):
-    """Takes batches of rows. A batch that is retried comes with the same label."""
+    """Takes batches of rows and reads each to its end. A batch that is retried comes with the same label."""
 
     def append(self, rows: DataFrame, label: int | str) -> None: ...
 

@@ -10,8 +10,8 @@ from shoptally.schemas import ACTIVITY_TOPIC, ARCHIVE_TABLES, EVENTS_TOPIC, MESS
 
 _TOPIC_TABLES = {EVENTS_TOPIC: "events_topic", ACTIVITY_TOPIC: "activity_topic"}
 
-# A task parses this many messages in about the time that a shuffle takes to start.
-_MESSAGES_WORTH_A_SHUFFLE = 20_000
+# Fewer messages are parsed sooner than a task for them could be started.
+_FEWEST_MESSAGES_PER_TASK = 7_500
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,8 +47,9 @@ class Layout(NamedTuple):
         A row group is never divided, and parsing a message costs far more than moving it.
         """
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        is_lopsided = self.largest_split > max(2 * self.total / cores, _MESSAGES_WORTH_A_SHUFFLE)
-        return rows.repartition(cores, *POSITION) if is_lopsided else rows
+        tasks = min(cores, self.total // _FEWEST_MESSAGES_PER_TASK)
+        is_lopsided = self.largest_split * tasks > 2 * self.total
+        return rows.repartition(tasks, *POSITION) if is_lopsided else rows
 
 
 def layouts(spark: SparkSession, data_dir: str, *topics: str) -> dict[str, Layout]:

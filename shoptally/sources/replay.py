@@ -26,7 +26,7 @@ from shoptally.storage import OwnFolder, scratch_folder
 MIN_STEPS_SETTING = "spark.shoptally.replay.minSteps"
 END_OF_INPUT = datetime(9000, 1, 1, tzinfo=UTC)
 
-_MOST_ROWS_PER_TASK = 1_000_000
+_MOST_ROWS_PER_TASK = 2_000_000
 _FEWEST_ROWS_PER_FILE = 5_000
 _FEWEST_ROWS_PER_STATE_PARTITION = 20_000
 # With more steps than this, letting every task write to every step would leave tiny files.

@@ -26,7 +26,8 @@ DRILL_STOP = datetime(2025, 4, 7, 6, tzinfo=UTC)
 def save_starting_values(events: DataFrame, activity: DataFrame, folder: Folder) -> AppendTable:
     """Total both metrics over the history, unless `folder` already holds the result."""
     table = AppendTable(folder, metrics.TOTALS_SCHEMA)
-    table.append(metrics.totals(metrics.history_contributions(events, activity)), "history")
+    if table.is_empty():
+        table.append(metrics.totals(metrics.history_contributions(events, activity)), "history")
     return table
 
 

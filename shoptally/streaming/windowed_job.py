@@ -5,7 +5,6 @@ windows on every replay. `WallClock` swaps in the job's own clock.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptally.functions.messages import windowed_result_message

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from shoptally.catalog import expected_sql, with_shared_tables
 from shoptally.operators.results import latest_results, read_results
 from shoptally.schemas import ACTIVITY_TOPIC, EVENTS_TOPIC, INPUT_TOPICS, METRIC_KEY
-from shoptally.sinks.tables import AppendTable
+from shoptally.sinks.tables import AppendTable, KeyedTable
 from shoptally.sinks.topics import folder_topic
 from shoptally.sources import archive
 from shoptally.sources.replay import DirectReplay, replay_rows, replay_topics
 from shoptally.sources.wall_clock import WallClock
-from shoptally.streaming import lateness, retries, running_job, serving, visits, windowed_job
+from shoptally.streaming import dashboards, lateness, retries, running_job, serving, visits, windowed_job
 from shoptally.streaming.batches import carried_table
 from shoptally.streaming.keyed_reduce import KeyedReduce
 from tests.archives import SALE_START, clock_text, topic, write_archive
@@ -32,13 +32,13 @@ RUNNING_VALUES_SQL = """
 
 
 class FailsOnce:
-    """Passes batches on to `sink`, and fails right after the second, before Spark has recorded it."""
+    """A sink that lets `write` store each batch, and fails after the second before Spark has recorded it."""
 
-    def __init__(self, sink):
-        self.sink, self.calls = sink, 0
+    def __init__(self, write):
+        self.write, self.calls = write, 0
 
-    def append(self, rows, label):
-        self.sink.append(rows, label)
+    def append(self, *batch):
+        self.write(*batch)
         self.calls += 1
         if self.calls == 2:
             raise OSError("connection lost")
@@ -70,7 +70,7 @@ def test_result_messages_have_exactly_their_fields(spark, archives):
 
 def test_the_running_job_counts_nothing_twice_after_a_failure(spark, archives, folder):
     results = folder_topic(folder / "results")
-    flaky = FailsOnce(results)
+    flaky = FailsOnce(results.append)
     with replay_topics(spark, archives["odd"], *INPUT_TOPICS, min_steps=3) as source:
         with pytest.raises(StreamingQueryException, match="connection lost"):
             running_job.run_running_job(source, folder, results=flaky)
@@ -87,14 +87,32 @@ def test_the_running_job_counts_nothing_twice_after_a_failure(spark, archives, f
     )
 
 
-def test_carried_rows_survive_a_failure(spark, archives, folder):
-    signals = AppendTable(folder / "signals", visits.ABANDONED_CARTS.schema)
-    flaky = FailsOnce(signals)
-    with replay_topics(spark, archives["odd"], ACTIVITY_TOPIC, min_steps=3) as source:
+@pytest.mark.parametrize(
+    ("job", "stated_by"),
+    [
+        (visits.ABANDONED_CARTS, visits.abandoned_carts),
+        (visits.VISITS, visits.stream_user_sessions),
+        (dashboards.LEADERBOARD, dashboards.top_spenders_per_window),
+    ],
+)
+def test_open_state_survives_a_failure_after_the_output_was_stored(spark, archives, folder, job, stated_by):
+    output = AppendTable(folder / "output", job.schema)
+    flaky = FailsOnce(output.append)
+    with replay_topics(spark, archives["odd"], *job.topics, min_steps=3) as source:
+        with pytest.raises(StreamingQueryException, match="connection lost"):
+            source.run(job.writer(source, folder, flaky))
+        source.run(job.writer(source, folder, flaky))
+    assert_matches_sql(output.read(), expected_sql(stated_by), archives["odd"])
+
+
+def test_a_serving_table_survives_a_failure_after_an_upsert(spark, archives, folder, monkeypatch):
+    flaky = FailsOnce(KeyedTable.upsert)
+    monkeypatch.setattr(KeyedTable, "upsert", lambda *arguments: flaky.append(*arguments))
+    with replay_topics(spark, archives["odd"], *INPUT_TOPICS, min_steps=3) as source:
         with pytest.raises(StreamingQueryException, match="connection lost"):
-            source.run(visits.abandoned_carts_writer(source, folder, flaky))
-        source.run(visits.abandoned_carts_writer(source, folder, flaky))
-    assert_matches_sql(signals.read(), expected_sql(visits.abandoned_carts), archives["odd"])
+            serving.run_current_metrics(source, folder)
+        table = serving.run_current_metrics(source, folder)
+    assert_matches_sql(table.read(), expected_sql(serving.current_metrics_upsert), archives["odd"])
 
 
 def test_a_window_is_sent_once_when_it_closes_and_stays_open_over_a_stop(spark, tmp_path, folder):
