@@ -2,9 +2,12 @@
 
 Nobody labels such users, so each is compared with all the others. Every *sign* below is measured per
 user. Its normal level and spread are learned as quantiles, which the odd users cannot distort. A
-score is the mean number of spreads by which a user's signs lie above normal.
+score adds up by how many spreads a user's signs lie above normal. It is divided by the root of their
+number, which puts scores with few and with many signs on one scale.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +32,7 @@ SHARING_SIGNS = {
     "long_days": "ln(active_hours / active_days)",
 }
 SIGNS = SCRIPT_SIGNS | SHARING_SIGNS
-SUSPICIOUS_SCORE = 3.0
+SUSPICIOUS_SCORE = 5.0
 
 # A user with this many records gets half the score that the same behaviour would earn in the long run.
 _HALF_WEIGHT_RECORDS = 30
@@ -66,7 +69,9 @@ def score_signs(signs: DataFrame, norms: Norms) -> DataFrame:
         normal, spread = norms.get(name, (None, _LEAST_SPREAD))
         return F.greatest((F.col(name) - F.lit(normal)) / spread, F.lit(0.0)) * evidence
 
-    script, shared = (sum(map(excess, names)) / len(names) for names in (SCRIPT_SIGNS, SHARING_SIGNS))
+    script, shared = (
+        sum(map(excess, names)) / math.sqrt(len(names)) for names in (SCRIPT_SIGNS, SHARING_SIGNS)
+    )
     verdict = (
         F.when(F.greatest(script, shared) < SUSPICIOUS_SCORE, "normal")
         .when(script > shared, "script")

@@ -47,13 +47,14 @@ class KafkaTopic:
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages in the connector's layout.
 
-    Those with a position are keyed and must reach their partition in order. A Kafka partition is
-    one sequential log, so that takes one sending task for each.
+    Those with a position are keyed. The broker keeps an order only within one producer, so all
+    messages of a key are sent by the same task; those without a key are spread over all tasks.
     """
     value = F.col("msg_value").cast("binary").alias("value")
     if "msg_offset" not in messages.columns:
         return messages.select(value)
-    in_order = messages.repartition("partition_id").sortWithinPartitions("partition_id", "msg_offset")
+    sender = F.coalesce("msg_key", F.col("msg_offset").cast("string"))
+    in_order = messages.repartition(sender).sortWithinPartitions("msg_offset")
     return in_order.select(
         F.col("msg_key").cast("binary").alias("key"),
         value,

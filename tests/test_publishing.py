@@ -70,9 +70,10 @@ def test_a_failing_topic_is_reported_and_does_not_hold_up_the_other(spark, archi
 
 def test_messages_survive_the_connectors_layout_in_order(spark):
     now = datetime(2025, 4, 7, tzinfo=UTC)
-    messages = frame(spark, [(2, 1, None, None, now), (2, 0, "é😀", '{"a": "é"}', now)], MESSAGE_SCHEMA)
-    records = rows_of(to_kafka_records(messages))
-    assert records == [("é😀".encode(), '{"a": "é"}'.encode(), 2), (None, None, 2)]
+    shuffled = [(2, 1, "é😀", "zwei", now), (2, 2, None, None, now), (2, 0, "é😀", "één", now)]
+    messages = frame(spark, shuffled, MESSAGE_SCHEMA)
+    records = sorted(rows_of(to_kafka_records(messages)), key=lambda record: record[0] is None)
+    assert records == [("é😀".encode(), "één".encode(), 2), ("é😀".encode(), b"zwei", 2), (None, None, 2)]
 
     layout = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP, topic STRING"
     consumed = frame(spark, [(*record, offset, now, "t") for offset, record in enumerate(records)], layout)
