@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from shoptally import catalog
+from shoptally.live import HISTORY_JOBS, PUBLISHING_JOBS, STORING_JOBS
 from shoptally.plans.publishing import TOPIC_PARTITIONS, publish
 from shoptally.schemas import INPUT_TOPICS, RESULTS_TOPIC
 from shoptally.session import session_builder
@@ -14,7 +15,6 @@ from shoptally.sinks.topics import KafkaTopic
 from shoptally.sources import archive
 from shoptally.sources.kafka import KafkaSource
 from shoptally.storage import Folder, work_folder
-from shoptally.streaming.live import PUBLISHING_JOBS, STORING_JOBS
 from shoptally.streaming.round_trip import compare_delivery
 
 
@@ -38,9 +38,10 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
 
     live = commands.add_parser("live", help="run one streaming job against Kafka")
-    live.add_argument("job", choices=[*PUBLISHING_JOBS, *STORING_JOBS])
+    live.add_argument("job", choices=[*PUBLISHING_JOBS, *STORING_JOBS, *HISTORY_JOBS])
     live.add_argument("--brokers", required=True, help="bootstrap servers")
     live.add_argument("--folder", required=True, help="where the job keeps its state and tables")
+    live.add_argument("--data", help=f"the archive's folder, for {', '.join(HISTORY_JOBS)}")
     live.add_argument("--trigger-seconds", type=int, default=1, help="least time between micro-batches")
     live.add_argument("--until-caught-up", action="store_true", help="stop at the topics' present end")
     live.set_defaults(command=_live)
@@ -72,6 +73,8 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _live(options: argparse.Namespace) -> None:
+    if options.job in HISTORY_JOBS and not options.data:
+        raise SystemExit(f"{options.job} starts from the history and needs --data")
     spark = _session(options.job)
     source = KafkaSource(
         spark,
@@ -83,6 +86,8 @@ def _live(options: argparse.Namespace) -> None:
     folder = Folder(spark, options.folder)
     if options.job in PUBLISHING_JOBS:
         PUBLISHING_JOBS[options.job](source, folder, KafkaTopic(options.brokers, RESULTS_TOPIC))
+    elif options.job in HISTORY_JOBS:
+        HISTORY_JOBS[options.job](source, folder, *archive.histories(spark, options.data))
     else:
         STORING_JOBS[options.job](source, folder)
 

@@ -40,18 +40,21 @@ _SITUATIONS = _LEVELS ** len(_ASPECTS)
 _PRIOR_WEIGHT = 20
 
 
-def model_table(folder: Folder) -> SnapshotTable:
-    """Version 0 is learned from the history, and version n from that and the first n micro-batches."""
-    return SnapshotTable(folder, "situation BIGINT, seen BIGINT, bought BIGINT")
+def run_intent(
+    source: StreamSource, folder: Folder, events: DataFrame, activity: DataFrame
+) -> tuple[AppendTable, SnapshotTable]:
+    """Keep a table of scores and one of the model, whose first version is learned from the history.
 
+    Version n of the model has also learned from the first n micro-batches.
+    """
+    scores = AppendTable(folder / "scores", SCORES_SCHEMA)
+    model = SnapshotTable(folder / "model", "situation BIGINT, seen BIGINT, bought BIGINT")
+    model.replace(_tally(_visit_states(_active_minutes(history.all_records(events, activity)))), version=0)
+    source.run(_intent_writer(source, folder, model, scores))
+    return scores, model
 
-def train_on_history(events: DataFrame, activity: DataFrame, model: SnapshotTable) -> None:
-    """Store the first version of the model, unless there is one."""
-    if model.is_empty():
-        model.replace(_tally(_visit_states(_active_minutes(history.all_records(events, activity)))))
 
-
-def intent_writer(
+def _intent_writer(
     source: StreamSource, state: Folder, model: SnapshotTable, scores: Sink
 ) -> DataStreamWriter:
     """Score each visit after every active minute, then learn from the visits that have ended."""
@@ -148,8 +151,6 @@ def _chances(tallies: DataFrame) -> DataFrame:
 def live_purchase_intent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit on the topics after each of its active minutes, with its chance of a later purchase."""
     work = work_folder(spark, "intent")
-    model, scores = model_table(work / "model"), AppendTable(work / "scores", SCORES_SCHEMA)
-    train_on_history(*archive.histories(spark, data_dir), model)
     with replay_topics(spark, data_dir, *INPUT_TOPICS, min_steps=2) as source:
-        source.run(intent_writer(source, work, model, scores))
+        scores, _ = run_intent(source, work, *archive.histories(spark, data_dir))
     return scores.read()

@@ -6,6 +6,9 @@ goes on where it stopped.
 
 from collections.abc import Callable
 
+from pyspark.sql import DataFrame
+
+from shoptally.learning.intent import run_intent
 from shoptally.sinks.console import ConsoleLog
 from shoptally.sinks.tables import AppendTable
 from shoptally.sinks.topics import Sink
@@ -40,6 +43,15 @@ def _wall_clock(source: StreamSource, folder: Folder, results: Sink) -> None:
     run_windowed_job(WallClock(source), folder, results)
 
 
+def _all_time_metrics(source: StreamSource, folder: Folder, events: DataFrame, activity: DataFrame) -> None:
+    start = serving.save_starting_values(events, activity, folder / "starting-values")
+    serving.run_current_metrics(source, folder, start_from=start)
+
+
+def _above_history(source: StreamSource, folder: Folder, _: DataFrame, activity: DataFrame) -> None:
+    spending.run_above_history(source, folder, activity)
+
+
 # Jobs that write only to their folder and the console.
 STORING_JOBS: dict[str, Callable[[StreamSource, Folder], object]] = {
     "running": _running,
@@ -58,3 +70,10 @@ PUBLISHING_JOBS: dict[str, Callable[[StreamSource, Folder, Sink], None]] = {
     "windowed": run_windowed_job,
     "wall-clock": _wall_clock,
 }
+
+# Jobs that also take the event and the activity history, from which their first run starts.
+HISTORY_JOBS: dict[str, Callable[[StreamSource, Folder, DataFrame, DataFrame], object]] = {
+    "all-time-metrics": _all_time_metrics,
+    "above-history": _above_history,
+    "purchase-intent": run_intent,
+}

@@ -6,13 +6,15 @@ Spark's own checkpoints, this needs a file system with atomic renames. A table h
 except that an `AppendTable` can have several with different labels.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptally.storage import Folder, OwnFolder
+from shoptally.operators.joins import adaptive_join
+from shoptally.storage import Folder, OwnFolder, cached
 
 
 class _Table:
@@ -145,15 +147,20 @@ class KeyedTable(_Table):
     def read(self) -> DataFrame:
         return self._newest(self._versions(self._current()))
 
-    def prepend_to(self, rows: DataFrame, before: int) -> DataFrame:
-        """`rows` plus the stored row of each of their keys, as batch `before` first found it."""
+    @contextmanager
+    def added_to(self, rows: DataFrame, before: int) -> Iterator[DataFrame]:
+        """`rows` plus the stored row of each of their keys, as batch `before` first found it.
+
+        Both parts are cached for the length of the block.
+        """
         labels = self._current(before)
-        stored = self._versions(labels)
-        if labels:
-            key = F.struct(*self.keys)
-            wanted = rows.select(*self.keys).distinct().select(key.alias("_key"))
-            stored = self._newest(stored.join(wanted, key == F.col("_key"), "semi"))
-        return rows.unionByName(stored.drop("batch"), allowMissingColumns=True)
+        with cached(rows):
+            stored = self._versions(labels)
+            if labels:
+                wanted = rows.select(*self.keys).distinct()
+                stored = self._newest(adaptive_join(stored, wanted, self.keys, "semi"))
+            with cached(stored.drop("batch"), only_if=bool(labels)) as stored:
+                yield rows.unionByName(stored, allowMissingColumns=True)
 
     def _current(self, before: int | None = None) -> list[str]:
         """The last whole copy and the batches after it."""

@@ -44,18 +44,16 @@ class KeyedReduce:
         """Each batch upserts the new values of its keys into `table` and sends them to `changes`."""
 
         def advance(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch), cached(self._values(batch, batch_id), bool(changes)) as values:
-                if changes:
-                    changes.append(values, batch_id)
-                self.table.upsert(values, batch_id)
+            # Stored values have nulls for the order, which puts each in front of its key's records.
+            with self.table.added_to(batch, before=batch_id) as rows:
+                values = ordered.fold(rows, ["key"], self._order, "value", self._combine)
+                with cached(values, only_if=bool(changes)):
+                    if changes:
+                        changes.append(values, batch_id)
+                    self.table.upsert(values, batch_id)
 
         return each_batch(self._rows, self._state, advance)
 
-    def _values(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        # Stored values have nulls for the order, which puts each in front of its key's records.
-        rows = self.table.prepend_to(batch, before=batch_id)
-        return ordered.fold(rows, ["key"], self._order, "value", self._combine)
-
 
 def _single_purchase() -> Column:
     return F.struct(

@@ -14,7 +14,7 @@ from shoptally.sinks.topics import Sink
 from shoptally.sources import archive
 from shoptally.sources.replay import replay_topics
 from shoptally.sources.stream import StreamSource
-from shoptally.storage import Folder, cached, materialize, work_folder
+from shoptally.storage import Folder, cached, work_folder
 from shoptally.streaming.batches import Batch, TableJob, carried_table, each_batch, each_batch_carrying
 
 EXPIRY_SECONDS = times.HOUR
@@ -131,10 +131,12 @@ def buying_records(activity: DataFrame) -> DataFrame:
     )
 
 
-def above_history_writer(
-    source: StreamSource, state: Folder, records: DataFrame, output: Sink
-) -> DataStreamWriter:
-    """Give each purchase its user's row of `records`, a table too large to assume it broadcasts."""
+def run_above_history(source: StreamSource, folder: Folder, activity: DataFrame) -> AppendTable:
+    """Store each purchase beside its user's buying record, which the first run takes from `activity`."""
+    past = buying_records(activity)
+    stored = SnapshotTable(folder / "buying-records", past.schema)
+    stored.replace(past, version=0)
+    records, output = stored.read(), AppendTable(folder / "output", COMPARED_PURCHASES_SCHEMA)
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -144,7 +146,8 @@ def above_history_writer(
             output.append(compared.fillna({"past_purchases": 0, "above_history": False}), batch_id)
 
     purchases = parsing.declare_purchases(source.read(ACTIVITY_TOPIC))
-    return each_batch(purchases.select(*POSITION, "user_id", "amount"), state, enrich)
+    source.run(each_batch(purchases.select(*POSITION, "user_id", "amount"), folder, enrich))
+    return output
 
 
 VELOCITY_ALERTS = TableJob(
@@ -170,8 +173,5 @@ def purchase_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchases_above_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live purchase beside its user's past ones, flagged if it is the largest so far."""
     work = work_folder(spark, "above-history")
-    records = materialize(buying_records(archive.activity(spark, data_dir)), work)
-    output = AppendTable(work / "output", COMPARED_PURCHASES_SCHEMA)
     with replay_topics(spark, data_dir, ACTIVITY_TOPIC, by=None) as source:
-        source.run(above_history_writer(source, work, records, output))
-    return output.read()
+        return run_above_history(source, work, archive.activity(spark, data_dir)).read()

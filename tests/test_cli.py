@@ -7,7 +7,7 @@ from shoptally.operators.results import latest_results
 from shoptally.schemas import INPUT_TOPICS
 from shoptally.sinks.topics import folder_topic
 from shoptally.sources.replay import replay_topics
-from tests.archives import topic, write_archive
+from tests.archives import HISTORY_START, topic, write_archive
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
@@ -25,13 +25,28 @@ def test_run_writes_the_result_but_never_over_existing_files(spark, archives, fo
     assert_matches_sql(spark.read.parquet(folder.path), expected, archives["small"])
 
 
-def test_live_runs_the_running_job_into_the_results_topic(spark, tmp_path, folder, monkeypatch):
+@pytest.fixture
+def live(spark, tmp_path, folder, monkeypatch):
+    """Runs a live job on two purchases of a user who made the same one before."""
     purchase = {"user_id": "user_3", "activity_type": "purchase", "details": {"price": 249.99, "quantity": 1}}
-    data_dir = write_archive(tmp_path, activity_topic=topic((0, purchase), (1, purchase)))
-    results = folder_topic(folder / "results")
+    past = [{**purchase, "record_id": 1, "arrived_at": HISTORY_START}]
+    messages = topic((0, purchase), (1, purchase))
+    data_dir = write_archive(tmp_path, activity_topic=messages, activity_history=past)
+    options = ["--brokers", "broker.invalid:9092", "--folder", folder.path, "--data", data_dir]
     with replay_topics(spark, data_dir, *INPUT_TOPICS) as source:
         monkeypatch.setattr(cli, "KafkaSource", lambda *_, **__: source)
-        monkeypatch.setattr(cli, "KafkaTopic", lambda *_: results)
-        cli.main(["live", "running-results", "--brokers", "broker.invalid:9092", "--folder", folder.path])
-    latest = latest_results(results.read()).select("metric_key", "updates", "metric_value")
-    assert_same_rows(latest, [("user_3", 2, 499.98)])
+        monkeypatch.setattr(cli, "KafkaTopic", lambda *_: folder_topic(folder / "results"))
+        yield lambda job: cli.main(["live", job, *options])
+
+
+def test_live_running_results_reach_the_results_topic(live, folder):
+    live("running-results")
+    latest = latest_results(folder_topic(folder / "results").read())
+    assert_same_rows(latest.select("metric_key", "updates", "metric_value"), [("user_3", 2, 499.98)])
+
+
+def test_live_all_time_metrics_take_the_history_only_once(spark, live, folder):
+    for _ in range(2):
+        live("all-time-metrics")
+    stored = spark.read.parquet((folder / "table").path)
+    assert_same_rows(stored.select("metric_key", "metric_value"), [("user_3", 749.97)])

@@ -11,7 +11,6 @@ from shoptally.learning import forecast, intent, oddities, propensity, recommend
 from shoptally.learning.features import ACTION_COUNTS
 from shoptally.learning.holdout import HOLDOUT_START
 from shoptally.schemas import INPUT_TOPICS
-from shoptally.sinks.tables import AppendTable
 from shoptally.sources import archive
 from shoptally.sources.replay import replay_topics
 from tests.archives import HISTORY_START, clock_text, odd_tables, topic, write_archive
@@ -202,12 +201,10 @@ def test_intent_learns_from_each_closed_visit_once(spark, tmp_path, folder):
         (9110, act("bob", "click")),
     )
     data_dir = write_archive(tmp_path, activity_topic=activity)
-    model, scores = intent.model_table(folder / "model"), AppendTable(folder / "scores", intent.SCORES_SCHEMA)
-    intent.train_on_history(*archive.histories(spark, data_dir), model)
     pauses = [activity[number]["arrived_at"] for number in (1, 4)]
     with replay_topics(spark, data_dir, *INPUT_TOPICS, pauses=pauses) as source:
         for _ in range(len(pauses) + 1):
-            source.run(intent.intent_writer(source, folder, model, scores))
+            scores, model = intent.run_intent(source, folder, *archive.histories(spark, data_dir))
 
     assert_same_rows(model.read().select("seen", "bought"), [(2, 1), (1, 0)])
     after_adding = dict(rows_of(scores.read().where("purchases = 0").select("user_id", "purchase_chance")))

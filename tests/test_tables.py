@@ -46,8 +46,8 @@ def test_upserts_keep_other_keys_across_merges_and_ignore_repeats(spark, folder)
         table.upsert(pairs(spark, ("repeat", 9)), number)
     assert_same_rows(table.read(), [("a", 2), ("b", 1), ("c", 4), (None, None)])
 
-    retried = table.prepend_to(pairs(spark, ("c", 4), ("a", 7)), before=4)
-    assert_same_rows(retried, [("c", 4), ("a", 7), ("a", 2)])
+    with table.added_to(pairs(spark, ("c", 4), ("a", 7)), before=4) as retried:
+        assert_same_rows(retried, [("c", 4), ("a", 7), ("a", 2)])
 
 
 def test_a_snapshot_keeps_the_version_before_and_those_of_earlier_runs(spark, folder):
