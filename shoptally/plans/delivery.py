@@ -67,8 +67,11 @@ def lateness_losses(
     )
 
 
-def scattered_keys(messages: DataFrame) -> DataFrame:
-    """The keys found in several partitions of a topic, whose messages thus have no defined order."""
+def key_scatter(messages: DataFrame) -> DataFrame:
+    """Per topic and key: its `partitions`, and the messages outside the one that holds most of them.
+
+    The messages of a key have a defined order only within one partition.
+    """
     return (
         messages.where("msg_key IS NOT NULL")
         .groupBy("topic", "msg_key", "partition_id")
@@ -79,7 +82,6 @@ def scattered_keys(messages: DataFrame) -> DataFrame:
             F.sum("count").alias("messages"),
             (F.sum("count") - F.max("count")).alias("stray_messages"),
         )
-        .where("partitions > 1")
     )
 
 
@@ -99,5 +101,11 @@ def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message keys that do not keep to one partition, and how many of their messages stray."""
-    return scattered_keys(archive.messages(spark, data_dir, *INPUT_TOPICS))
+    """How many keys of each topic do not keep to one partition, and how many messages stray."""
+    keys = key_scatter(archive.messages(spark, data_dir, *INPUT_TOPICS))
+    return keys.groupBy("topic").agg(
+        F.count("*").alias("distinct_keys"),
+        F.count_if(F.col("partitions") > 1).alias("scattered_keys"),
+        F.sum("messages").alias("keyed_messages"),
+        F.sum("stray_messages").alias("stray_messages"),
+    )

@@ -1,6 +1,6 @@
-SELECT topic, msg_key, count(DISTINCT partition_id) AS partitions, count(*) AS messages,
-       count(*) - max(in_partition) AS stray_messages
-FROM (SELECT *, count(*) OVER (PARTITION BY topic, msg_key, partition_id) AS in_partition FROM messages)
-WHERE msg_key IS NOT NULL
-GROUP BY 1, 2
-HAVING partitions > 1
+SELECT topic, count(DISTINCT msg_key) AS distinct_keys,
+       count(DISTINCT msg_key) FILTER (partition_id <> home) AS scattered_keys,
+       count(*) AS keyed_messages, count(*) FILTER (partition_id <> home) AS stray_messages
+FROM messages
+JOIN (SELECT topic, msg_key, mode(partition_id) AS home FROM messages GROUP BY ALL) USING (topic, msg_key)
+GROUP BY topic

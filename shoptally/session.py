@@ -11,7 +11,6 @@ def session_builder(app_name: str = "shoptally") -> SparkSession.Builder:
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         # Recording a Python call site for every column slows down each micro-batch.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

@@ -10,6 +10,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptally.session import settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -109,7 +111,9 @@ def cached(rows: DataFrame, only_if: bool = True) -> Iterator[DataFrame]:
     if not only_if:
         yield rows
         return
-    rows.persist()
+    # Otherwise a small cached aggregate would keep one task for every shuffle partition.
+    with settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:
