@@ -21,7 +21,9 @@ BLOCK = "_block"
 BLOCK_ROWS_SETTING = "spark.shoptally.minBlockRows"
 DEFAULT_BLOCK_ROWS = 25_000
 MAX_CUTS = 16_384
-_BLOCKS_PER_TASK = 8
+# Blocks are hashed to tasks, which evens out only over many of them.
+_BLOCKS_PER_TASK = 32
+_FEWEST_BLOCKS = 8
 _SAMPLES_PER_BLOCK = 8
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
@@ -74,8 +76,8 @@ def _choose_cuts(places: DataFrame) -> tuple[list[str], list[int]]:
     cuts = F.transform(F.sort_array(F.collect_list("place")), lambda cut: F.to_json(cut, _EXACT_TIMES))
     with cached(places.sample(min(1.0, _SAMPLES_PER_BLOCK / block_rows), seed=1)) as sample:
         size = sample.count()
-        # An input that is no more than one task's share gains nothing from being divided.
-        if size < _BLOCKS_PER_TASK * _SAMPLES_PER_BLOCK:
+        # A small input gains nothing from being divided.
+        if size < _FEWEST_BLOCKS * _SAMPLES_PER_BLOCK:
             return [], []
         return (
             sample.sample(min(1.0, budget / size), seed=2)
