@@ -4,22 +4,14 @@ What a hub receives is combined within each task before the shuffle. Its many ou
 the values in a join that adaptive execution broadcasts or splits by their measured size.
 """
 
-import itertools
-from collections.abc import Iterator
-from contextlib import AbstractContextManager
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.operators.joins import adaptive_join
-from shoptally.session import settings
 from shoptally.storage import Folder, materialize, scratch_folder
 
 _STEPS_PER_CHECK = 9
 _MOST_CHECKS = 100
-_SMALL_GRAPH_EDGES = 400_000
-_EDGES_PER_TASK = 25_000
 
 
 def walk(edges: DataFrame, gains: DataFrame, steps: int) -> DataFrame:
@@ -29,8 +21,7 @@ def walk(edges: DataFrame, gains: DataFrame, steps: int) -> DataFrame:
     """
     with scratch_folder(edges.sparkSession, "walk") as scratch:
         flows = materialize(_flows(edges, gains), scratch)
-        with _loop_settings(flows):
-            return materialize(_propagate(flows, gains, steps - 1))
+        return materialize(_propagate(flows, gains, steps - 1))
 
 
 def page_rank(
@@ -55,8 +46,7 @@ def page_rank(
     )
     with scratch_folder(nodes.sparkSession, "page-rank") as scratch:
         flows = materialize(_flows(onward, nodes.withColumn("value", F.lit(1.0))), scratch)
-        with _loop_settings(flows):
-            settled = _settle(flows, tolerance / (2 + tolerance), scratch)
+        settled = _settle(flows, tolerance / (2 + tolerance), scratch)
         boosted = settled.join(loops.toDF("node", "boost"), "node", "left")
         scores = materialize(boosted.selectExpr("node", "value * coalesce(boost, 1) AS value"))
     return scores.withColumn("value", F.col("value") / scores.agg(F.sum("value")).scalar())
@@ -94,72 +84,38 @@ def _settle(flows: DataFrame, allowed_deviation: float, scratch: Folder) -> Data
     raise ArithmeticError("PageRank did not converge")
 
 
-def connected_components(links: DataFrame, few_links: int = 50_000) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """A (node, component) row for each end of the undirected `links` (a, b), a stored table.
 
-    Each pass merges every node into the neighbour that comes first in a fresh random order. That
-    shrinks any graph by a constant factor, so even a long chain takes only logarithmically many
-    passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Once no more
-    than `few_links` are left, a union-find saves the last dozen passes.
+    Each pass merges every node into the one that comes first in a fresh random order among all within
+    two links of it, until no link is left. That shrinks any graph by a constant factor, so even a long
+    chain takes only logarithmically many passes (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020), and a star of any size takes one.
     """
     with scratch_folder(links.sparkSession, "components") as scratch:
         passes = []
-        for seed in itertools.count():
-            merged = materialize(_merge_neighbours(links, seed), scratch)
-            passes.append(merged.selectExpr("stack(2, a, new_a, b, new_b) AS (node, component)").distinct())
-            links = merged.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-            links = links.where("a != b").distinct()
-            if links.count() <= few_links:
-                break
-
-        components = _union_find(links)
+        while not passes or not links.isEmpty():
+            passes.append(materialize(_merge_neighbours(links, seed=len(passes)), scratch))
+            links = materialize(_contract(links, passes[-1]), scratch)
+
+        components = passes.pop()
         for earlier in reversed(passes):
-            relabelled = earlier.join(components.toDF("component", "final"), "component", "left")
+            relabelled = adaptive_join(earlier, components.toDF("component", "final"), ["component"], "left")
             components = relabelled.select("node", F.coalesce("final", "component").alias("component"))
         return materialize(components)
 
 
-def _union_find(links: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents, schema = {}, None
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            schema = batch.schema
-            for a, b in zip(*batch.to_pydict().values(), strict=True):
-                parents[root(a)] = root(b)
-        if parents:
-            yield pa.record_batch([list(parents), [root(node) for node in parents]], schema=schema)
-
-    return links.repartition(1).mapInArrow(label, links.schema).toDF("node", "component")
+def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    """The `component` into which each `node` is merged."""
+    ends = F.explode(F.array("a", "b")).alias("node")
+    first_end = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab"))
+    near = links.select(ends, first_end.alias("choice")).groupBy("node").agg(F.min("choice").alias("choice"))
+    offers = adaptive_join(links.select("*", ends), near, ["node"]).select(ends, "choice")
+    return offers.groupBy("node").agg(F.min("choice")["node"].alias("component"))
 
 
-def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """Add to each link the nodes `new_a` and `new_b` into which its ends are merged."""
-    ends = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab")
-    chosen = (
-        links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("choice"))
-        .groupBy("node")
-        .agg(F.min("choice")["node"])
-    )
+def _contract(links: DataFrame, merged: DataFrame) -> DataFrame:
     for end in "ab":
-        links = adaptive_join(links, chosen.toDF(end, f"new_{end}"), [end])
-    return links
-
-
-def _loop_settings(edges: DataFrame) -> AbstractContextManager:
-    """Plan the steps over a small graph once: planning each anew would take longer than running it."""
-    edge_count = edges.count()
-    fixed_plan = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": str(2 + edge_count // _EDGES_PER_TASK),
-        "spark.sql.codegen.useIdInClassName": "false",
-        "spark.sql.constraintPropagation.enabled": "false",
-    }
-    return settings(edges.sparkSession, fixed_plan if edge_count <= _SMALL_GRAPH_EDGES else {})
+        links = adaptive_join(links, merged.toDF(end, f"new_{end}"), [end])
+    remaining = links.where("new_a != new_b")
+    return remaining.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()

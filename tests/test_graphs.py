@@ -44,7 +44,7 @@ def test_components_of_a_chain_a_hub_and_a_pair(spark):
     links = [*itertools.pairwise(chain), *((spoke, hub[0]) for spoke in hub[1:]), pair, pair[::-1]]
 
     found = {}
-    for node, component in rows_of(connected_components(frame(spark, links, "a INT, b INT"), few_links=40)):
+    for node, component in rows_of(connected_components(frame(spark, links, "a INT, b INT"))):
         found.setdefault(component, []).append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, hub, pair]))
 
