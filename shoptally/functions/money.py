@@ -1,27 +1,96 @@
-"""Amounts as exact decimals, so that a sum depends neither on row order nor on batching.
+"""Amounts whose sums depend neither on row order nor on batching.
 
-Prices are exact to nine places and quantities to six. An amount of 10^16 or more is taken for a
-broken record and treated like a price that is not finite, so it can never overflow a total.
+An amount has two parts that add up to it. Ordinary prices and quantities multiply without loss into
+the decimal part, `exact`. A product that is too fine or too large for that goes, unrounded, into the
+double part, `rest`. So no finite amount is cut or refused, and ordinary totals stay exact.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-AMOUNT_TYPE = "DECIMAL(28, 12)"
-TOTAL_TYPE = "DECIMAL(38, 12)"
+_EXACT = "DECIMAL(38, 12)"
+TYPE = f"STRUCT<exact: {_EXACT}, rest: DOUBLE>"
+
+# A double holds any decimal of this many digits.
+_DIGITS = 15
+_PRICE_PLACES, _QUANTITY_PLACES = 6, 3
 
 
 def amount(price: Column, quantity: Column) -> Column:
-    """Price times quantity; null if either is null or not finite."""
-    product = price.try_cast("DECIMAL(24, 9)") * quantity.try_cast("DECIMAL(16, 6)")
-    return product.try_cast(AMOUNT_TYPE)
+    """Price times quantity; null if either is null or the product is not finite."""
+    price, quantity = price.cast("double"), quantity.cast("double")
+    product, size = price * quantity, F.abs(price * quantity)
+    is_ordinary = _fits(price, _PRICE_PLACES) & _fits(quantity, _QUANTITY_PLACES) & (size < 10.0**_DIGITS)
+    exact = _decimal(price, _PRICE_PLACES) * _decimal(quantity, _QUANTITY_PLACES)
+    return F.when(is_ordinary, _of(exact, F.lit(0.0))).when(size < float("inf"), _of(F.lit(0), product))
 
 
 def amount_with_defaults(price: Column, quantity: Column) -> Column:
     """Price times quantity, where a missing price counts as 0 and a missing quantity as 1."""
-    return F.coalesce(amount(price, F.coalesce(quantity, F.lit(1))), F.lit(0))
+    return F.coalesce(amount(price, F.coalesce(quantity, F.lit(1))), units(0))
+
+
+def units(count: int) -> Column:
+    """A whole amount."""
+    return _of(F.lit(count), F.lit(0.0))
+
+
+def value(amount: Column | str) -> Column:
+    """The amount as a double, to be reported or compared."""
+    exact, rest = _parts(amount)
+    return exact.cast("double") + rest
+
+
+def total(amounts: Column | str, window: WindowSpec | None = None) -> Column:
+    """The sum in a group or a `window`; null if all amounts are."""
+    exact, rest = (F.sum(part).over(window) if window else F.sum(part) for part in _parts(amounts))
+    return F.when(rest.isNotNull(), _of(exact, rest))
+
+
+def total_value(amounts: Column | str) -> Column:
+    return value(total(amounts))
+
+
+def add(one: Column, other: Column) -> Column:
+    """The sum of those of the two that are not null."""
+    both = _of(one["exact"] + other["exact"], one["rest"] + other["rest"])
+    return F.when(one.isNull(), other).when(other.isNull(), one).otherwise(both)
+
+
+def times(amount: Column | str, count: Column) -> Column:
+    """The amount of a single purchase, which must not be null, `count` times."""
+    exact, rest = _parts(amount)
+    places = _PRICE_PLACES + _QUANTITY_PLACES
+    return _of(exact.cast(f"DECIMAL({_DIGITS + places}, {places})") * count.cast("DECIMAL(13)"), rest * count)
+
+
+def to_cents(amount: Column | str) -> Column:
+    """The amount to two places, ties away from zero, as a double."""
+    return F.coalesce(_cents(amount).cast("double"), value(amount))
+
+
+def cents_text(amount: Column | str) -> Column:
+    """`to_cents` written out with two places."""
+    return F.coalesce(_cents(amount).cast("string"), F.format_string("%.2f", value(amount)))
+
+
+def _cents(amount: Column | str) -> Column:
+    exact, rest = _parts(amount)
+    return F.round(F.when(rest == 0, exact).otherwise(F.try_add(exact, rest.try_cast(_EXACT))), 2)
+
+
+def _of(exact: Column, rest: Column) -> Column:
+    return F.struct(exact.cast(_EXACT).alias("exact"), rest.alias("rest")).cast(TYPE)
+
+
+def _parts(amount: Column | str) -> tuple[Column, Column]:
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    return amount["exact"], amount["rest"]
+
+
+def _fits(number: Column, places: int) -> Column:
+    return (F.abs(number) < 10.0 ** (_DIGITS - places)) & (F.rint(number * 10**places) / 10**places == number)
 
 
-def to_cents(value: Column | str) -> Column:
-    """`value` to two places, ties away from zero."""
-    return F.round(value, 2)
+def _decimal(number: Column, places: int) -> Column:
+    return number.try_cast(f"DECIMAL({_DIGITS}, {places})")

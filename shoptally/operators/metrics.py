@@ -12,7 +12,7 @@ from shoptally.functions import money
 from shoptally.operators import history, parsing
 from shoptally.schemas import EVENT_TYPE_COUNT, METRIC_KEY, USER_TOTAL_SPEND
 
-TOTALS_SCHEMA = f"metric STRING, metric_key STRING, records BIGINT, spend {money.TOTAL_TYPE}"
+TOTALS_SCHEMA = f"metric STRING, metric_key STRING, records BIGINT, spend {money.TYPE}"
 
 
 def contributions(events: DataFrame, purchases: DataFrame, *keep: Column | str) -> DataFrame:
@@ -20,7 +20,7 @@ def contributions(events: DataFrame, purchases: DataFrame, *keep: Column | str)
     counted = events.select(
         F.lit(EVENT_TYPE_COUNT).alias("metric"),
         F.col("event_type").alias("metric_key"),
-        F.lit(None).cast(money.AMOUNT_TYPE).alias("amount"),
+        F.lit(None).cast(money.TYPE).alias("amount"),
         *keep,
     )
     spent = purchases.select(
@@ -44,7 +44,7 @@ def totals(rows: DataFrame, *by: Column | str, **extra: Column) -> DataFrame:
     """`records`, `spend` and any `extra` aggregates per metric, key and further columns `by`."""
     return rows.groupBy(*METRIC_KEY, *by).agg(
         F.count("*").alias("records"),
-        F.sum("amount").alias("spend"),
+        money.total("amount").alias("spend"),
         *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
 
@@ -56,7 +56,7 @@ def as_totals(rows: DataFrame) -> DataFrame:
 
 def add_up(partial_totals: DataFrame, *extra: Column) -> DataFrame:
     """One row of totals per metric and key, with any `extra` aggregates."""
-    sums = (F.sum(name).alias(name) for name in ("records", "spend"))
+    sums = (F.sum("records").alias("records"), money.total("spend").alias("spend"))
     return partial_totals.groupBy(*METRIC_KEY).agg(*sums, *extra)
 
 
@@ -64,6 +64,6 @@ def metric_value() -> Column:
     """What a row of totals reports: the count of an event type or the spend of a user."""
     return (
         F.when(F.col("metric") == EVENT_TYPE_COUNT, F.col("records").cast("double"))
-        .otherwise(F.col("spend").cast("double"))
+        .otherwise(money.value("spend"))
         .alias("metric_value")
     )

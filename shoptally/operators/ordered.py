@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shoptally.functions import money
 from shoptally.operators.blocks import BLOCK, Blocks
 
 Combine = Callable[[Column, Column], Column]
@@ -28,6 +29,9 @@ class Running:
     exclusive: bool
     order_matters: bool = False
 
+    def over(self, value: Column | str, window: WindowSpec) -> Column:
+        return self.accumulate(value).over(window)
+
     def summary(self, place: Column, descending: bool) -> Column:
         """The aggregate that gives the value at the end of a whole block."""
         if not self.order_matters:
@@ -36,11 +40,21 @@ class Running:
         return last_by(self.value, F.when(F.isnotnull(self.value), place))
 
 
+class _RunningAmount(Running):
+    def over(self, value: Column | str, window: WindowSpec) -> Column:
+        return money.total(value, window)
+
+
 def total(value: Column | str, exclusive: bool = False) -> Running:
     """The sum so far; `exclusive` leaves out the row itself."""
     return Running(value, F.sum, lambda a, b: F.coalesce(a + b, a, b), exclusive)
 
 
+def spend(amount: Column | str) -> Running:
+    """The sum of `money` amounts so far."""
+    return _RunningAmount(amount, money.total, money.add, exclusive=False)
+
+
 def count() -> Running:
     """The number of rows so far, the row itself included."""
     return total(F.lit(1))
@@ -81,7 +95,7 @@ def scan(
     block_hash = F.xxhash64(blocks.key_hash, BLOCK)
     in_block = Window.partitionBy(block_hash, *keys, BLOCK).orderBy(*map(direction, order))
     values = {
-        name: running.accumulate(running.value).over(_so_far(in_block, running.exclusive))
+        name: running.over(running.value, _so_far(in_block, running.exclusive))
         for name, running in columns.items()
     }
     scanned = blocks.assign(rows).withColumns(values)
@@ -98,9 +112,7 @@ def scan(
         .agg(F.first(blocks.key_hash).alias("_hash"), *at_block_end)
     )
     earlier_blocks = _so_far(Window.partitionBy("_hash", *keys).orderBy(direction(BLOCK)), exclusive=True)
-    opening = F.struct(
-        *(running.accumulate(name).over(earlier_blocks).alias(name) for name, running in columns.items())
-    )
+    opening = F.struct(*(running.over(name, earlier_blocks).alias(name) for name, running in columns.items()))
     openings = summaries.select(block_id.alias("_id"), opening.alias("_opening"))
     stitched = {
         name: running.combine(F.col("_opening")[name], F.col(name)) for name, running in columns.items()

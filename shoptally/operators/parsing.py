@@ -83,7 +83,7 @@ def parse_activity(messages: DataFrame) -> DataFrame:
     Only purchases have an amount other than 0. One whose amount cannot be worked out is a
     `parse_error`.
     """
-    amount = F.when(F.col("activity_type") == "purchase", running_amount()).otherwise(0)
+    amount = F.when(F.col("activity_type") == "purchase", running_amount()).otherwise(money.units(0))
     usable = F.col("readable") & F.col("amount").isNotNull()
     return (
         decode(messages, "user_id", "activity_type", details=PRODUCT_DETAILS)
@@ -92,7 +92,7 @@ def parse_activity(messages: DataFrame) -> DataFrame:
             {
                 "user_id": or_unknown(F.when(usable, F.col("user_id"))),
                 "activity_type": F.when(usable, or_unknown("activity_type")).otherwise(PARSE_ERROR),
-                "amount": F.coalesce("amount", F.lit(0)),
+                "amount": F.coalesce("amount", money.units(0)),
             }
         )
         .drop("details")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptally.functions import times
+from shoptally.functions import money, times
 from shoptally.functions.evaluation import computed_once
 from shoptally.operators import history, metrics, parsing
 from shoptally.schemas import INPUT_TOPICS, METRIC_KEY, RECORD_ORDER, WINDOW_SECONDS
@@ -30,8 +30,8 @@ def repeat_excess(events: DataFrame, activity: DataFrame) -> DataFrame:
         .agg(
             F.sum(deliveries).alias("records"),
             F.sum(deliveries - 1).alias("repeats"),
-            F.sum(_worth() * deliveries).cast("double").alias("metric_value"),
-            F.sum(_worth() * (deliveries - 1)).cast("double").alias("excess_value"),
+            money.total_value(money.times(_worth(), deliveries)).alias("metric_value"),
+            money.total_value(money.times(_worth(), deliveries - 1)).alias("excess_value"),
         )
         .where("repeats > 0")
     )
@@ -55,7 +55,7 @@ def lateness_losses(
             F.lit(seconds).alias("allowed_seconds"),
             F.count_if(is_missed).alias("missed_records"),
             (F.count_if(is_missed) / F.count("*")).alias("missed_share"),
-            F.sum(F.when(is_missed, _worth()).otherwise(0)).cast("double").alias("missed_value"),
+            money.total_value(F.when(is_missed, _worth()).otherwise(money.units(0))).alias("missed_value"),
         )
 
     return (
@@ -87,7 +87,7 @@ def key_scatter(messages: DataFrame) -> DataFrame:
 
 def _worth() -> Column:
     """What a contribution adds to its metric: an event has no amount and counts as 1."""
-    return F.coalesce("amount", F.lit(1))
+    return F.coalesce("amount", money.units(1))
 
 
 def retry_overcount(spark: SparkSession, data_dir: str) -> DataFrame:

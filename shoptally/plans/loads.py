@@ -7,8 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptally.functions import times
-from shoptally.functions.money import TOTAL_TYPE
+from shoptally.functions import money, times
 from shoptally.operators import history, metrics, parsing
 from shoptally.schemas import ARCHIVE_TABLES, METRIC_KEY, RECORD_ORDER, WINDOW_RESULT_SCHEMA, WINDOW_SECONDS
 from shoptally.sinks.tables import DatedTable, SnapshotTable
@@ -21,13 +20,11 @@ logger = logging.getLogger(__name__)
 # The arrival times at which the history is divided into loads.
 LOAD_BOUNDARIES = (datetime(2025, 3, 17, tzinfo=UTC), datetime(2025, 3, 31, tzinfo=UTC))
 
-_DAILY_SUMS = ("records", "spend", "late_records")
-
 
 def daily_table(folder: Folder) -> DatedTable:
     schema = f"""
         metric_date DATE, metric STRING, metric_key STRING,
-        records BIGINT, spend {TOTAL_TYPE}, late_records BIGINT
+        records BIGINT, spend {money.TYPE}, late_records BIGINT
     """
     return DatedTable(folder, schema, "metric_date")
 
@@ -46,10 +43,11 @@ def load_daily_metrics(events: DataFrame, activity: DataFrame, table: DatedTable
     with cached(metrics.totals(rows, "metric_date", late_records=F.count_if(is_late))) as increment:
         # One value per calendar day, whatever the traffic.
         dates = increment.select(F.col("metric_date").cast("string")).distinct().collect()
+        counts = (F.sum(name).alias(name) for name in ("records", "late_records"))
         merged = (
             increment.unionByName(table.read(dates=[date for (date,) in dates]))
             .groupBy("metric_date", *METRIC_KEY)
-            .agg(*(F.sum(name).alias(name) for name in _DAILY_SUMS))
+            .agg(*counts, money.total("spend").alias("spend"))
         )
         table.replace_dates(merged, load)
 

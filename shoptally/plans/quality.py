@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptally.functions import json_values, times
+from shoptally.functions import json_values, money, times
 from shoptally.functions.messages import message_key
 from shoptally.operators import history, parsing
 from shoptally.operators.quantiles import exact_quantiles
@@ -139,8 +139,8 @@ def reconcile_dialects(activity: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(
             F.count("*").alias("purchases"),
-            F.sum("running").cast("double").alias("running_total"),
-            F.sum("windowed").cast("double").alias("windowed_total"),
+            money.total_value("running").alias("running_total"),
+            money.total_value("windowed").alias("windowed_total"),
             F.count_if(F.isnotnull("running") & F.isnull("windowed")).alias("running_only"),
             F.count_if(F.isnull("running") & F.isnull("windowed")).alias("unusable"),
         )

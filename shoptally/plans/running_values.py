@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptally.functions import times
+from shoptally.functions import money, times
 from shoptally.operators import history, ordered, parsing
 from shoptally.schemas import EVENT_TYPES, EVENTS_TOPIC, RECORD_ORDER, WINDOW_SECONDS
 from shoptally.sources import archive
@@ -20,10 +20,9 @@ def running_counts(events: DataFrame) -> DataFrame:
 def running_spend(activity: DataFrame) -> DataFrame:
     """Each purchase with what its user has spent up to it."""
     keyed = history.purchases(activity, defaults=True).withColumn("user_id", parsing.or_unknown("user_id"))
-    summed = ordered.scan(keyed, ["user_id"], RECORD_ORDER, running_spend=ordered.total("amount"))
-    return summed.select(
-        "record_id", "user_id", F.col("amount").cast("double"), F.col("running_spend").cast("double")
-    )
+    summed = ordered.scan(keyed, ["user_id"], RECORD_ORDER, running_spend=ordered.spend("amount"))
+    values = (money.value(name).alias(name) for name in ("amount", "running_spend"))
+    return summed.select("record_id", "user_id", *values)
 
 
 def dense_counts(messages: DataFrame) -> DataFrame:

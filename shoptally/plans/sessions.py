@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptally.functions import times
+from shoptally.functions import money, times
 from shoptally.operators import history, ordered
 from shoptally.operators.joins import salted_join
 from shoptally.schemas import EVENT_TIME_ORDER
@@ -71,8 +71,8 @@ def attribute_purchases(events: DataFrame, activity: DataFrame) -> DataFrame:
         "false AS is_purchase",
         "struct(event_time AS login_at, session_id, user_agent) AS login",
     )
-    purchases = history.with_event_time(history.purchases(activity)).selectExpr(
-        "user_id", *EVENT_TIME_ORDER, "true AS is_purchase", "double(amount) AS amount"
+    purchases = history.with_event_time(history.purchases(activity)).select(
+        "user_id", *EVENT_TIME_ORDER, F.expr("true AS is_purchase"), money.value("amount").alias("amount")
     )
     timeline = ordered.scan(
         logins.unionByName(purchases, allowMissingColumns=True),

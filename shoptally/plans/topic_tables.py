@@ -1,8 +1,8 @@
 """The archived topics as tables, in the running and in the declared dialect."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from shoptally.functions import money
 from shoptally.operators import parsing
 from shoptally.schemas import ACTIVITY_TOPIC, EVENTS_TOPIC, POSITION
 from shoptally.sources import archive
@@ -17,7 +17,7 @@ def parse_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every activity message as the running job sees it: user, type and purchase amount."""
     activity = parsing.parse_activity(archive.messages_to_parse(spark, data_dir, ACTIVITY_TOPIC))
-    return activity.select(*POSITION, "user_id", "activity_type", F.col("amount").cast("double"))
+    return activity.select(*POSITION, "user_id", "activity_type", money.value("amount").alias("amount"))
 
 
 def declared_user_events(spark: SparkSession, data_dir: str) -> DataFrame:

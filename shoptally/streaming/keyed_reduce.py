@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shoptally.functions.money import TOTAL_TYPE
+from shoptally.functions import money
 from shoptally.operators import history, ordered, parsing
 from shoptally.schemas import RECORD_ORDER
 from shoptally.sinks.tables import KeyedTable
@@ -58,9 +58,9 @@ class KeyedReduce:
 def _single_purchase() -> Column:
     return F.struct(
         F.lit(1).cast("bigint").alias("purchases"),
-        F.col("amount").cast(TOTAL_TYPE).alias("total_spend"),
-        F.col("amount").cast("double").alias("smallest_amount"),
-        F.col("amount").cast("double").alias("largest_amount"),
+        F.col("amount").alias("total_spend"),
+        money.value("amount").alias("smallest_amount"),
+        money.value("amount").alias("largest_amount"),
         F.col("product").alias("first_product"),
         F.col("product").alias("last_product"),
     )
@@ -69,7 +69,7 @@ def _single_purchase() -> Column:
 def _combine_purchases(earlier: Column, later: Column) -> Column:
     return F.struct(
         earlier.purchases + later.purchases,
-        earlier.total_spend + later.total_spend,
+        money.add(earlier.total_spend, later.total_spend),
         F.least(earlier.smallest_amount, later.smallest_amount),
         F.greatest(earlier.largest_amount, later.largest_amount),
         earlier.first_product,
@@ -91,4 +91,4 @@ def keyed_reduce_purchase_stats(spark: SparkSession, data_dir: str) -> DataFrame
         )
         source.run(stats.writer())
     final = stats.table.read().select(F.col("key").alias("user_id"), "value.*")
-    return final.withColumn("total_spend", F.col("total_spend").cast("double"))
+    return final.withColumn("total_spend", money.value("total_spend"))

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shoptally.functions import times
-from shoptally.functions.money import AMOUNT_TYPE, TOTAL_TYPE
+from shoptally.functions import money, times
 from shoptally.operators import history, ordered, parsing
 from shoptally.operators.joins import salted_join
 from shoptally.schemas import ACTIVITY_TOPIC, POSITION, POSITION_SCHEMA
@@ -23,7 +22,7 @@ VELOCITY_LIMIT = 1000
 
 EXPIRING_TOTALS_SCHEMA = f"""
     user_id STRING, started_at TIMESTAMP, updated_at TIMESTAMP, purchases BIGINT,
-    total_spend {TOTAL_TYPE}
+    total_spend {money.TYPE}
 """
 COMPARED_PURCHASES_SCHEMA = f"""
     {POSITION_SCHEMA}, user_id STRING, amount DOUBLE, past_purchases BIGINT, past_mean DOUBLE,
@@ -48,7 +47,7 @@ def run_expiring_spend(source: StreamSource, folder: Folder) -> tuple[AppendTabl
                 F.min("arrived_at").alias("started_at"),
                 F.max("arrived_at").alias("updated_at"),
                 F.count("*").alias("purchases"),
-                F.sum("amount").alias("total_spend"),
+                money.total("amount").alias("total_spend"),
             )
         )
         totals = _join_up(parts.unionByName(batch.carried, allowMissingColumns=True))
@@ -72,7 +71,7 @@ def _join_up(parts: DataFrame) -> DataFrame:
             F.min("started_at").alias("started_at"),
             F.max("updated_at").alias("updated_at"),
             F.sum("purchases").alias("purchases"),
-            F.sum("total_spend").alias("total_spend"),
+            money.total("total_spend").alias("total_spend"),
             (F.count("period") > 0).alias("changed"),
         )
         .drop("number")
@@ -93,16 +92,15 @@ def velocity_writer(source: StreamSource, state: Folder, alerts: Sink) -> DataSt
     def advance(batch: Batch) -> DataFrame:
         leaves_at = times.shifted("arrived_at", VELOCITY_SECONDS)
         # Rows without a position sort first: at the very same instant, leaving precedes entering.
-        leaving = batch.rows.select(
-            "user_id", leaves_at.alias("arrived_at"), F.expr("-amount AS amount"), F.expr("-1 AS step")
-        )
+        refund = money.times("amount", F.lit(-1)).alias("amount")
+        leaving = batch.rows.select("user_id", leaves_at.alias("arrived_at"), refund, F.expr("-1 AS step"))
         sums = ordered.scan(
             batch.rows.withColumn("step", F.lit(1)).unionByName(leaving, allowMissingColumns=True),
             ["user_id"],
             ["arrived_at", *POSITION],
             recent_purchases=ordered.total("step"),
-            recent_spend=ordered.total("amount"),
-        )
+            recent_spend=ordered.spend("amount"),
+        ).withColumn("recent_spend", money.value("recent_spend"))
         over_limit = F.isnotnull("msg_offset") & (F.col("recent_spend") > VELOCITY_LIMIT)
         alerts.append(sums.where(over_limit).drop("amount", "step"), batch.number)
         return batch.rows.where(leaves_at > batch.clock)
@@ -112,7 +110,7 @@ def velocity_writer(source: StreamSource, state: Folder, alerts: Sink) -> DataSt
         purchases.select(*POSITION, "user_id", "arrived_at", "amount"),
         state,
         advance,
-        f"user_id STRING, arrived_at TIMESTAMP, amount {AMOUNT_TYPE}",
+        f"user_id STRING, arrived_at TIMESTAMP, amount {money.TYPE}",
         source.disorder_seconds,
     )
 
@@ -125,8 +123,8 @@ def buying_records(activity: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(
             F.count("amount").alias("past_purchases"),
-            F.avg("amount").cast("double").alias("past_mean"),
-            F.max("amount").alias("past_largest"),
+            F.try_divide(money.total_value("amount"), F.count("amount")).alias("past_mean"),
+            F.max(money.value("amount")).alias("past_largest"),
         )
     )
 
@@ -146,7 +144,8 @@ def run_above_history(source: StreamSource, folder: Folder, activity: DataFrame)
             output.append(compared.fillna({"past_purchases": 0, "above_history": False}), batch_id)
 
     purchases = parsing.declare_purchases(source.read(ACTIVITY_TOPIC))
-    source.run(each_batch(purchases.select(*POSITION, "user_id", "amount"), folder, enrich))
+    purchases = purchases.select(*POSITION, "user_id", money.value("amount").alias("amount"))
+    source.run(each_batch(purchases, folder, enrich))
     return output
 
 
@@ -162,7 +161,7 @@ def expiring_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals still alive when the activity topic ends; one expires after an hour unused."""
     with replay_topics(spark, data_dir, ACTIVITY_TOPIC) as source:
         _, alive = run_expiring_spend(source, work_folder(spark, "expiring-spend"))
-    return alive.read().withColumn("total_spend", F.col("total_spend").cast("double"))
+    return alive.read().withColumn("total_spend", money.value("total_spend"))
 
 
 def purchase_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shoptally.functions import times
+from shoptally.functions import money, times
 from shoptally.operators import ordered, parsing
 from shoptally.operators.parsing import CLOCK_TOLERANCE_SECONDS, may_be_of_type
 from shoptally.schemas import (
@@ -52,7 +52,7 @@ def visits_writer(source: StreamSource, state: Folder, output: Sink) -> DataStre
             F.max("event_time").alias("ended_at"),
             F.count_if(F.col("topic") == EVENTS_TOPIC).alias("events"),
             F.count_if(F.col("topic") == ACTIVITY_TOPIC).alias("activities"),
-            F.coalesce(F.sum("spend"), F.lit(0)).cast("double").alias("spend"),
+            F.coalesce(money.total_value("spend"), F.lit(0.0)).alias("spend"),
         )
         .drop("session_window")
     )

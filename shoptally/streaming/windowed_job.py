@@ -37,7 +37,7 @@ STATEMENTS = {
     """,
     USER_TOTAL_SPEND: """
         SELECT :metric AS metric, user_id AS metric_key,
-               double(sum(amount)) AS metric_value, window.end AS updated_at
+               double(sum(amount.exact)) + sum(amount.rest) AS metric_value, window.end AS updated_at
         FROM {user_activity}
         WHERE activity_type = 'purchase'
         GROUP BY window(proc_time, :length), user_id
