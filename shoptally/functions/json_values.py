@@ -2,13 +2,13 @@
 
 Nested values are read as VARIANT, which keeps what a typed schema would blur: an absent field
 against a JSON null, the number 2 against the string "2", an object against a string that spells
-one.
+one. That the last of a repeated name counts in them needs `session.allow_repeated_names`.
 """
 
 import secrets
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {
@@ -19,13 +19,28 @@ _STANDARD_JSON = {
 
 # Spark's parsers stop after the first value and overlook what follows. So a text is parsed as the
 # first of two list items, and this word, which no sender can know, is the second. It comes out in
-# second place only if the text is exactly one value.
+# second place only if the text is exactly one value. The list is named after it too, or a text could
+# close the list and open another under the same name.
 _SEAL = secrets.token_hex(8)
+_ITEMS = f"items_{_SEAL}"
 
+# The JSON numbers that Spark would spell in its own way: all but plain integers.
+_RESPELLED_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
 
-def allow_repeated_names(spark: SparkSession) -> None:
-    """Let the last of a repeated name count inside VARIANT values, as it does in `from_json`."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+def quote_numbers(text: Column, names: Collection[str]) -> Column:
+    """`text` with quotes around the numbers in fields of these `names`, so that they keep their spelling.
+
+    Letters before a quote always end a string, so this touches no string's content and makes no text valid.
+    """
+
+    def however_escaped(name: str) -> str:
+        return "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+
+    if not names:
+        return text
+    field = rf'("(?:{"|".join(map(however_escaped, names))})"\s*+:\s*+)({_RESPELLED_NUMBER})(?=\s*+[,}}])'
+    return F.when(text.rlike(r'"\s*+:\s*+[-\d]'), F.regexp_replace(text, field, '$1"$2"')).otherwise(text)
 
 
 def parse_object(text: Column, fields: Mapping[str, str]) -> Column:
@@ -33,13 +48,13 @@ def parse_object(text: Column, fields: Mapping[str, str]) -> Column:
 
     This is a one-row generator. Filters stay above it, so each text is parsed only once.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit(f',{{"_seal":"{_SEAL}"}}]}}'))
+    envelope = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"_seal":"{_SEAL}"}}]}}'))
     declared = "".join(f"`{name}` {sql_type}, " for name, sql_type in fields.items())
-    schema = f"items ARRAY<STRUCT<{declared}_seal STRING>>, damaged STRING"
+    schema = f"{_ITEMS} ARRAY<STRUCT<{declared}_seal STRING>>, damaged STRING"
 
     def opened(parsed: Column) -> Column:
-        sealed = parsed["damaged"].isNull() & (F.get(parsed["items"], 1)["_seal"] == _SEAL)
-        return F.when(sealed, F.get(parsed["items"], 0))
+        sealed = parsed["damaged"].isNull() & (F.get(parsed[_ITEMS], 1)["_seal"] == _SEAL)
+        return F.when(sealed, F.get(parsed[_ITEMS], 0))
 
     return F.explode(F.transform(F.array(F.from_json(envelope, schema, _STANDARD_JSON)), opened))
 

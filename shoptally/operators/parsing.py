@@ -10,6 +10,8 @@ There are two dialects, and they disagree on purpose:
 All functions keep the columns of their input; Spark prunes those that a job does not use.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,15 +38,15 @@ def decode(messages: DataFrame, *text_fields: str, **objects: str) -> DataFrame:
     `text_fields` become strings. Each of the `objects` becomes a struct of the given fields, null
     unless it is an object, and `has_<name>` tells whether it is present at all.
     """
-    if objects:
-        json_values.allow_repeated_names(messages.sparkSession)
+    nested_text = re.findall(r"(\w+) STRING", ", ".join(objects.values()))
+    text = json_values.quote_numbers(F.col("msg_value"), [*text_fields, *nested_text])
     types = dict.fromkeys(text_fields, "STRING") | dict.fromkeys(objects, "VARIANT")
     payload = F.col("payload")
     columns = {"readable": payload.isNotNull(), **{name: payload[name] for name in text_fields}}
     for name, fields in objects.items():
         columns[name] = json_values.members(payload[name], fields)
         columns[f"has_{name}"] = payload[name].isNotNull()
-    parsed = messages.withColumn("payload", json_values.parse_object(F.col("msg_value"), types))
+    parsed = messages.withColumn("payload", json_values.parse_object(text, types))
     return parsed.withColumns(columns).drop("payload")
 
 

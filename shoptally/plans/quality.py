@@ -70,7 +70,6 @@ def check_rules(messages: DataFrame, topic: str, rules: Rules) -> DataFrame:
 def profile_fields(messages: DataFrame) -> DataFrame:
     """How often and when each field of the top two levels occurs with each JSON kind, per topic."""
     spark = messages.sparkSession
-    json_values.allow_repeated_names(spark)
     payload = json_values.parse_value(F.col("msg_value"))
     top_level = spark.sql(
         """

@@ -5,17 +5,29 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 
 def session_builder(app_name: str = "shoptally") -> SparkSession.Builder:
     """A builder with the recommended settings. The jobs also run on any other session."""
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config(_REPEATED_NAMES_SETTING, "true")
         # Recording a Python call site for every column slows down each micro-batch.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let the last of a repeated name count in nested JSON, unless the session has made its own choice.
+
+    Spark reads the setting when a result is computed, so the sources of raw messages leave it on.
+    """
+    if spark.conf.get(_REPEATED_NAMES_SETTING, None) is None:
+        spark.conf.set(_REPEATED_NAMES_SETTING, "true")
+
+
 def cluster_width(spark: SparkSession) -> int:
     """How many tasks are worth running at once, also before all executors have registered."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

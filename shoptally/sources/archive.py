@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.schemas import ACTIVITY_TOPIC, ARCHIVE_TABLES, EVENTS_TOPIC, MESSAGE_SCHEMA, POSITION
+from shoptally.session import allow_repeated_names
 
 _TOPIC_TABLES = {EVENTS_TOPIC: "events_topic", ACTIVITY_TOPIC: "activity_topic"}
 
@@ -21,12 +22,14 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def messages(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     """The raw messages of `topics`, with the topic's name in column `topic`."""
+    allow_repeated_names(spark)
     tables = (table(spark, data_dir, _TOPIC_TABLES[name]).withColumn("topic", F.lit(name)) for name in topics)
     return reduce(DataFrame.unionByName, tables)
 
 
 def message_stream(spark: SparkSession, data_dir: str, topic: str, files_per_batch: int | None) -> DataFrame:
     """The files of one topic as a stream of `messages`, in no particular order."""
+    allow_repeated_names(spark)
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

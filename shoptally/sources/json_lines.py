@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from shoptally.session import allow_repeated_names
 from shoptally.storage import Folder
 
 
 def read_json_lines(folder: Folder) -> DataFrame:
     """One `msg_value` per line, unparsed, so that dumps pass the same parser as live messages."""
+    allow_repeated_names(folder.spark)
     lines = folder.spark.read.text(folder.path, recursiveFileLookup=True)
     return lines.withColumnRenamed("value", "msg_value")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shoptally.session import allow_repeated_names
 from shoptally.sources.stream import StreamSource, run_together
 
 
@@ -40,6 +41,7 @@ class KafkaSource(StreamSource):
         return self.spark.readStream.format("kafka").options(**self.reader_options(*topics)).load()
 
     def read(self, *topics: str) -> DataFrame:
+        allow_repeated_names(self.spark)
         return from_kafka_records(self.records(*topics))
 
     def run(self, *writers: DataStreamWriter) -> list[StreamingQuery]:

@@ -30,6 +30,7 @@ NO_OBJECTS = [
     '{"user_id": "ann"}{"user_id": "bob"}',
     '{"user_id": "ann"}, {"user_id": "bob"}',
     '{"user_id": "ann"}], "more": [{}',
+    '{}],"items":[{"user_id": "ann", "event_type": "login"}',
     '{"user_id": "a\\qb"}',
 ]
 ODD_EVENTS = [

@@ -88,7 +88,7 @@ def test_running_activity(spark, activity_texts):
         return (*header, float(factors[0] * factors[1])) if all(map(is_number, factors)) else expected(None)
 
     rows = [(text, *expected(as_object(text))) for text in activity_texts]
-    columns = ("msg_value", "user_id", "activity_type", "amount")
+    columns = ("msg_value", "user_id", "activity_type", money.value("amount"))
     assert_same_rows(parsing.parse_activity(messages(spark, activity_texts)).select(*columns), rows)
     assert_same_rows(
         parsing.parse_purchases(messages(spark, activity_texts)).select(*columns),
@@ -114,6 +114,30 @@ def test_declared_activity(spark, activity_texts):
     )
 
 
+@pytest.mark.parametrize("number", ["1743984000.123", "1.50", "1e3", "-0", "-0.0", "2E-07", "12345678901234567890"])
+def test_a_number_in_a_text_field_keeps_its_spelling(spark, number):
+    text = """{"\\u0075ser_id" : N, "timestamp":N, "event_type": "\\"user_id\\": N}", "activity_type": "purchase",
+               "details": {"product": N , "price": 1.50, "quantity": 2}}""".replace("N", number)
+    one = messages(spark, [text, text.replace(number, f"{number}.", 1)])
+    inside_a_string = f'"user_id": {number}}}'
+
+    def readable(parsed, *columns):
+        return rows_of(parsed.where("readable").select("user_id", *columns))
+
+    assert readable(parsing.parse_events(one), "ts_text", "event_type") == [(number, number, inside_a_string)]
+    assert readable(parsing.declare_events(one), "timestamp") == [(number, number)]
+    assert readable(parsing.parse_activity(one), money.value("amount")) == [(number, 3.0)]
+    assert readable(parsing.declare_activity(one), "details.*") == [(number, number, 1.5, 2)]
+
+
+def test_parsing_leaves_the_sessions_settings_alone(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    before = session.conf.getAll
+    parsing.parse_activity(messages(session, [PURCHASE])).collect()
+    assert session.conf.getAll == before
+
+
 def test_numbers_outside_the_standard_make_a_message_unreadable(spark):
     texts = ['{"a": NaN}', '{"a": Infinity}', '{"a": 01}', '{"a": +1}', '{"a": 1,}', '{"a": 1} // note']
     assert rows_of(parsing.decode(messages(spark, texts)).select("readable")) == [(False,)] * len(texts)
