@@ -95,7 +95,8 @@ def _live(options: argparse.Namespace) -> None:
 def _publish(options: argparse.Namespace) -> None:
     spark = _session("publish")
     records = archive.histories(spark, options.data)
-    publish(*records, {name: KafkaTopic(options.brokers, name) for name in INPUT_TOPICS}, options.partitions)
+    topics = {name: KafkaTopic(options.brokers, name) for name in INPUT_TOPICS}
+    publish(*records, topics, options.data, options.partitions)
     if options.verify:
         source = KafkaSource(spark, options.brokers, "shoptally-verify", stop_when_caught_up=True)
         differing = compare_delivery(*records, source, work_folder(spark, "verify")).where("NOT intact")

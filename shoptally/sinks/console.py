@@ -1,21 +1,35 @@
 """A log on the standard output of the tasks."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptally.sinks.tables import counted_write, discard
+
 
 class ConsoleLog:
     """Prints the text `columns` of every row, one per line, from the task that holds the row.
 
-    In local mode that is the terminal; on a cluster it is the executors' logs.
+    In local mode that is the terminal; on a cluster it is the executors' logs. `emit` gets the lines
+    of many rows at a time.
     """
 
-    def __init__(self, *columns: str):
+    def __init__(self, *columns: str, emit: Callable[[str], None] = partial(print, flush=True)):
         self._columns = columns
+        self._emit = emit
+
+    def append(self, rows: DataFrame, label: int | str, *counted: Column) -> list[int]:
+        emit = self._emit
+
+        def print_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                emit("\n".join(batch.column(0).to_pylist()))
+            yield from ()
 
-    def append(self, rows: DataFrame, label: int | str) -> None:
-        def print_all(entries):
-            for (entry,) in entries:
-                print(entry, flush=True)
+        def write(observed: DataFrame) -> None:
+            discard(observed.select(F.concat_ws("\n", *self._columns)).mapInArrow(print_all, "none STRING"))
 
-        rows.select(F.concat_ws("\n", *self._columns)).foreachPartition(print_all)
+        return counted_write(rows, counted, write)

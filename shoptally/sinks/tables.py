@@ -6,10 +6,10 @@ Spark's own checkpoints, this needs a file system with atomic renames. A table h
 except that an `AppendTable` can have several with different labels.
 """
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,13 +46,13 @@ class _Table:
     def _batch(self, label: str) -> Folder:
         return self.folder / f"batch={label}"
 
-    def _publish(self, rows: DataFrame, label: str) -> OwnFolder:
+    def _publish(self, rows: DataFrame, label: str, **options: str) -> OwnFolder:
         rows = rows.to(self.schema)
         if self._divided_by and not self._few_divisions:
             # Unlike a repartition, this still has a large division written by many tasks.
             rows = rows.hint("rebalance", self._divided_by)
         hidden = self.folder.fresh("_writing")
-        rows.write.option("timeZone", "UTC").parquet(hidden.path, partitionBy=self._divided_by)
+        rows.write.options(timeZone="UTC", **options).parquet(hidden.path, partitionBy=self._divided_by)
         return hidden.move_to(self._batch(label))
 
     def _read(self, folders: Sequence[Folder], *extra: str) -> DataFrame:
@@ -72,19 +72,34 @@ def _numbered(number: int) -> str:
     return f"{number:012d}"
 
 
-def _discard(rows: DataFrame) -> None:
-    """Compute a batch that is already stored. A stream saves its state only while its rows are read."""
+def discard(rows: DataFrame) -> None:
+    """Compute `rows` without keeping them. A stream saves its state only while its rows are read."""
     rows.write.format("noop").mode("append").save()
 
 
+def counted_write(rows: DataFrame, counted: Sequence[Column], write: Callable[[DataFrame], object]) -> list[int]:
+    """Call `write`, and return how many of the rows that it wrote meet each of the `counted` conditions."""
+    if not counted:
+        write(rows)
+        return []
+    seen = Observation()
+    write(rows.observe(seen, *(F.count_if(condition).alias(str(at)) for at, condition in enumerate(counted))))
+    return [seen.get.get(str(at), 0) for at in range(len(counted))]
+
+
 class AppendTable(_Table):
     """Grows by whole batches, each stored once."""
 
-    def append(self, rows: DataFrame, label: int | str) -> None:
-        if self._batch(str(label)).exists():
-            _discard(rows)
-        else:
-            self._publish(rows, str(label))
+    def holds(self, label: int | str) -> bool:
+        return self._batch(str(label)).exists()
+
+    def append(self, rows: DataFrame, label: int | str, *counted: Column) -> list[int]:
+        """Store `rows`, unless this is a retry. The counts are those of the batch as it is stored."""
+        if not self.holds(label):
+            return counted_write(rows, counted, lambda observed: self._publish(observed, str(label)))
+        discard(rows)
+        stored = self._read([self._batch(str(label))])
+        return list(stored.agg(*map(F.count_if, counted)).first()) if counted else []
 
     def read(self) -> DataFrame:
         return self._read([self.folder] if self.folder.exists() else [])
@@ -134,7 +149,7 @@ class KeyedTable(_Table):
         """Insert or replace the keys in `changes`, which has one row for each."""
         label, current = _numbered(batch_id), self._current()
         if current and label <= current[-1]:
-            _discard(changes)
+            discard(changes)
             return
         if len(current) >= self._merge_every:
             newest = changes.to(self.schema).withColumn("batch", F.lit(label))

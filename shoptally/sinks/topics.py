@@ -1,22 +1,38 @@
 """Topics to send messages to: on a Kafka cluster, or as a table where there is no broker."""
 
+import operator
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptally.sinks.tables import AppendTable
-from shoptally.storage import Folder
+from shoptally.operators import ordered
+from shoptally.schemas import MESSAGE_SCHEMA, RECORD_ORDER
+from shoptally.sinks.tables import AppendTable, counted_write
+from shoptally.storage import Folder, scratch_folder
 
 # Producer settings: wait for all replicas, retry three times, gather messages for 10 ms.
 DELIVERY_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3", "kafka.linger.ms": "10"}
 
+WRITE_ERRORS = (PySparkException, Py4JJavaError, OSError)
+
 
 class Sink(Protocol):
     """Takes batches of rows and reads each to its end. A batch that is retried comes with the same label."""
 
-    def append(self, rows: DataFrame, label: int | str) -> None: ...
+    def append(self, rows: DataFrame, label: int | str, *counted: Column) -> list[int]:
+        """Returns how many of the rows that were stored meet each of the `counted` conditions."""
+
+
+class PartlyStoredError(OSError):
+    """A write failed after some rows had been acknowledged. `counts` is what `append` found of those."""
+
+    def __init__(self, counts: list[int]):
+        super().__init__("only part of the messages were acknowledged")
+        self.counts = counts
 
 
 def folder_topic(folder: Folder) -> AppendTable:
@@ -24,13 +40,36 @@ def folder_topic(folder: Folder) -> AppendTable:
     return AppendTable(folder, "msg_value STRING")
 
 
+class KeyedFolderTopic(AppendTable):
+    """A topic of keyed records kept as a table. Like a broker, it gives each its partition's next offset."""
+
+    def __init__(self, folder: Folder):
+        super().__init__(folder, f"topic STRING, record_id BIGINT, {MESSAGE_SCHEMA}")
+
+    def append(self, rows: DataFrame, label: int | str, *counted: Column) -> list[int]:
+        """Unlike a stream's batch, other records may come under a known label, so that is refused."""
+        if self.holds(label):
+            raise FileExistsError(f"{self.folder.path} already holds a batch named {label}")
+        ends = {} if self.is_empty() else dict(self.read().groupBy("partition_id").max("msg_offset").collect())
+        last_offsets = F.create_map(*(F.lit(number) for end in ends.items() for number in end))
+        last_offset = F.coalesce(last_offsets.cast("map<long, long>")[F.col("partition_id")], F.lit(-1))
+        numbered = ordered.scan(rows, ["partition_id"], RECORD_ORDER, number=ordered.count())
+        return super().append(numbered.withColumn("msg_offset", last_offset + F.col("number")), label, *counted)
+
+
 @dataclass
 class KafkaTopic:
-    """An existing Kafka topic. Delivery is at least once: a retried batch is sent again."""
+    """An existing Kafka topic. Delivery is at least once: a retried batch is sent again.
+
+    The broker keeps an order only within one producer, so a key has one sender at a time. Keyed
+    records therefore go out in successive slices of about `slice_rows` along their arrival order,
+    which is also the most that a task has to sort.
+    """
 
     bootstrap_servers: str
     name: str
     options: dict[str, str] = field(default_factory=dict)
+    slice_rows: int = 5_000_000
 
     def writer_options(self) -> dict[str, str]:
         return {
@@ -40,23 +79,37 @@ class KafkaTopic:
             **self.options,
         }
 
-    def append(self, rows: DataFrame, label: int | str) -> None:
-        to_kafka_records(rows).write.format("kafka").options(**self.writer_options()).save()
+    def send(self, records: DataFrame) -> None:
+        """Hand rows to the connector, which returns once the broker has acknowledged them all."""
+        records.write.format("kafka").options(**self.writer_options()).save()
+
+    def append(self, rows: DataFrame, label: int | str, *counted: Column) -> list[int]:
+        def send(messages: DataFrame) -> list[int]:
+            return counted_write(messages, counted, lambda observed: self.send(to_kafka_records(observed)))
+
+        if "msg_key" not in rows.columns:
+            return send(rows)
+        rows = rows.select(*RECORD_ORDER, "partition_id", "msg_key", "msg_value")
+        spark, counts = rows.sparkSession, [0] * len(counted)
+        sender = F.coalesce("msg_key", F.col("record_id").cast("string"))
+        with scratch_folder(spark, "slices") as staged:
+            slices = rows.repartitionByRange(rows.count() // self.slice_rows + 1, *RECORD_ORDER)
+            number = F.format_string("%09d", F.spark_partition_id())
+            slices.withColumn("slice", number).write.parquet(staged.path, partitionBy="slice")
+            for name in staged.names("slice="):
+                messages = spark.read.schema(rows.schema).parquet((staged / name).path)
+                try:
+                    sent = send(messages.repartition(sender).sortWithinPartitions(*RECORD_ORDER))
+                except WRITE_ERRORS as error:
+                    raise PartlyStoredError(counts) from error
+                counts = list(map(operator.add, counts, sent))
+        return counts
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages in the connector's layout.
-
-    Those with a position are keyed. The broker keeps an order only within one producer, so all
-    messages of a key are sent by the same task; those without a key are spread over all tasks.
-    """
+    """Messages in the connector's layout."""
     value = F.col("msg_value").cast("binary").alias("value")
-    if "msg_offset" not in messages.columns:
+    if "msg_key" not in messages.columns:
         return messages.select(value)
-    sender = F.coalesce("msg_key", F.col("msg_offset").cast("string"))
-    in_order = messages.repartition(sender).sortWithinPartitions("msg_offset")
-    return in_order.select(
-        F.col("msg_key").cast("binary").alias("key"),
-        value,
-        F.col("partition_id").cast("int").alias("partition"),
-    )
+    key = F.col("msg_key").cast("binary").alias("key")
+    return messages.select(key, value, F.col("partition_id").cast("int").alias("partition"))

@@ -38,6 +38,6 @@ def topic_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "round-trip")
     events, activity = archive.histories(spark, data_dir)
     topics = topic_tables(work / "topics")
-    publish(events, activity, topics)
+    publish(events, activity, topics, "history")
     with replay_rows(read_topics(topics)) as source:
         return compare_delivery(events, activity, source, work)

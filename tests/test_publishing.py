@@ -2,12 +2,15 @@
 
 import json
 import math
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoptally.plans import publishing
 from shoptally.schemas import ACTIVITY_TOPIC, EVENTS_TOPIC, MESSAGE_SCHEMA
+from shoptally.sinks.console import ConsoleLog
 from shoptally.sinks.topics import KafkaTopic, to_kafka_records
 from shoptally.sources import archive
 from shoptally.sources.kafka import KafkaSource, from_kafka_records
@@ -24,6 +27,19 @@ DETAIL_FIELDS = {
 }
 
 
+@dataclass
+class RecordingTopic(KafkaTopic):
+    """Keeps what the connector would get, and loses its connection after `most_writes`."""
+
+    writes: list = field(default_factory=list)
+    most_writes: float = math.inf
+
+    def send(self, records):
+        if len(self.writes) >= self.most_writes:
+            raise OSError("connection lost")
+        self.writes.append(records.collect())
+
+
 def expected_body(record):
     body = {"timestamp" if name == "ts_text" else name: value for name, value in record.items()}
     del body["record_id"], body["arrived_at"]
@@ -47,7 +63,7 @@ def test_messages_parse_back_to_their_records(spark, archives):
 
 def test_a_key_keeps_to_one_partition_in_arrival_order(spark, archives, folder, finely_cut):
     topics = publishing.topic_tables(folder)
-    delivered = publishing.publish(*archive.histories(spark, archives["odd"]), topics)
+    delivered = publishing.publish(*archive.histories(spark, archives["odd"]), topics, "all")
     messages = publishing.read_topics(topics).toArrow().to_pandas().sort_values(["arrived_at", "record_id"])
 
     assert set(messages.partition_id) == {0, 1, 2}
@@ -58,21 +74,71 @@ def test_a_key_keeps_to_one_partition_in_arrival_order(spark, archives, folder,
 
 def test_a_failing_topic_is_reported_and_does_not_hold_up_the_other(spark, archives, folder):
     class Unreachable:
-        def append(self, rows, label):
+        def append(self, rows, label, *counted):
             raise OSError("no route to broker")
 
     events, activity = archive.histories(spark, archives["odd"])
     topics = {**publishing.topic_tables(folder), EVENTS_TOPIC: Unreachable()}
     with pytest.raises(publishing.DeliveryError, match=EVENTS_TOPIC):
-        publishing.publish(events, activity, topics)
+        publishing.publish(events, activity, topics, "all")
     assert topics[ACTIVITY_TOPIC].read().count() == activity.count()
 
 
-def test_messages_survive_the_connectors_layout_in_order(spark):
+def test_a_second_publish_adds_its_records_or_fails_loudly(spark, archives, folder):
+    topics, records = publishing.topic_tables(folder), archive.histories(spark, archives["odd"])
+    first, second = ([table.where(f"record_id % 2 = {half}") for table in records] for half in (0, 1))
+    delivered = sum(publishing.publish(*first, topics, "first").values())
+    with pytest.raises(publishing.DeliveryError) as refused:
+        publishing.publish(*second, topics, "first")
+    assert not any(refused.value.delivered.values())
+
+    delivered += sum(publishing.publish(*second, topics, "second").values())
+    assert not any(publishing.publish(*(table.limit(0) for table in records), topics, "nothing").values())
+    positions = publishing.read_topics(topics).select("topic", "partition_id", "msg_offset")
+    assert positions.distinct().count() == delivered == sum(table.count() for table in records)
+
+
+def test_a_topic_that_stores_less_shows_less(spark, archives, folder):
+    topics = publishing.topic_tables(folder)
+
+    class Choosy:
+        def append(self, rows, *arguments):
+            return topics[EVENTS_TOPIC].append(rows.where("msg_key = 'ann'"), *arguments)
+
+    events, activity = archive.histories(spark, archives["odd"])
+    delivered = publishing.publish(events, activity.limit(0), {**topics, EVENTS_TOPIC: Choosy()}, "all")
+    assert sum(delivered.values()) == events.where("user_id = 'ann'").count()
+
+
+def test_a_hot_key_goes_to_the_broker_in_order_in_bounded_slices(spark, archives):
+    events, activity = archive.histories(spark, archives["odd"])
+    steady = RecordingTopic("broker.invalid:9092", EVENTS_TOPIC, slice_rows=100)
+    failing = RecordingTopic("broker.invalid:9092", ACTIVITY_TOPIC, slice_rows=100, most_writes=2)
+    with pytest.raises(publishing.DeliveryError, match=ACTIVITY_TOPIC) as failure:
+        publishing.publish(events, activity, {EVENTS_TOPIC: steady, ACTIVITY_TOPIC: failing}, "all")
+    assert sum(failure.value.delivered.values()) == events.count() + sum(map(len, failing.writes))
+
+    hot = publishing.to_messages(events.where("user_id = 'hot'"), EVENTS_TOPIC).orderBy("arrived_at", "record_id")
+    sent = [record.value.decode() for write in steady.writes for record in write if record.key == b"hot"]
+    assert sent == [message.msg_value for message in hot.collect()]
+    assert max(map(len, steady.writes)) < 150 < len(sent)
+
+
+def test_the_console_gets_every_line_in_few_writes(spark, tmp_path):
+    def emit(lines):
+        (tmp_path / lines.split()[0]).write_text(lines, encoding="utf-8")
+
+    rows = spark.range(1000, numPartitions=2).selectExpr("string(id) AS first", "'  → é' AS second")
+    assert ConsoleLog("first", "second", emit=emit).append(rows, 0, F.lit(True)) == [1000]
+    writes = [path.read_text(encoding="utf-8") for path in sorted(tmp_path.iterdir())]
+    assert len(writes) == 2 and "\n".join(writes) == "\n".join(f"{number}\n  → é" for number in range(1000))
+
+
+def test_messages_survive_the_connectors_layout(spark):
     now = datetime(2025, 4, 7, tzinfo=UTC)
-    shuffled = [(2, 1, "é😀", "zwei", now), (2, 2, None, None, now), (2, 0, "é😀", "één", now)]
-    messages = frame(spark, shuffled, MESSAGE_SCHEMA)
-    records = sorted(rows_of(to_kafka_records(messages)), key=lambda record: record[0] is None)
+    rows = [(2, 0, "é😀", "één", now), (2, 1, "é😀", "zwei", now), (2, 2, None, None, now)]
+    messages = frame(spark, rows, MESSAGE_SCHEMA)
+    records = rows_of(to_kafka_records(messages))
     assert records == [("é😀".encode(), "één".encode(), 2), ("é😀".encode(), b"zwei", 2), (None, None, 2)]
 
     layout = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP, topic STRING"
