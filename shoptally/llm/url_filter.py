@@ -107,7 +107,8 @@ def _ancestors(suffixes: Sequence[str]) -> dict[str, Column]:
     is_compound = name.rlike(rf"(^|\.)({'|'.join(map(re.escape, suffixes))})$")
 
     def last_labels(count: int) -> Column:
-        return F.when(is_compound, F.substring_index(name, ".", count + 1)).otherwise(F.substring_index(name, ".", count))
+        plain, compound = (F.substring_index(name, ".", -labels) for labels in (count, count + 1))
+        return F.when(is_compound, compound).otherwise(plain)
 
     return {
         "suffix": F.when(is_address, "").otherwise(last_labels(1)),
