@@ -1,7 +1,8 @@
 """The main text of a page as its maximum-scoring subsequence (Pasternack and Roth, 2009).
 
 Words score above zero and tags below. How much is learned from labelled pages: a token weighs the log
-odds of its kind inside and outside the content. A kind is a tag name, a word or a link word, in a zone:
+odds of its kind inside and outside the content. A kind is a block tag, or a word or inline tag of either
+running text or a block of links, in one of these zones:
 
 - `furniture`: within a menu, advert, form, comment section or the like. These words are never output.
 - `inset`: such furniture between two paragraphs of one container.
@@ -23,16 +24,17 @@ from shoptally.llm.tasks import Batches, chunks, map_batches, map_texts, whole_t
 
 Kind = tuple[str, str]
 
-WORD, LINK_WORD, OTHER_TAG = "#word", "#link", "#tag"
+WORD, LINK_WORD = "word", "word among links"
+_INLINE_TAG, _LINK_TAG, _OTHER_TAG = "inline tag", "tag among links", "other tag"
 _ZONES = ("furniture", "inset", "article", "beside", "open")
-_RUNNING_TAGS = "a b blockquote br code em h1 h2 h3 h4 i p pre span strong".split()
-_LAYOUT_TAGS = "article body div figure img li main ol section table td tr ul".split()
+_RUNNING_TAGS = (_INLINE_TAG, "blockquote", "h1", "h2", "h3", "h4", "p", "pre")
+_LAYOUT_TAGS = ("article", "body", "div", "figure", "li", "main", "ol", "section", "table", "td", "tr", "ul")
 _NAMED_TAGS = frozenset(_RUNNING_TAGS + _LAYOUT_TAGS)
 
 _LEAST_WEIGHT, _MOST_WEIGHT = 0.001, 8.0
 # A kind's assumed weight counts like this many labelled tokens of it.
 _PRIOR_TOKENS = 20
-# A marked area with less of the page's plain words is taken for a teaser.
+# A marked area with less of the page's running text is taken for a teaser.
 _LEAST_MARKED_SHARE = 0.1
 
 
@@ -72,7 +74,7 @@ def extract(html: str, weights: Mapping[Kind, float]) -> str:
     """`main_text` for one page."""
     page = _Page(html)
     scores = [
-        sum(weights[zone, token] * count for token, count in tokens)
+        sum(weights[zone, token] * count for token, count in tokens.items())
         for zone, tokens in zip(page.zones, page.tokens, strict=True)
     ]
     return " ".join(word for at in best_run(scores) if page.is_shown[at] for word in page.words[at])
@@ -97,13 +99,8 @@ class _Page:
         pieces = markup.pieces(html)
         self.words = [piece.words() for piece in pieces]
         self.is_shown = [not piece.element.is_furniture for piece in pieces]
-        plain = [max(0, len(words) - piece.link_words) for piece, words in zip(pieces, self.words, strict=True)]
-        self.tokens = [
-            [(WORD, count), (LINK_WORD, len(words) - count)] * bool(words)
-            + [(tag if tag in _NAMED_TAGS else OTHER_TAG, 1) for tag in piece.tags]
-            for piece, words, count in zip(pieces, self.words, plain, strict=True)
-        ]
-        prose = [count * is_shown for count, is_shown in zip(plain, self.is_shown, strict=True)]
+        self.tokens = [_tokens(piece, len(words)) for piece, words in zip(pieces, self.words, strict=True)]
+        prose = [tokens.get(WORD, 0) * is_shown for tokens, is_shown in zip(self.tokens, self.is_shown, strict=True)]
         self.zones = _zones([piece.element for piece in pieces], prose)
 
     def count_into(self, seen: Counter) -> None:
@@ -112,12 +109,19 @@ class _Page:
         content = [at for at, zone in enumerate(self.zones) if zone == "article" and self.words[at]]
         for at, (zone, tokens) in enumerate(zip(self.zones, self.tokens, strict=True)):
             for counted_as in (zone, "open") if self.is_shown[at] else (zone,):
-                for token, count in tokens:
+                for token, count in tokens.items():
                     seen[counted_as, token, content[0] <= at <= content[-1]] += count
 
 
+def _tokens(piece: markup.Piece, words: int) -> dict[str, int]:
+    if not words:
+        return {tag if tag in _NAMED_TAGS else _OTHER_TAG: 1 for tag in piece.tags}
+    word, tag = (LINK_WORD, _LINK_TAG) if 2 * piece.link_words > words else (WORD, _INLINE_TAG)
+    return {word: words, tag: len(piece.tags)}
+
+
 def _zones(elements: Sequence[markup.Element], prose: Sequence[int]) -> list[str]:
-    """The zone of each piece, given its element and its number of shown words outside links."""
+    """The zone of each piece, given its element and its number of shown words of running text."""
     by_article, in_content, extent = Counter(), 0, {}
     for at, (element, count) in enumerate(zip(elements, prose, strict=True)):
         if count:
@@ -152,15 +156,14 @@ def _assumed_weight(zone: str, token: str) -> float:
 
 def _log_odds(seen: Counter) -> dict[Kind, float]:
     """Naive Bayes weights, held above zero for words and below for tags."""
-    inside, outside = (
-        1 + sum(count for (zone, _, label), count in seen.items() if zone != "open" and label == is_content)
-        for is_content in (True, False)
-    )
-    weights = {}
+    totals, weights = Counter(), {}
+    for (zone, _, is_content), count in seen.items():
+        totals[zone == "open", is_content] += count
     for zone in _ZONES:
-        for token in (WORD, LINK_WORD, OTHER_TAG, *_NAMED_TAGS):
+        inside, outside = (1 + totals[zone == "open", is_content] for is_content in (True, False))
+        background = 1 / (inside + outside)
+        for token in (WORD, LINK_WORD, _LINK_TAG, _OTHER_TAG, *_NAMED_TAGS):
             hits, misses = seen[zone, token, True], seen[zone, token, False]
-            background = 1 / (inside + outside)
             odds = math.log((hits / inside + background) / (misses / outside + background))
             sign, trust = 1 if token in (WORD, LINK_WORD) else -1, (hits + misses) / (hits + misses + _PRIOR_TOKENS)
             size = trust * max(0.0, sign * odds) + (1 - trust) * sign * _assumed_weight(zone, token)
