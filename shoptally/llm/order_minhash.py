@@ -5,6 +5,8 @@ matches among the columns of their best alignment, in which every other shingle
 deletion. For copies whose parts stayed in order that is the Jaccard similarity; moved parts lower it.
 """
 
+import math
+
 import numpy as np
 
 from shoptally.llm.words import scramble
@@ -71,7 +73,7 @@ def are_similar(left: np.ndarray, right: np.ndarray, similarity: float) -> bool:
     if len(left) > len(right):
         left, right = right, left
     total = len(left) + len(right)
-    allowed = int(most_edits(total, similarity))
+    allowed = math.floor(most_edits(total, similarity))
     widest = (allowed - (len(right) - len(left))) // 2
     band = min(_NARROWEST_BAND, widest)
     while band >= 0:
