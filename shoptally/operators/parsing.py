@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shoptally.functions import json_values, money, times
 from shoptally.functions.evaluation import computed_once
 from shoptally.functions.json_values import as_integer, as_number
-from shoptally.schemas import PARSE_ERROR, UNKNOWN
+from shoptally.schemas import ACTIVITY_TOPIC, PARSE_ERROR, UNKNOWN
 
 # How far a sender's clock may be from the arrival time and still be believed.
 CLOCK_TOLERANCE_SECONDS = 10 * times.MINUTE
@@ -66,6 +66,11 @@ def may_be_of_type(*types: str) -> Column:
     return found
 
 
+def may_enter_a_metric() -> Column:
+    """False only for activity messages that cannot be purchases."""
+    return (F.col("topic") != ACTIVITY_TOPIC) | may_be_of_type("purchase")
+
+
 def event_types(messages: DataFrame, *other_fields: str) -> DataFrame:
     """Running dialect: add the `event_type` under which a message is counted."""
     counted_as = F.when(F.col("readable"), or_unknown("event_type")).otherwise(PARSE_ERROR)

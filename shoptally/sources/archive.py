@@ -27,12 +27,10 @@ def messages(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def message_stream(spark: SparkSession, data_dir: str, topic: str, files_per_batch: int | None) -> DataFrame:
+def message_stream(spark: SparkSession, data_dir: str, topic: str, files_per_batch: int) -> DataFrame:
     """The files of one topic as a stream of `messages`, in no particular order."""
     allow_repeated_names(spark)
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only if it is named by a pattern.
     return reader.parquet(f"{data_dir}/{_TOPIC_TABLES[topic]}.parque[t]").withColumn("topic", F.lit(topic))
 

@@ -1,9 +1,8 @@
 """Replaying archived tables as a stream, to reprocess them with the jobs that run live.
 
-The rows of a table lie in no order. That does not matter if they fit into one micro-batch or the job
-takes them in any order, and they are then read where they lie. Otherwise they are first copied into
-*steps*: consecutive ranges of arrival time, each of many files. The last micro-batch comes with a
-heartbeat from the far future, which closes whatever is still open.
+The rows of a table lie in no order. A job that takes them in any order reads them where they lie. For
+all others they are first copied into *steps*, at least two: consecutive ranges of arrival time, each of
+many files. The last step ends with a heartbeat from the far future, which closes whatever is still open.
 """
 
 import math
@@ -12,20 +11,22 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import StructType, TimestampType
 
 from shoptally.functions.times import epoch_micros
 from shoptally.session import cluster_width
 from shoptally.sources import archive
-from shoptally.sources.stream import StreamSource, run_together
+from shoptally.sources.stream import StreamSource, run_together, started
 from shoptally.storage import OwnFolder, scratch_folder
 
 MIN_STEPS_SETTING = "spark.shoptally.replay.minSteps"
 END_OF_INPUT = datetime(9000, 1, 1, tzinfo=UTC)
 
+# Even a small archive is replayed with state that is saved and read back.
+_FEWEST_ORDERED_STEPS = 2
 _MOST_ROWS_PER_TASK = 2_000_000
 _FEWEST_ROWS_PER_FILE = 5_000
 _FEWEST_ROWS_PER_STATE_PARTITION = 20_000
@@ -47,30 +48,27 @@ class Replay(StreamSource):
 
     def __init__(self, folder: OwnFolder, step_rows: float):
         self.spark = folder.spark
-        self._beats = folder / "heartbeats"
+        self._ticks = folder / "ticks"
         self._step_rows = step_rows
 
-    def heartbeats(self) -> DataFrame:
-        return self.spark.readStream.schema("arrived_at TIMESTAMP").parquet(self._beats.create().path)
+    def ticks(self) -> DataFrame:
+        """One row for each `run`."""
+        return self.spark.readStream.schema("id BIGINT").parquet(self._ticks.create().path)
 
     def _tasks(self, fewest_rows_each: int) -> int:
         """Among how many tasks to share a step."""
         busy_cores = min(self.spark.sparkContext.defaultParallelism, self._step_rows / fewest_rows_each)
         return math.ceil(max(1, busy_cores, self._step_rows / _MOST_ROWS_PER_TASK))
 
-    def _signal_end(self) -> None:
-        if self._beats.exists() and not self._beats.names("part-"):
-            beat = self.spark.range(1, numPartitions=1).select(F.lit(END_OF_INPUT).alias("arrived_at"))
-            beat.write.mode("append").parquet(self._beats.path)
+    def _tick(self) -> None:
+        if self._ticks.exists():
+            self.spark.range(1, numPartitions=1).write.mode("append").parquet(self._ticks.path)
 
-    def _catch_up(self, writers: Sequence[DataStreamWriter], flush: bool) -> list[StreamingQuery]:
-        """Process what is visible. Without `flush`, the next step emits what this one has closed."""
-        overrides = {
+    def _settings(self) -> dict[str, str]:
+        return {
             "spark.sql.shuffle.partitions": str(self._tasks(_FEWEST_ROWS_PER_STATE_PARTITION)),
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(flush),
-            **(_MOUNTED_FILE_SYSTEM_SETTINGS if self._beats.scheme == "file" else {}),
+            **(_MOUNTED_FILE_SYSTEM_SETTINGS if self._ticks.scheme == "file" else {}),
         }
-        return run_together(self.spark, [writer.trigger(availableNow=True) for writer in writers], overrides)
 
 
 class DirectReplay(Replay):
@@ -84,16 +82,15 @@ class DirectReplay(Replay):
         return reduce(DataFrame.unionByName, (self._streams[topic] for topic in topics))
 
     def run(self, *writers: DataStreamWriter) -> list[StreamingQuery]:
-        self._signal_end()
-        return self._catch_up(writers, flush=True)
+        self._tick()
+        return run_together(self.spark, [writer.trigger(availableNow=True) for writer in writers], self._settings())
 
 
 class SteppedReplay(Replay):
     """`rows` in about `steps` micro-batches along column `by`.
 
-    One step at a time is moved into the folder that the stream watches, and the job resumes from
-    its checkpoint for each. The stream also seems to end at each of the `pauses`, and the next `run`
-    takes it up from there.
+    While the job runs, one step at a time is moved into the folder that it watches. The stream also
+    seems to end at each of the `pauses`, and the next `run` takes it up from there.
     """
 
     def __init__(
@@ -113,45 +110,56 @@ class SteppedReplay(Replay):
         self._steps_before_pause = {self._cuts.index(epoch_micros(pause)) + 1 for pause in pauses}
 
         super().__init__(folder, row_count / (len(self._cuts) + 1))
-        self._schema = rows.schema
         self._staged = folder / "staged"
         self._inbox = (folder / "inbox").create()
         self._released = 0
-        self._stage(placed)
+        # Topics and heartbeats are views of one stream, so that a query sees a step whole or not at all.
+        reader = self.spark.readStream.schema(self._stage(placed)).option("recursiveFileLookup", "true")
+        self._stream = reader.parquet(self._inbox.path)
 
     def read(self, *topics: str) -> DataFrame:
         """The stream of `topics`, or of all rows if none is named."""
-        stream = self.spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
-        rows = stream.parquet(self._inbox.path)
+        rows = self._stream.where("_ends_at IS NULL").drop("_ends_at")
         return rows.where(F.col("topic").isin(*topics)) if topics else rows
 
+    def heartbeats(self) -> DataFrame:
+        return self._stream.where("_ends_at IS NOT NULL").selectExpr("_ends_at AS arrived_at")
+
     def run(self, *writers: DataStreamWriter) -> list[StreamingQuery]:
-        finished, stops = [], False
-        while not stops:
-            step = self._staged / f"step={self._released}"
-            if step.exists():
-                step.move_to(self._inbox / str(self._released))
-            self._released += 1
-            is_last = self._released > len(self._cuts)
-            if is_last:
-                self._signal_end()
-            stops = is_last or self._released in self._steps_before_pause
-            finished += self._catch_up(writers, flush=stops)
-        return finished
-
-    def _stage(self, placed: DataFrame) -> None:
+        self._tick()
+        goes_on = self._release()
+        with started(self.spark, writers, self._settings()) as queries:
+            while True:
+                for query in queries:
+                    query.processAllAvailable()
+                if not goes_on:
+                    return queries
+                goes_on = self._release()
+
+    def _release(self) -> bool:
+        """Show the next step. Does the run go on after it?"""
+        step = self._staged / f"step={self._released}"
+        if step.exists():
+            step.move_to(self._inbox / str(self._released))
+        self._released += 1
+        return self._released <= len(self._cuts) and self._released not in self._steps_before_pause
+
+    def _stage(self, placed: DataFrame) -> StructType:
         cases = "".join(f"WHEN _place < {cut} THEN {step} " for step, cut in enumerate(self._cuts))
         step = F.expr(f"CASE {cases}ELSE {len(self._cuts)} END") if self._cuts else F.lit(0)
-        rows = placed.withColumn("step", step).drop("_place")
+        end = {"_ends_at": F.lit(END_OF_INPUT), "step": F.lit(len(self._cuts))}
+        heartbeat = self.spark.range(1, numPartitions=1).withColumns(end).drop("id")
+        rows = placed.withColumn("step", step).drop("_place").unionByName(heartbeat, allowMissingColumns=True)
         if len(self._cuts) >= _MOST_STEPS_WITHOUT_SHUFFLE:
             rows = rows.hint("rebalance", "step")
         file_rows = max(_FEWEST_ROWS_PER_FILE, self._step_rows / self._tasks(_FEWEST_ROWS_PER_FILE))
         writer = rows.write.option("maxRecordsPerFile", math.ceil(file_rows)).partitionBy("step")
         writer.parquet(self._staged.path)
+        return rows.drop("step").schema
 
 
 @contextmanager
-def replay_rows(rows: DataFrame, min_steps: int = 1, **options) -> Iterator[SteppedReplay]:
+def replay_rows(rows: DataFrame, min_steps: int = _FEWEST_ORDERED_STEPS, **options) -> Iterator[SteppedReplay]:
     """Any `rows` as a stream. The staged copy is removed at the end of the block."""
     spark, row_count = rows.sparkSession, rows.count()
     with scratch_folder(spark, "replay") as folder:
@@ -166,26 +174,29 @@ def replay_topics(
     min_steps: int = 1,
     by: str | None = "arrived_at",
     pauses: Sequence[datetime] = (),
+    needs_payload: Column | None = None,
 ) -> Iterator[Replay]:
-    """Archived topics as a stream, in as few micro-batches as their size and the arguments allow.
+    """Archived topics as a stream, in micro-batches that a cluster of the session's width can hold.
 
-    Batches follow column `by`. A job that needs neither an order nor heartbeats passes None.
+    Batches follow column `by`. A job that needs neither an order nor heartbeats passes None. Messages
+    for which `needs_payload` does not hold may come with just their position and time.
     """
     layouts = archive.layouts(spark, data_dir, *topics)
     row_count = sum(layout.total for layout in layouts.values())
-    steps = _steps(spark, row_count, min_steps)
-    whole_files_will_do = by is None and all(layout.files >= steps for layout in layouts.values())
+    steps = _steps(spark, row_count, max(min_steps, _FEWEST_ORDERED_STEPS) if by else min_steps)
 
     def in_place(topic: str) -> DataFrame:
-        files_per_batch = layouts[topic].files // steps if steps > 1 else None
-        return layouts[topic].spread(archive.message_stream(spark, data_dir, topic, files_per_batch))
+        files = archive.message_stream(spark, data_dir, topic, layouts[topic].files // steps)
+        return layouts[topic].spread(files)
 
     with scratch_folder(spark, "replay") as folder:
-        if (steps == 1 or whole_files_will_do) and not pauses:
+        if not by and not pauses and all(layout.files >= steps for layout in layouts.values()):
             yield DirectReplay({topic: in_place(topic) for topic in topics}, folder, row_count / steps)
-        else:
-            rows = archive.messages(spark, data_dir, *topics)
-            yield SteppedReplay(rows, row_count, folder, steps, by or "arrived_at", pauses)
+            return
+        rows = archive.messages(spark, data_dir, *topics)
+        if needs_payload is not None:
+            rows = rows.withColumns({name: F.when(needs_payload, F.col(name)) for name in ("msg_key", "msg_value")})
+        yield SteppedReplay(rows, row_count, folder, steps, by or "arrived_at", pauses)
 
 
 def _steps(spark: SparkSession, row_count: int, at_least: int) -> int:

@@ -1,7 +1,8 @@
 """What a streaming job needs from its source, whether that is a broker or a replayed archive."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,10 @@ class StreamSource(ABC):
     def run(self, *writers: DataStreamWriter) -> list[StreamingQuery]:
         """Start the `writers` together, wait for them and return the finished queries."""
 
+    def ticks(self) -> DataFrame:
+        """A stream that brings about a micro-batch now and then, also when no message comes."""
+        return self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
     def heartbeats(self) -> DataFrame | None:
         """A stream of `arrived_at` values that shows time passing when no message does."""
         return None
@@ -76,20 +81,29 @@ class StreamSource(ABC):
         )
 
 
-def run_together(
+@contextmanager
+def started(
     spark: SparkSession, writers: Sequence[DataStreamWriter], overrides: Mapping[str, str]
-) -> list[StreamingQuery]:
-    """Run one query per writer under the given settings. If one fails, the others are stopped."""
+) -> Iterator[list[StreamingQuery]]:
+    """One running query per writer, under the given settings. All are stopped at the end of the block."""
     unset = {key: value for key, value in _STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
     queries = []
     try:
         with settings(spark, {**unset, **overrides}):
             for writer in writers:
                 queries.append(writer.start())
-        waiting = queries
-        while waiting:
-            waiting = [query for query in waiting if not query.awaitTermination(1)]
+        yield queries
     finally:
         for query in queries:
             query.stop()
+
+
+def run_together(
+    spark: SparkSession, writers: Sequence[DataStreamWriter], overrides: Mapping[str, str]
+) -> list[StreamingQuery]:
+    """Run the `started` queries until they end. If one fails, the others are stopped."""
+    with started(spark, writers, overrides) as queries:
+        waiting = queries
+        while waiting:
+            waiting = [query for query in waiting if not query.awaitTermination(1)]
     return queries

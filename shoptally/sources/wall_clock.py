@@ -26,9 +26,7 @@ class WallClock(StreamSource):
         return self._messages.read(*topics).withColumn("arrived_at", F.current_timestamp())
 
     def heartbeats(self) -> DataFrame:
-        reader = self.spark.readStream.format("rate-micro-batch")
-        ticks = reader.options(rowsPerBatch=1, numPartitions=1).load()
-        return ticks.select(F.current_timestamp().alias("arrived_at"))
+        return self._messages.ticks().select(F.current_timestamp().alias("arrived_at"))
 
     def run(self, *writers: DataStreamWriter) -> list[StreamingQuery]:
         """If the messages come to an end, idle until the clock has closed the last window."""

@@ -7,7 +7,7 @@ apply the hot-key-safe batch operators to the carried and the new rows together.
 """
 
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptally.functions.times import shifted
+from shoptally.operators.parsing import may_be_of_type, may_enter_a_metric
+from shoptally.schemas import INPUT_TOPICS
 from shoptally.sinks.tables import AppendTable, SnapshotTable
 from shoptally.sinks.topics import Sink
-from shoptally.sources.replay import replay_topics
+from shoptally.sources.replay import Replay, replay_topics
 from shoptally.sources.stream import StreamSource
 from shoptally.storage import Folder, cached, work_folder
 
@@ -83,14 +85,23 @@ def each_batch_carrying(
     return each_batch(stream, state, handle)
 
 
+def replay_for_metrics(spark: SparkSession, data_dir: str, **options) -> AbstractContextManager[Replay]:
+    """`replay_topics` over both topics, for a job that reads only events and purchases."""
+    return replay_topics(spark, data_dir, *INPUT_TOPICS, needs_payload=may_enter_a_metric(), **options)
+
+
 @dataclass(frozen=True)
 class TableJob:
-    """A job on some `topics` whose `writer(source, state, output)` emits rows of one `schema`."""
+    """A job on some `topics` whose `writer(source, state, output)` emits rows of one `schema`.
+
+    If it names the `types` of message that it reads, a replay does not copy the payloads of others.
+    """
 
     name: str
     topics: Sequence[str]
     writer: Callable[[StreamSource, Folder, Sink], DataStreamWriter]
     schema: str
+    types: Sequence[str] = ()
 
     def run(self, source: StreamSource, folder: Folder) -> DataFrame:
         """Append to a table below `folder` until the source ends, and return that table."""
@@ -100,5 +111,6 @@ class TableJob:
 
     def replay(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Run over the archived topics in a new work folder."""
-        with replay_topics(spark, data_dir, *self.topics) as source:
+        needs_payload = may_be_of_type(*self.types) if self.types else None
+        with replay_topics(spark, data_dir, *self.topics, needs_payload=needs_payload) as source:
             return self.run(source, work_folder(spark, self.name))

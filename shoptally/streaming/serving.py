@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.operators import metrics, parsing
-from shoptally.schemas import ACTIVITY_TOPIC, EVENTS_TOPIC, INPUT_TOPICS, METRIC_KEY, POSITION
+from shoptally.schemas import ACTIVITY_TOPIC, EVENTS_TOPIC, METRIC_KEY, POSITION
 from shoptally.sinks.tables import AppendTable, KeyedTable
 from shoptally.sources import archive
 from shoptally.sources.replay import replay_topics
 from shoptally.sources.stream import StreamSource
 from shoptally.storage import Folder, materialize, work_folder
-from shoptally.streaming.batches import each_batch
+from shoptally.streaming.batches import each_batch, replay_for_metrics
 
 # Where the restart drill interrupts the job.
 DRILL_STOP = datetime(2025, 4, 7, 6, tzinfo=UTC)
@@ -77,14 +77,14 @@ def _serve(source: StreamSource, changes: DataFrame, folder: Folder, keys: Seque
 
 def current_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of both running metrics after the topics have been streamed into it."""
-    with replay_topics(spark, data_dir, *INPUT_TOPICS, min_steps=3, by=None) as source:
+    with replay_for_metrics(spark, data_dir, min_steps=3, by=None) as source:
         return run_current_metrics(source, work_folder(spark, "current-metrics")).read()
 
 
 def running_metrics_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: each key's value when the job is stopped, and after it has resumed."""
     work = work_folder(spark, "restart")
-    with replay_topics(spark, data_dir, *INPUT_TOPICS, pauses=[DRILL_STOP]) as source:
+    with replay_for_metrics(spark, data_dir, pauses=[DRILL_STOP]) as source:
         stopped = run_current_metrics(source, work).read()
         at_stop = materialize(stopped.select(*METRIC_KEY, stopped.metric_value.alias("value_at_stop")), work)
         # The second run shares nothing with the first but the saved folder.
@@ -97,7 +97,7 @@ def history_bootstrap_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time metrics: the totals of the history, continued on the topics."""
     work = work_folder(spark, "bootstrap")
     start = save_starting_values(*archive.histories(spark, data_dir), work / "starting-values")
-    with replay_topics(spark, data_dir, *INPUT_TOPICS, by=None) as source:
+    with replay_for_metrics(spark, data_dir, by=None) as source:
         table = run_current_metrics(source, work, start_from=start)
     before = start.read().select(*METRIC_KEY, metrics.metric_value().alias("history_value"))
     return (

@@ -154,12 +154,13 @@ VELOCITY_ALERTS = TableJob(
     [ACTIVITY_TOPIC],
     velocity_writer,
     f"{POSITION_SCHEMA}, user_id STRING, arrived_at TIMESTAMP, recent_purchases BIGINT, recent_spend DOUBLE",
+    types=["purchase"],
 )
 
 
 def expiring_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals still alive when the activity topic ends; one expires after an hour unused."""
-    with replay_topics(spark, data_dir, ACTIVITY_TOPIC) as source:
+    with replay_topics(spark, data_dir, ACTIVITY_TOPIC, needs_payload=parsing.may_be_of_type("purchase")) as source:
         _, alive = run_expiring_spend(source, work_folder(spark, "expiring-spend"))
     return alive.read().withColumn("total_spend", money.value("total_spend"))
 

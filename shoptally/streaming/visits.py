@@ -179,12 +179,14 @@ VIEWS_BEFORE_PURCHASE = TableJob(
     INPUT_TOPICS,
     views_before_purchase_writer,
     f"{POSITION_SCHEMA}, user_id STRING, purchased_at TIMESTAMP, page_views BIGINT, last_page STRING",
+    types=("page_view", "purchase"),
 )
 ABANDONED_CARTS = TableJob(
     "abandoned-carts",
     [ACTIVITY_TOPIC],
     abandoned_carts_writer,
     f"{POSITION_SCHEMA}, user_id STRING, product STRING, added_at TIMESTAMP",
+    types=PRODUCT_ACTIVITY_TYPES,
 )
 
 

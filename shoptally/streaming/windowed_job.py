@@ -14,7 +14,6 @@ from shoptally.schemas import (
     ACTIVITY_TOPIC,
     EVENT_TYPE_COUNT,
     EVENTS_TOPIC,
-    INPUT_TOPICS,
     METRIC_KEY,
     RESULTS_TOPIC,
     USER_TOTAL_SPEND,
@@ -22,11 +21,10 @@ from shoptally.schemas import (
 )
 from shoptally.sinks.tables import AppendTable
 from shoptally.sinks.topics import Sink, folder_topic
-from shoptally.sources.replay import replay_topics
 from shoptally.sources.stream import StreamSource
 from shoptally.sources.wall_clock import WallClock
 from shoptally.storage import Folder, work_folder
-from shoptally.streaming.batches import each_batch
+from shoptally.streaming.batches import each_batch, replay_for_metrics
 
 STATEMENTS = {
     EVENT_TYPE_COUNT: """
@@ -78,7 +76,7 @@ def windowed_metrics_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windowed job's results topic: events per type and spend per user every 10 seconds."""
     work = work_folder(spark, "windowed")
     results = folder_topic(work / RESULTS_TOPIC)
-    with replay_topics(spark, data_dir, *INPUT_TOPICS) as source:
+    with replay_for_metrics(spark, data_dir) as source:
         run_windowed_job(source, work, results)
     return _read_back(results)
 
@@ -87,6 +85,6 @@ def wall_clock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windowed job on its own clock; the last window closes while the topics are idle."""
     work = work_folder(spark, "wall-clock")
     results = folder_topic(work / RESULTS_TOPIC)
-    with replay_topics(spark, data_dir, *INPUT_TOPICS) as replay:
+    with replay_for_metrics(spark, data_dir, by=None) as replay:
         run_windowed_job(WallClock(replay), work, results)
     return _read_back(results)

@@ -18,7 +18,7 @@ from shoptally.sources import archive
 from shoptally.sources.replay import DirectReplay, replay_rows, replay_topics
 from shoptally.sources.wall_clock import WallClock
 from shoptally.streaming import dashboards, lateness, retries, running_job, serving, visits, windowed_job
-from shoptally.streaming.batches import carried_table
+from shoptally.streaming.batches import carried_table, each_batch
 from shoptally.streaming.keyed_reduce import KeyedReduce
 from tests.archives import SALE_START, clock_text, topic, write_archive
 from tests.compare import assert_matches_sql, assert_same_rows, database, frame, rows_of
@@ -162,6 +162,22 @@ def test_a_restart_without_new_input_changes_nothing(spark, archives, folder):
     assert (folder / "table").names() == batches
 
 
+def test_even_a_small_ordered_replay_carries_state_within_one_query(spark, archives, folder):
+    batches = AppendTable(folder / "batches", "batch_id INT, arrived_at TIMESTAMP, msg_value STRING")
+
+    def store(rows, number):
+        batches.append(rows.withColumn("batch_id", F.lit(number)), number)
+
+    is_purchase = F.col("msg_value").contains("purchase")
+    with replay_topics(spark, archives["small"], ACTIVITY_TOPIC, needs_payload=is_purchase) as source:
+        assert len(source.run(each_batch(source.read(ACTIVITY_TOPIC), folder, store))) == 1
+    spans = batches.read().groupBy("batch_id").agg(F.min("arrived_at"), F.max("arrived_at"))
+    first, second = sorted(rows_of(spans))
+    assert first[2] < second[1]
+    assert batches.read().count() == archive.messages(spark, archives["small"], ACTIVITY_TOPIC).count()
+    assert batches.read().where(~is_purchase).isEmpty()
+
+
 def test_a_job_that_needs_no_order_takes_the_files_as_they_lie(spark, archives, tmp_path, folder):
     events = archive.table(spark, archives["odd"], "events_topic")
     events.repartition(3).write.parquet(str(tmp_path / "events_topic.parquet"))
@@ -176,7 +192,7 @@ def test_a_keyed_reduce_emits_the_keys_that_each_batch_changes(spark, folder):
     rows = [("a", "x", after(0)), (None, "p", after(1)), ("a", "y", after(2)), ("a", "z", after(9))]
     letters = frame(spark, rows, "name STRING, letter STRING, arrived_at TIMESTAMP")
     changes = AppendTable(folder / "changes", "key STRING, value STRING")
-    with replay_rows(letters, pauses=[after(5)]) as source:
+    with replay_rows(letters, min_steps=1, pauses=[after(5)]) as source:
         for _ in range(2):
             stream = source.read()
             words = KeyedReduce(stream, folder, stream.name, stream.letter, ["arrived_at"], F.concat)
