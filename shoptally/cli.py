@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from shoptally import catalog
-from shoptally.live import HISTORY_JOBS, PUBLISHING_JOBS, STORING_JOBS
+from shoptally.live import HISTORY_JOBS, PUBLISHING_JOBS, STORING_JOBS, TABLELESS_JOBS
 from shoptally.plans.publishing import TOPIC_PARTITIONS, publish
 from shoptally.schemas import INPUT_TOPICS, RESULTS_TOPIC
 from shoptally.session import session_builder
 from shoptally.sinks.topics import KafkaTopic
 from shoptally.sources import archive
-from shoptally.sources.kafka import KafkaSource
+from shoptally.sources.kafka import BATCH_MESSAGES, DISORDER_SECONDS, KafkaSource
 from shoptally.storage import Folder, work_folder
 from shoptally.streaming.round_trip import compare_delivery
 
@@ -37,24 +37,44 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
     run.set_defaults(command=_run)
 
-    live = commands.add_parser("live", help="run one streaming job against Kafka")
+    broker = argparse.ArgumentParser(add_help=False)
+    broker.add_argument("--brokers", required=True, help="bootstrap servers")
+    broker.add_argument(
+        "--option",
+        type=_name_and_value,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="an option of Spark's Kafka connector, such as kafka.security.protocol=SSL; may be repeated",
+    )
+
+    live = commands.add_parser("live", parents=[broker], help="run one streaming job against Kafka")
     live.add_argument("job", choices=[*PUBLISHING_JOBS, *STORING_JOBS, *HISTORY_JOBS])
-    live.add_argument("--brokers", required=True, help="bootstrap servers")
     live.add_argument("--folder", required=True, help="where the job keeps its state and tables")
     live.add_argument("--data", help=f"the archive's folder, for {', '.join(HISTORY_JOBS)}")
-    live.add_argument("--trigger-seconds", type=int, default=1, help="least time between micro-batches")
+    live.add_argument("--group-prefix", help="how the consumer groups begin; by default shoptally-JOB")
+    live.add_argument("--parallelism", type=int, help="tasks per stage; saved state keeps its first number")
+    live.add_argument("--batch-messages", type=int, default=BATCH_MESSAGES, help="most per topic and batch")
+    live.add_argument("--disorder-seconds", type=int, default=DISORDER_SECONDS, help="allowed partition lag")
+    live.add_argument(
+        "--trigger-seconds", type=int, help="least time between micro-batches; 60 for jobs that write tables"
+    )
     live.add_argument("--until-caught-up", action="store_true", help="stop at the topics' present end")
     live.set_defaults(command=_live)
 
-    send = commands.add_parser("publish", help="send an archive's history to Kafka")
+    send = commands.add_parser("publish", parents=[broker], help="send an archive's history to Kafka")
     send.add_argument("--data", required=True, help="the archive's folder")
-    send.add_argument("--brokers", required=True, help="bootstrap servers")
     send.add_argument("--partitions", type=int, default=TOPIC_PARTITIONS, help="partitions of each topic")
     send.add_argument("--verify", action="store_true", help="read the topics back; they must have been empty")
     send.set_defaults(command=_publish)
     return parser
 
 
+def _name_and_value(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _session(purpose: str) -> SparkSession:
     return SparkSession.getActiveSession() or session_builder(f"shoptally {purpose}").getOrCreate()
 
@@ -76,16 +96,22 @@ def _live(options: argparse.Namespace) -> None:
     if options.job in HISTORY_JOBS and not options.data:
         raise SystemExit(f"{options.job} starts from the history and needs --data")
     spark = _session(options.job)
+    connector = dict(options.option)
+    if options.parallelism:
+        spark.conf.set("spark.sql.shuffle.partitions", options.parallelism)
     source = KafkaSource(
         spark,
         options.brokers,
-        group_prefix=f"shoptally-{options.job}",
-        trigger_seconds=options.trigger_seconds,
+        group_prefix=options.group_prefix or f"shoptally-{options.job}",
+        disorder_seconds=options.disorder_seconds,
+        trigger_seconds=options.trigger_seconds or (1 if options.job in TABLELESS_JOBS else 60),
         stop_when_caught_up=options.until_caught_up,
+        batch_messages=options.batch_messages,
+        options=({"minPartitions": str(options.parallelism)} if options.parallelism else {}) | connector,
     )
     folder = Folder(spark, options.folder)
     if options.job in PUBLISHING_JOBS:
-        PUBLISHING_JOBS[options.job](source, folder, KafkaTopic(options.brokers, RESULTS_TOPIC))
+        PUBLISHING_JOBS[options.job](source, folder, KafkaTopic(options.brokers, RESULTS_TOPIC, connector))
     elif options.job in HISTORY_JOBS:
         HISTORY_JOBS[options.job](source, folder, *archive.histories(spark, options.data))
     else:
@@ -95,10 +121,12 @@ def _live(options: argparse.Namespace) -> None:
 def _publish(options: argparse.Namespace) -> None:
     spark = _session("publish")
     records = archive.histories(spark, options.data)
-    topics = {name: KafkaTopic(options.brokers, name) for name in INPUT_TOPICS}
+    topics = {name: KafkaTopic(options.brokers, name, dict(options.option)) for name in INPUT_TOPICS}
     publish(*records, topics, options.data, options.partitions)
     if options.verify:
-        source = KafkaSource(spark, options.brokers, "shoptally-verify", stop_when_caught_up=True)
+        source = KafkaSource(
+            spark, options.brokers, "shoptally-verify", stop_when_caught_up=True, options=dict(options.option)
+        )
         differing = compare_delivery(*records, source, work_folder(spark, "verify")).where("NOT intact")
         if not differing.isEmpty():
             differing.show(truncate=80)

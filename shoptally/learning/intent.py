@@ -49,7 +49,8 @@ def run_intent(
     """
     scores = AppendTable(folder / "scores", SCORES_SCHEMA)
     model = SnapshotTable(folder / "model", "situation BIGINT, seen BIGINT, bought BIGINT")
-    model.replace(_tally(_visit_states(_active_minutes(history.all_records(events, activity)))), version=0)
+    if model.is_empty():
+        model.replace(_tally(_visit_states(_active_minutes(history.all_records(events, activity)))), version=0)
     source.run(_intent_writer(source, folder, model, scores))
     return scores, model
 
@@ -73,7 +74,7 @@ def _intent_writer(
 
     fields = ("user_id", "event_type", "activity_type")
     messages = parsing.decode(source.read(*INPUT_TOPICS), *fields)
-    actions = source.with_heartbeats(messages.select(*fields, "arrived_at"), "arrived_at")
+    actions = source.with_passing_time(messages.select(*fields, "arrived_at"))
     return each_batch_carrying(actions, state, advance, _MINUTES_SCHEMA, source.disorder_seconds)
 
 

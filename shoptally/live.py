@@ -67,10 +67,13 @@ STORING_JOBS: dict[str, Callable[[StreamSource, Folder], object]] = {
 # Jobs that also take the results topic.
 PUBLISHING_JOBS: dict[str, Callable[[StreamSource, Folder, Sink], None]] = {
     "running-results": _running,
-    "windowed": run_windowed_job,
-    "wall-clock": _wall_clock,
+    "windowed": _wall_clock,
+    "windowed-by-broker-time": run_windowed_job,
 }
 
+# Jobs that keep all their state in Spark's checkpoint, so that frequent batches leave no files behind.
+TABLELESS_JOBS = ("windowed",)
+
 # Jobs that also take the event and the activity history, from which their first run starts.
 HISTORY_JOBS: dict[str, Callable[[StreamSource, Folder, DataFrame, DataFrame], object]] = {
     "all-time-metrics": _all_time_metrics,

@@ -71,6 +71,11 @@ def may_enter_a_metric() -> Column:
     return (F.col("topic") != ACTIVITY_TOPIC) | may_be_of_type("purchase")
 
 
+def blanked_unless(messages: DataFrame, *types: str) -> DataFrame:
+    """All `messages`, so that each still moves a job's clock, but with payloads only for those `types`."""
+    return messages.withColumn("msg_value", F.when(may_be_of_type(*types), F.col("msg_value")))
+
+
 def event_types(messages: DataFrame, *other_fields: str) -> DataFrame:
     """Running dialect: add the `event_type` under which a message is counted."""
     counted_as = F.when(F.col("readable"), or_unknown("event_type")).otherwise(PARSE_ERROR)
@@ -166,14 +171,17 @@ def with_event_time(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("event_time", times.event_time(F.col("timestamp")))
 
 
-def with_user_and_credible_time(rows: DataFrame) -> DataFrame:
-    """Keep rows that name a user and whose event time is close to their arrival.
+def has_user_and_credible_time() -> Column:
+    """Does a row name a user, and is its event time close to its arrival?
 
     This bounds the disorder of event time, which is what lets a stream close and forget things.
     """
     drift = F.abs(times.micros_between("arrived_at", "event_time"))
-    timed = rows.where("user_id IS NOT NULL").withColumn("event_time", computed_once(F.col("event_time")))
-    return timed.where(drift <= CLOCK_TOLERANCE_SECONDS * times.MICROS_PER_SECOND)
+    return F.isnotnull("user_id") & (drift <= CLOCK_TOLERANCE_SECONDS * times.MICROS_PER_SECOND)
+
+
+def with_user_and_credible_time(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("event_time", computed_once(F.col("event_time"))).where(has_user_and_credible_time())
 
 
 def _typed_details() -> Column:

@@ -1,48 +1,71 @@
 """Live topics on a Kafka cluster. Needs Spark's `spark-sql-kafka-0-10` package."""
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shoptally.functions.times import shifted
+from shoptally.schemas import MESSAGE_ORDER
 from shoptally.session import allow_repeated_names
 from shoptally.sources.stream import StreamSource, run_together
 
+BATCH_MESSAGES = 10_000_000
+DISORDER_SECONDS = 5
+
+# The `timestampType` of a record that was stamped by the broker and not by its sender.
+_LOG_APPEND_TIME = 1
+
 
 @dataclass
 class KafkaSource(StreamSource):
     """Reads from the earliest offset at first, and from the job's checkpoint after a restart.
 
-    Each stream gets consumer groups of its own, named after `group_prefix` and its topics.
-    `options` go to the connector as they are. If they limit the batch size, partitions advance
+    Each topic gets consumer groups of its own, named after `group_prefix`, and adds at most
+    `batch_messages` to a micro-batch. `options` go to the connector as they are. Partitions advance
     unevenly while a job catches up: raise `disorder_seconds` to cover that.
     """
 
     spark: SparkSession
     bootstrap_servers: str
     group_prefix: str = "shoptally"
-    disorder_seconds: int = 5
+    disorder_seconds: int = DISORDER_SECONDS
     trigger_seconds: int = 1
     stop_when_caught_up: bool = False
+    batch_messages: int = BATCH_MESSAGES
     options: dict[str, str] = field(default_factory=dict)
+    _streams: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
-    def reader_options(self, *topics: str) -> dict[str, str]:
+    def reader_options(self, topic: str) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
-            "subscribe": ",".join(topics),
+            "subscribe": topic,
             "startingOffsets": "earliest",
-            "groupIdPrefix": "-".join([self.group_prefix, *topics]),
+            "groupIdPrefix": f"{self.group_prefix}-{topic}-consumer",
+            "maxOffsetsPerTrigger": str(self.batch_messages),
             **self.options,
         }
 
-    def records(self, *topics: str) -> DataFrame:
+    def records(self, topic: str) -> DataFrame:
         """The stream as the connector gives it."""
-        return self.spark.readStream.format("kafka").options(**self.reader_options(*topics)).load()
+        return self.spark.readStream.format("kafka").options(**self.reader_options(topic)).load()
 
     def read(self, *topics: str) -> DataFrame:
+        """However often a query reads a topic, all reads of a batch get the same messages."""
         allow_repeated_names(self.spark)
-        return from_kafka_records(self.records(*topics))
+        for topic in set(topics) - self._streams.keys():
+            self._streams[topic] = from_kafka_records(self.records(topic))
+        return reduce(DataFrame.unionByName, (self._streams[topic] for topic in topics))
+
+    def with_passing_time(self, rows: DataFrame) -> DataFrame:
+        idle = self.ticks().select(F.current_timestamp().alias("idle_at"))
+        return rows.unionByName(idle, allowMissingColumns=True)
+
+    def unordered_arrivals(self, *topics: str) -> DataFrame:
+        overdue_at = shifted("arrived_at", self.disorder_seconds).alias("overdue_at")
+        return self.read(*topics).select("topic", *MESSAGE_ORDER, overdue_at)
 
     def run(self, *writers: DataStreamWriter) -> list[StreamingQuery]:
         if self.stop_when_caught_up:
@@ -53,12 +76,17 @@ class KafkaSource(StreamSource):
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """The connector's rows in the layout of an archived topic, decoded as UTF-8."""
+    """The connector's rows in the layout of an archived topic, decoded as UTF-8.
+
+    Unless a topic is set to `LogAppendTime`, its stamps come from the senders. None is believed to lie
+    in the future, or one fast clock would close everyone's windows.
+    """
+    stamp, by_broker = F.col("timestamp"), F.col("timestampType") == _LOG_APPEND_TIME
     return records.select(
         F.col("partition").cast("bigint").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
-        F.col("timestamp").alias("arrived_at"),
+        F.when(by_broker, stamp).otherwise(F.least(stamp, F.current_timestamp())).alias("arrived_at"),
         "topic",
     )

@@ -27,7 +27,8 @@ class StreamSource(ABC):
     """Streams messages as (topic, partition_id, msg_offset, msg_key, msg_value, arrived_at).
 
     `disorder_seconds` is how far `arrived_at` can fall behind that of an earlier micro-batch.
-    Jobs wait that much longer before they close a window or forget a record.
+    Jobs wait that much longer before they close a window or forget a record. A source that cannot
+    promise this bound has `unordered_arrivals`.
     """
 
     spark: SparkSession
@@ -59,6 +60,14 @@ class StreamSource(ABC):
         beats = beats.select(F.col("arrived_at").alias(time), F.lit(True).alias("is_heartbeat"))
         return rows.unionByName(beats, allowMissingColumns=True)
 
+    def with_passing_time(self, rows: DataFrame) -> DataFrame:
+        """`rows` plus rows that tell `each_batch_carrying` the time when no more messages come."""
+        return self.with_heartbeats(rows, "arrived_at")
+
+    def unordered_arrivals(self, *topics: str) -> DataFrame | None:
+        """Position, `arrived_at` and `overdue_at` of each message, if any can come too late for its window."""
+        return None
+
     def read_by_arrival(self, *topics: str) -> DataFrame:
         """`read` with a watermark on `arrived_at`. Every message moves it, also one that a job ignores."""
         return self.watermarked(self.read(*topics), "arrived_at")

@@ -6,6 +6,7 @@ Such jobs instead *carry* the few rows that still matter from one batch to the n
 apply the hot-key-safe batch operators to the carried and the new rows together.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
@@ -16,20 +17,57 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shoptally.functions.times import shifted
 from shoptally.operators.parsing import may_be_of_type, may_enter_a_metric
-from shoptally.schemas import INPUT_TOPICS
+from shoptally.schemas import INPUT_TOPICS, POSITION_SCHEMA
 from shoptally.sinks.tables import AppendTable, SnapshotTable
 from shoptally.sinks.topics import Sink
 from shoptally.sources.replay import Replay, replay_topics
 from shoptally.sources.stream import StreamSource
 from shoptally.storage import Folder, cached, work_folder
 
+logger = logging.getLogger(__name__)
+
+Handler = Callable[[DataFrame, int], object]
+
 
 def each_batch(
-    stream: DataFrame, state: Folder, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame, state: Folder, handle: Handler, mode: str = "append", arrivals: DataFrame | None = None
 ) -> DataStreamWriter:
-    """Call `handle(batch, batch_id)` for each micro-batch, saving progress below `state`."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-    return writer.option("checkpointLocation", (state / "checkpoint").path)
+    """Call `handle(batch, batch_id)` for each micro-batch. `state` holds the progress and names the query.
+
+    A stream with a watermark passes its source's `unordered_arrivals`. The messages that Spark may
+    have dropped as too late are then listed in the `overdue_table`.
+    """
+    if arrivals is not None:
+        stream = stream.unionByName(arrivals.select(F.struct("*").alias("_arrival")), allowMissingColumns=True)
+        handle = _noting_overdue(handle, state)
+    writer = stream.writeStream.queryName("/".join(state.path.split("/")[-2:])).outputMode(mode)
+    return writer.foreachBatch(handle).option("checkpointLocation", (state / "checkpoint").path)
+
+
+def overdue_table(state: Folder) -> AppendTable:
+    """The messages that came after their time had passed, and may be missing from their windows."""
+    return AppendTable(state / "overdue", f"topic STRING, {POSITION_SCHEMA}, arrived_at TIMESTAMP")
+
+
+def _noting_overdue(handle: Handler, state: Folder) -> Handler:
+    clock, overdue = SnapshotTable(state / "clock", "micros BIGINT"), overdue_table(state)
+
+    def handle_both(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            handle(batch.where("_arrival IS NULL").drop("_arrival"), batch_id)
+            arrivals = batch.where("_arrival IS NOT NULL").select("_arrival.*")
+            due = F.unix_micros("overdue_at")
+            first_due, latest = arrivals.agg(F.min(due), F.max(F.unix_micros("arrived_at"))).first()
+            if latest is None:
+                return
+            passed = clock.read(before=batch_id).first()
+            if passed and first_due <= passed.micros:
+                (count,) = overdue.append(arrivals.where(due <= passed.micros), batch_id, F.lit(True))
+                logger.warning("%d messages came behind the watermark; see %s", count, overdue.folder.path)
+            if not passed or latest > passed.micros:
+                clock.replace(batch.sparkSession.range(latest, latest + 1, numPartitions=1).toDF("micros"), batch_id)
+
+    return handle_both
 
 
 @dataclass(frozen=True)
@@ -62,12 +100,15 @@ def each_batch_carrying(
     carried_schema: str,
     disorder_seconds: int = 0,
     clock: str = "arrived_at",
+    arrivals: DataFrame | None = None,
 ) -> DataStreamWriter:
     """Call `advance` for each micro-batch. It writes the output and returns the rows to carry.
 
-    Carried rows are stored by batch number, so a retried batch starts from the same ones.
+    Carried rows are stored by batch number, so a retried batch starts from the same ones. A batch's
+    time is its latest `clock`. One without any message has caught up, so its time is `idle_at`.
     """
     table = carried_table(state, carried_schema)
+    time = F.coalesce(*(F.max(F.unix_micros(name)) for name in (clock, "idle_at") if name in stream.columns))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with ExitStack() as caches:
@@ -76,13 +117,13 @@ def each_batch_carrying(
                 return caches.enter_context(cached(rows))
 
             new = cache(batch)
-            latest = new.agg(F.max(F.unix_micros(clock))).first()[0]
+            latest = new.agg(time).first()[0]
             if latest is not None:
                 now = shifted(F.timestamp_micros(F.lit(latest)), -disorder_seconds)
                 keep = advance(Batch(batch_id, new, table.read(before=batch_id), now, cache))
                 table.replace(keep, batch_id)
 
-    return each_batch(stream, state, handle)
+    return each_batch(stream, state, handle, arrivals=arrivals)
 
 
 def replay_for_metrics(spark: SparkSession, data_dir: str, **options) -> AbstractContextManager[Replay]:

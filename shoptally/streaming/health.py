@@ -43,7 +43,7 @@ def malformed_rates_writer(
             too_many.alias("alert"),
         )
     )
-    return each_batch(rates, state, output.append)
+    return each_batch(rates, state, output.append, arrivals=source.unordered_arrivals(*INPUT_TOPICS))
 
 
 def spikes_writer(source: StreamSource, state: Folder, output: Sink) -> DataStreamWriter:
@@ -74,7 +74,10 @@ def spikes_writer(source: StreamSource, state: Folder, output: Sink) -> DataStre
         .agg(F.count("*").alias("events"))
         .selectExpr("event_type", "window.start AS minute_start", "events", "true AS is_new")
     )
-    return each_batch_carrying(counts, state, advance, _MINUTE_COUNTS_SCHEMA, clock="minute_start")
+    arrivals = source.unordered_arrivals(EVENTS_TOPIC)
+    return each_batch_carrying(
+        counts, state, advance, _MINUTE_COUNTS_SCHEMA, clock="minute_start", arrivals=arrivals
+    )
 
 
 MALFORMED_RATES = TableJob(

@@ -12,7 +12,7 @@ from shoptally.schemas import ACTIVITY_TOPIC, EVENTS_TOPIC, MESSAGE_SCHEMA, POSI
 from shoptally.sinks.tables import AppendTable
 from shoptally.sources.replay import replay_topics
 from shoptally.sources.stream import StreamSource
-from shoptally.storage import Folder, work_folder
+from shoptally.storage import Folder, cached, work_folder
 from shoptally.streaming.batches import Batch, each_batch, each_batch_carrying
 
 logger = logging.getLogger(__name__)
@@ -22,15 +22,13 @@ ALLOWED_LEAD_SECONDS = 60
 
 ROUTED_SCHEMA = f"{MESSAGE_SCHEMA}, user_id STRING, event_time TIMESTAMP, progress TIMESTAMP, route STRING"
 
-_LEFT_OUT = "left_out"
-
 
 def run_event_time_counts(source: StreamSource, folder: Folder) -> tuple[AppendTable, Counter]:
     """Count events per type in event-time windows. Also tells how many were late, early or untimed.
 
     Lateness is judged against each message's own arrival, so the result does not depend on
-    batching, and one clock in the future cannot drag the watermark past everyone else. While the
-    job runs, each batch's figures are in its progress report as the metric `left_out`.
+    batching, and one clock in the future cannot drag the watermark past everyone else. Messages that
+    are left out are counted in the window of their arrival, and stored in the table `left-out`.
     """
     closes_at = times.shifted(times.window_end("event_time", WINDOW_SECONDS), ALLOWED_LATENESS_SECONDS)
     fault = (
@@ -38,27 +36,31 @@ def run_event_time_counts(source: StreamSource, folder: Folder) -> tuple[AppendT
         .when(F.col("arrived_at") >= closes_at, "late")
         .when(_runs_ahead(), "early")
     )
-    figures = (F.count_if(F.col("fault") == kind).alias(kind) for kind in ("late", "early", "untimed"))
-    accepted = (
+    judged = (
         _with_event_time(source.read(EVENTS_TOPIC), "event_type")
         .withColumn("fault", fault)
-        .observe(_LEFT_OUT, *figures)
-        .where("fault IS NULL")
+        .withColumn("event_time", F.expr("IF(fault IS NULL, event_time, arrived_at)"))
     )
     counts = (
-        source.watermarked(accepted, "event_time", ALLOWED_LATENESS_SECONDS + ALLOWED_LEAD_SECONDS)
+        source.watermarked(judged, "event_time", ALLOWED_LATENESS_SECONDS + ALLOWED_LEAD_SECONDS)
         .groupBy(
             F.window("event_time", f"{WINDOW_SECONDS} seconds"),
             parsing.or_unknown("event_type").alias("event_type"),
+            "fault",
         )
         .agg(F.count("*").alias("events"))
-        .select(F.col("window.end").alias("window_end"), "event_type", "events")
+        .select(F.col("window.end").alias("window_end"), "event_type", "events", "fault")
     )
-    output, left_out = AppendTable(folder / "output", counts.schema), Counter()
-    for query in source.run(each_batch(counts, folder, output.append)):
-        for progress in query.recentProgress:
-            if _LEFT_OUT in progress.observedMetrics:
-                left_out.update(progress.observedMetrics[_LEFT_OUT].asDict())
+    output = AppendTable(folder / "output", counts.drop("fault").schema)
+    faults = AppendTable(folder / "left-out", counts.schema)
+
+    def store(closed: DataFrame, batch_id: int) -> None:
+        with cached(closed):
+            output.append(closed.where("fault IS NULL"), batch_id)
+            faults.append(closed.where("fault IS NOT NULL"), batch_id)
+
+    source.run(each_batch(counts, folder, store, arrivals=source.unordered_arrivals(EVENTS_TOPIC)))
+    left_out = Counter(dict(faults.read().groupBy("fault").sum("events").collect()))
     logger.info("messages left out of the event-time windows: %s", dict(left_out))
     return output, left_out
 

@@ -33,9 +33,7 @@ COMPARED_PURCHASES_SCHEMA = f"""
 def run_expiring_spend(source: StreamSource, folder: Folder) -> tuple[AppendTable, SnapshotTable]:
     """Keep two tables: every change of a user's total, and the totals that have not yet expired."""
     changes = AppendTable(folder / "changes", EXPIRING_TOTALS_SCHEMA)
-    # Every message moves the clock, but only possible purchases are worth parsing.
-    worth_parsing = F.when(parsing.may_be_of_type("purchase"), F.col("msg_value"))
-    activity = parsing.parse_activity(source.read(ACTIVITY_TOPIC).withColumn("msg_value", worth_parsing))
+    activity = parsing.parse_activity(parsing.blanked_unless(source.read(ACTIVITY_TOPIC), "purchase"))
     is_purchase = F.col("activity_type") == "purchase"
 
     def advance(batch: Batch) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shoptally.functions import money, times
 from shoptally.operators import ordered, parsing
-from shoptally.operators.parsing import CLOCK_TOLERANCE_SECONDS, may_be_of_type
+from shoptally.operators.parsing import CLOCK_TOLERANCE_SECONDS, blanked_unless
 from shoptally.schemas import (
     ACTIVITY_TOPIC,
     EVENTS_TOPIC,
@@ -56,7 +56,7 @@ def visits_writer(source: StreamSource, state: Folder, output: Sink) -> DataStre
         )
         .drop("session_window")
     )
-    return each_batch(visits, state, output.append)
+    return each_batch(visits, state, output.append, arrivals=source.unordered_arrivals(*INPUT_TOPICS))
 
 
 def views_before_purchase_writer(source: StreamSource, state: Folder, output: Sink) -> DataStreamWriter:
@@ -64,13 +64,13 @@ def views_before_purchase_writer(source: StreamSource, state: Folder, output: Si
 
     Purchases still waiting and the views that they or later ones may need are carried.
     """
-    events = parsing.type_events(source.read(EVENTS_TOPIC).where(may_be_of_type("page_view")))
-    views = events.where("event_type = 'page_view'").selectExpr(
-        *_ACTION, "true AS is_view", "metadata.page"
+    views = parsing.type_events(blanked_unless(source.read(EVENTS_TOPIC), "page_view")).selectExpr(
+        *_ACTION, "event_type = 'page_view' AS take_part", "true AS is_view", "metadata.page"
     )
-    activity = parsing.declare_activity(source.read(ACTIVITY_TOPIC).where(may_be_of_type("purchase")))
-    purchases = activity.where("activity_type = 'purchase'").selectExpr(*_ACTION, "false AS is_view")
-    actions = parsing.with_user_and_credible_time(views.unionByName(purchases, allowMissingColumns=True))
+    purchases = parsing.declare_activity(blanked_unless(source.read(ACTIVITY_TOPIC), "purchase")).selectExpr(
+        *_ACTION, "activity_type = 'purchase' AS take_part", "false AS is_view"
+    )
+    actions = views.unionByName(purchases, allowMissingColumns=True)
     is_view, time = F.col("is_view"), F.col("event_time")
 
     def advance(batch: Batch) -> DataFrame:
@@ -81,7 +81,7 @@ def views_before_purchase_writer(source: StreamSource, state: Folder, output: Si
         return batch.rows.where(needed_until >= known)
 
     return each_batch_carrying(
-        source.with_heartbeats(actions, "arrived_at"),
+        _clocked(source, actions),
         state,
         advance,
         f"{_ACTION_SCHEMA}, is_view BOOLEAN, page STRING",
@@ -123,12 +123,10 @@ def abandoned_carts_writer(source: StreamSource, state: Folder, signals: Sink) -
 
     Adds still waiting are carried, and so are purchases and removals that a late add may precede.
     """
-    messages = source.read(ACTIVITY_TOPIC).where(may_be_of_type(*PRODUCT_ACTIVITY_TYPES))
-    actions = (
-        parsing.with_user_and_credible_time(parsing.declare_activity(messages))
-        .where(F.col("activity_type").isin(*PRODUCT_ACTIVITY_TYPES))
-        .selectExpr(*_ACTION, "details.product", "activity_type != 'add_to_cart' AS settles")
-        .where("product IS NOT NULL")
+    activity = parsing.declare_activity(blanked_unless(source.read(ACTIVITY_TOPIC), *PRODUCT_ACTIVITY_TYPES))
+    names_product = F.col("activity_type").isin(*PRODUCT_ACTIVITY_TYPES) & F.isnotnull("details.product")
+    actions = activity.withColumn("take_part", names_product).selectExpr(
+        *_ACTION, "take_part", "details.product", "activity_type != 'add_to_cart' AS settles"
     )
     settles, time = F.col("settles"), F.col("event_time")
     deadline = times.shifted(time, CART_PATIENCE_SECONDS)
@@ -137,7 +135,7 @@ def abandoned_carts_writer(source: StreamSource, state: Folder, signals: Sink) -
         known = _known_before(batch)
         timeline = batch.cache(
             ordered.scan(
-                batch.rows,
+                batch.rows.where(time.isNotNull()),
                 ["user_id", "product"],
                 ["event_time", "settles", *POSITION],
                 descending=True,
@@ -152,7 +150,7 @@ def abandoned_carts_writer(source: StreamSource, state: Folder, signals: Sink) -
         return timeline.where((unsettled & (deadline >= known)) | (settles & (time >= known)))
 
     return each_batch_carrying(
-        source.with_heartbeats(actions, "arrived_at"),
+        _clocked(source, actions),
         state,
         advance,
         f"{_ACTION_SCHEMA}, product STRING, settles BOOLEAN",
@@ -160,6 +158,12 @@ def abandoned_carts_writer(source: StreamSource, state: Folder, signals: Sink) -
     )
 
 
+def _clocked(source: StreamSource, messages: DataFrame) -> DataFrame:
+    """Every message moves the clock, but only those that `take_part` and are credible keep their event time."""
+    is_action = F.col("take_part") & parsing.has_user_and_credible_time()
+    return source.with_passing_time(messages.withColumn("event_time", F.when(is_action, F.col("event_time"))))
+
+
 def _known_before(batch: Batch) -> Column:
     """No message with an event time before this can still arrive."""
     return times.shifted(batch.clock, -CLOCK_TOLERANCE_SECONDS)

@@ -1,7 +1,7 @@
 """The windowed job: both metrics per 10 seconds of processing time, stated in SQL.
 
-Processing time is normally the time at which the broker took a message, which gives the same
-windows on every replay. `WallClock` swaps in the job's own clock.
+Processing time is the source's `arrived_at`. The broker's stamps give the same windows on every replay.
+A `WallClock` swaps in the job's own clock, by which no message can be late.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,7 @@ from shoptally.sources.wall_clock import WallClock
 from shoptally.storage import Folder, work_folder
 from shoptally.streaming.batches import each_batch, replay_for_metrics
 
+_TOPICS = {EVENT_TYPE_COUNT: EVENTS_TOPIC, USER_TOTAL_SPEND: ACTIVITY_TOPIC}
 STATEMENTS = {
     EVENT_TYPE_COUNT: """
         SELECT :metric AS metric, event_type AS metric_key,
@@ -49,7 +50,7 @@ def run_windowed_job(
     """Run both statements and wait. Each window's rows are sent once, when it closes.
 
     The statements are separate queries, so a quiet topic does not hold back the other's windows.
-    Open windows are saved below `state` and survive a restart.
+    Open windows are saved below `state` and survive a restart. Each metric has an `overdue_table` there.
     """
     activity = source.read_by_arrival(ACTIVITY_TOPIC).where(parsing.may_be_of_type("purchase"))
     tables = {
@@ -62,7 +63,10 @@ def run_windowed_job(
         windows = source.spark.sql(statement, parameters, **tables)
         messages = windows.select(windowed_result_message().alias("msg_value"))
         return each_batch(
-            messages, state / metric, lambda rows, number: results.append(rows, f"{metric}-{number}")
+            messages,
+            state / metric,
+            lambda rows, number: results.append(rows, f"{metric}-{number}"),
+            arrivals=source.unordered_arrivals(_TOPICS[metric]),
         )
 
     source.run(*(insert(metric, statement) for metric, statement in STATEMENTS.items()))

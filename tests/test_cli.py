@@ -5,6 +5,7 @@ import pytest
 from shoptally import catalog, cli
 from shoptally.operators.results import latest_results
 from shoptally.schemas import INPUT_TOPICS
+from shoptally.session import settings
 from shoptally.sinks.topics import folder_topic
 from shoptally.sources.replay import replay_topics
 from tests.archives import HISTORY_START, topic, write_archive
@@ -50,3 +51,17 @@ def test_live_all_time_metrics_take_the_history_only_once(spark, live, folder):
         live("all-time-metrics")
     stored = spark.read.parquet((folder / "table").path)
     assert_same_rows(stored.select("metric_key", "metric_value"), [("user_3", 749.97)])
+
+
+def test_live_settings_reach_the_connector(spark, folder, monkeypatch):
+    deployed = []
+    monkeypatch.setitem(cli.PUBLISHING_JOBS, "windowed", lambda *arguments: deployed.extend(arguments))
+    chosen = "--group-prefix shop --batch-messages 500 --parallelism 3 --option kafka.client.id=a=b".split()
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        cli.main(["live", "windowed", "--brokers", "broker.invalid:9092", "--folder", folder.path, *chosen])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+
+    source, _, results = deployed
+    expected = {"groupIdPrefix": "shop-user-events-consumer", "maxOffsetsPerTrigger": "500", "minPartitions": "3"}
+    assert source.reader_options("user-events").items() >= {**expected, "kafka.client.id": "a=b"}.items()
+    assert results.writer_options()["kafka.client.id"] == "a=b"

@@ -5,16 +5,22 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from shoptally import live
 from shoptally.operators.results import read_results
-from shoptally.schemas import ACTIVITY_TOPIC, EVENTS_TOPIC
+from shoptally.schemas import ACTIVITY_TOPIC, EVENT_TYPE_COUNT, EVENTS_TOPIC
 from shoptally.sinks.topics import folder_topic
 from shoptally.sources.kafka import KafkaSource
 from shoptally.sources.wall_clock import WallClock
+from shoptally.streaming import visits
+from shoptally.streaming.batches import overdue_table
 from shoptally.streaming.windowed_job import run_windowed_job
+from tests.archives import clock_text
 from tests.compare import assert_same_rows, rows_of
 
 RECORD_SCHEMA = "key STRING, value STRING, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
@@ -28,7 +34,7 @@ class FolderBroker(KafkaSource):
 
     def records(self, *topics):
         records = self.spark.readStream.schema(RECORD_SCHEMA).json(self.bootstrap_servers)
-        return records.where(F.col("topic").isin(*topics))
+        return records.where(F.col("topic").isin(*topics)).withColumn("timestampType", F.lit(0))
 
     def send(self, topic, payload, second=0):
         record = {"topic": topic, "value": json.dumps(payload), "offset": self.sent, "timestamp": second}
@@ -72,3 +78,63 @@ def test_a_window_waits_for_partitions_that_lag_a_little(spark, tmp_path_factory
             broker.send(EVENTS_TOPIC, LOGIN, second)
         run_windowed_job(broker, folder, results)
         assert rows_of(read_results(results.read()).select("metric_value")) == closed
+
+
+@pytest.fixture
+def broker(spark, tmp_path_factory):
+    return FolderBroker(spark, str(tmp_path_factory.mktemp("broker")), stop_when_caught_up=True)
+
+
+def stamped(payload, second):
+    return {**payload, "timestamp": clock_text(datetime.fromtimestamp(second, UTC))}
+
+
+def test_by_broker_time_every_message_is_in_a_window_or_listed_as_overdue(broker, folder):
+    results = folder_topic(folder / "results")
+    for seconds in [(1, 3600), (2, 3, 4, 5), (7200,)]:
+        for second in seconds:
+            broker.send(EVENTS_TOPIC, LOGIN, second)
+        run_windowed_job(broker, folder, results)
+    assert rows_of(read_results(results.read()).select("metric_value")) == [(1.0,), (1.0,)]
+    assert_same_rows(overdue_table(folder / EVENT_TYPE_COUNT).read().select("msg_offset"), zip(range(2, 6)))
+
+
+@pytest.mark.parametrize("job", ["windowed", "windowed-by-broker-time"])
+def test_a_sender_whose_clock_runs_ahead_closes_no_windows(broker, folder, job):
+    results, broker.disorder_seconds = folder_topic(folder / "results"), 0
+
+    def run_after(*leads):
+        for lead in leads:
+            broker.send(EVENTS_TOPIC, LOGIN, int(time.time()) + 1 + lead)
+        live.PUBLISHING_JOBS[job](broker, folder, results)
+        return read_results(results.read()).agg(F.sum("metric_value")).first()[0]
+
+    run_after(3600)
+    if (counted := run_after(0, 0, 0, 0)) != 5:
+        time.sleep(11 - time.time() % 10)
+        counted = run_after(0)
+    assert counted == 5
+
+
+@pytest.mark.parametrize(
+    "job", ["active-users", "event-time-counts", "leaderboard", "malformed-rates", "spend-rollup", "spikes", "visits"]
+)
+def test_other_windowed_jobs_list_overdue_messages_too(broker, folder, job):
+    for second in (90_000, 1):
+        broker.send(EVENTS_TOPIC, stamped(LOGIN, second), second)
+        broker.send(ACTIVITY_TOPIC, stamped(PURCHASE, second), second)
+        live.STORING_JOBS[job](broker, folder)
+    assert {offset for (offset,) in rows_of(overdue_table(folder).read().select("msg_offset"))} in ({2}, {3}, {2, 3})
+
+
+@pytest.mark.parametrize("is_idle", [False, True])
+@pytest.mark.parametrize(
+    ("job", "kind"), [(visits.ABANDONED_CARTS, "add_to_cart"), (visits.VIEWS_BEFORE_PURCHASE, "purchase")]
+)
+def test_signals_need_no_further_message_of_their_own_kind(broker, folder, job, kind, is_idle):
+    action = {"user_id": "ann", "activity_type": kind, "details": {"product": "tent"}}
+    broker.send(ACTIVITY_TOPIC, stamped(action, 0), 0)
+    assert job.run(broker, folder).count() == 0
+    if not is_idle:
+        broker.send(ACTIVITY_TOPIC, {"activity_type": "click"}, 5 * 3600)
+    assert rows_of(job.run(broker, folder).select("user_id")) == [("ann",)]

@@ -143,6 +143,7 @@ def test_messages_survive_the_connectors_layout(spark):
 
     layout = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP, topic STRING"
     consumed = frame(spark, [(*record, offset, now, "t") for offset, record in enumerate(records)], layout)
+    consumed = consumed.withColumn("timestampType", F.lit(0))
     assert_same_rows(from_kafka_records(consumed).drop("topic"), rows_of(messages))
     assert to_kafka_records(messages.select("msg_value")).columns == ["value"]
 

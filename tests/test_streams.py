@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shoptally.catalog import expected_sql, with_shared_tables
 from shoptally.operators.results import latest_results, read_results
 from shoptally.schemas import ACTIVITY_TOPIC, EVENTS_TOPIC, INPUT_TOPICS, METRIC_KEY
+from shoptally.session import settings
 from shoptally.sinks.tables import AppendTable, KeyedTable
 from shoptally.sinks.topics import folder_topic
 from shoptally.sources import archive
@@ -205,7 +206,8 @@ def test_late_early_and_untimed_events_are_reported(spark, tmp_path, folder):
     clocks = {99.999: 60, 100: 69, 101: 161, 102: 162.001}
     events = [(second, event("login", timestamp=clock_text(after(sent)))) for second, sent in clocks.items()]
     data_dir = write_archive(tmp_path, events_topic=topic(*events, (103, "{}"), (104, None)))
-    with replay_topics(spark, data_dir, EVENTS_TOPIC, min_steps=2) as source:
+    short_memory = settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "3"})
+    with short_memory, replay_topics(spark, data_dir, EVENTS_TOPIC, min_steps=6) as source:
         counts, left_out = lateness.run_event_time_counts(source, folder)
     assert left_out == Counter(late=1, early=1, untimed=2)
     assert rows_of(counts.read().select("events")) == [(1,), (1,)]
