@@ -9,6 +9,7 @@ retried task leaves no trace:
   starts in the sequence. It is written last; a folder without it is no store.
 """
 
+import itertools
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -71,11 +72,10 @@ def write_tokens(
         blocks = _encode(_in_order(tokens, shards), table, encoder.id_type, block_ids)
         blocks.write.options(compression="none", **_SMALL_ROW_GROUPS).parquet(f"{path}/blocks")
 
-    sizes = np.zeros(shards, np.int64)
     block_size = F.aggregate("lengths", F.lit(0).cast("long"), lambda size, length: size + length)
-    for shard, size in _blocks(spark, path).groupBy("shard").agg(F.sum(block_size)).collect():
-        sizes[shard] = size
-    manifest = spark.createDataFrame([(table.tolist(), prefix_sums(sizes).tolist())], _MANIFEST)
+    sizes = dict(_blocks(spark, path).groupBy("shard").agg(F.sum(block_size)).collect())
+    starts = itertools.accumulate((sizes.get(shard, 0) for shard in range(max(sizes, default=0))), initial=0)
+    manifest = spark.createDataFrame([(table.tolist(), list(starts))], _MANIFEST)
     manifest.coalesce(1).write.parquet(f"{path}/manifest")
 
 
