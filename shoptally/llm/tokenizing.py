@@ -2,36 +2,39 @@
 
 import json
 import os
-from array import array
+from collections.abc import Callable, Iterable
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from shoptally.llm.tasks import packed_bytes
+from shoptally.llm.tasks import chunks, packed_bytes, prefix_sums
 
-_MOST_KNOWN_PIECES = 400_000
-_LONGEST_KNOWN_PIECE = 40
-_PIECES_PER_CALL = 2_000
+_MOST_KNOWN_BYTES = 1 << 25
+_BYTES_PER_CALL = 1 << 13
 
-# Every white space character outside ASCII has one of these as the last byte but one of its UTF-8 form.
+# The first and the last but one UTF-8 bytes of the white space characters outside ASCII.
+_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
+_SPACES, _PUNCTUATION = b" \n", b"!,.:;?"
 
 
 class TextEncoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
-    A byte-level tokenizer never merges across the space that follows a word. Its texts are cut there,
-    and a piece that occurs many times is encoded once. Any other tokenizer gets the texts uncut.
+    A byte-level tokenizer never merges across the end of a word. Its texts are cut there, and a piece
+    that occurs many times is encoded once. Any other tokenizer gets the texts uncut.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = _stops_at_spaces(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        self._cuts_at_words = _stops_at_words(json.loads(definition))
+        self._known = _RecentPieces()
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
         self.id_type = np.dtype(np.uint16 if self.vocabulary_size <= 1 << 16 else np.uint32)
 
@@ -39,28 +42,49 @@ class TextEncoder:
         """For each text its ids, as the bytes of an array of `id_type`."""
         data, bounds = packed_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
-            is_cut[_spaces_after_words(data)] = True
+        if self._cuts_at_words:
+            is_cut[_word_bounds(data)] = True
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 
         pieces = _values(pa.large_string(), data, cuts).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, piece_bounds = packed_bytes(self._encode_pieces(distinct).take(pieces.indices))
+        ids, piece_bounds = packed_bytes(self._known.get(pieces.dictionary, self._tokenize).take(pieces.indices))
         return _values(pa.large_binary(), ids, piece_bounds[np.searchsorted(cuts, bounds)]).cast(pa.binary())
 
-    def _encode_pieces(self, pieces: list[str]) -> pa.Array:
-        encoded = list(map(self._known.get, pieces))
-        new = [at for at, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(new), _PIECES_PER_CALL):
-            places = new[first : first + _PIECES_PER_CALL]
-            results = self._tokenizer.encode_batch_fast([pieces[at] for at in places], add_special_tokens=False)
-            for at, result in zip(places, results, strict=True):
-                encoded[at] = array(self.id_type.char, result.ids).tobytes()
-        if len(self._known) + len(new) > _MOST_KNOWN_PIECES:
-            self._known, new = {}, range(min(len(pieces), _MOST_KNOWN_PIECES))
-        self._known.update((pieces[at], encoded[at]) for at in new if len(pieces[at]) <= _LONGEST_KNOWN_PIECE)
-        return pa.array(encoded, pa.large_binary())
+    def _tokenize(self, pieces: pa.Array) -> pa.Array:
+        list_type, lists = pa.large_list(pa.from_numpy_dtype(self.id_type)), []
+        for rows in chunks(pieces, _BYTES_PER_CALL):
+            texts = pieces[rows].to_numpy(zero_copy_only=False).tolist()
+            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            lists.append(pa.array([result.ids for result in results], list_type))
+        ids = pa.chunked_array(lists, list_type).combine_chunks()
+        bounds = prefix_sums(ids.value_lengths().to_numpy()) * self.id_type.itemsize
+        return _values(pa.large_binary(), ids.values.to_numpy(), bounds)
+
+
+class _RecentPieces:
+    """The ids of recently used pieces. As Arrow arrays they take a fifth of the memory of a dictionary."""
+
+    def __init__(self):
+        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self._ages = np.empty(0, np.int32)
+
+    def get(self, distinct: pa.Array, tokenize: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        if self._pieces.nbytes + self._ids.nbytes > _MOST_KNOWN_BYTES:
+            is_recent = self._ages < np.median(self._ages)
+            self._pieces, self._ids = self._pieces.filter(is_recent), self._ids.filter(is_recent)
+            self._ages = self._ages[is_recent]
+
+        wanted_as = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._pieces) + np.arange(len(new))
+
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._ids = pa.concat_arrays([self._ids, tokenize(new)])
+        self._ages = np.pad(np.where(wanted_as < 0, self._ages + 1, 0), (0, len(new)))
+        return self._ids.take(places)
 
 
 @lru_cache(maxsize=1)
@@ -70,7 +94,7 @@ def worker_encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
-def _stops_at_spaces(definition: dict) -> bool:
+def _stops_at_words(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
@@ -78,14 +102,29 @@ def _stops_at_spaces(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and not definition["model"].get("dropout")
-        and not any(" " in token["content"] or token["rstrip"] for token in definition["added_tokens"])
+        and not any(map(_may_span_a_bound, definition["added_tokens"]))
     )
 
 
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    spaces = np.flatnonzero((data[2:] == ord(" ")) & (data[1:-1] > ord(" "))) + 2
-    after_wide_space = (data[spaces - 1] >= 0x80) & np.isin(data[spaces - 2], _WIDE_SPACE_BYTES)
-    return spaces[~after_wide_space]
+def _may_span_a_bound(token: dict) -> bool:
+    takes_context = token["lstrip"] or token["rstrip"] or token["single_word"]
+    return takes_context or not set(token["content"].encode()).isdisjoint(_SPACES + _PUNCTUATION)
+
+
+def _word_bounds(data: np.ndarray) -> np.ndarray:
+    """Before white space that follows other text, after a lone line break, and between a letter and punctuation."""
+
+    def is_among(values: np.ndarray, wanted: Iterable[int]) -> np.ndarray:
+        return np.isin(np.arange(256), list(wanted)).take(values)
+
+    places = np.flatnonzero(data[2:] <= max(_PUNCTUATION)) + 2
+    byte, before = data[places], data[places - 1]
+    after_text = (before > ord(" ")) & ~((before >= 0x80) & is_among(data[places - 2], _WIDE_SPACE_BYTES))
+    after_letter = is_among(before, ascii_letters.encode())
+    is_bound = (after_text & is_among(byte, _SPACES)) | (after_letter & is_among(byte, _PUNCTUATION))
+    line_starts = places[after_text & (byte == ord("\n")) & (places + 1 < len(data))] + 1
+    starts_with_text = (data[line_starts] > ord(" ")) & ~is_among(data[line_starts], _WIDE_SPACE_LEADS)
+    return np.concatenate([places[is_bound], line_starts[starts_with_text]])
 
 
 def _values(kind: pa.DataType, data: np.ndarray, bounds: np.ndarray) -> pa.Array:
