@@ -6,6 +6,7 @@ Spark's own checkpoints, this needs a file system with atomic renames. A table h
 except that an `AppendTable` can have several with different labels.
 """
 
+import logging
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from shoptally.operators.joins import adaptive_join
 from shoptally.storage import Folder, OwnFolder, cached
 
+logger = logging.getLogger(__name__)
+
 
 class _Table:
     """A folder of `batch=<label>` subfolders, each optionally divided by one more column.
@@ -35,6 +38,7 @@ class _Table:
         self._divided_by = divided_by
         self._few_divisions = few_divisions
         self._written: dict[str, OwnFolder] = {}
+        self._reported: set[str] = set()
 
     def is_empty(self) -> bool:
         """Has no batch been stored yet?"""
@@ -62,10 +66,14 @@ class _Table:
             reader = reader.option("basePath", self.folder.path)
         return reader.parquet(*(folder.path for folder in folders)).select(*self.schema.names, *extra)
 
-    def _forget_before(self, label: str) -> None:
-        """Remove superseded batches, but only those that this object wrote."""
-        for old in [written for written in self._written if written < label]:
-            self._written.pop(old).remove()
+    def _keep_only(self, *labels: str) -> None:
+        """Remove the other, superseded batches that this object wrote. Those of earlier runs are only named."""
+        for superseded in sorted(set(self._labels()) - set(labels) - self._reported):
+            if superseded in self._written:
+                self._written.pop(superseded).remove()
+            else:
+                self._reported.add(superseded)
+                logger.info("superseded and safe to delete: %s", self._batch(superseded).path)
 
 
 def _numbered(number: int) -> str:
@@ -121,8 +129,7 @@ class SnapshotTable(_Table):
         if label in labels:
             return
         self._written[label] = self._publish(rows, label)
-        if labels:
-            self._forget_before(labels[-1])
+        self._keep_only(*labels[-1:], label)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest version, or the latest one below `before`."""
@@ -131,65 +138,84 @@ class SnapshotTable(_Table):
 
 
 class KeyedTable(_Table):
-    """Holds one row per key and is changed by upserts.
+    """Holds one row per key and is changed by upserts, at a cost that follows the batch and not the table.
 
-    A batch stores only its own rows and reading takes the newest row of each key. After
-    `merge_every` such batches the table is written out whole, so a key never has more rows than
-    that.
+    A batch stores only its own rows, and reading takes the newest row of each key. Every `merge_every`
+    batches of one level are merged into one of the next, so a row is rewritten only logarithmically
+    often. Files are sorted by a bucket of the key's hash, and a lookup skips the row groups of all
+    buckets that it does not need.
     """
 
-    _WHOLE = "-whole"
+    _BUCKETS = 4096
+    _ROW_GROUP_BYTES = 1 << 19
 
     def __init__(self, folder: Folder, schema: StructType | str, keys: Sequence[str], merge_every: int = 10):
         super().__init__(folder, schema)
         self.keys = list(keys)
+        self._columns = list(self.schema.names)
+        self.schema = StructType([*self.schema.fields]).add("_bucket", "integer")
         self._merge_every = merge_every
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace the keys in `changes`, which has one row for each."""
-        label, current = _numbered(batch_id), self._current()
-        if current and label <= current[-1]:
+        current = self._current()
+        if current and current[-1] >= _numbered(batch_id):
             discard(changes)
             return
-        if len(current) >= self._merge_every:
-            newest = changes.to(self.schema).withColumn("batch", F.lit(label))
-            changes = self._newest(self._versions(current).unionByName(newest))
-            label += self._WHOLE
-        self._written[label] = self._publish(changes, label)
-        if label.endswith(self._WHOLE):
-            self._forget_before(current[0])
+        level, absorbed = 0, []
+        while len(peers := [label for label in current if _level(label) == level]) >= self._merge_every - 1:
+            level, absorbed = level + 1, absorbed + peers
+        label = f"{_numbered(batch_id)}-{level}"
+        rows = self._bucketed(changes).to(self.schema)
+        if absorbed:
+            versions = self._versions(absorbed).unionByName(rows.withColumn("batch", F.lit(label)))
+            rows = self._bucketed(self._newest(versions.repartition("_bucket")))
+        small_groups = {"parquet.block.size": str(self._ROW_GROUP_BYTES)}
+        self._written[label] = self._publish(rows.sortWithinPartitions("_bucket"), label, **small_groups)
+        # What this batch absorbed stays until the next one, for readers and for a retry.
+        self._keep_only(*current, label)
 
     def read(self) -> DataFrame:
         return self._newest(self._versions(self._current()))
 
+    def lookup(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The stored row of each key of the cached `rows`, as batch `before` first found it."""
+        stored = self._versions(labels := self._current(before))
+        if not labels:
+            return stored.select(*self._columns)
+        buckets = [bucket for (bucket,) in self._bucketed(rows).select("_bucket").distinct().collect()]
+        needed = stored.where(f"_bucket IN ({', '.join(map(str, buckets or [-1]))})")
+        return self._newest(adaptive_join(needed, rows.select(*self.keys).distinct(), self.keys, "semi"))
+
     @contextmanager
     def added_to(self, rows: DataFrame, before: int) -> Iterator[DataFrame]:
-        """`rows` plus the stored row of each of their keys, as batch `before` first found it.
-
-        Both parts are cached for the length of the block.
-        """
-        labels = self._current(before)
-        with cached(rows):
-            stored = self._versions(labels)
-            if labels:
-                wanted = rows.select(*self.keys).distinct()
-                stored = self._newest(adaptive_join(stored, wanted, self.keys, "semi"))
-            with cached(stored.drop("batch"), only_if=bool(labels)) as stored:
-                yield rows.unionByName(stored, allowMissingColumns=True)
+        """`rows` plus their `lookup`. Both parts are cached for the length of the block."""
+        with cached(rows), cached(self.lookup(rows, before), only_if=not self.is_empty()) as stored:
+            yield rows.unionByName(stored, allowMissingColumns=True)
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        keys = (F.col(key).cast(self.schema[key].dataType) for key in self.keys)
+        return rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(self._BUCKETS)).cast("int"))
 
     def _current(self, before: int | None = None) -> list[str]:
-        """The last whole copy and the batches after it."""
-        labels = [label for label in self._labels() if before is None or label < _numbered(before)]
-        start = max((label for label in labels if label.endswith(self._WHOLE)), default="")
-        return [label for label in labels if label >= start]
+        """The batches that no later one of a higher level has absorbed."""
+        current = []
+        for label in self._labels():
+            if before is None or label < _numbered(before):
+                current = [*(earlier for earlier in current if _level(earlier) >= _level(label)), label]
+        return current
 
     def _versions(self, labels: Sequence[str]) -> DataFrame:
         return self._read([self._batch(label) for label in labels], "batch")
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in self.schema.names if name not in self.keys))
-        newest = versions.groupBy(*self.keys).agg(F.max_by(values, "batch").alias("_newest"))
-        return newest.select(*self.keys, "_newest.*").select(*self.schema.names)
+        values = F.struct(*(name for name in self._columns if name not in self.keys))
+        newest = versions.groupBy("_bucket", *self.keys).agg(F.max_by(values, "batch").alias("_newest"))
+        return newest.select(*self.keys, "_newest.*").select(*self._columns)
+
+
+def _level(label: str) -> int:
+    return int(label.partition("-")[2])
 
 
 class DatedTable(_Table):

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,16 +73,23 @@ class OwnFolder(Folder):
 
 
 def work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new folder below `spark.checkpoint.dir`, which outlives any executor."""
+    """A new folder below `spark.checkpoint.dir`, which outlives any executor.
+
+    Only a session that runs in one process may leave that unset. It gets a folder that goes at exit.
+    """
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shoptally-"))
-        shared = spark.sparkContext.getCheckpointDir()
+        shared = f"file:{_process_folder().name}"
     return (Folder(spark, shared) / "shoptally").fresh(purpose)
 
 
+@cache
+def _process_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="shoptally-", ignore_cleanup_errors=True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[OwnFolder]:
     """A work folder that is removed at the end of the block."""

@@ -8,7 +8,7 @@ from shoptally.functions import money, times
 from shoptally.operators import history, ordered, parsing
 from shoptally.operators.joins import salted_join
 from shoptally.schemas import ACTIVITY_TOPIC, POSITION, POSITION_SCHEMA
-from shoptally.sinks.tables import AppendTable, SnapshotTable
+from shoptally.sinks.tables import AppendTable, KeyedTable, SnapshotTable
 from shoptally.sinks.topics import Sink
 from shoptally.sources import archive
 from shoptally.sources.replay import replay_topics
@@ -130,12 +130,13 @@ def buying_records(activity: DataFrame) -> DataFrame:
 def run_above_history(source: StreamSource, folder: Folder, activity: DataFrame) -> AppendTable:
     """Store each purchase beside its user's buying record, which the first run takes from `activity`."""
     past = buying_records(activity)
-    stored = SnapshotTable(folder / "buying-records", past.schema)
-    stored.replace(past, version=0)
-    records, output = stored.read(), AppendTable(folder / "output", COMPARED_PURCHASES_SCHEMA)
+    stored = KeyedTable(folder / "buying-records", past.schema, ["user_id"])
+    if stored.is_empty():
+        stored.upsert(past, 0)
+    output = AppendTable(folder / "output", COMPARED_PURCHASES_SCHEMA)
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch), cached(stored.lookup(batch)) as records:
             compared = salted_join(batch, records, ["user_id"], POSITION, "left").withColumn(
                 "above_history", F.col("amount") > F.col("past_largest")
             )

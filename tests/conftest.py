@@ -8,16 +8,17 @@ import pytest
 from shoptally.operators.blocks import BLOCK_ROWS_SETTING
 from shoptally.session import session_builder, settings
 from shoptally.sources.replay import MIN_STEPS_SETTING
-from shoptally.storage import Folder
+from shoptally.storage import SHARED_FOLDER_SETTING, Folder
 from tests.archives import odd_tables, write_archive
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         session_builder("shoptally tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config(SHARED_FOLDER_SETTING, str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
         # The tests run thousands of tiny jobs, for which the optimizing compiler comes too late.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")

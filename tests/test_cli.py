@@ -6,6 +6,7 @@ from shoptally import catalog, cli
 from shoptally.operators.results import latest_results
 from shoptally.schemas import INPUT_TOPICS
 from shoptally.session import settings
+from shoptally.sinks.tables import KeyedTable
 from shoptally.sinks.topics import folder_topic
 from shoptally.sources.replay import replay_topics
 from tests.archives import HISTORY_START, topic, write_archive
@@ -46,10 +47,10 @@ def test_live_running_results_reach_the_results_topic(live, folder):
     assert_same_rows(latest.select("metric_key", "updates", "metric_value"), [("user_3", 2, 499.98)])
 
 
-def test_live_all_time_metrics_take_the_history_only_once(spark, live, folder):
+def test_live_all_time_metrics_take_the_history_only_once(live, folder):
     for _ in range(2):
         live("all-time-metrics")
-    stored = spark.read.parquet((folder / "table").path)
+    stored = KeyedTable(folder / "table", "metric_key STRING, metric_value DOUBLE", ["metric_key"]).read()
     assert_same_rows(stored.select("metric_key", "metric_value"), [("user_3", 749.97)])
 
 

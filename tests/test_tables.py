@@ -1,12 +1,15 @@
 """Tables take each batch once, show it whole or not at all, and remove nothing but their own writes."""
 
+import hashlib
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from shoptally.plans import loads
+from shoptally.plans import loads, offsets
+from shoptally.schemas import INPUT_TOPICS
+from shoptally.session import settings
 from shoptally.sinks.tables import AppendTable, DatedTable, KeyedTable, SnapshotTable
 from shoptally.sources import archive
 from shoptally.storage import SHARED_FOLDER_SETTING, materialize, scratch_folder
@@ -50,7 +53,25 @@ def test_upserts_keep_other_keys_across_merges_and_ignore_repeats(spark, folder)
         assert_same_rows(retried, [("c", 4), ("a", 7), ("a", 2)])
 
 
-def test_a_snapshot_keeps_the_version_before_and_those_of_earlier_runs(spark, folder):
+def test_a_small_batch_reads_and_rewrites_little_of_a_large_table(spark, folder):
+    table = KeyedTable(folder, PAIR, ["key"], merge_every=3)
+    table.upsert(spark.range(1_000_000).selectExpr("sha1(string(id)) AS key", "int(id) AS value"), 0)
+    for number in range(1, 8):
+        table.upsert(pairs(spark, ("new", number)), number)
+    sizes = sorted(spark.read.parquet((folder / name).path).count() for name in folder.names("batch="))
+    assert sizes == [1, 1, 1, 1_000_001]
+
+    keys = [hashlib.sha1(str(number).encode()).hexdigest() for number in (5, 999_999)]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.lookup(pairs(spark, *((key, None) for key in [*keys, "new"])))
+        assert sorted(row.value for row in found.collect()) == [5, 7, 999_999]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.nodeName().startswith("Scan parquet")
+    assert scan.metrics().apply("numOutputRows").value() < 50_000
+
+
+def test_a_snapshot_keeps_the_version_before_and_those_of_earlier_runs(spark, folder, caplog):
+    caplog.set_level("INFO", "shoptally")
     SnapshotTable(folder, PAIR).replace(pairs(spark, ("earlier run", 0)))
     table = SnapshotTable(folder, PAIR)
     for version in (1, 2, 3):
@@ -58,6 +79,7 @@ def test_a_snapshot_keeps_the_version_before_and_those_of_earlier_runs(spark, fo
     assert rows_of(table.read()) == [("a", 3)]
     assert rows_of(table.read(before=3)) == [("a", 2)]
     assert rows_of(table.read(before=2)) == [("earlier run", 0)]
+    assert caplog.messages == [f"superseded and safe to delete: {folder.path}/batch=000000000000"]
 
 
 def test_a_load_replaces_only_its_own_dates(spark, folder):
@@ -115,10 +137,20 @@ def test_compaction_keeps_whole_records_and_finds_nothing_the_second_time(spark,
     assert loads.compact(kept).count() == kept.count()
 
 
+def test_a_take_over_saves_positions_from_which_nothing_is_left(spark, archives, folder):
+    commits = archive.table(spark, archives["odd"], "offset_commits")
+    messages = archive.messages(spark, archives["odd"], *INPUT_TOPICS)
+    saved = AppendTable(folder / "commits", commits.schema)
+    first, second = (AppendTable(folder / name, offsets.GROUP_METRICS_SCHEMA) for name in ("first", "second"))
+    offsets.take_over(commits, messages, first, saved, "first")
+    assert saved.read().count() == offsets.unread_ranges(commits, messages).count()
+    offsets.take_over(commits.union(saved.read()), messages, second, saved, "second")
+    assert not first.read().isEmpty() and second.read().isEmpty()
+
+
 def test_intermediate_results_lie_in_the_shared_folder_until_their_block_ends(spark):
     with scratch_folder(spark, "test") as scratch:
-        shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-        assert scratch.path.startswith(shared)
+        assert scratch.path.startswith(spark.conf.get(SHARED_FOLDER_SETTING))
         assert materialize(spark.range(3), scratch).count() == 3
         assert scratch.exists()
     assert not scratch.exists()
