@@ -16,21 +16,21 @@ from shoptally.operators import history
 from shoptally.schemas import EVENT_TYPES
 from shoptally.sources import archive
 
-TRAINING_WEEKS = 4
-
 _DAY_HOURS = times.DAY // times.HOUR
 _WEEK_HOURS = times.WEEK // times.HOUR
 
 
-def forecast_week(events: DataFrame, start: datetime, training_weeks: int = TRAINING_WEEKS) -> DataFrame:
+def forecast_week(events: DataFrame, start: datetime) -> DataFrame:
     """`forecast` and `actual` for each known event type and each hour of the week from `start`.
 
-    `start` is a full hour. The forecast uses only the `training_weeks` before it.
+    `start` is a full hour. The forecast uses all earlier days on which anything arrived. A weekday
+    that was never seen is taken for an average day.
     """
-    period = history.arrived_between(start - timedelta(weeks=training_weeks), start + timedelta(weeks=1))
+    period = history.arrived_between(None, start + timedelta(weeks=1))
     hour = times.window_number("arrived_at", times.HOUR) - times.window_number(F.lit(start), times.HOUR)
+    past_day = F.when(hour < 0, F.floor(hour / _DAY_HOURS))
     records = events.where(period & F.col("event_type").isin(*EVENT_TYPES)).select(
-        "event_type", F.pmod(hour, F.lit(_WEEK_HOURS)).alias("slot"), (hour < 0).alias("is_past")
+        "event_type", F.pmod(hour, F.lit(_WEEK_HOURS)).alias("slot"), (hour < 0).alias("is_past"), past_day.alias("day")
     )
     every_slot = events.sparkSession.range(_WEEK_HOURS, numPartitions=1).select(
         F.explode(F.lit(list(EVENT_TYPES))).alias("event_type"), F.col("id").alias("slot")
@@ -39,19 +39,24 @@ def forecast_week(events: DataFrame, start: datetime, training_weeks: int = TRAI
     def past_total(*within: Column) -> Column:
         return F.sum("past").over(Window.partitionBy("event_type", *within))
 
+    def daily_mean(*within: Column) -> Column:
+        days = F.array_distinct(F.flatten(F.collect_list("days").over(Window.partitionBy(F.lit(0), *within))))
+        return F.try_divide(past_total(*within), F.size(days))
+
     slot = F.col("slot")
-    weekday_mean = past_total(F.floor(slot / _DAY_HOURS)) / training_weeks
+    weekday_mean = F.coalesce(daily_mean(F.floor(slot / _DAY_HOURS)), daily_mean(), F.lit(0.0))
     hour_share = past_total(slot % _DAY_HOURS) / F.greatest(past_total(), F.lit(1))
-    return (
-        records.unionByName(every_slot, allowMissingColumns=True)
-        .groupBy("event_type", "slot")
-        .agg(F.count_if("is_past").alias("past"), F.count_if(~F.col("is_past")).alias("actual"))
-        .select(
-            "event_type",
-            times.shifted(F.lit(start), slot * times.HOUR).alias("hour_start"),
-            (weekday_mean * hour_share).alias("forecast"),
-            "actual",
-        )
+    # From here on there is one row per known type and hour of the week.
+    slots = records.unionByName(every_slot, allowMissingColumns=True).groupBy("event_type", "slot")
+    return slots.agg(
+        F.count_if("is_past").alias("past"),
+        F.count_if(~F.col("is_past")).alias("actual"),
+        F.collect_set("day").alias("days"),
+    ).select(
+        "event_type",
+        times.shifted(F.lit(start), slot * times.HOUR).alias("hour_start"),
+        (weekday_mean * hour_share).alias("forecast"),
+        "actual",
     )
 
 

@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 
 from shoptally.learning.holdout import HOLDOUT_START, report_quality
 from shoptally.operators import history, ordered
-from shoptally.operators.joins import adaptive_join
+from shoptally.operators.joins import adaptive_join, small_join
 from shoptally.sinks.tables import SnapshotTable
 from shoptally.sources import archive
 from shoptally.storage import Folder, materialize, work_folder
 
 PLACES = 10
 TASTES = 12
+USERS_PER_ITEM = 100_000
 
 _INTERACTIONS_PER_BLOCK = 250_000
-_MOST_USERS_PER_ITEM = 100_000
 
 
 def suggestion_table(folder: Folder) -> SnapshotTable:
@@ -41,38 +41,37 @@ def interactions(activity: DataFrame, start: datetime | None, end: datetime | No
     )
 
 
-def learn_tastes(known: DataFrame, tastes: int = TASTES) -> tuple[DataFrame, DataFrame]:
+def learn_tastes(
+    known: DataFrame, tastes: int = TASTES, users_per_item: int = USERS_PER_ITEM
+) -> tuple[DataFrame, DataFrame]:
     """(user_id, products, taste, weight) and (product, users, taste, weight) from stored interactions.
 
-    The solver gathers all users of an item in one task, so a bestseller enters as several items
-    that share its users out. Ids are hashed to integers; a collision only blends two rows of weights.
+    The solver gathers all users of an item in one task, so a product enters as one item for every
+    `users_per_item` of its users. Weights are nearly linear in the users, so those of its items add up.
     """
-    products = known.groupBy("product").agg(F.count("*").alias("users"))
-    copies = F.ceil(F.col("users") / _MOST_USERS_PER_ITEM)
-    ratings = adaptive_join(known, products, ["product"]).select(
-        F.hash("user_id").alias("user"),
-        F.hash("product", F.pmod(F.xxhash64("user_id"), copies)).alias("item"),
-        F.lit(1.0).alias("rating"),
-    )
+    users = materialize(known.groupBy("user_id").agg(F.count("*").alias("products")))
+    users = materialize(ordered.scan(users, [], ["user_id"], user=ordered.count()))
+    products = materialize(known.groupBy("product").agg(F.count("*").alias("users")))
+    items = F.ceil(F.col("users") / users_per_item)
+    products = materialize(ordered.scan(products, [], ["product"], last_item=ordered.total(items)))
+
+    numbered = adaptive_join(adaptive_join(known, users, ["user_id"]), products, ["product"])
+    item = F.col("last_item") - F.pmod(F.xxhash64("user_id", "product"), items)
     solver = ALS(rank=tastes, maxIter=6, regParam=0.3, implicitPrefs=True, alpha=10, nonnegative=True, seed=1)
-    model = solver.setNumBlocks(2 + known.count() // _INTERACTIONS_PER_BLOCK).fit(ratings)
+    solver.setNumBlocks(2 + known.count() // _INTERACTIONS_PER_BLOCK)
+    model = solver.fit(numbered.select("user", item.alias("item"), F.lit(1.0).alias("rating")))
 
     # The last digits of a weight depend on the order in which tasks finished.
-    weights = F.posexplode(F.transform("features", lambda weight: F.round(weight, 4)))
-    user_tastes = (
-        known.groupBy("user_id")
-        .agg(F.count("*").alias("products"))
-        .join(model.userFactors, F.hash("user_id") == F.col("id"))
-        .select("user_id", "products", weights.alias("taste", "weight"))
-    )
+    weights = F.posexplode(F.transform("features", lambda weight: F.round(weight, 4))).alias("taste", "weight")
+    user_tastes = users.join(model.userFactors, F.col("user") == F.col("id")).select("user_id", "products", weights)
     product_tastes = (
-        products.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-        .join(model.itemFactors, F.hash("product", "copy") == F.col("id"))
-        .select("product", "users", weights.alias("taste", "weight"))
+        products.withColumn("id", F.explode(F.sequence(F.col("last_item") - items + 1, "last_item")))
+        .join(model.itemFactors, "id")
+        .select("product", "users", weights)
         .groupBy("product", "users", "taste")
         .agg(F.sum("weight").alias("weight"))
     )
-    return user_tastes, materialize(product_tastes)
+    return materialize(user_tastes), materialize(product_tastes)
 
 
 def suggest(
@@ -83,11 +82,11 @@ def suggest(
         product_tastes, ["taste"], ["weight", "users", "product"], descending=True, rank=ordered.count()
     ).withColumnRenamed("weight", "product_weight")
     # Everyone reads the first ranking, so that a user without any taste also has candidates.
-    candidates = (
-        user_tastes.where("weight > 0 OR taste = 0")
-        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("products") + places)))
-        .join(materialize(ranking), ["taste", "rank"])
-        .select("user_id", "product", "users", (F.col("weight") * F.col("product_weight")).alias("score"))
+    wanted = user_tastes.where("weight > 0 OR taste = 0").withColumn(
+        "rank", F.explode(F.sequence(F.lit(1), F.col("products") + places))
+    )
+    candidates = small_join(wanted, materialize(ranking), ["taste", "rank"], ["user_id"]).select(
+        "user_id", "product", "users", (F.col("weight") * F.col("product_weight")).alias("score")
     )
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), F.desc("users"), F.desc("product"))
     return (

@@ -13,6 +13,7 @@ from shoptally.learning.holdout import HOLDOUT_START
 from shoptally.schemas import INPUT_TOPICS
 from shoptally.sources import archive
 from shoptally.sources.replay import replay_topics
+from shoptally.storage import materialize
 from tests.archives import HISTORY_START, clock_text, odd_tables, topic, write_archive
 from tests.compare import assert_same_rows, database, frame, rows_of
 
@@ -80,7 +81,8 @@ def test_propensity_counts_and_outcomes(spark, archives):
     assert_same_rows(propensity.purchase_propensity(spark, archives["odd"]).drop("score"), expected)
 
 
-def test_suggestions_beat_the_bestsellers(spark, archives):
+@pytest.mark.parametrize("users_per_item", [None, 50])
+def test_suggestions_beat_the_bestsellers(spark, archives, users_per_item):
     data_dir = archives["large"]
     known, later = products_by_user(data_dir, "<"), products_by_user(data_dir, ">=")
     popularity = pd.Series([product for products in known.values() for product in products]).value_counts()
@@ -89,7 +91,12 @@ def test_suggestions_beat_the_bestsellers(spark, archives):
     popular = {user: [name for name in bestsellers if name not in known[user]][:10] for user in judged}
     baseline = sum(not later[user].isdisjoint(popular[user]) for user in judged)
 
-    result = recommendations.product_recommendations(spark, data_dir)
+    if users_per_item:
+        assert popularity.max() > 2 * users_per_item
+        past = materialize(recommendations.interactions(archive.activity(spark, data_dir), None, HOLDOUT_START))
+        result = recommendations.suggest(past, *recommendations.learn_tastes(past, users_per_item=users_per_item))
+    else:
+        result = recommendations.product_recommendations(spark, data_dir)
     suggested = table_of(result).groupby("user_id")["product"].agg(set)
     hits = sum(bool(suggested[user] & later[user]) for user in judged)
     assert hits >= 1.2 * baseline
@@ -124,6 +131,17 @@ def test_forecast_halves_the_error_of_a_constant(spark, archives):
         assert ((hours.forecast - hours.actual) ** 2).mean() <= 0.5 * ((constant - hours.actual) ** 2).mean()
 
 
+@pytest.mark.parametrize(("days", "expected"), [(3, 1.0), (14, 1.0), (17, 1.0), (42, 2.0)])
+def test_the_forecast_averages_over_all_the_days_there_are(spark, tmp_path, days, expected):
+    hours = [hour for hour in range(1, 24 * days + 1) for _ in range(1 if hour <= 24 * 28 else 4)]
+    logins = [
+        {"record_id": number, "event_type": "login", "arrived_at": HOLDOUT_START - timedelta(hours=hour)}
+        for number, hour in enumerate(hours)
+    ]
+    week = forecast.event_volume_forecast(spark, write_archive(tmp_path, events_history=logins))
+    assert_same_rows(week.where("event_type = 'login'").select("forecast"), [(expected,)] * 168)
+
+
 @pytest.mark.parametrize(
     ("job", "outcome"),
     [
@@ -205,6 +223,7 @@ def test_intent_learns_from_each_closed_visit_once(spark, tmp_path, folder):
     with replay_topics(spark, data_dir, *INPUT_TOPICS, pauses=pauses) as source:
         for _ in range(len(pauses) + 1):
             scores, model = intent.run_intent(source, folder, *archive.histories(spark, data_dir))
+        intent.run_intent(source, folder, events=None, activity=None)
 
     assert_same_rows(model.read().select("seen", "bought"), [(2, 1), (1, 0)])
     after_adding = dict(rows_of(scores.read().where("purchases = 0").select("user_id", "purchase_chance")))
