@@ -18,7 +18,17 @@ from shoptally.sinks.topics import folder_topic
 from shoptally.sources import archive
 from shoptally.sources.replay import DirectReplay, replay_rows, replay_topics
 from shoptally.sources.wall_clock import WallClock
-from shoptally.streaming import dashboards, lateness, retries, running_job, serving, visits, windowed_job
+from shoptally.streaming import (
+    dashboards,
+    landing,
+    lateness,
+    retries,
+    running_job,
+    serving,
+    spending,
+    visits,
+    windowed_job,
+)
 from shoptally.streaming.batches import carried_table, each_batch
 from shoptally.streaming.keyed_reduce import KeyedReduce
 from tests.archives import SALE_START, clock_text, topic, write_archive
@@ -39,10 +49,11 @@ class FailsOnce:
         self.write, self.calls = write, 0
 
     def append(self, *batch):
-        self.write(*batch)
+        counts = self.write(*batch)
         self.calls += 1
         if self.calls == 2:
             raise OSError("connection lost")
+        return counts
 
 
 def after(seconds):
@@ -116,6 +127,40 @@ def test_a_serving_table_survives_a_failure_after_an_upsert(spark, archives, fol
     assert_matches_sql(table.read(), expected_sql(serving.current_metrics_upsert), archives["odd"])
 
 
+def test_landing_stores_no_message_twice_after_a_failure(spark, archives, folder, monkeypatch):
+    flaky = FailsOnce(AppendTable.append)
+    monkeypatch.setattr(AppendTable, "append", lambda *arguments: flaky.append(*arguments))
+    with replay_topics(spark, archives["odd"], *INPUT_TOPICS, min_steps=3) as source:
+        with pytest.raises(StreamingQueryException, match="connection lost"):
+            landing.run_landing(source, folder)
+        zone = landing.run_landing(source, folder)
+    assert_matches_sql(zone.outcomes(), expected_sql(landing.land_topics_with_quarantine), archives["odd"])
+
+
+def test_every_batch_records_what_the_sink_stored_also_when_it_is_retried(spark, archives, folder):
+    results = folder_topic(folder / "results")
+    figures = AppendTable(folder / "figures", running_job.FIGURES_SCHEMA)
+    choosy = FailsOnce(lambda rows, *rest: results.append(rows.where("msg_value NOT LIKE '%page_view%'"), *rest))
+    with replay_topics(spark, archives["odd"], *INPUT_TOPICS, min_steps=3) as source:
+        with pytest.raises(StreamingQueryException, match="connection lost"):
+            running_job.run_running_job(source, folder, results=choosy, figures=figures)
+        running_job.run_running_job(source, folder, results=choosy, figures=figures)
+
+    stored = spark.read.parquet(results.folder.path).groupBy("batch").count()
+    assert stored.count() == 3
+    assert_same_rows(figures.read().groupBy("batch_id").sum("results_delivered"), rows_of(stored))
+
+
+def test_only_the_totals_that_a_batch_changes_are_emitted(spark, tmp_path, folder):
+    bought = [(0, "ann"), (1, "bob"), (100, "ann"), (9000, "ann")]
+    messages = topic(*((second, activity("purchase", user_id=user)) for second, user in bought))
+    data_dir = write_archive(tmp_path, activity_topic=messages)
+    with replay_topics(spark, data_dir, ACTIVITY_TOPIC, pauses=[after(50), after(5000)]) as source:
+        for _ in range(3):
+            changes, _ = spending.run_expiring_spend(source, folder)
+    assert_same_rows(changes.read().select("user_id", "purchases"), [("ann", 1), ("bob", 1), ("ann", 2), ("ann", 1)])
+
+
 def test_a_window_is_sent_once_when_it_closes_and_stays_open_over_a_stop(spark, tmp_path, folder):
     logins = topic((0, event("login")), (10, event("login")), (19.999, event("login")))
     actions = topic((9.999, activity("purchase")), (12, activity("click")), (16, activity("purchase")))
