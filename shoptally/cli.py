@@ -11,10 +11,11 @@ from shoptally.live import HISTORY_JOBS, PUBLISHING_JOBS, STORING_JOBS, TABLELES
 from shoptally.plans.publishing import TOPIC_PARTITIONS, publish
 from shoptally.schemas import INPUT_TOPICS, RESULTS_TOPIC
 from shoptally.session import session_builder
-from shoptally.sinks.topics import KafkaTopic
+from shoptally.sinks.topics import KafkaTopic, folder_topic
 from shoptally.sources import archive
 from shoptally.sources.kafka import BATCH_MESSAGES, DISORDER_SECONDS, KafkaSource
 from shoptally.storage import Folder, work_folder
+from shoptally.streaming.catch_up import CatchUpSettings, catch_up
 from shoptally.streaming.round_trip import compare_delivery
 
 
@@ -37,16 +38,26 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
     run.set_defaults(command=_run)
 
-    broker = argparse.ArgumentParser(add_help=False)
-    broker.add_argument("--brokers", required=True, help="bootstrap servers")
-    broker.add_argument(
+    connector = argparse.ArgumentParser(add_help=False)
+    connector.add_argument(
         "--option",
         type=_name_and_value,
         action="append",
         default=[],
         metavar="NAME=VALUE",
-        help="an option of Spark's Kafka connector, such as kafka.security.protocol=SSL; may be repeated",
+        help="an option of Spark's connector, such as kafka.security.protocol=SSL; may be repeated",
     )
+    broker = argparse.ArgumentParser(add_help=False, parents=[connector])
+    broker.add_argument("--brokers", required=True, help="bootstrap servers")
+
+    backlog = commands.add_parser("catch-up", parents=[connector], help="work off archived topics in bounded batches")
+    backlog.add_argument("--data", required=True, help="the archive's folder")
+    backlog.add_argument("--folder", required=True, help="a new folder for the totals, their updates and the log")
+    backlog.add_argument("--job-name", default=CatchUpSettings.job_name)
+    backlog.add_argument("--group-prefix", default=CatchUpSettings.group_prefix)
+    backlog.add_argument("--parallelism", type=int, help="tasks that parse a batch")
+    backlog.add_argument("--batch-bound", type=int, help="most messages per partition and batch")
+    backlog.set_defaults(command=_catch_up)
 
     live = commands.add_parser("live", parents=[broker], help="run one streaming job against Kafka")
     live.add_argument("job", choices=[*PUBLISHING_JOBS, *STORING_JOBS, *HISTORY_JOBS])
@@ -118,6 +129,15 @@ def _live(options: argparse.Namespace) -> None:
         STORING_JOBS[options.job](source, folder)
 
 
+def _catch_up(options: argparse.Namespace) -> None:
+    spark = _session(options.job_name)
+    folder, backlog = Folder(spark, options.folder), archive.messages(spark, options.data, *INPUT_TOPICS)
+    settings = CatchUpSettings(
+        options.job_name, options.group_prefix, options.parallelism, options.batch_bound, dict(options.option)
+    )
+    catch_up(backlog, folder, folder_topic(folder / RESULTS_TOPIC), settings)
+
+
 def _publish(options: argparse.Namespace) -> None:
     spark = _session("publish")
     records = archive.histories(spark, options.data)

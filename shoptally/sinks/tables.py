@@ -44,6 +44,9 @@ class _Table:
         """Has no batch been stored yet?"""
         return not self._labels()
 
+    def batch_count(self) -> int:
+        return len(self._labels())
+
     def _labels(self) -> list[str]:
         return [name.removeprefix("batch=") for name in self.folder.names("batch=")]
 
@@ -106,11 +109,12 @@ class AppendTable(_Table):
         if not self.holds(label):
             return counted_write(rows, counted, lambda observed: self._publish(observed, str(label)))
         discard(rows)
-        stored = self._read([self._batch(str(label))])
-        return list(stored.agg(*map(F.count_if, counted)).first()) if counted else []
+        return list(self.read(label).agg(*map(F.count_if, counted)).first()) if counted else []
 
-    def read(self) -> DataFrame:
-        return self._read([self.folder] if self.folder.exists() else [])
+    def read(self, label: int | str | None = None) -> DataFrame:
+        """All rows, or those of one batch."""
+        folder = self.folder if label is None else self._batch(str(label))
+        return self._read([folder] if folder.exists() else [])
 
     def stream(self) -> DataFrame:
         """The rows stored so far, then those of each new batch."""
@@ -121,7 +125,7 @@ class AppendTable(_Table):
 class SnapshotTable(_Table):
     """Is replaced as a whole. The version before stays, for readers and for a retried batch."""
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def replace(self, rows: DataFrame, version: int | None = None, keep_previous: bool = True) -> None:
         labels = self._labels()
         if version is None:
             version = int(labels[-1]) + 1 if labels else 0
@@ -129,7 +133,7 @@ class SnapshotTable(_Table):
         if label in labels:
             return
         self._written[label] = self._publish(rows, label)
-        self._keep_only(*labels[-1:], label)
+        self._keep_only(label, *(labels[-1:] if keep_previous else []))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest version, or the latest one below `before`."""

@@ -41,10 +41,14 @@ def folder_topic(folder: Folder) -> AppendTable:
 
 
 class KeyedFolderTopic(AppendTable):
-    """A topic of keyed records kept as a table. Like a broker, it gives each its partition's next offset."""
+    """A topic of keyed records kept as a table. Like a broker, it gives each its partition's next offset.
 
-    def __init__(self, folder: Folder):
+    It does not store the records for which `refusal` gives a reason.
+    """
+
+    def __init__(self, folder: Folder, refusal: Column | None = None):
         super().__init__(folder, f"topic STRING, record_id BIGINT, {MESSAGE_SCHEMA}")
+        self.refusal = F.lit(None) if refusal is None else refusal
 
     def append(self, rows: DataFrame, label: int | str, *counted: Column) -> list[int]:
         """Unlike a stream's batch, other records may come under a known label, so that is refused."""
@@ -53,7 +57,8 @@ class KeyedFolderTopic(AppendTable):
         ends = {} if self.is_empty() else dict(self.read().groupBy("partition_id").max("msg_offset").collect())
         last_offsets = F.create_map(*(F.lit(number) for end in ends.items() for number in end))
         last_offset = F.coalesce(last_offsets.cast("map<long, long>")[F.col("partition_id")], F.lit(-1))
-        numbered = ordered.scan(rows, ["partition_id"], RECORD_ORDER, number=ordered.count())
+        accepted = rows.where(self.refusal.isNull())
+        numbered = ordered.scan(accepted, ["partition_id"], RECORD_ORDER, number=ordered.count())
         return super().append(numbered.withColumn("msg_offset", last_offset + F.col("number")), label, *counted)
 
 

@@ -43,7 +43,7 @@ class KafkaSource(StreamSource):
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": topic,
             "startingOffsets": "earliest",
-            "groupIdPrefix": f"{self.group_prefix}-{topic}-consumer",
+            "groupIdPrefix": consumer_group(self.group_prefix, topic),
             "maxOffsetsPerTrigger": str(self.batch_messages),
             **self.options,
         }
@@ -75,6 +75,10 @@ class KafkaSource(StreamSource):
         return run_together(self.spark, [writer.trigger(**trigger) for writer in writers], {})
 
 
+def consumer_group(prefix: str, topic: str) -> str:
+    return f"{prefix}-{topic}-consumer"
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The connector's rows in the layout of an archived topic, decoded as UTF-8.
 

@@ -6,7 +6,7 @@ many files. The last step ends with a heartbeat from the far future, which close
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import reduce
@@ -87,7 +87,7 @@ class DirectReplay(Replay):
 
 
 class SteppedReplay(Replay):
-    """`rows` in about `steps` micro-batches along column `by`.
+    """`rows` in micro-batches along column `by`, of which a new one begins at each of the `cuts`.
 
     While the job runs, one step at a time is moved into the folder that it watches. The stream also
     seems to end at each of the `pauses`, and the next `run` takes it up from there.
@@ -98,15 +98,12 @@ class SteppedReplay(Replay):
         rows: DataFrame,
         row_count: int,
         folder: OwnFolder,
-        steps: int,
+        cuts: Iterable[int],
         by: str = "arrived_at",
         pauses: Sequence[datetime] = (),
+        options: Mapping[str, str] | None = None,
     ):
-        is_time = isinstance(rows.schema[by].dataType, TimestampType)
-        placed = rows.withColumn("_place", F.unix_micros(by) if is_time else F.col(by))
-        shares = [step / steps for step in range(1, steps)]
-        even_cuts = placed.approxQuantile("_place", shares, 0.1 / steps) if shares else []
-        self._cuts = sorted({*map(int, even_cuts), *map(epoch_micros, pauses)})
+        self._cuts = sorted({*cuts, *map(epoch_micros, pauses)})
         self._steps_before_pause = {self._cuts.index(epoch_micros(pause)) + 1 for pause in pauses}
 
         super().__init__(folder, row_count / (len(self._cuts) + 1))
@@ -114,8 +111,8 @@ class SteppedReplay(Replay):
         self._inbox = (folder / "inbox").create()
         self._released = 0
         # Topics and heartbeats are views of one stream, so that a query sees a step whole or not at all.
-        reader = self.spark.readStream.schema(self._stage(placed)).option("recursiveFileLookup", "true")
-        self._stream = reader.parquet(self._inbox.path)
+        reader = self.spark.readStream.schema(self._stage(_placed(rows, by))).options(**options or {})
+        self._stream = reader.parquet(self._inbox.path, recursiveFileLookup=True)
 
     def read(self, *topics: str) -> DataFrame:
         """The stream of `topics`, or of all rows if none is named."""
@@ -159,11 +156,14 @@ class SteppedReplay(Replay):
 
 
 @contextmanager
-def replay_rows(rows: DataFrame, min_steps: int = _FEWEST_ORDERED_STEPS, **options) -> Iterator[SteppedReplay]:
+def replay_rows(
+    rows: DataFrame, min_steps: int = _FEWEST_ORDERED_STEPS, pauses: Sequence[datetime] = ()
+) -> Iterator[SteppedReplay]:
     """Any `rows` as a stream. The staged copy is removed at the end of the block."""
     spark, row_count = rows.sparkSession, rows.count()
     with scratch_folder(spark, "replay") as folder:
-        yield SteppedReplay(rows, row_count, folder, _steps(spark, row_count, min_steps), **options)
+        cuts = _even_cuts(rows, "arrived_at", _steps(spark, row_count, min_steps))
+        yield SteppedReplay(rows, row_count, folder, cuts, pauses=pauses)
 
 
 @contextmanager
@@ -196,7 +196,18 @@ def replay_topics(
         rows = archive.messages(spark, data_dir, *topics)
         if needs_payload is not None:
             rows = rows.withColumns({name: F.when(needs_payload, F.col(name)) for name in ("msg_key", "msg_value")})
-        yield SteppedReplay(rows, row_count, folder, steps, by or "arrived_at", pauses)
+        by = by or "arrived_at"
+        yield SteppedReplay(rows, row_count, folder, _even_cuts(rows, by, steps), by, pauses)
+
+
+def _placed(rows: DataFrame, by: str) -> DataFrame:
+    is_time = isinstance(rows.schema[by].dataType, TimestampType)
+    return rows.withColumn("_place", F.unix_micros(by) if is_time else F.col(by))
+
+
+def _even_cuts(rows: DataFrame, by: str, steps: int) -> list[int]:
+    shares = [step / steps for step in range(1, steps)]
+    return list(map(int, _placed(rows, by).approxQuantile("_place", shares, 0.1 / steps))) if shares else []
 
 
 def _steps(spark: SparkSession, row_count: int, at_least: int) -> int:
