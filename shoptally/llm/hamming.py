@@ -22,8 +22,8 @@ class MultiIndex:
         self._words = _words(codes)
         buckets = (codes + (np.arange(self._substrings) << self._bits)).ravel()
         self._rows = np.argsort(buckets) // self._substrings
-        self._sizes = np.bincount(buckets, minlength=self._substrings << self._bits)
-        self._starts = prefix_sums(self._sizes)
+        self._sizes = np.bincount(buckets, minlength=self._substrings << self._bits).astype(np.int32)
+        self._starts = prefix_sums(self._sizes, np.int32)
         self._occupied = self._sizes > 0
 
     def within(self, codes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -42,8 +42,9 @@ class MultiIndex:
             distances = np.zeros(len(rows), np.uint16)
             for theirs, ours in zip(words, self._words, strict=True):
                 distances += np.bitwise_count(theirs[asked] ^ ours[rows])
-            near = distances <= radius
-            pairs.append(np.unique(asked[near] * row_count + rows[near]))
+            near = np.flatnonzero(distances <= radius)
+            found = np.sort(asked[near] * row_count + rows[near])
+            pairs.append(found[np.diff(found, prepend=-1) > 0])
         return np.divmod(np.concatenate(pairs), max(row_count, 1))
 
 

@@ -87,7 +87,8 @@ def build_index(
     expose_package(vectors.sparkSession)
     usable = _usable(vectors)
     count, dimension = usable.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-    sample = usable.orderBy(F.xxhash64("vec_id", "embedding", F.lit(seed))).limit(sample_rows).toArrow()
+    draw = F.shiftrightunsigned(F.xxhash64("vec_id", "embedding", F.lit(seed)), 1) / 2.0**63
+    sample = usable.where(draw * count <= 2 * sample_rows).orderBy(draw).limit(sample_rows).toArrow()
     book = _learn_codes(_matrix(sample["embedding"], dimension), bits, recall, seed)
 
     @F.arrow_udf("binary")
@@ -182,9 +183,10 @@ def _measured_slack(book: CodeBook, sample: np.ndarray, recall: float) -> float:
 
 
 class _Shard:
-    """The rows of one shard, with a hash table for each substring of their codes."""
+    """The rows of one shard in order of their ids, with a hash table for each substring of their codes."""
 
     def __init__(self, rows: pa.Table, dimension: int):
+        rows = rows.sort_by("vec_id")
         self.ids = rows["vec_id"].to_numpy()
         self.vectors = _matrix(rows["embedding"], dimension)
         self._norms = np.linalg.norm(self.vectors, axis=1)
@@ -196,9 +198,9 @@ class _Shard:
         rows = self._tables.within(code[None], radius)[1]
         rows = rows[self.ids[rows] != query_id]
         # Summing row by row gives equal vectors equal scores, which a matrix product does not.
-        scores = (self.vectors[rows] * query).sum(axis=1) / (self._norms[rows] * np.linalg.norm(query))
+        scores = np.einsum("ij,j->i", self.vectors[rows], query) / (self._norms[rows] * np.linalg.norm(query))
         items = {}
-        for at in np.lexsort((self.ids[rows], -scores)):
+        for at in np.argsort(-scores, kind="stable"):
             items.setdefault(self.ids[rows[at]], (rows[at], scores[at]))
             if len(items) == k:
                 break
