@@ -31,7 +31,7 @@ _RUNNING_TAGS = (_INLINE_TAG, "blockquote", "h1", "h2", "h3", "h4", "p", "pre")
 _LAYOUT_TAGS = ("article", "body", "div", "figure", "li", "main", "ol", "section", "table", "td", "tr", "ul")
 _NAMED_TAGS = frozenset(_RUNNING_TAGS + _LAYOUT_TAGS)
 
-_LEAST_WEIGHT, _MOST_WEIGHT = 0.001, 8.0
+_LEAST_WEIGHT = 1e-6
 # A kind's assumed weight counts like this many labelled tokens of it.
 _PRIOR_TOKENS = 20
 # A marked area with less of the page's running text is taken for a teaser.
@@ -155,17 +155,22 @@ def _assumed_weight(zone: str, token: str) -> float:
 
 
 def _log_odds(seen: Counter) -> dict[Kind, float]:
-    """Naive Bayes weights, held above zero for words and below for tags."""
-    totals, weights = Counter(), {}
+    """Naive Bayes weights, held above zero for words and below for tags, in units of a word of running text."""
+    totals = Counter()
     for (zone, _, is_content), count in seen.items():
         totals[zone == "open", is_content] += count
-    for zone in _ZONES:
+
+    def odds(zone: str, token: str) -> float:
         inside, outside = (1 + totals[zone == "open", is_content] for is_content in (True, False))
-        background = 1 / (inside + outside)
-        for token in (WORD, LINK_WORD, _LINK_TAG, _OTHER_TAG, *_NAMED_TAGS):
-            hits, misses = seen[zone, token, True], seen[zone, token, False]
-            odds = math.log((hits / inside + background) / (misses / outside + background))
-            sign, trust = 1 if token in (WORD, LINK_WORD) else -1, (hits + misses) / (hits + misses + _PRIOR_TOKENS)
-            size = trust * max(0.0, sign * odds) + (1 - trust) * sign * _assumed_weight(zone, token)
-            weights[zone, token] = sign * min(max(size, _LEAST_WEIGHT), _MOST_WEIGHT)
-    return weights
+        unseen = 1 / (inside + outside)
+        return math.log((seen[zone, token, True] / inside + unseen) / (seen[zone, token, False] / outside + unseen))
+
+    def weight(zone: str, token: str) -> float:
+        sign = 1 if token in (WORD, LINK_WORD) else -1
+        learned = max(0.0, sign * odds(zone, token)) / max(1.0, odds("open", WORD))
+        count = seen[zone, token, True] + seen[zone, token, False]
+        size = (count * learned + _PRIOR_TOKENS * abs(_assumed_weight(zone, token))) / (count + _PRIOR_TOKENS)
+        return sign * max(size, _LEAST_WEIGHT)
+
+    tokens = (WORD, LINK_WORD, _LINK_TAG, _OTHER_TAG, *_NAMED_TAGS)
+    return {(zone, token): weight(zone, token) for zone in _ZONES for token in tokens}

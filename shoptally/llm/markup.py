@@ -42,6 +42,7 @@ class Element:
     is_content: bool = False
     is_article: bool = False
     article: "Element | None" = None
+    letters: int = 0
 
 
 @dataclass(slots=True)
@@ -107,6 +108,7 @@ class _Outline:
 
     def add_text(self, text: str) -> None:
         self._pieces[-1].parts.append(text)
+        self._top.letters += len(text.strip())
         if self._open_names["a"]:
             self._pieces[-1].link_words += len(text.split())
 
@@ -132,11 +134,13 @@ class _Outline:
 
     def finish(self) -> list[Piece]:
         """Hand each element's marks down. What wraps the main area is no furniture, whatever it is called."""
-        wrappers, titled = set(), set()
+        wrappers, titled, letters = set(), set(), sum(element.letters for element in self._elements)
         for element in reversed(self._elements):
+            element.parent.letters += element.letters
             if element.name == "h1" or element in titled:
                 titled.add(element.parent)
-            if element in wrappers or element.name == "main" or (element.is_article and element in titled):
+            is_bulk = element.name in ("div", "form") and 2 * element.letters > letters
+            if element in wrappers or element.name == "main" or (element in titled and (element.is_article or is_bulk)):
                 element.is_furniture = False
                 wrappers.add(element.parent)
         for element in self._elements:

@@ -72,6 +72,7 @@ def test_held_out_pages_give_their_article(weights, layout):
         ('<script>"</p><p>no"</script><style>p{}</style><!-- <p>no --><p title="a>b">yes 1 < 2', "yes 1 < 2"),
         ('<form class="sidebar-layout"><main><p>kept</p><p hidden>no</p></main><p>no</form>', "kept"),
         ("<article><ul><li>a<li><a href=/b/>b</a></ul><table><tr><td>c<td>d</table></article>", "a b c d"),
+        ('<div class="content-sidebar"><h1>a</h1><p>all of it</p><div class="sidebar">no</div>', "a all of it"),
         ("<nav>only a menu</nav><footer>and this", ""),
         ("plain text", "plain text"),
         ("<p>cut off <a href='x", "cut off"),
