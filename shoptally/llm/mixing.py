@@ -31,7 +31,8 @@ def cycled_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give each `source`, in order of code points and null last, the next `weight` of a repeating cycle."""
     sources = materialize(sizes.select("source", F.isnull("source").alias("is_null")).distinct())
     numbered = ordered.scan(sources, [], ["is_null", "source"], number=ordered.count())
-    return numbered.select("source", F.lit(list(cycle))[((F.col("number") - 1) % len(cycle)).cast("int")].alias("weight"))
+    place = ((F.col("number") - 1) % len(cycle)).cast("int")
+    return numbered.select("source", F.lit(list(cycle))[place].alias("weight"))
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, budget: float, most_copies: int) -> DataFrame:

@@ -7,12 +7,14 @@ no bucket is expanded into pairs:
 1. Texts with the same words become one node.
 2. Each node is aligned with one leader, the most central node of its buckets. That settles a crowd of
    near copies at the cost of one alignment each.
-3. Buckets whose nodes still follow different leaders are cut into tiles of bounded size. In a tile, an
+3. In very large buckets, nodes with too many shingles of their own to resemble anyone are set aside.
+   That settles a crowd that shares a template and nothing more.
+4. Buckets whose nodes still follow different leaders are cut into tiles of bounded size. In a tile, an
    exact bound from a few bits per shingle clears most nodes without their texts.
-4. The remaining nodes of a tile are aligned, nearest first, unless they are connected already.
+5. The remaining nodes of a tile are aligned, nearest first, unless they are connected already.
 
-Step 3 compares the bits of a bucket's unsettled nodes with those of all its others, so its work does
-grow with the square of a crowd that collides without being similar.
+Step 4 compares the bits of a bucket's unsettled nodes with those of all its others, so its work does
+grow with the square of a crowd that lies just below the threshold.
 """
 
 import itertools
@@ -36,6 +38,11 @@ from shoptally.storage import Folder, materialize, scratch_folder
 _SKETCH = "struct<digest: binary, size: long, keys: array<long>, parity: binary>"
 # A node loads a tile like this many shingles on top of its own, which bounds the nodes in a tile too.
 _NODE_LOAD = 1_000
+# Beyond this many chunks, counting a node's shingles costs less than sending it to all its tiles.
+_CROWD_CHUNKS = 12
+# Where the texts are at hand, this many parity bits per shingle leave hardly a pair that is not similar.
+_FINE_RESOLUTION = 32
+_FOLLOWERS_PER_SALT = 1_000
 _ROWS_AT_ONCE = 1_000
 
 
@@ -68,7 +75,7 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness(), tile_loa
 
         followers = _follow_leaders(colliding, texts, likeness, tile_load // _NODE_LOAD, scratch)
         labelled = colliding.join(followers, "node", "left").withColumn("label", F.coalesce("leader", "node"))
-        suspects = _suspects(_tiles(materialize(labelled, scratch), tile_load), likeness)
+        suspects = _suspects(_tiles(materialize(labelled, scratch), texts, likeness, tile_load, scratch), likeness)
         links = _align_in_tiles(adaptive_join(suspects, texts, ["node"]), likeness)
         return materialize(_name_classes(rows, nodes, _components(followers, links, scratch)))
 
@@ -125,7 +132,8 @@ def _colliding(nodes: DataFrame) -> DataFrame:
 
 def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = broadcast_if_few(nodes.select("node", "first.doc_id", "first.text_hash"))
-    return join_documents(docs, wanted, "inner").select(wanted["node"], whole_text(docs["text"]).alias("text")).dropDuplicates(["node"])
+    texts = join_documents(docs, wanted, "inner").select(wanted["node"], whole_text(docs["text"]).alias("text"))
+    return texts.dropDuplicates(["node"])
 
 
 def _follow_leaders(nodes: DataFrame, texts: DataFrame, likeness: Likeness, few: int, scratch: Folder) -> DataFrame:
@@ -134,19 +142,14 @@ def _follow_leaders(nodes: DataFrame, texts: DataFrame, likeness: Likeness, few:
     Rejected nodes choose again among themselves for as long as that pays, since they may be a crowd too.
     """
 
-    def verify(pairs: list[str], cuts: list[int]) -> Iterator[bool]:
-        sides = likeness.sequences([side for pair, at in zip(pairs, cuts, strict=True) for side in (pair[:at], pair[at:])])
-        for own, leaders in zip(sides[::2], sides[1::2], strict=True):
-            yield order_minhash.are_similar(own, leaders, likeness.similarity)
+    def verify(own: list[str], leaders: list[str]) -> Iterator[bool]:
+        for pair in zip(likeness.sequences(own), likeness.sequences(leaders), strict=True):
+            yield order_minhash.are_similar(*pair, likeness.similarity)
 
-    is_similar = map_texts(verify, "boolean", F.concat("text", "leader_text"), F.length("text"))
+    is_similar = map_texts(verify, "boolean", F.col("text"), F.col("leader_text"))
     followers, waiting = None, nodes
     while True:
-        members = _in_buckets(waiting, "node", F.struct("centrality", "node").alias("rank"))
-        leaders = members.groupBy("bucket").agg(F.max("rank").alias("best"))
-        choices = adaptive_join(members, leaders, ["bucket"]).groupBy("node").agg(F.max("best")["node"].alias("leader"))
-        own_texts = choices.where("node != leader").join(texts, "node")
-        pairs = adaptive_join(own_texts, texts.toDF("leader", "leader_text"), ["leader"])
+        pairs = _with_both_texts(materialize(_choose_leaders(waiting), scratch), texts)
         tried = materialize(pairs.select("node", "leader", is_similar.alias("similar")), scratch)
 
         accepted = tried.where("similar").drop("similar")
@@ -157,20 +160,68 @@ def _follow_leaders(nodes: DataFrame, texts: DataFrame, likeness: Likeness, few:
         waiting = nodes.join(tried.where("NOT similar"), "node", "left_semi")
 
 
-def _tiles(nodes: DataFrame, tile_load: int) -> DataFrame:
-    """Repeat the nodes so that any two with a common bucket and different labels meet in some `tile`.
+def _choose_leaders(nodes: DataFrame) -> DataFrame:
+    """A leader has fewer followers than its centrality, so a `salt` from that divides them into small groups."""
+    members = _in_buckets(nodes, "node", F.struct("centrality", "node").alias("rank"))
+    leaders = members.groupBy("bucket").agg(F.max("rank").alias("best"))
+    choices = adaptive_join(members, leaders, ["bucket"]).groupBy("node").agg(F.max("best").alias("best"))
+    salt = F.pmod(F.xxhash64("node"), F.ceil(F.col("best.centrality") / _FOLLOWERS_PER_SALT))
+    return choices.select("node", F.col("best.node").alias("leader"), salt.alias("salt")).where("node != leader")
 
-    A bucket's heaviest label is its core, and the others are strays. Both are hashed into chunks, and a
-    tile is a chunk of strays with one other chunk. The core never meets itself.
-    """
+
+def _with_both_texts(choices: DataFrame, texts: DataFrame) -> DataFrame:
+    groups = choices.select("leader", "salt").distinct().join(texts.toDF("leader", "leader_text"), "leader")
+    return choices.join(texts, "node").join(groups, ["leader", "salt"])
+
+
+def _tiles(nodes: DataFrame, texts: DataFrame, likeness: Likeness, tile_load: int, scratch: Folder) -> DataFrame:
+    """Repeat the nodes so that any two with a common bucket and different labels meet in some `tile`."""
     members = _in_buckets(nodes, "node", "label", "size", "keys", "parity")
-    labels = members.groupBy("bucket", "label").agg(F.sum(F.col("size") + _NODE_LOAD).alias("load"))
-    mixed = labels.groupBy("bucket").agg(
+    mixed = materialize(_mixed_buckets(members, tile_load), scratch)
+    crowded = mixed.where(F.col("core_chunks") + F.col("stray_chunks") > _CROWD_CHUNKS)
+    if not crowded.isEmpty():
+        members = _without_loners(members, crowded, texts, likeness, scratch)
+        mixed = _mixed_buckets(members, tile_load)
+    return _deal(members, mixed)
+
+
+def _mixed_buckets(members: DataFrame, tile_load: int) -> DataFrame:
+    """The buckets with several labels. The heaviest is the `core`, and nodes of the others are strays."""
+    load = F.sum(F.col("size") + _NODE_LOAD).alias("load")
+    labels = members.groupBy("bucket", "label").agg(load, F.min("size").alias("shortest"))
+    buckets = labels.groupBy("bucket").agg(
         F.max(F.struct("load", "label"))["label"].alias("core"),
         F.ceil(F.max("load") / tile_load).alias("core_chunks"),
         F.ceil((F.sum("load") - F.max("load")) / tile_load).alias("stray_chunks"),
+        F.min("shortest").alias("shortest"),
     )
-    dealt = adaptive_join(members, mixed.where("stray_chunks > 0"), ["bucket"]).selectExpr(
+    return buckets.where("stray_chunks > 0")
+
+
+def _without_loners(
+    members: DataFrame, crowded: DataFrame, texts: DataFrame, likeness: Likeness, scratch: Folder
+) -> DataFrame:
+    """Take out of the `crowded` buckets the nodes that share too little with all of those together."""
+
+    def labelled_shingles(contents: list[str]) -> Iterator[np.ndarray]:
+        return (order_minhash.label_occurrences(one).view(np.int64) for one in likeness.sequences(contents))
+
+    placed = adaptive_join(members, crowded.select("bucket", "shortest"), ["bucket"], "left")
+    crowd = placed.where("shortest IS NOT NULL").groupBy("node", "size").agg(F.min("shortest").alias("shortest"))
+    shingle = F.explode(map_texts(labelled_shingles, "array<long>", F.col("text"))).alias("shingle")
+    owners = crowd.join(texts, "node").select("node", shingle).groupBy("shingle")
+    unshared = owners.agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
+
+    size, similarity = F.col("size"), likeness.similarity
+    needed = (size + F.greatest("shortest", size * similarity)) * similarity / (1 + similarity)
+    loners = crowd.join(unshared.groupBy("node").count(), "node").where(size - F.col("count") < needed - 1e-6)
+    loners = materialize(loners.select("node", F.lit(True).alias("is_loner")), scratch)
+    return placed.join(loners, "node", "left").where("shortest IS NULL OR is_loner IS NULL").select(members.columns)
+
+
+def _deal(members: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Hash core and strays into chunks. A tile is a chunk of strays and one other, so the core never meets itself."""
+    dealt = adaptive_join(members, mixed, ["bucket"]).selectExpr(
         "*",
         "if(label = core, stray_chunks + pmod(xxhash64(node), core_chunks), pmod(xxhash64(node), stray_chunks)) AS own",
         "explode(sequence(0, stray_chunks - 1 + if(label = core, 0, core_chunks))) AS other",
@@ -235,6 +286,8 @@ def _align_in_tiles(members: DataFrame, likeness: Likeness) -> DataFrame:
     def align(batches: Batches) -> Iterator[list]:
         for tile in _each_tile(batches):
             sequences = [likeness.sequences([member["text"]])[0] for member in tile]
+            for member, sequence in zip(tile, sequences, strict=True):
+                member["parity"] = order_minhash.parity(order_minhash.label_occurrences(sequence), _FINE_RESOLUTION)
             labels, links = np.array([member["label"] for member in tile]), []
             for one, other in _possible_pairs(tile, likeness.similarity):
                 a, b = labels[one], labels[other]

@@ -46,13 +46,15 @@ class Sketcher:
         return (shingles[np.concatenate(picked)] @ self._places[:picks] + self._orders).view(np.int64)
 
 
-def parity(labelled: np.ndarray) -> bytes:
-    """Two to four bits per shingle, each the parity of the shingles that hash to it.
+def parity(labelled: np.ndarray, resolution: int = 2) -> bytes:
+    """At least `resolution` bits (a power of two) per shingle, each the parity of the shingles that hash to it.
 
     Shared shingles cancel, so two texts have at least as many unshared shingles as differing bits.
     """
-    bits = max(256, 2 << len(labelled).bit_length())
-    return np.packbits(np.bincount(labelled.view(np.int64) & (bits - 1), minlength=bits) & 1).tobytes()
+    bits = resolution << max(7, len(labelled).bit_length())
+    places, packed = labelled & np.uint64(bits - 1), np.zeros(bits // 64, np.uint64)
+    np.bitwise_xor.at(packed, places >> 6, np.uint64(1) << (places & 63))
+    return packed.tobytes()
 
 
 def fold_parity(bits: bytes, size: int) -> np.ndarray:

@@ -42,14 +42,16 @@ def map_batches(rows: DataFrame, compute: Callable[[Batches], Iterable[list]], s
 def map_texts(compute: Callable[..., Iterable], result_type: str, text: Column, *more: Column) -> Column:
     """The column that `compute` gives, one value per text.
 
-    It is called with a bounded list of texts (null is empty) and one matching list per further column.
+    It is called with a list of texts (null is empty) and one matching list per further column. The strings
+    of one call are a bounded number of bytes, or a single row.
     """
     expose_package(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)
     def run(*columns: pa.Array) -> pa.Array:
-        parts = (compute(*(column[rows].to_pylist() for column in columns)) for rows in chunks(columns[0]))
+        strings = (column for column in columns if column.type == columns[0].type)
+        parts = (compute(*(column[rows].to_pylist() for column in columns)) for rows in chunks(*strings))
         return pa.chunked_array([pa.array(part, arrow_type) for part in parts], arrow_type).combine_chunks()
 
     return run(whole_text(text), *more)
@@ -60,11 +62,11 @@ def whole_text(text: Column) -> Column:
     return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
 
 
-def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut `texts` into runs of at most `size` bytes. A longer text is a run of its own."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
+def chunks(*texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut columns of `texts` into runs of rows of at most `size` bytes. A longer row is a run of its own."""
+    ends = np.cumsum(sum(pc.binary_length(column).to_numpy() + 1 for column in texts), dtype=np.int64)
     first = 0
-    while first < len(texts):
+    while first < len(ends):
         before = ends[first - 1] if first else 0
         stop = max(first + 1, int(np.searchsorted(ends, before + size, "right")))
         yield slice(first, stop)

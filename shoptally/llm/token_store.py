@@ -119,7 +119,7 @@ def _tokenize(docs: DataFrame, definition: str, ending: bytes) -> DataFrame:
 
     def tokenize(batches: Batches) -> Iterator[list]:
         for doc_ids, texts in (batch.columns for batch in batches):
-            for rows in chunks(texts, _TEXT_BYTES_AT_ONCE):
+            for rows in chunks(texts, size=_TEXT_BYTES_AT_ONCE):
                 yield [doc_ids[rows], worker_encoder(shared.value).encode(texts[rows])]
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text(F.col("text")).alias("text"))

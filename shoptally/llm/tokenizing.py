@@ -53,7 +53,7 @@ class TextEncoder:
 
     def _tokenize(self, pieces: pa.Array) -> pa.Array:
         list_type, lists = pa.large_list(pa.from_numpy_dtype(self.id_type)), []
-        for rows in chunks(pieces, _BYTES_PER_CALL):
+        for rows in chunks(pieces, size=_BYTES_PER_CALL):
             texts = pieces[rows].to_numpy(zero_copy_only=False).tolist()
             results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             lists.append(pa.array([result.ids for result in results], list_type))

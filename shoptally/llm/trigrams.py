@@ -65,7 +65,7 @@ def build_postings(
         is_wanted[codes or []] = True
         segments = itertools.count(TaskContext.get().partitionId() << 32)
         for hashes, texts in (batch.columns for batch in batches):
-            for rows in chunks(texts, _SEGMENT_BYTES):
+            for rows in chunks(texts, size=_SEGMENT_BYTES):
                 trigrams, postings = _invert(texts[rows], hashes[rows], is_wanted)
                 yield [np.full(len(trigrams), next(segments)), trigrams, postings]
 

@@ -26,7 +26,8 @@ def bag_of(shingles):
 
 
 def simhash(bag):
-    return np.array([sum(weight * (shingle >> bit & 1) for shingle, weight in bag.items()) for bit in range(64)]) * 2 > bag.total()
+    votes = [sum(weight * (shingle >> bit & 1) for shingle, weight in bag.items()) for bit in range(64)]
+    return 2 * np.array(votes) > bag.total()
 
 
 def best_window(content, item, matching):

@@ -70,5 +70,6 @@ def test_held_out_labels_and_the_order_of_rows_change_nothing(spark, tmp_path):
 
 def test_held_out_accuracy_on_the_sample(spark, archives):
     found = queries.document_languages(spark, archives["medium"]).where("held_out")
-    pairs = rows_of(found.join(queries.table(spark, archives["medium"], "documents"), "doc_id").select("lang", "lang_pred"))
+    docs = queries.table(spark, archives["medium"], "documents")
+    pairs = rows_of(found.join(docs, "doc_id").select("lang", "lang_pred"))
     assert sum(true == predicted for true, predicted in pairs) >= 0.98 * len(pairs) > 200

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoptally.llm import mixing, queries
 from tests.compare import assert_same_rows, frame, rows_of
@@ -60,7 +61,7 @@ def test_short_and_long_documents_have_the_same_chance(spark):
     rows = [(at, "only", "w " * (1, 10, 100)[at % 3]) for at in range(9_000)]
     sizes = mixing.document_sizes(frame(spark, rows, SOURCED))
     plan = mixing.plan_mix(sizes, frame(spark, [("only", 1.0)], WEIGHTS), budget=1.3, fan_in=6)
-    for _, mean, least, most in rows_of(spark.sql("SELECT size, avg(copies), min(copies), max(copies) FROM {p} GROUP BY size", p=plan)):
+    for _, mean, least, most in rows_of(plan.groupBy("size").agg(F.avg("copies"), F.min("copies"), F.max("copies"))):
         assert (least, most) == (1, 2) and mean == pytest.approx(1.3, abs=0.03)
 
 

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from shoptally.llm import order_minhash
+from shoptally.llm import near_duplicates, order_minhash
 from shoptally.llm.near_duplicates import Likeness, duplicate_classes, keep_one_per_class
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import documents, edited, prose, shingles_of, text, with_clashing_columns
@@ -85,6 +85,17 @@ def test_classes_equal_those_of_all_pairs(spark, tile_load):
     )
 
 
+def test_a_crowd_on_one_template_is_set_aside_without_losing_its_copies(spark, monkeypatch):
+    template, deal, dealt = prose("template", 150), near_duplicates._deal, []
+    texts = [" ".join(template + prose(seed, 45)) for seed in range(300)]
+    texts += [" ".join(edited(texts[at].split(), at, 2)) for at in range(5)]
+    monkeypatch.setattr(near_duplicates, "_deal", lambda *tables: dealt.append(deal(*tables).count()) or deal(*tables))
+
+    found = duplicate_classes(documents(spark, texts), tile_load=3_000).where("NOT is_first")
+    assert_same_rows(found.select("doc_id", "class_id"), [(300 + at, at) for at in range(5)])
+    assert dealt[0] < len(texts)
+
+
 def test_odd_rows_get_their_stated_classes_and_one_of_each_stays(spark):
     long = prose("long", 60_000)
     rows = [

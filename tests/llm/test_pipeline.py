@@ -17,7 +17,7 @@ def write_tables(spark, folder, rows):
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
-    clean = [(at, text(at, 80, ("en", "fr")[at % 2]), ("en", "fr")[at % 2], ("a", "b", None)[at % 3]) for at in range(60)]
+    clean = [(at, text(at, 80, lang), lang, ("a", "b", None)[at % 3]) for at, lang in enumerate(["en", "fr"] * 30)]
     no_language = [(100, None, "en", "a"), (101, "12345", None, None)]
     copies = [(102, " ".join(edited(prose(0, 80), 0, 1)), "en", "b"), (103, clean[1][1], "fr", "a"), clean[2]]
     leaked = [(104, f"{text(104, 50)} {ITEM}", "en", "a")]

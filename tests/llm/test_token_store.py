@@ -17,6 +17,7 @@ from tests.compare import rows_of
 from tests.llm.corpora import documents, text, with_clashing_columns
 
 AWKWARD = [" ", "  ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "a", "é", "à", "'s", "7", "!", "😀"]
+AWKWARD += [".", "'", "<|endoftext|>"]
 
 
 def tokenizer_file(name=queries.TOKENIZER_NAME):
@@ -71,7 +72,7 @@ def test_encoding_by_pieces_equals_the_library(name):
     library = Tokenizer.from_file(tokenizer_file(name))
 
     @settings(max_examples=500, deadline=None, database=None)
-    @given(st.lists(st.lists(st.sampled_from([*AWKWARD, ".", "'", "<|endoftext|>"])).map("".join) | st.text(), min_size=1))
+    @given(st.lists(st.lists(st.sampled_from(AWKWARD)).map("".join) | st.text(), min_size=1))
     def check(texts):
         found = [np.frombuffer(ids, encoder.id_type).tolist() for ids in encoder.encode(pa.array(texts)).to_pylist()]
         assert found == [library.encode(one, add_special_tokens=False).ids for one in texts]
