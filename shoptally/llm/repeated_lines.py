@@ -23,6 +23,7 @@ from shoptally.storage import materialize
 LINE_END = r"\n"
 PARAGRAPH_END = r"\n[^\S\n]*\n\s*"
 _SENTENCE_END = r"[.!?][\"')\]]*[^\S\n]+"
+_ANCHOR_EVERY = 6
 
 _RANK = ("doc_id", "text_hash", "number")
 _UNITS = "doc_id long, text_hash long, number int, start int, end int, words int, digest long, outranked boolean"
@@ -31,15 +32,16 @@ _UNITS = "doc_id long, text_hash long, number int, start int, end int, words int
 class Units(NamedTuple):
     """How texts are cut, and which repeats go.
 
-    `ends` matches what ends a unit. A unit of over `split_above` words could hide a whole copied
-    passage, so it is hashed sentence by sentence; None keeps all units whole. Repeats go where
-    `min_words` or more of their words follow one another, which spares headings and stock phrases
-    that recur by chance; 1 removes every repeat.
+    `ends` matches what ends a unit. A copied passage may begin or end inside a long unit, so one of
+    over `split_above` words is hashed in parts: by sentence, and a sentence as long as that between
+    words that their hash singles out. None keeps all units whole. Repeats go where `min_words` or more
+    of their words follow one another, which spares headings and phrases that recur by chance; 1
+    removes every repeat.
     """
 
     ends: str = LINE_END
-    split_above: int | None = 50
-    min_words: int = 20
+    split_above: int | None = 20
+    min_words: int = 25
 
 
 def repeated_spans(docs: DataFrame, units: Units = Units()) -> DataFrame:
@@ -56,6 +58,7 @@ def repeated_spans(docs: DataFrame, units: Units = Units()) -> DataFrame:
         .withColumn("outranked", F.col("outranked") | (F.rank().over(earliest_first) > 1))
         .where("outranked")
         .select(*_RANK, "start", "end", "words")
+        .repartition("doc_id", "text_hash")
         .distinct()
     )
     run = F.col("number") - F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy("number"))
@@ -114,9 +117,9 @@ def _cut(texts: Sequence[str], first_row: int, units: Units) -> tuple[np.ndarray
 
     cuts = np.union1d(origins, ends_of(units.ends))
     if units.split_above is not None:
-        is_long = np.diff(np.searchsorted(found.starts, cuts)) > units.split_above
-        inner = ends_of(_SENTENCE_END)
-        cuts = np.union1d(cuts, inner[is_long[np.searchsorted(cuts, inner, "right") - 1]])
+        for inner in (ends_of(_SENTENCE_END), found.starts[found.hashes % _ANCHOR_EVERY == 0]):
+            is_long = np.diff(np.searchsorted(found.starts, cuts)) > units.split_above
+            cuts = np.union1d(cuts, inner[is_long[np.searchsorted(cuts, inner, "right") - 1]])
     word_cuts = np.searchsorted(found.starts, cuts)
     kept = np.flatnonzero(np.diff(word_cuts))
     row = np.searchsorted(origins, cuts[kept], "right") - 1

@@ -54,6 +54,14 @@ def test_passages_go_wherever_they_stand_and_stock_phrases_stay(spark):
     assert_same_rows(remove_repeats(documents(spark, texts)).select("doc_id", "text"), enumerate(expected))
 
 
+def test_most_of_a_passage_goes_even_without_any_punctuation_around_it(spark):
+    passage = text("passage", 70)
+    texts = [f"{text(seed, 40)} {passage} {text(-seed, 40)}" for seed in (1, 2)]
+    first, second = sorted(rows_of(remove_repeats(documents(spark, texts))))
+    ((start, end, words),) = (span.values() for span in second[2])
+    assert first[1] == texts[0] and texts[1][start:end] in f"{passage} " and words > 45
+
+
 def test_paragraphs_match_however_they_are_wrapped(spark):
     texts = ["one two\nthree\n\nfour", "four five\n \nOne\ntwo three\n\none two"]
     cleaned = remove_repeats(documents(spark, texts), EVERY_LINE._replace(ends=PARAGRAPH_END))
@@ -62,7 +70,7 @@ def test_paragraphs_match_however_they_are_wrapped(spark):
 
 def test_odd_rows(spark):
     long = "".join(f"{text(seed, 8)}\n" for seed in range(12_000))
-    rows = [(None, "a"), (1, None), (2, ""), (3, "--\n--"), (4, "a\nb\na"), (4, "a\nb\na"), (5, long), (6, f"{long}new")]
+    rows = [(None, "a"), (1, None), (2, ""), (3, "--\n--"), *[(4, "a\nb\na")] * 2, (5, long), (6, f"{long}new")]
     cleaned = remove_repeats(with_clashing_columns(documents(spark, rows)), EVERY_LINE)
     rests = ["", None, "", "--\n--", "a\nb\n", "a\nb\n", long, "new"]
     assert_same_rows(cleaned.select("doc_id", "text"), zip((row[0] for row in rows), rests, strict=True))
