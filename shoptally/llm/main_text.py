@@ -17,7 +17,6 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoptally.llm import markup
 from shoptally.llm.tasks import Batches, chunks, map_batches, map_texts, whole_text

@@ -86,14 +86,18 @@ def test_classes_equal_those_of_all_pairs(spark, tile_load):
 
 
 def test_a_crowd_on_one_template_is_set_aside_without_losing_its_copies(spark, monkeypatch):
-    template, deal, dealt = prose("template", 150), near_duplicates._deal, []
+    template, deal, dealt = prose("template", 150), near_duplicates._deal, set()
     texts = [" ".join(template + prose(seed, 45)) for seed in range(300)]
     texts += [" ".join(edited(texts[at].split(), at, 2)) for at in range(5)]
-    monkeypatch.setattr(near_duplicates, "_deal", lambda *tables: dealt.append(deal(*tables).count()) or deal(*tables))
 
+    def noting_nodes(members, mixed):
+        dealt.update(rows_of(deal(members, mixed).select("node")))
+        return deal(members, mixed)
+
+    monkeypatch.setattr(near_duplicates, "_deal", noting_nodes)
     found = duplicate_classes(documents(spark, texts), tile_load=3_000).where("NOT is_first")
     assert_same_rows(found.select("doc_id", "class_id"), [(300 + at, at) for at in range(5)])
-    assert dealt[0] < len(texts)
+    assert len(dealt) <= 10
 
 
 def test_odd_rows_get_their_stated_classes_and_one_of_each_stays(spark):
