@@ -6,8 +6,9 @@ running text or a block of links, in one of these zones:
 
 - `furniture`: within a menu, advert, form, comment section or the like. These words are never output.
 - `inset`: such furniture between two paragraphs of one container.
-- `article` and `beside`: inside and outside what the page itself marks as its article or main area.
-- `open`: where the page gives no such sign.
+- `article`: inside what the page marks as its article.
+- `beside`: outside that, or else outside the marked main area or the container of the title and most text.
+- `open`: anywhere else.
 
 One linear scan then finds the run of blocks with the highest sum.
 """
@@ -121,15 +122,17 @@ def _tokens(piece: markup.Piece, words: int) -> dict[str, int]:
 
 def _zones(elements: Sequence[markup.Element], prose: Sequence[int]) -> list[str]:
     """The zone of each piece, given its element and its number of shown words of running text."""
-    by_article, in_content, extent = Counter(), 0, {}
+    by_article, by_parent, in_content, extent = Counter(), Counter(), 0, {}
     for at, (element, count) in enumerate(zip(elements, prose, strict=True)):
         if count:
             by_article[element.article] += count
+            by_parent[element.parent or element] += count
             in_content += count * element.is_content
             for container in (element, element.parent):
                 extent[container] = (extent.get(container, (at,))[0], at)
     enough = max(1, _LEAST_MARKED_SHARE * by_article.total())
     article = next((element for element, count in by_article.most_common() if element and count >= enough), None)
+    area = _titled_area(elements, max(by_parent, key=by_parent.get)) if by_parent and not article else None
 
     zones, outside = [], {}
     for at, element in enumerate(elements):
@@ -141,10 +144,20 @@ def _zones(elements: Sequence[markup.Element], prose: Sequence[int]) -> list[str
         elif article:
             zones.append("article" if in_article else "beside")
         else:
-            zones.append("open" if element.is_content or in_content < enough else "beside")
+            is_open = (element.is_content or in_content < enough) and (not area or area.holds(element))
+            zones.append("open" if is_open else "beside")
     return zones
 
 
+def _titled_area(elements: Sequence[markup.Element], fullest: markup.Element) -> markup.Element | None:
+    """The smallest element around the `fullest` container and the last main heading before its end."""
+    end, area = fullest.number + fullest.descendants, fullest
+    title = next((element for element in reversed(elements) if element.name == "h1" and element.number <= end), None)
+    while title and not area.holds(title):
+        area = area.parent
+    return area if title else None
+
+
 def _assumed_weight(zone: str, token: str) -> float:
     if token in (WORD, LINK_WORD):
         return 1.0 if zone == "article" else {WORD: 1.0, LINK_WORD: 0.2}[token] if zone == "open" else 0.0

@@ -43,6 +43,11 @@ class Element:
     is_article: bool = False
     article: "Element | None" = None
     letters: int = 0
+    number: int = 0
+    descendants: int = 0
+
+    def holds(self, other: "Element") -> bool:
+        return self.number <= other.number <= self.number + self.descendants
 
 
 @dataclass(slots=True)
@@ -119,6 +124,7 @@ class _Outline:
             self.close("p")
         element = _element(name, attributes, self._top)
         self._elements.append(element)
+        element.number = len(self._elements)
         if name not in _VOID and not attributes.endswith(("\"/", "'/", " /")) and attributes != "/":
             self._top = element
             self._open_names[name] += 1
@@ -137,6 +143,7 @@ class _Outline:
         wrappers, titled, letters = set(), set(), sum(element.letters for element in self._elements)
         for element in reversed(self._elements):
             element.parent.letters += element.letters
+            element.parent.descendants += element.descendants + 1
             if element.name == "h1" or element in titled:
                 titled.add(element.parent)
             is_bulk = element.name in ("div", "form") and 2 * element.letters > letters

@@ -20,6 +20,8 @@ LAYOUTS = {
     ),
     "article only": "<div>{menu}</div><div><div>{note}</div></div><article>{body}</article><div>{menu}<div>{note}",
     "bare": "<div>{menu}</div><div><div>{note}</div></div><div>{body}</div><div>{menu}<div>{note}",
+    "titled": "<div><h1>{note}</h1></div><div>{note}</div><div><h1></h1>{body}</div><div><div><p>{note} {note}",
+    "table": "<table><tr><td>{menu}<td><h1></h1><div>{body}</div><td><p>{note} {note}</table><p>{note}",
 }
 
 
