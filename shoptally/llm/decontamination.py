@@ -120,11 +120,10 @@ class _ItemIndex:
         self._matching = matching
         self._ids = [item_id for item_id, _ in items]
         self._items = _WeightedShingles([text for _, text in items], matching.shingle_words)
-        bounds = self._items.bounds
-        lengths = np.diff(bounds)
+        lengths = np.diff(self._items.bounds)
         self._lengths = np.unique(lengths[lengths > 0])
         self._members = [np.flatnonzero(lengths == length) for length in self._lengths]
-        self._tables = [MultiIndex(self._items.simhashes(bounds[at], bounds[at + 1])) for at in self._members]
+        self._tables = [MultiIndex(self._fingerprints(members)) for members in self._members]
         self._maybe_known = np.zeros(16 << len(self._items.hashes).bit_length(), bool)
         self._maybe_known[self._slots(self._items.hashes)] = True
 
@@ -142,6 +141,11 @@ class _ItemIndex:
                 best[text][item] = (similarity, *span)
         return [[(self._ids[item], *match) for item, match in matches.items()] for matches in best]
 
+    def _fingerprints(self, items: np.ndarray) -> np.ndarray:
+        bounds = self._items.bounds
+        parts = np.array_split(items, np.diff(bounds)[items].sum() // _WINDOWS_AT_ONCE + 1)
+        return np.concatenate([self._items.simhashes(bounds[part], bounds[part + 1]) for part in parts])
+
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return hashes.view(np.int64) & (len(self._maybe_known) - 1)
 

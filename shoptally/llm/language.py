@@ -127,7 +127,7 @@ def prediction(model: LanguageModel, text: Column) -> Column:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.2) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose text is in a learned language by a positive `min_score`."""
+    """The rows of `docs`, with all their columns, that reach `min_score`. Unknown and mixed languages do not."""
     return docs.where(prediction(model, docs["text"])["score"] >= min_score)
 
 

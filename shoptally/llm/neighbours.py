@@ -130,6 +130,13 @@ def nearest(
     return items.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def measured_recall(index: VectorIndex, queries: DataFrame, k: int) -> float | None:
+    """The share of the true `k` nearest rows that `nearest` finds. It reranks every row, so pass few `queries`."""
+    pair = ["query_id", "vec_id"]
+    true = nearest(index, queries, k, radius=index.book.bits).select(pair)
+    return true.join(nearest(index, queries, k), pair, "left").agg(F.avg(F.isnotnull("rank").cast("int"))).first()[0]
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")

@@ -129,7 +129,8 @@ def _shrink(children: DataFrame, scratch: Folder) -> DataFrame:
     variance = mean * (1 - mean)
     excess = F.sum(F.pow(bad - n * mean, 2) / n - variance * (1 + (n - 1) * doubt))
     spread = children.where(n > 1).agg(F.try_divide(excess, F.sum(variance * (n - 1) * (1 - doubt)))).first()[0]
-    spread = min(max(spread or 0, 1 / (_STRONGEST_PRIOR + 1)), 1 / (_WEAKEST_PRIOR + 1))
+    # The last digits of a sum depend on the order of its rows.
+    spread = min(max(round(spread or 0, 9), 1 / (_STRONGEST_PRIOR + 1)), 1 / (_WEAKEST_PRIOR + 1))
     strength = 1 / (spread + (1 - spread) * doubt) - 1
     return children.withColumns({"alpha": bad + strength * mean, "beta": n - bad + strength * (1 - mean)})
 

@@ -97,7 +97,8 @@ def test_a_crowd_on_one_template_is_set_aside_without_losing_its_copies(spark, m
     monkeypatch.setattr(near_duplicates, "_deal", noting_nodes)
     found = duplicate_classes(documents(spark, texts), tile_load=3_000).where("NOT is_first")
     assert_same_rows(found.select("doc_id", "class_id"), [(300 + at, at) for at in range(5)])
-    assert len(dealt) <= 10
+    # Besides the copies, a few texts meet in small buckets because their own parts begin alike.
+    assert len(dealt) < len(texts) / 4
 
 
 def test_odd_rows_get_their_stated_classes_and_one_of_each_stays(spark):

@@ -54,7 +54,8 @@ def test_recall_on_clusters_over_many_shards_and_blocks(spark, dimension, shift)
     index = neighbours.build_index(table, sample_rows=700, shard_rows=400)
     found = neighbours.nearest(index, table.where("vec_id % 25 = 0"), 5, block_rows=20)
     assert index.rows.count() == len(rows)
-    assert recall(rows_of(found), brute_force(rows, range(0, 1500, 25), 5)) >= 0.95
+    share = recall(rows_of(found), brute_force(rows, range(0, 1500, 25), 5))
+    assert 0.95 <= share == pytest.approx(neighbours.measured_recall(index, table.where("vec_id % 25 = 0"), 5))
 
 
 def test_a_fixed_radius_reranks_just_the_codes_within_it(spark):
