@@ -6,11 +6,13 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from shoptally.learning import forecast, intent, oddities, propensity, recommendations, segments
 from shoptally.learning.features import ACTION_COUNTS
 from shoptally.learning.holdout import HOLDOUT_START
 from shoptally.schemas import INPUT_TOPICS
+from shoptally.session import settings
 from shoptally.sources import archive
 from shoptally.sources.replay import replay_topics
 from shoptally.storage import materialize
@@ -106,6 +108,18 @@ def test_suggestions_beat_the_bestsellers(spark, archives, users_per_item):
     assert recommendations.hit_rate(result, held_out) == pytest.approx(hits / len(judged))
 
 
+def test_users_whose_hashes_collide_keep_their_own_tastes_and_the_ranking_is_broadcast(spark, capsys):
+    names = spark.range(300_000).selectExpr("concat('user_', id) AS name")
+    twins = names.groupBy(F.hash("name")).agg(F.collect_list("name").alias("names")).where("size(names) = 2").first()
+    rows = [(user, f"{twin}/{at}") for twin in twins.names for at in range(5) for user in (twin, "all")]
+    known = frame(spark, rows, "user_id STRING, product STRING")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        users, products = recommendations.learn_tastes(known, tastes=2)
+        recommendations.suggest(known, users, products).explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+    assert users.where("user_id != 'all'").select("taste", "weight").distinct().count() > 2
+
+
 def test_users_get_all_that_is_left_of_a_small_catalogue(spark, archives):
     known = products_by_user(archives["odd"], "<")
     catalogue = set().union(*known.values())
