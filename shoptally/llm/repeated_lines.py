@@ -23,7 +23,8 @@ from shoptally.storage import materialize
 LINE_END = r"\n"
 PARAGRAPH_END = r"\n[^\S\n]*\n\s*"
 _SENTENCE_END = r"[.!?][\"')\]]*[^\S\n]+"
-_ANCHOR_EVERY = 6
+# Shorter parts would mostly recur by chance, and only add to the shuffle.
+_FEWEST_PART_WORDS = 4
 
 _RANK = ("doc_id", "text_hash", "number")
 _UNITS = "doc_id long, text_hash long, number int, start int, end int, words int, digest long, outranked boolean"
@@ -117,9 +118,8 @@ def _cut(texts: Sequence[str], first_row: int, units: Units) -> tuple[np.ndarray
 
     cuts = np.union1d(origins, ends_of(units.ends))
     if units.split_above is not None:
-        for inner in (ends_of(_SENTENCE_END), found.starts[found.hashes % _ANCHOR_EVERY == 0]):
-            is_long = np.diff(np.searchsorted(found.starts, cuts)) > units.split_above
-            cuts = np.union1d(cuts, inner[is_long[np.searchsorted(cuts, inner, "right") - 1]])
+        cuts = _split_long(cuts, ends_of(_SENTENCE_END), found, units.split_above)
+        cuts = _split_long(cuts, _local_minima(cuts, found), found, units.split_above)
     word_cuts = np.searchsorted(found.starts, cuts)
     kept = np.flatnonzero(np.diff(word_cuts))
     row = np.searchsorted(origins, cuts[kept], "right") - 1
@@ -133,6 +133,25 @@ def _cut(texts: Sequence[str], first_row: int, units: Units) -> tuple[np.ndarray
     )
 
 
+def _split_long(cuts: np.ndarray, inner: np.ndarray, found: words.Spans, most_words: int) -> np.ndarray:
+    """Add to `cuts` the `inner` places that lie in long units and not right after another of them."""
+    is_long = np.diff(np.searchsorted(found.starts, cuts)) > most_words
+    unit = np.searchsorted(cuts, inner, "right") - 1
+    is_apart = np.diff(np.searchsorted(found.starts, inner), prepend=0) >= _FEWEST_PART_WORDS
+    return np.union1d(cuts, inner[is_long[unit] & (is_apart | (np.diff(unit, prepend=-1) > 0))])
+
+
+def _local_minima(cuts: np.ndarray, found: words.Spans) -> np.ndarray:
+    """The starts of about every seventh word: those with the least hash among their neighbours in a unit."""
+    unit, hashes = np.searchsorted(cuts, found.starts, "right"), found.hashes
+    is_least = np.ones(len(hashes), bool)
+    for step in range(1, _FEWEST_PART_WORDS):
+        are_parted, later_is_less = unit[step:] != unit[:-step], hashes[step:] < hashes[:-step]
+        is_least[step:] &= are_parted | later_is_less
+        is_least[:-step] &= are_parted | ~later_is_less
+    return found.starts[is_least]
+
+
 def _document_ranks(batch: pa.RecordBatch) -> np.ndarray:
     """Numbers that order the documents of a batch as `_RANK` does, and are equal for repeated rows."""
     columns = (pc.is_null(batch["doc_id"]), pc.fill_null(batch["doc_id"], 0), batch["text_hash"])

@@ -5,7 +5,8 @@ import re
 
 import pytest
 
-from shoptally.llm.repeated_lines import PARAGRAPH_END, Units, remove_repeats
+from shoptally.llm import queries
+from shoptally.llm.repeated_lines import PARAGRAPH_END, Units, remove_repeats, repeated_spans
 from shoptally.session import settings
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import documents, text, with_clashing_columns
@@ -62,6 +63,11 @@ def test_most_of_a_passage_goes_even_without_any_punctuation_around_it(spark):
     assert first[1] == texts[0] and texts[1][start:end] in f"{passage} " and words > 45
 
 
+def test_the_result_does_not_depend_on_which_texts_share_a_batch(spark, archives):
+    docs = queries.table(spark, archives["medium"], "documents")
+    assert_same_rows(repeated_spans(docs.repartition(7)), rows_of(repeated_spans(docs)))
+
+
 def test_paragraphs_match_however_they_are_wrapped(spark):
     texts = ["one two\nthree\n\nfour", "four five\n \nOne\ntwo three\n\none two"]
     cleaned = remove_repeats(documents(spark, texts), EVERY_LINE._replace(ends=PARAGRAPH_END))
