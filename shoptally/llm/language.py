@@ -121,7 +121,10 @@ def fit(
 
 
 def prediction(model: LanguageModel, text: Column) -> Column:
-    """A struct of `lang` and `score` from the whole text: `und` and 0 if it is null or has no letter."""
+    """A struct of `lang` and `score` from the whole text: `und` and 0 if it is null or has no letter.
+
+    Nothing but the text counts, so repeated rows agree. A tied vote goes to the wider margin, then the first name.
+    """
     shared = SparkSession.active().sparkContext.broadcast(model)
     return map_texts(lambda texts: map(shared.value.predict, texts), "lang string, score double", text)
 

@@ -43,7 +43,7 @@ def fit_weights(pages: DataFrame) -> dict[Kind, float]:
 
     A page is labelled if it marks its content as an article. It is counted once as it is and once as if
     it had no marks, which teaches the weights for pages without any. Rare kinds stay near an assumed
-    weight, so the result is usable even without labelled pages.
+    weight, so the result is usable even without any page.
     """
 
     def count(batches: Batches) -> Iterator[list]:
@@ -65,6 +65,7 @@ def main_text(weights: Mapping[Kind, float], html: Column) -> Column:
     """The main text of the whole `html`: its blocks in order, with single spaces between all words.
 
     It is empty for a page that is null, empty or all furniture. Of regions that tie, the first is taken.
+    Nothing but the page and the weights counts, so repeated pages agree and other columns do not matter.
     """
     shared = SparkSession.active().sparkContext.broadcast(weights)
     return map_texts(lambda pages: [extract(page, shared.value) for page in pages], "string", html)

@@ -26,6 +26,7 @@ _ROTATION_STEPS = 20
 _CALIBRATION_QUERIES = 200
 _CALIBRATION_NEIGHBOURS = 5
 _LEAST_SLACK = 2.0
+_MOST_TASKS = 200_000
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
@@ -112,13 +113,14 @@ def nearest(
     book, cores = index.book, queries.sparkSession.sparkContext.defaultParallelism
     queries = _usable(queries)
     blocks = max(queries.count() // block_rows + 1, cores // index.shards)
+    tasks = min(2 * index.shards * blocks, _MOST_TASKS)
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search(shard, block, book, k, radius) if len(shard) and len(block) else _FOUND.empty_table()
 
     def cells(rows: DataFrame, shard: Column, block: Column):
         placed = rows.withColumn("shard", shard).withColumn("block", block)
-        return placed.repartition(2 * index.shards * blocks, "shard", "block").groupBy("shard", "block")
+        return placed.repartition(tasks, "shard", "block").groupBy("shard", "block")
 
     found = (
         cells(index.rows, F.col("shard"), _each(blocks))

@@ -77,7 +77,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
 
     Offsets count code points of the original text. A null text stays null, and units without words are
     never repeats. Null ids rank last, and texts that share an id rank by their hash. Rows that agree in
-    id and text are one document and get the same result. Other columns are ignored.
+    id and text are one document and get the same result. Other columns are ignored; no rows give no rows.
     """
     spans = materialize(repeated_spans(docs, units))
     listed = F.sort_array(F.collect_list(F.struct("start", "end", "words")))

@@ -52,7 +52,8 @@ def find_secrets(
     only on the texts that the index names; any other runs on all. Pass the `postings` of
     `trigrams.build_postings(docs)` to reuse one index for changing rules.
 
-    A null or empty text has no secrets. Every row gives one row, whatever its id. Other columns are ignored.
+    A null or empty text has no secrets. Every row gives one row, whatever its id and however often it is
+    repeated, so an empty table gives none. Other columns are ignored.
     """
     queries = {str(number): trigrams.trigram_query(rule.pattern) for number, rule in enumerate(rules)}
     queries = {name: query for name, query in queries.items() if query != trigrams.EVERY_TEXT}

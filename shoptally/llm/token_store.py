@@ -10,6 +10,7 @@ retried task leaves no trace:
 """
 
 import itertools
+import logging
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -23,6 +24,8 @@ from shoptally.llm.tokenizing import TextEncoder, worker_encoder
 from shoptally.session import cluster_width
 from shoptally.storage import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 MOST_SHARDS = 1_000_000
 
 _TEXT_BYTES_AT_ONCE = 1 << 22
@@ -77,6 +80,7 @@ def write_tokens(
     starts = itertools.accumulate((sizes.get(shard, 0) for shard in range(max(sizes, default=0))), initial=0)
     manifest = spark.createDataFrame([(table.tolist(), list(starts))], _MANIFEST)
     manifest.coalesce(1).write.parquet(f"{path}/manifest")
+    logger.info("wrote %d token ids in %d shards to %s", total, len(sizes), path)
 
 
 def read_tokens(spark: SparkSession, path: str, doc_range: tuple[int, int] | None = None) -> DataFrame:

@@ -1,6 +1,8 @@
 """The pipeline from end to end, on a corpus in which each stage has something to do."""
 
 import corpus_pipeline
+from shoptally.llm.__main__ import main
+from shoptally.llm.token_store import read_tokens
 from shoptally.storage import materialize
 from tests.compare import frame, rows_of
 from tests.llm.corpora import edited, prose, text, with_clashing_columns
@@ -32,11 +34,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert ids[:3] == [sorted(row[0] for row in rows) for rows in kept]
     assert [sum(doc_id % 3 == source for doc_id in ids[3]) for source in range(3)] == [10, 20, 30]
 
-    stored = sorted(rows_of(corpus_pipeline.run(spark, str(tmp_path))))
+    stored = sorted(rows_of(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "tokens"))))
     assert [row[0] for row in stored] == ids[3]
+    assert read_tokens(spark, str(tmp_path / "tokens")).count() == len(stored)
     assert [row[1] for row in stored] == [0, *(start + length for _, start, length, _ in stored[:-1])]
 
 
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    write_tables(spark, tmp_path, [(7, ITEM, "en", "a")])
+    main(["benchmark_leaks", "--data", str(tmp_path), "--output", str(tmp_path / "report")])
+    assert spark.read.parquet(str(tmp_path / "report")).first()[:2] == (7, True)
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
