@@ -1,4 +1,8 @@
-"""From raw documents to a token store: identify, deduplicate, decontaminate, mix and encode."""
+"""From raw documents to a token store: identify, deduplicate, decontaminate, mix and encode.
+
+Every stage takes whole texts, null and repeated values in any column, and an empty table, with the results
+that its operator states. All but the last pass on whole rows, with whatever further columns they have.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,9 +31,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.take_mix(docs, queries.mix_plan(docs))
 
 
-def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token store, and return the start, length and checksum of each copy in it."""
-    return queries.stored_token_digests(docs)
+def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, store: str | None = None) -> DataFrame:
+    """Write the token `store`, and return the start, length and checksum of each copy in it."""
+    return queries.stored_token_digests(docs, store)
 
 
 STAGES = [
@@ -41,10 +45,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the `STAGES` to the folder's `documents`. Each is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
+    """Apply the `STAGES` to the folder's `documents`. Each is written as Parquet and read by the next.
+
+    The tokens go to the new folder `store`, by default one below `spark.checkpoint.dir`.
+    """
     docs = queries.table(spark, sf_dir, "documents")
     with scratch_folder(spark, "pipeline") as scratch:
         for _, stage in STAGES[:-1]:
             docs = materialize(stage(spark, docs, sf_dir), scratch)
-        return materialize(STAGES[-1][1](spark, docs, sf_dir))
+        return materialize(STAGES[-1][1](spark, docs, sf_dir, store))
