@@ -57,7 +57,8 @@ def learn_tastes(
 
     numbered = adaptive_join(adaptive_join(known, users, ["user_id"]), products, ["product"])
     item = F.col("last_item") - F.pmod(F.xxhash64("user_id", "product"), items)
-    solver = ALS(rank=tastes, maxIter=6, regParam=0.3, implicitPrefs=True, alpha=10, nonnegative=True, seed=1)
+    # These settings gave the most hits in the last training week, when fitted on the weeks before it.
+    solver = ALS(rank=tastes, maxIter=6, regParam=0.3, implicitPrefs=True, alpha=3, nonnegative=True, seed=1)
     solver.setNumBlocks(2 + known.count() // _INTERACTIONS_PER_BLOCK)
     model = solver.fit(numbered.select("user", item.alias("item"), F.lit(1.0).alias("rating")))
 
