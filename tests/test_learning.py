@@ -111,7 +111,7 @@ def test_suggestions_beat_the_bestsellers(spark, archives, users_per_item):
 def test_users_whose_hashes_collide_keep_their_own_tastes_and_the_ranking_is_broadcast(spark, capsys):
     names = spark.range(300_000).selectExpr("concat('user_', id) AS name")
     twins = names.groupBy(F.hash("name")).agg(F.collect_list("name").alias("names")).where("size(names) = 2").first()
-    rows = [(user, f"{twin}/{at}") for twin in twins.names for at in range(5) for user in (twin, "all")]
+    rows = [(user, str(product)) for product in range(10) for user in (twins.names[product < 2], "all")]
     known = frame(spark, rows, "user_id STRING, product STRING")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         users, products = recommendations.learn_tastes(known, tastes=2)
