@@ -29,20 +29,29 @@ def damaged_copies(text):
             yield text[:place] + stray + text[place:]
 
 
+class Spelled(float):
+    """A number that remembers how it was written."""
+
+    def __init__(self, token):
+        self.token = token
+
+
 def as_object(text):
     try:
-        value = json.loads(text)
+        value = json.loads(text, parse_float=Spelled)
     except (TypeError, ValueError):
         return None
     return value if isinstance(value, dict) else None
 
 
 def as_text(value, default=None):
+    if isinstance(value, Spelled):
+        return value.token
     return default if value is None else value if isinstance(value, str) else json.dumps(value)
 
 
 def is_number(value):
-    return type(value) in (int, float)
+    return type(value) in (int, Spelled)
 
 
 def messages(spark, texts):
@@ -51,7 +60,7 @@ def messages(spark, texts):
 
 @pytest.fixture(scope="module")
 def event_texts():
-    return [*NO_OBJECTS, *ODD_EVENTS, *damaged_copies(EVENT)]
+    return [*NO_OBJECTS, *ODD_EVENTS, *damaged_copies(EVENT), *damaged_copies('{"user_id": -1.50e+3}')]
 
 
 @pytest.fixture(scope="module")
