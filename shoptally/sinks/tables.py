@@ -38,7 +38,7 @@ class _Table:
         self._divided_by = divided_by
         self._few_divisions = few_divisions
         self._written: dict[str, OwnFolder] = {}
-        self._reported: set[str] = set()
+        self._retired: set[str] = set()
 
     def is_empty(self) -> bool:
         """Has no batch been stored yet?"""
@@ -70,13 +70,18 @@ class _Table:
         return reader.parquet(*(folder.path for folder in folders)).select(*self.schema.names, *extra)
 
     def _keep_only(self, *labels: str) -> None:
-        """Remove the other, superseded batches that this object wrote. Those of earlier runs are only named."""
-        for superseded in sorted(set(self._labels()) - set(labels) - self._reported):
-            if superseded in self._written:
-                self._written.pop(superseded).remove()
-            else:
-                self._reported.add(superseded)
-                logger.info("superseded and safe to delete: %s", self._batch(superseded).path)
+        superseded = set(self._labels()) - set(labels)
+        for label in sorted(superseded - self._retired):
+            _retire(self._written.pop(label, self._batch(label)))
+        self._retired = superseded
+
+
+def _retire(superseded: Folder) -> None:
+    """Remove a folder that this run wrote. One from an earlier run is only named."""
+    if isinstance(superseded, OwnFolder):
+        superseded.remove()
+    else:
+        logger.info("superseded and safe to delete: %s", superseded.path)
 
 
 def _numbered(number: int) -> str:
@@ -223,25 +228,37 @@ def _level(label: str) -> int:
 
 
 class DatedTable(_Table):
-    """Is divided by date. A load replaces all the dates it holds in one step and no others."""
+    """Is divided by date. A load replaces all the dates it holds in one step and no others.
+
+    The dates that it replaces stay until the next load, for their readers.
+    """
 
     def __init__(self, folder: Folder, schema: str, date_column: str):
         super().__init__(folder, schema, date_column)
+        self._listings: dict[str, list[str]] = {}
+        self._replaced: list[Folder] = []
 
     def loads(self) -> list[str]:
         """The names of the loads so far, oldest first."""
         return [label.partition("-")[2] for label in self._labels()]
 
     def replace_dates(self, rows: DataFrame, load: str) -> None:
-        self._publish(rows, f"{_numbered(len(self._labels()))}-{load}")
+        label, earlier = f"{_numbered(self.batch_count())}-{load}", self.date_folders()
+        self._written[label] = self._publish(rows, label)
+        for folder in self._replaced:
+            _retire(folder)
+        now = self.date_folders()
+        self._replaced = [folder for date, folder in earlier.items() if now[date].path != folder.path]
 
     def date_folders(self) -> dict[str, Folder]:
         """For each date, as ISO text, the folder of the last load that held it."""
-        prefix = f"{self._divided_by}="
-        batches = map(self._batch, self._labels())
-        return {
-            name.removeprefix(prefix): batch / name for batch in batches for name in batch.names(prefix)
-        }
+        prefix, folders = f"{self._divided_by}=", {}
+        for label in self._labels():
+            batch = self._written.get(label, self._batch(label))
+            if label not in self._listings:
+                self._listings[label] = batch.names(prefix)
+            folders |= {name.removeprefix(prefix): batch / name for name in self._listings[label]}
+        return folders
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only the given ISO dates."""

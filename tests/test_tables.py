@@ -88,6 +88,9 @@ def test_a_load_replaces_only_its_own_dates(spark, folder):
     table.replace_dates(frame(spark, [(1, monday), (2, tuesday), (3, tuesday)], schema), "first")
     table.replace_dates(frame(spark, [(4, tuesday)], schema), "second")
     assert_same_rows(table.read(), [(1, monday), (4, tuesday)])
+    table.replace_dates(frame(spark, [(5, tuesday)], schema), "third")
+    assert_same_rows(DatedTable(folder, schema, "day").read(), [(1, monday), (5, tuesday)])
+    assert_same_rows(spark.read.parquet(folder.path).select("value"), [(1,), (4,), (5,)])
 
 
 def test_a_late_record_amends_its_day_and_a_repeated_load_nothing(spark, folder, tmp_path):
