@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptally.llm.hamming import MultiIndex
-from shoptally.llm.tasks import expose_package
+from shoptally.llm.tasks import prepare_workers
 from shoptally.storage import materialize
 
 _SUBSTRING = np.dtype(np.uint16)
@@ -85,7 +85,7 @@ def build_index(
     """
     if bits <= 0 or bits % 64:
         raise ValueError("codes must have a multiple of 64 bits")
-    expose_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     usable = _usable(vectors)
     count, dimension = usable.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
     draw = F.shiftrightunsigned(F.xxhash64("vec_id", "embedding", F.lit(seed)), 1) / 2.0**63

@@ -18,10 +18,18 @@ Batches = Iterator[pa.RecordBatch]
 
 # The arrays derived from this much text still fit in a core's cache.
 CHUNK_BYTES = 1 << 18
+# A task holds its batch about five times over, on and off the heap and in Python.
+_BATCH_BYTES = 3 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def expose_package(spark: SparkSession) -> None:
-    """Let Python workers import this package when it runs from a checkout and is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package from a checkout, and get small batches unless the session has a size.
+
+    Spark reads both when a result is computed, so they stay set.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     environment = spark.sparkContext.environment
     known = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, str(Path(__file__).parents[2])]))
@@ -29,12 +37,14 @@ def expose_package(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Iterable[list]], schema: str) -> DataFrame:
     """`mapInArrow` for a function that yields plain lists of columns."""
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = pa.schema(to_arrow_type(DataType.fromDDL(schema)))
 
     def run(batches: Batches) -> Batches:
         for columns in compute(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker lives on, and would keep its largest footprint through all later stages.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -45,7 +55,7 @@ def map_texts(compute: Callable[..., Iterable], result_type: str, text: Column,
     It is called with a list of texts (null is empty) and one matching list per further column. The strings
     of one call are a bounded number of bytes, or a single row.
     """
-    expose_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)
