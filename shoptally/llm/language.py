@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptally.llm.tasks import map_texts
+from shoptally.llm.tasks import map_texts, small_table
 from shoptally.llm.words import folded
 
 UNDETERMINED = "und"
@@ -107,7 +107,7 @@ def fit(
     sample = _sample(usable, sizes, sample_per_language)
     vector = map_texts(lambda texts: map(features, texts), "indices array<int>, values array<float>", F.col("text"))
     roles = [(lang, at, 1 - 2 * side) for at, pair in enumerate(rivals) for side in (0, 1) for lang in pair[side]]
-    roles = F.broadcast(labelled.sparkSession.createDataFrame(roles, "lang string, machine int, sign int"))
+    roles = F.broadcast(small_table(labelled.sparkSession, roles, "lang string, machine int, sign int"))
     examples = sample.select("lang", "draw", vector.alias("vector")).join(roles, "lang")
 
     def train(rows: pa.Table) -> pa.Table:

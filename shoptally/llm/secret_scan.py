@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.llm import trigrams
-from shoptally.llm.tasks import broadcast_if_few, map_texts, text_hash
+from shoptally.llm.tasks import broadcast_if_few, map_texts, small_table, text_hash
 from shoptally.storage import materialize, scratch_folder
 
 
@@ -73,7 +73,7 @@ def find_secrets(
 
 def _candidates(docs: DataFrame, queries: dict[str, trigrams.Query], postings: DataFrame | None) -> DataFrame:
     if not queries:
-        return docs.sparkSession.createDataFrame([], "text_hash long, names array<string>")
+        return small_table(docs.sparkSession, [], "text_hash long, names array<string>")
     with scratch_folder(docs.sparkSession, "trigrams") as scratch:
         if postings is None:
             wanted = set().union(*(query.trigrams() for query in queries.values()))

@@ -102,6 +102,11 @@ def prefix_sums(values: np.ndarray, dtype: type = np.int64) -> np.ndarray:
     return sums
 
 
+def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """`rows` as a DataFrame. Unlike a plain list, it needs no further pool of Python workers to be read."""
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, to_arrow_type(DataType.fromDDL(schema)))))
+
+
 def broadcast_if_few(lookup: DataFrame) -> DataFrame:
     """Mark a stored table of short rows for broadcast if a count shows that it is small.
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptally.llm import rans
-from shoptally.llm.tasks import Batches, chunks, map_batches, packed_bytes, prefix_sums, whole_text
+from shoptally.llm.tasks import Batches, chunks, map_batches, packed_bytes, prefix_sums, small_table, whole_text
 from shoptally.llm.tokenizing import TextEncoder, worker_encoder
 from shoptally.session import cluster_width
 from shoptally.storage import scratch_folder
@@ -78,7 +78,7 @@ def write_tokens(
     block_size = F.aggregate("lengths", F.lit(0).cast("long"), lambda size, length: size + length)
     sizes = dict(_blocks(spark, path).groupBy("shard").agg(F.sum(block_size)).collect())
     starts = itertools.accumulate((sizes.get(shard, 0) for shard in range(max(sizes, default=0))), initial=0)
-    manifest = spark.createDataFrame([(table.tolist(), list(starts))], _MANIFEST)
+    manifest = small_table(spark, [(table.tolist(), list(starts))], _MANIFEST)
     manifest.coalesce(1).write.parquet(f"{path}/manifest")
     logger.info("wrote %d token ids in %d shards to %s", total, len(sizes), path)
 
