@@ -1,10 +1,15 @@
 """The pipeline from end to end, on a corpus in which each stage has something to do."""
 
+import pytest
+
 import corpus_pipeline
+from shoptally.llm import queries, repeated_lines, tasks
 from shoptally.llm.__main__ import main
 from shoptally.llm.token_store import read_tokens
+from shoptally.operators import joins
+from shoptally.session import settings
 from shoptally.storage import materialize
-from tests.compare import frame, rows_of
+from tests.compare import assert_same_rows, frame, rows_of
 from tests.llm.corpora import edited, prose, text, with_clashing_columns
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING"
@@ -49,3 +54,12 @@ def test_a_query_runs_from_the_command_line(spark, tmp_path):
 def test_no_documents_give_no_tokens(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+@pytest.mark.parametrize("query", [corpus_pipeline.run, queries.secret_spans, queries.repeated_line_removal])
+def test_decisions_too_many_to_broadcast_give_the_same_result(spark, archives, monkeypatch, query):
+    expected = rows_of(query(spark, archives["small"]))
+    for module in (joins, tasks, repeated_lines):
+        monkeypatch.setattr(module, "MOST_BROADCAST_ROWS", -1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(query(spark, archives["small"]), expected)
