@@ -7,9 +7,9 @@ find all of those. A candidate is a leak if the exact weighted Jaccard similarit
 
 A window whose weight lies mostly in shingles that no item has cannot pass the last step. Skipping its
 fingerprint changes no result and makes the cost nearly independent of the number of item lengths.
+Overlapping candidates are verified together, so a leak costs about its length and not the square of it.
 """
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptally.llm.hamming import MultiIndex
-from shoptally.llm.tasks import broadcast_if_few, join_documents, map_texts, prefix_sums, text_hash, whole_text
-from shoptally.llm.words import origins, shingles, words
+from shoptally.llm.tasks import broadcast_if_few, join_documents, map_texts, prefix_sums, ranges, text_hash, whole_text
+from shoptally.llm.words import origins, scramble, shingles, words
 from shoptally.storage import materialize, work_folder
 
 _LEAKS = "array<struct<item_id: long, similarity: double, start: long, end: long>>"
@@ -97,12 +97,6 @@ class _WeightedShingles:
     def text_of(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, places, "right") - 1
 
-    def bag(self, start: int, stop: int) -> Counter:
-        bag = Counter()
-        for shingle, weight in zip(self.hashes[start:stop].tolist(), self.weights[start:stop].tolist(), strict=True):
-            bag[shingle] += weight
-        return bag
-
     def simhashes(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """Eight bytes per window: each bit is the weighted majority of that bit in its shingles' hashes."""
         size = len(self.hashes) + 1
@@ -113,6 +107,11 @@ class _WeightedShingles:
         return np.packbits(votes[before[stops]] - votes[before[starts]] > 0, axis=1)
 
 
+def _owned(hashes: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """One hash for each pair of a shingle and an item's number."""
+    return hashes + scramble(items.astype(np.uint64))
+
+
 class _ItemIndex:
     """The fingerprints of one part of the benchmark, in one multi-index per item length."""
 
@@ -126,19 +125,20 @@ class _ItemIndex:
         self._tables = [MultiIndex(self._fingerprints(members)) for members in self._members]
         self._maybe_known = np.zeros(16 << len(self._items.hashes).bit_length(), bool)
         self._maybe_known[self._slots(self._items.hashes)] = True
+        self._item_weights = np.diff(prefix_sums(self._items.weights)[self._items.bounds])
+        self._owned = np.sort(_owned(self._items.hashes, np.repeat(np.arange(len(lengths)), lengths)))
 
     def leaks(self, texts: Sequence[str]) -> list[list[tuple]]:
         """Per text, the best window of each item that it holds."""
         found = _WeightedShingles(texts, self._matching.shingle_words)
         best, begins = [{} for _ in texts], origins(texts)
-        for start, stop, item in self._candidates(found):
-            ours, theirs = found.bag(start, stop), self._items.bag(*self._items.bounds[item : item + 2])
-            shared = (ours & theirs).total()
-            similarity = shared / (ours.total() + theirs.total() - shared)
-            text = found.text_of(start)
-            if similarity >= self._matching.similarity and similarity > best[text].get(item, (0,))[0]:
-                span = found.starts[start] - begins[text], found.ends[stop - 1] - begins[text]
-                best[text][item] = (similarity, *span)
+        for starts, stops, items in self._candidates(found):
+            similarities = self._similarities(found, starts, stops, items)
+            similar = np.flatnonzero(similarities >= self._matching.similarity)
+            for at, text in zip(similar, found.text_of(starts[similar]), strict=True):
+                if similarities[at] > best[text].get(items[at], (0,))[0]:
+                    span = found.starts[starts[at]] - begins[text], found.ends[stops[at] - 1] - begins[text]
+                    best[text][items[at]] = (similarities[at], *span)
         return [[(self._ids[item], *match) for item, match in matches.items()] for matches in best]
 
     def _fingerprints(self, items: np.ndarray) -> np.ndarray:
@@ -149,14 +149,43 @@ class _ItemIndex:
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return hashes.view(np.int64) & (len(self._maybe_known) - 1)
 
-    def _candidates(self, found: _WeightedShingles) -> Iterator[tuple[int, int, int]]:
-        """Start, stop and item of each window whose fingerprint is within the radius of an item's."""
+    def _candidates(self, found: _WeightedShingles) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Start, stop and item of the windows within the radius of an item, in batches sorted by item and start."""
         for starts, stops, kinds in self._windows(found):
             fingerprints = found.simhashes(starts, stops)
             for kind in np.unique(kinds):
                 sized = np.flatnonzero(kinds == kind)
                 near, rows = self._tables[kind].within(fingerprints[sized], self._matching.radius)
-                yield from zip(starts[sized[near]], stops[sized[near]], self._members[kind][rows], strict=True)
+                if len(near):
+                    order = np.lexsort((near, rows))
+                    windows = sized[near[order]]
+                    yield starts[windows], stops[windows], self._members[kind][rows[order]]
+
+    def _similarities(
+        self, found: _WeightedShingles, starts: np.ndarray, stops: np.ndarray, items: np.ndarray
+    ) -> np.ndarray:
+        """The exact weighted Jaccard similarity of each window to its item.
+
+        The windows are laid on one line, where those of an item overlap as they do in the text. A shingle
+        that the item has n times is shared by the windows that hold it but not its nth occurrence before.
+        Those follow one another, so a running sum gives every window its shared weight.
+        """
+        fresh = np.where(np.diff(items, prepend=-1) == 0, np.maximum(starts, np.roll(stops, 1)), starts)
+        places, ends = ranges(fresh, stops - fresh), np.cumsum(stops - fresh)
+        begins, weights = ends - (stops - starts), found.weights[places]
+
+        owned = _owned(found.hashes[places], np.repeat(items, stops - fresh))
+        line = np.argsort(owned, kind="stable")
+        owned = owned[line]
+        in_item = np.searchsorted(self._owned, owned, "right") - np.searchsorted(self._owned, owned)
+        nth_before = np.arange(len(line)) - in_item
+        excluded = np.where(nth_before >= np.searchsorted(owned, owned), line.take(nth_before, mode="clip"), -1)
+        first = np.maximum(np.searchsorted(ends, line, "right"), np.searchsorted(begins, excluded, "right"))
+        stop = np.searchsorted(begins, line, "right")
+
+        entering, leaving = (np.bincount(edge, weights[line], len(starts) + 1) for edge in (first, stop))
+        shared, before = np.cumsum(entering - leaving)[:-1], prefix_sums(weights)
+        return shared / (before[ends] - before[begins] + self._item_weights[items] - shared)
 
     def _windows(self, found: _WeightedShingles) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Start, stop and number of the length, for all windows that could be similar enough to an item."""

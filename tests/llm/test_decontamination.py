@@ -1,5 +1,6 @@
 """Benchmark leaks against fingerprinting and comparing every window."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -60,6 +61,29 @@ def test_leaks_equal_those_of_all_windows(spark, matching, part_chars):
     assert_same_rows(leaks.select("doc_id", "item_id", "similarity"), expected)
 
 
+def test_a_repeated_shingle_is_shared_only_as_often_as_both_sides_have_it(spark):
+    dice = random.Random(0)
+    items, texts = (
+        [" ".join(dice.choices(["a", "bbb"], k=dice.randint(3, longest))) for _ in range(count)]
+        for count, longest in ((8, 20), (25, 50))
+    )
+    expected = [
+        (doc_id, item_id, similarity)
+        for doc_id, content in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (similarity := best_window(content, item, Matching()))
+    ]
+    leaks = find_leaks(documents(spark, texts), frame(spark, enumerate(items), ITEMS))
+    assert len({similarity for *_, similarity in expected}) > 20
+    assert_same_rows(leaks.select("doc_id", "item_id", "similarity"), expected)
+
+
+def test_an_item_as_long_as_a_book_chapter_is_found_in_its_place(spark):
+    before, item, after = (text(part, 20_000) for part in range(3))
+    leaks = find_leaks(documents(spark, [f"{before} {item} {after}"]), frame(spark, [(1, item)], ITEMS))
+    assert rows_of(leaks.select("similarity", "start", "end")) == [(1.0, len(before) + 1, len(before) + 1 + len(item))]
+
+
 def test_every_verbatim_item_in_the_sample_is_found_and_hardly_anything_else(spark, archives):
     items = [item for _, item in rows_of(queries.table(spark, archives["medium"], "benchmark"))]
     texts = rows_of(queries.table(spark, archives["medium"], "documents").select("doc_id", "text"))
