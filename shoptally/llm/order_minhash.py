@@ -70,23 +70,32 @@ def most_edits(total_length: int | np.ndarray, similarity: float) -> float | np.
 def are_similar(left: np.ndarray, right: np.ndarray, similarity: float) -> bool:
     """Whether two shingle sequences reach `similarity`, exactly.
 
-    A narrow band settles most copies. It widens until no alignment with few enough edits can leave it.
+    A shingle that the other text lacks matches in no alignment. Without those, most copies align on the
+    main diagonal. For the rest, the band widens until no alignment with enough matches can leave it.
     """
-    if len(left) > len(right):
-        left, right = right, left
     total = len(left) + len(right)
-    allowed = math.floor(most_edits(total, similarity))
-    widest = (allowed - (len(right) - len(left))) // 2
+    needed = math.ceil((total - math.floor(most_edits(total, similarity))) / 2)
+    short, long = sorted((_also_in(left, right), _also_in(right, left)), key=len)
+    if np.count_nonzero(short == long[: len(short)]) >= needed:
+        return True
+    widest = len(short) - needed
     band = min(_NARROWEST_BAND, widest)
     while band >= 0:
-        if total - 2 * _matches_in_band(left, right, band) <= allowed:
+        if _aligns_in_band(short, long, band, needed):
             return True
         band = min(8 * band, widest) if band < widest else -1
     return False
 
 
-def _matches_in_band(short: np.ndarray, long: np.ndarray, band: int) -> int:
-    """The longest common subsequence that strays about `band` diagonals from the direct path at most.
+def _also_in(shingles: np.ndarray, others: np.ndarray) -> np.ndarray:
+    if not len(others):
+        return others
+    ordered = np.sort(others)
+    return shingles[ordered.take(np.searchsorted(ordered, shingles), mode="clip") == shingles]
+
+
+def _aligns_in_band(short: np.ndarray, long: np.ndarray, band: int, needed: int) -> bool:
+    """Is there a common subsequence of the `needed` length within about `band` diagonals of the direct path?
 
     A row of the table is one integer with a 0 bit for each column at which the length grows (Hyyrö,
     2004). It spans only the band's columns, and slides along with them.
@@ -103,4 +112,7 @@ def _matches_in_band(short: np.ndarray, long: np.ndarray, band: int) -> int:
         for columns in np.packbits(equal, axis=1, bitorder="little"):
             hits = row & int.from_bytes(columns, "little")
             row = (row + hits | row - hits) & ones
-    return matches + high - low - row.bit_count()
+        missing = needed - (matches + high - low - row.bit_count())
+        if not 0 < missing <= len(short) - first - _ROWS_AT_ONCE:
+            return missing <= 0
+    return False

@@ -45,6 +45,15 @@ def test_the_banded_alignment_decides_like_the_whole_table(seed):
     assert not order_minhash.are_similar(np.array(right), np.array(left), exact + 1e-4)
 
 
+def test_book_length_texts_are_aligned_whole():
+    book, other = np.arange(100_000), -1 - np.arange(25_001)
+    assert order_minhash.are_similar(book, np.insert(book, 500, other[1:]), 0.8)
+    assert not order_minhash.are_similar(book, np.insert(book, 500, other), 0.8)
+    assert order_minhash.are_similar(book, np.roll(book, 1_000), 0.8)
+    assert not order_minhash.are_similar(book, np.roll(book, 50_000), 0.8)
+    assert not order_minhash.are_similar(book, book[:0], 0.8)
+
+
 def test_sketches_collide_less_when_the_same_shingles_come_in_another_order():
     def keys(words):
         (sequence,) = Likeness().sequences([" ".join(words)])
