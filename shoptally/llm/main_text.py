@@ -132,7 +132,8 @@ def _zones(elements: Sequence[markup.Element], prose: Sequence[int]) -> list[str
             for container in (element, element.parent):
                 extent[container] = (extent.get(container, (at,))[0], at)
     enough = max(1, _LEAST_MARKED_SHARE * by_article.total())
-    article = next((element for element, count in by_article.most_common() if element and count >= enough), None)
+    marked = (element for element, count in by_article.items() if element and count >= enough)
+    article = max(marked, key=lambda element: (element.has_title, by_article[element]), default=None)
     area = _titled_area(elements, max(by_parent, key=by_parent.get)) if by_parent and not article else None
 
     zones, outside = [], {}

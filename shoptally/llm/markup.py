@@ -14,22 +14,29 @@ _INLINE = frozenset(
     " strike strong sub sup time tt u var wbr".split()
 )
 _ENDED_BY_THE_NEXT = frozenset("dd dt li option td th tr".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_TABLE_PARTS = frozenset("td tfoot th thead tr".split())
 
 # Elements, and words in a class, id or role, that mark the furniture around an article or the area that holds it.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg".split())
+_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg video".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies copyright foot footer header masthead menu modal nav navbar navigation"
-    " newsletter notice pagination popup promo related replies reply share side sidebar social sponsor sponsored"
-    " subscribe topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments"
+    " complementary consent contentinfo cookie cookies copyright disqus foot footer gdpr masthead menu modal nav"
+    " navbar navigation newsletter notice pagination popup promo related replies reply respond share side sidebar"
+    " signup social sponsor sponsored subscribe topbar widget".split()
 )
+_FURNITURE_ROLES = frozenset("alert alertdialog dialog form menubar search toolbar tooltip".split())
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
+# The id of a section is often made from its heading, where these words have their everyday meaning.
+_EVERYDAY_WORDS = frozenset("consent cookie cookies copyright foot menu notice share side social".split())
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""", re.DOTALL
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 
 
 @dataclass(slots=True, eq=False)
@@ -41,6 +48,8 @@ class Element:
     is_furniture: bool = False
     is_content: bool = False
     is_article: bool = False
+    is_header: bool = False
+    has_title: bool = False
     article: "Element | None" = None
     letters: int = 0
     number: int = 0
@@ -70,7 +79,7 @@ def pieces(page: str) -> list[Piece]:
         if text:
             outline.add_text(html.unescape(text))
         if is_end:
-            outline.close(name)
+            outline.end(name)
         elif name:
             outline.open(name, attributes)
     return outline.finish()
@@ -83,25 +92,50 @@ def _events(page: str) -> Iterator[tuple[str, str, bool, str]]:
         name, is_end = (tag[2] or "").lower(), bool(tag[1])
         yield page[at : tag.start()], "" if name in _UNSHOWN else name, is_end, tag[3]
         at = tag.end()
-        if name in _UNSHOWN and not is_end and not tag[3].endswith("/"):
-            end_tag = re.compile(f"</{name}", re.IGNORECASE).search(page, at)
-            at = end_tag.start() if end_tag else len(page)
+        if name in _UNSHOWN and not is_end:
+            at = _end_of_unshown(page, name, at, may_be_empty=tag[3].endswith("/"))
     yield page[at:], "", False, ""
 
 
-def _element(name: str, attributes: str, parent: Element) -> Element:
-    element = Element(name, parent, name in _FURNITURE_TAGS, name == "main", name == "article")
+def _end_of_unshown(page: str, name: str, start: int, may_be_empty: bool) -> int:
+    """Where a script or the like ends. One whose tag ends in a slash is empty unless an end tag belongs to it."""
+    if may_be_empty:
+        following = re.compile(f"<(/?){name}", re.IGNORECASE).search(page, start)
+        return following.start() if following and following[1] else start
+    end_tag = re.compile(f"</{name}", re.IGNORECASE).search(page, start)
+    return end_tag.start() if end_tag else len(page)
+
+
+def _element(name: str, attributes: str, parent: Element, open_names: Counter) -> Element:
+    element = Element(name, parent, name in _FURNITURE_TAGS, name == "main", name == "article", name == "header")
     if attributes and name not in ("html", "body"):
         given = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
-        names = _STATE_CLASS.sub("", " ".join(given.get(key, "") for key in ("class", "id", "role")))
-        hints = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)}
-        is_hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
-        element.is_furniture |= is_hidden or bool(hints & _FURNITURE_WORDS)
+        hints = _hints(name, given, open_names)
+        is_hidden = "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
+        element.is_furniture |= is_hidden or bool(hints & _FURNITURE_WORDS) or given.get("role") in _FURNITURE_ROLES
         element.is_content |= bool(hints & _CONTENT_WORDS)
         element.is_article |= given.get("itemprop") == "articleBody"
+        element.is_header |= "header" in hints
     return element
 
 
+def _hints(name: str, given: dict[str, str], open_names: Counter) -> set[str]:
+    """The words of an element's class, id and role, but for those that describe its text and not its purpose."""
+    if open_names["code"] or open_names["pre"]:
+        return set()
+    hints = _name_words(f"{given.get('class', '')} {given.get('role', '')}")
+    id_words = _name_words(given["id"]) if "id" in given else set()
+    if open_names["article"] and len(id_words) > 1 and (name == "section" or name in _HEADINGS):
+        id_words -= _EVERYDAY_WORDS
+    if open_names["article"] and name in _TABLE_PARTS:
+        hints -= {"footer", "header"}
+    return hints | id_words
+
+
+def _name_words(names: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", names))}
+
+
 class _Outline:
     """The stack of open elements, and the pieces so far."""
 
@@ -109,6 +143,7 @@ class _Outline:
         self._top = Element("")
         self._elements: list[Element] = []
         self._open_names = Counter()
+        self._article_has_begun = False
         self._pieces = [Piece(self._top)]
 
     def add_text(self, text: str) -> None:
@@ -122,7 +157,10 @@ class _Outline:
             self.close(name)
         elif name not in _INLINE and name not in ("button", "select", "svg"):
             self.close("p")
-        element = _element(name, attributes, self._top)
+        element = _element(name, attributes, self._top, self._open_names)
+        # An article that follows the text of the one around it is a reader's comment or a teaser.
+        self._article_has_begun = bool(self._open_names["article"]) and (self._article_has_begun or name == "p")
+        element.is_furniture |= name == "article" and self._article_has_begun
         self._elements.append(element)
         element.number = len(self._elements)
         if name not in _VOID and not attributes.endswith(("\"/", "'/", " /")) and attributes != "/":
@@ -130,6 +168,12 @@ class _Outline:
             self._open_names[name] += 1
         self._add_tag(element)
 
+    def end(self, name: str) -> None:
+        """Take an end tag. As in a browser, `</p>` and `</br>` part the text even if they end nothing."""
+        if name in ("br", "p") and not self._open_names[name]:
+            self.open(name, "")
+        self.close(name)
+
     def close(self, name: str) -> None:
         """End the innermost open element of that name, and those left open inside it."""
         still_open = self._open_names[name]
@@ -139,25 +183,31 @@ class _Outline:
             self._add_tag(element)
 
     def finish(self) -> list[Piece]:
-        """Hand each element's marks down. What wraps the main area is no furniture, whatever it is called."""
-        wrappers, titled, letters = set(), set(), sum(element.letters for element in self._elements)
+        """Hand each element's marks down.
+
+        What wraps the main area is no furniture, whatever it is called. Nor is a heading in an article's own header.
+        """
+        wrappers, letters = set(), sum(element.letters for element in self._elements)
         for element in reversed(self._elements):
             element.parent.letters += element.letters
             element.parent.descendants += element.descendants + 1
-            if element.name == "h1" or element in titled:
-                titled.add(element.parent)
+            element.parent.has_title |= element.has_title or element.name == "h1"
             is_bulk = element.name in ("div", "form") and 2 * element.letters > letters
-            if element in wrappers or element.name == "main" or (element in titled and (element.is_article or is_bulk)):
-                element.is_furniture = False
+            if element in wrappers or element.name == "main" or (element.has_title and (element.is_article or is_bulk)):
+                element.is_furniture = element.is_header = False
                 wrappers.add(element.parent)
         for element in self._elements:
-            element.is_furniture |= element.parent.is_furniture
-            element.is_content |= element.parent.is_content
-            element.article = element.parent.article or (element if element.is_article else None)
+            parent = element.parent
+            element.is_furniture |= parent.is_furniture or (element.is_header and not parent.article)
+            element.is_header = (element.is_header or parent.is_header) and element.name not in _HEADINGS
+            element.is_content |= parent.is_content
+            element.article = parent.article or (element if element.is_article else None)
+        for element in self._elements:
+            element.is_furniture |= element.is_header
         return [piece for piece in self._pieces if piece.tags or piece.parts]
 
     def _add_tag(self, element: Element) -> None:
-        if element.name in _INLINE and not element.is_furniture:
+        if element.name in _INLINE and not (element.is_furniture or element.is_header):
             self._pieces[-1].tags.append(element.name)
             if element.name == "br":
                 self._pieces[-1].parts.append(" ")

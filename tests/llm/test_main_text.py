@@ -76,6 +76,8 @@ def test_held_out_pages_give_their_article(weights, layout):
         ("<article><ul><li>a<li><a href=/b/>b</a></ul><table><tr><td>c<td>d</table></article>", "a b c d"),
         ('<div class="content-sidebar"><h1>a</h1><p>all of it</p><div class="sidebar">no</div>', "a all of it"),
         ("<nav>only a menu</nav><footer>and this", ""),
+        ("<div>one two</p>three four</br>five</div>", "one two three four five"),
+        ('<p>a<script src=/b/>no</script><script src="c"/> d<script>no</script>', "a d"),
         ("plain text", "plain text"),
         ("<p>cut off <a href='x", "cut off"),
     ],
@@ -84,6 +86,33 @@ def test_markup_is_read_like_a_browser_would(weights, markup, expected):
     assert main_text.extract(markup, weights) == expected
 
 
+@pytest.mark.parametrize(
+    ("inset", "kept"),
+    [
+        ("<header><h2>A <i>title</i></h2><p>by someone</p><nav><h2>Menu</h2></nav></header>", "A title"),
+        ('<div class="entry-header"><h2>Title</h2>today</div>', "Title"),
+        ('<pre><code><span class="hljs-comment"># note</span></code></pre>', "# note"),
+        ('<h2 id="social-history">Social history</h2>', "Social history"),
+        ('<section id="side-effects"><p>none</section>', "none"),
+        ('<table><tr class="header"><th>Year</table>', "Year"),
+        ('<section id="share"><p>tell a friend</section><section id="related-posts">more</section>', ""),
+        ("<section><article><p>a reader writes</p></article></section>", ""),
+        ('<div role="alert">we have moved</div>', ""),
+        ("<video>Your browser cannot play this.</video>", ""),
+        ('<p style="Visibility: hidden">no<p style="DISPLAY:NONE">no<p style="backface-visibility:hidden">yes', "yes"),
+    ],
+)
+def test_inside_an_article_text_stays_and_furniture_goes(weights, inset, kept):
+    found = main_text.extract(f"<article><p>before</p>{inset}<p>after</p></article>", weights)
+    assert found.split() == ["before", *kept.split(), "after"]
+
+
+def test_the_article_with_the_title_beats_a_longer_one(weights):
+    story, comment = text("story", 30), text("comment", 90)
+    markup = f"<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>{story}</article>"
+    assert main_text.extract(f"{markup}<article><p>{comment}</article>", weights) == f"Title {story}"
+
+
 def test_odd_pages_and_no_labelled_ones(spark):
     long = text(0, 100_000)
     cases = {None: "", "": "", f"<p>{long}": long, "<div>" * 20_000 + "deep": "deep", "<a " * 50_000: ""}
