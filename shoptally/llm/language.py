@@ -9,6 +9,7 @@ import itertools
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ FAMILIES = {
 _FEATURE_BITS = 14
 # Odd multipliers for the three places of a run of letters.
 _PLACES = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
+_RUNS_AT_ONCE = 1 << 16
 _MOST_EPOCHS = 50
 _TOLERANCE = 0.05
 
@@ -46,15 +48,22 @@ def features(text: str) -> tuple[np.ndarray, np.ndarray]:
     letters = folded(f" {text} ", "L")
     is_letter = letters != 0
     letters = letters[np.concatenate([[True], is_letter[1:] | is_letter[:-1]])]
-    ones = letters * _PLACES[0]
-    twos = ones[:-1] + (letters[1:] + 1) * _PLACES[1]
-    threes = twos[:-1] + (letters[2:] + 1) * _PLACES[2]
-    counts = np.bincount(np.concatenate([ones[letters != 0], twos, threes]) >> (32 - _FEATURE_BITS))
+    counts = reduce(np.add, (_count_runs(letters[first:]) for first in range(0, len(letters), _RUNS_AT_ONCE)))
     indices = np.flatnonzero(counts > 0)
     counts = counts[indices]
     return indices.astype(np.int32), np.sqrt(counts / counts.sum(), dtype=np.float32)
 
 
+def _count_runs(letters: np.ndarray) -> np.ndarray:
+    """Per feature, the runs that begin among the first `_RUNS_AT_ONCE` of the `letters`."""
+    letters = letters[: _RUNS_AT_ONCE + 2]
+    ones = letters * _PLACES[0]
+    twos = ones[:-1] + (letters[1:] + 1) * _PLACES[1]
+    threes = twos[:-1] + (letters[2:] + 1) * _PLACES[2]
+    runs = np.concatenate([ones[:_RUNS_AT_ONCE][letters[:_RUNS_AT_ONCE] != 0], twos[:_RUNS_AT_ONCE], threes])
+    return np.bincount(runs >> (32 - _FEATURE_BITS), minlength=1 << _FEATURE_BITS)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The learned languages by family, and the weights of a machine for each two rival sides."""

@@ -15,6 +15,8 @@ from shoptally.llm.tasks import prefix_sums, ranges
 
 SEPARATOR = "\0"
 
+_SPANS_AT_ONCE = 1 << 14
+
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
@@ -27,7 +29,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each `values[start:end]` that depends on its order but not on its place."""
+    """A hash of each `values[start:end]` that depends on its order but not on its place. Starts and ends rise."""
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _SPANS_AT_ONCE):
+        some, low = slice(first, first + _SPANS_AT_ONCE), starts[first]
+        hashes[some] = _polynomial_hashes(values[low : ends[some][-1]], starts[some] - low, ends[some] - low)
+    return hashes
+
+
+def _polynomial_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     powers = np.cumprod(np.full(len(values) + 1, _GOLDEN, np.uint64))
     sums = prefix_sums(values * powers[:-1], np.uint64)
     shift_back = powers[len(values) - starts] * np.uint64(pow(_GOLDEN, -len(values), 1 << 64))
