@@ -27,13 +27,26 @@ class RetainedHistory:
             self._tables[-1].replace(records)
         schema = f"source_name STRING, arrival_date DATE, records BIGINT, users BIGINT, spend {money.TYPE}"
         self._erased = AppendTable(self.folder / "erased", schema)
+        self._version = 0
+        self._unfinished: timedelta | None = None
 
     def read(self) -> list[DataFrame]:
         """The events and the activity that are left."""
         return [table.read() for table in self._tables]
 
     def erase_dormant_users(self, retention: timedelta) -> None:
-        """Erase everyone whose last record arrived more than `retention` before the newest of all."""
+        """Erase everyone whose last record arrived more than `retention` before the newest of all.
+
+        An erasure that failed half-way is completed first, and its records are counted only once.
+        """
+        if self._unfinished is not None:
+            self._erase(self._unfinished)
+        self._version, self._unfinished = self._version + 1, retention
+        self._erase(retention)
+        self._unfinished = None
+
+    def _erase(self, retention: timedelta) -> None:
+        """Every write is labelled with the version, so one that has succeeded is not made again."""
         records = history.all_records(*self.read())
         newest = records.agg(F.max(F.unix_micros("arrived_at"))).first()[0] or 0
         last_seen = records.groupBy("user_id").agg(F.max(F.unix_micros("arrived_at")).alias("micros"))
@@ -43,9 +56,10 @@ class RetainedHistory:
             if dormant.isEmpty():
                 return
             erased = adaptive_join(records, dormant, ["user_id"], "semi")
-            self._erased.append(_daily(erased, F.count_distinct("user_id").alias("users")), self._erased.batch_count())
+            self._erased.append(_daily(erased, F.count_distinct("user_id").alias("users")), self._version)
             for table in self._tables:
-                table.replace(adaptive_join(table.read(), dormant, ["user_id"], "anti"), keep_previous=False)
+                kept = adaptive_join(table.read(), dormant, ["user_id"], "anti")
+                table.replace(kept, self._version, keep_previous=False)
 
     def daily_figures(self) -> DataFrame:
         """Per table and arrival date, what is left and what has been erased."""

@@ -6,16 +6,18 @@ from datetime import timedelta
 import pytest
 
 from shoptally import cli
+from shoptally.catalog import expected_sql
 from shoptally.operators.results import latest_results
 from shoptally.plans import receipts
 from shoptally.plans.dead_letters import DeadLetters
-from shoptally.plans.erasure import RetainedHistory
+from shoptally.plans.erasure import RetainedHistory, dormant_user_erasure
 from shoptally.schemas import ACTIVITY_TOPIC, EVENTS_TOPIC, INPUT_TOPICS
+from shoptally.sinks.tables import SnapshotTable
 from shoptally.sinks.topics import folder_topic
 from shoptally.sources import archive
 from shoptally.streaming.catch_up import CatchUpSettings, catch_up, progress_log
 from tests.archives import HISTORY_START, topic, write_archive
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 LOGIN = '{"user_id": 1.50, "event_type": "login", "note": "}{"}'
 REPAIRS = {
@@ -95,3 +97,20 @@ def test_no_file_keeps_an_erased_user_and_a_rerun_keeps_the_figures(spark, tmp_p
         assert_same_rows(figures, [(2, 1, 1), (1, 0, 0), (1, 0, 0)])
     every_file = spark.read.schema("user_id STRING").parquet(retained.folder.path, recursiveFileLookup=True)
     assert every_file.where("user_id = 'gone'").isEmpty() and every_file.where("user_id = 'back'").count() == 2
+
+
+@pytest.mark.parametrize("failing", ["events", "activity"])
+def test_an_erasure_that_fails_half_way_is_completed_and_counted_once(spark, archives, monkeypatch, failing):
+    retained = RetainedHistory(*archive.histories(spark, archives["small"]))
+    replace = SnapshotTable.replace
+
+    def replace_or_fail(table, *arguments, **options):
+        if table.folder.path.endswith(failing):
+            raise OSError("the storage is away")
+        replace(table, *arguments, **options)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(SnapshotTable, "replace", replace_or_fail)
+        retained.erase_dormant_users(timedelta(days=21))
+    retained.erase_dormant_users(timedelta(days=21))
+    assert_matches_sql(retained.daily_figures(), expected_sql(dormant_user_erasure), archives["small"])
