@@ -71,6 +71,22 @@ def test_propensity_beats_past_purchases_and_any_constant(spark, archives):
     assert ((users.score - users.bought) ** 2).mean() < users.bought.var(ddof=0)
 
 
+def test_propensity_and_forecast_also_win_within_the_training_weeks(spark, archives):
+    histories = archive.histories(spark, archives["large"])
+    events, activity = (rows.where(rows.arrived_at < HOLDOUT_START) for rows in histories)
+    start = HOLDOUT_START - timedelta(weeks=1)
+
+    snapshots = materialize(propensity.user_snapshots(events, activity, start.date()))
+    users = table_of(propensity.score_users(snapshots.where("weeks_back = 0"), propensity.fit_propensity(snapshots)))
+    assert area_under_roc(users.score, users.bought) >= area_under_roc(users.past_purchases, users.bought)
+    assert ((users.score - users.bought) ** 2).mean() < users.bought.var(ddof=0)
+
+    earlier = dict(rows_of(events.where(events.arrived_at < start).groupBy("event_type").count()))
+    for kind, hours in table_of(forecast.forecast_week(events, start)).groupby("event_type"):
+        constant = earlier[kind] / (21 * 24)
+        assert ((hours.forecast - hours.actual) ** 2).mean() <= 0.5 * ((constant - hours.actual) ** 2).mean()
+
+
 def test_propensity_counts_and_outcomes(spark, archives):
     sql = """
         SELECT user_id, count(*) FILTER (buys AND arrived_at < $cutoff),
