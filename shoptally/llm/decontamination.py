@@ -24,6 +24,8 @@ from shoptally.storage import materialize, work_folder
 
 _LEAKS = "array<struct<item_id: long, similarity: double, start: long, end: long>>"
 _WINDOWS_AT_ONCE = 1 << 16
+# Up to this many items of one length leave most buckets empty, and are cheaper to spread than to probe for.
+_FEW_ITEMS = 128
 
 
 class Matching(NamedTuple):
@@ -122,7 +124,10 @@ class _ItemIndex:
         lengths = np.diff(self._items.bounds)
         self._lengths = np.unique(lengths[lengths > 0])
         self._members = [np.flatnonzero(lengths == length) for length in self._lengths]
-        self._tables = [MultiIndex(self._fingerprints(members)) for members in self._members]
+        self._tables = [
+            MultiIndex(self._fingerprints(members), matching.radius if len(members) <= _FEW_ITEMS else None)
+            for members in self._members
+        ]
         self._maybe_known = np.zeros(16 << len(self._items.hashes).bit_length(), bool)
         self._maybe_known[self._slots(self._items.hashes)] = True
         self._item_weights = np.diff(prefix_sums(self._items.weights)[self._items.bounds])

@@ -15,22 +15,29 @@ _ENTRIES_AT_ONCE = 1 << 18
 
 
 class MultiIndex:
-    """Tables over `codes`, a matrix of 8-bit or 16-bit substrings whose rows fill whole 64-bit words."""
+    """Tables over `codes`, a matrix of 8-bit or 16-bit substrings whose rows fill whole 64-bit words.
 
-    def __init__(self, codes: np.ndarray):
+    With a `reach`, each code is also stored in the buckets from which a search of that radius would probe
+    for it. No search may then be wider, and each looks at just one bucket per table. That suits few codes.
+    """
+
+    def __init__(self, codes: np.ndarray, reach: int | None = None):
         self._substrings, self._bits = codes.shape[1], 8 * codes.itemsize
-        self._words = _words(codes)
-        buckets = (codes + (np.arange(self._substrings) << self._bits)).ravel()
-        self._rows = np.argsort(buckets) // self._substrings
+        self._words, self._reach = _words(codes), reach
+        tables, flips = _probes(self._substrings, self._bits, reach)
+        buckets = (codes.take(tables, axis=1) ^ flips).ravel()
+        self._rows = np.argsort(buckets) // len(flips)
         self._sizes = np.bincount(buckets, minlength=self._substrings << self._bits).astype(np.int32)
         self._starts = prefix_sums(self._sizes, np.int32)
         self._occupied = self._sizes > 0
 
     def within(self, codes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
         """Each pair of one of the `codes` and an indexed row that differ in at most `radius` bits."""
-        tables, flips = _probes(self._substrings, self._bits, radius)
-        at_once = max(1, _ENTRIES_AT_ONCE // (len(flips) + len(self._rows)))
+        if self._reach is not None and radius > self._reach:
+            raise ValueError(f"this index reaches only {self._reach} bits")
+        tables, flips = _probes(self._substrings, self._bits, radius if self._reach is None else None)
         words, row_count = _words(codes), self._words.shape[1]
+        at_once = max(1, _ENTRIES_AT_ONCE // (len(flips) + self._substrings * row_count))
         pairs = [np.empty(0, np.int64)]
         for first in range(0, len(codes), at_once):
             probed = (codes[first : first + at_once].take(tables, axis=1) ^ flips).ravel()
@@ -53,8 +60,10 @@ def _words(codes: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=32)
-def _probes(substrings: int, bits: int, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per probe its table, and the mask that turns a code's substring into the bucket to look at."""
+def _probes(substrings: int, bits: int, radius: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """Per probe its table, and the mask that turns a code's substring into a bucket: without a radius, its own."""
+    if radius is None:
+        return np.arange(substrings), np.arange(substrings) << bits
     flipped = np.bitwise_count(np.arange(1 << bits)).astype(np.int16)
     flips = np.flatnonzero(flipped * substrings + np.arange(substrings, dtype=np.int16)[:, None] <= radius)
     return flips >> bits, flips
