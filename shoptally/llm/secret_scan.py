@@ -13,21 +13,32 @@ from shoptally.storage import materialize, scratch_folder
 
 
 class Rule(NamedTuple):
-    """The secret is `group` of each leftmost, non-overlapping match, unless it is under `min_length`."""
+    """The secret is `group` of each leftmost, non-overlapping match, unless it is under `min_length`.
+
+    With a `length_group`, that group must reach the length instead.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    length_group: int | None = None
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
-        spans = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return ((start, end) for start, end in spans if end - start >= self.min_length)
+        measured = self.group if self.length_group is None else self.length_group
+        for match in re.finditer(self.pattern, text, re.ASCII):
+            if match.end(measured) - match.start(measured) >= self.min_length:
+                yield match.span(self.group)
 
 
-# Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
+# A telling name with the value assigned to it, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        min_length=6,
+        length_group=2,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )

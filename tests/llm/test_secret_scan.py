@@ -76,7 +76,7 @@ def test_the_index_loses_no_match(spark, rules, full_index):
 
 def test_the_report_counts_and_lists_the_spans(spark, tmp_path):
     cases = {
-        f'😀 Token" = "{HEX}"': ((1, 0, 1), "assign:12:44,hex:12:44", ""),
+        f'😀 Token" = "{HEX}"': ((1, 0, 1), "assign:2:44,hex:12:44", ""),
         "token=token: made-up": ((0, 0, 0), "", ""),
         "ſecret=made-up": ((0, 0, 0), "", ""),
         f"{ACCESS} {ACCESS[:19]} db://a:made-up@b": ((0, 1, 0), "access:0:20", ",url_password:48:55"),
@@ -89,3 +89,20 @@ def test_the_report_counts_and_lists_the_spans(spark, tmp_path):
     ]
     assert_same_rows(queries.secret_spans(spark, str(tmp_path)), expected)
     assert rows_of(find_secrets(documents(spark, []))) == []
+
+
+def test_an_assignment_spans_its_name_and_value_but_only_the_value_counts_for_length(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = {
+        "password=abcdef": ((1, 0, 0), "assign:0:15", ""),
+        "password=abcde": ((0, 0, 0), "", ""),
+        "é😀 my_API_KEY' : 'made-up' passwd:made-up": ((2, 0, 0), "assign:6:25,assign:27:41", ""),
+        f"{HEX} secret={ACCESS}": ((1, 1, 1), "hex:0:32,assign:33:60,access:40:60", ""),
+        "db://a:token=made-up@b": ((1, 0, 0), "assign:7:20", ",url_password:7:20"),
+    }
+    documents(spark, list(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, hashlib.sha256(base.encode()).hexdigest(), base + further)
+        for doc_id, (counts, base, further) in enumerate(cases.values())
+    ]
+    assert_same_rows(queries.secret_spans(spark, str(tmp_path)), expected)
