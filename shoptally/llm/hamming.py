Widen the search of nearest_embeddings without starting over

Symptom: nearest_embeddings took 1413 CPU seconds a GB on 51,282 vectors, 1179 of them in Python.
Evidence: The search stage took 25 s of task time; a profile shows about eight radius steps per query, each probing all earlier buckets and reranking all earlier rows again.
Fix: A query keeps the distances it has met and its k best, so a wider radius probes only the added buckets of the multi-index and reranks only the added rows; results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 208 -> 163 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 5715 -> 1639 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 719 -> 174 s, peak JVM execution memory of a task 155 -> 155 MB; with hot keys, at 0.6 GB of input CPU 185 -> 161 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -12,6 +12,7 @@ import numpy as np
 from shoptally.llm.tasks import prefix_sums, ranges
 
 _ENTRIES_AT_ONCE = 1 << 18
+_NOT_MET = -1
 
 
 class MultiIndex:
@@ -31,6 +32,9 @@ class MultiIndex:
         self._starts = prefix_sums(self._sizes, np.int32)
         self._occupied = self._sizes > 0
 
+    def __len__(self) -> int:
+        return self._words.shape[1]
+
     def within(self, codes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
         """Each pair of one of the `codes` and an indexed row that differ in at most `radius` bits."""
         if self._reach is not None and radius > self._reach:
@@ -54,6 +58,49 @@ class MultiIndex:
             pairs.append(found[np.diff(found, prepend=-1) > 0])
         return np.divmod(np.concatenate(pairs), max(row_count, 1))
 
+    def probe(self, code: np.ndarray, radii: range) -> np.ndarray:
+        """The rows in the buckets that these `radii` add to a search for one `code`, once per table that has them.
+
+        Radius `m * t + a` adds the buckets of table `a` that differ from the code in exactly `t` bits.
+        """
+        masks, own, probed = _masks_by_weight(self._bits), code.tolist(), []
+        for radius in radii:
+            flipped, table = divmod(radius, self._substrings)
+            buckets = masks[flipped] ^ (table << self._bits | own[table])
+            probed.append(buckets.compress(self._occupied.take(buckets)))
+        buckets = np.concatenate(probed)
+        return self._rows.take(ranges(self._starts.take(buckets), self._sizes.take(buckets)))
+
+    def distances(self, code: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """In how many bits each of these `rows` differs from `code`."""
+        distances = np.zeros(len(rows), np.uint16)
+        for theirs, ours in zip(_words(code[None]), self._words, strict=True):
+            distances += np.bitwise_count(theirs ^ ours.take(rows))
+        return distances
+
+
+class WideningSearch:
+    """A search around one `code` that probes each bucket once, however often its radius grows.
+
+    A probe also meets rows beyond the radius. Their distances are kept until it has grown that far.
+    """
+
+    def __init__(self, index: MultiIndex, code: np.ndarray):
+        self._index, self._code, self._radius = index, code, -1
+        self._distances = np.full(len(index), _NOT_MET, np.int32)
+
+    def widen(self, radius: int) -> np.ndarray:
+        """The rows within `radius` that no earlier call has returned, in ascending order."""
+        covered, radius = self._radius, min(radius, 8 * self._code.nbytes)
+        if radius <= covered:
+            return np.empty(0, np.int64)
+        is_found = np.zeros(len(self._index), bool)
+        is_found[self._index.probe(self._code, range(covered + 1, radius + 1))] = True
+        new = np.flatnonzero(is_found & (self._distances == _NOT_MET))
+        self._distances[new] = self._index.distances(self._code, new)
+        self._radius = radius
+        return np.flatnonzero((covered < self._distances) & (self._distances <= radius))
+
 
 def _words(codes: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.ascontiguousarray(codes).view(np.uint64).T)
@@ -67,3 +114,10 @@ def _probes(substrings: int, bits: int, radius: int | None) -> tuple[np.ndarray,
     flipped = np.bitwise_count(np.arange(1 << bits)).astype(np.int16)
     flips = np.flatnonzero(flipped * substrings + np.arange(substrings, dtype=np.int16)[:, None] <= radius)
     return flips >> bits, flips
+
+
+@lru_cache(maxsize=2)
+def _masks_by_weight(bits: int) -> list[np.ndarray]:
+    """The masks of so many `bits` that flip none of them, one, two, and so on."""
+    weights = np.bitwise_count(np.arange(1 << bits))
+    return [np.flatnonzero(weights == weight) for weight in range(bits + 1)]

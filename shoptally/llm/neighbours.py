@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptally.llm.hamming import MultiIndex
+from shoptally.llm.hamming import MultiIndex, WideningSearch
 from shoptally.llm.tasks import prepare_workers
 from shoptally.storage import materialize
 
@@ -29,6 +29,8 @@ _LEAST_SLACK = 2.0
 _MOST_TASKS = 200_000
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
+_Best = dict[int, float]
+
 
 @dataclass(frozen=True)
 class CodeBook:
@@ -200,16 +202,23 @@ class _Shard:
         self.vectors = _matrix(rows["embedding"], dimension)
         self._norms = np.linalg.norm(self.vectors, axis=1)
         codes = np.frombuffer(b"".join(rows["code"].to_pylist()), _SUBSTRING)
-        self._tables = MultiIndex(codes.reshape(len(rows), -1))
+        self.tables = MultiIndex(codes.reshape(len(rows), -1))
 
-    def best(self, query_id: int, query: np.ndarray, code: np.ndarray, radius: int, k: int) -> dict[int, float]:
-        """Row and cosine of the `k` nearest other items among the codes within `radius`."""
-        rows = self._tables.within(code[None], radius)[1]
+    def best(self, query_id: int, query: np.ndarray, rows: np.ndarray, so_far: _Best, k: int) -> _Best:
+        """Row and cosine of the `k` nearest other items among new `rows` and the best `so_far`."""
         rows = rows[self.ids[rows] != query_id]
+        if not len(rows):
+            return so_far
         # Summing row by row gives equal vectors equal scores, which a matrix product does not.
-        scores = np.einsum("ij,j->i", self.vectors[rows], query) / (self._norms[rows] * np.linalg.norm(query))
+        products = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
+        scores = products / (self._norms[rows] * np.linalg.norm(query))
+        if len(so_far) == k:
+            may_enter = scores >= min(so_far.values())
+            rows, scores = rows[may_enter], scores[may_enter]
+        if so_far:
+            rows, scores = np.append(rows, list(so_far)), np.append(scores, list(so_far.values()))
         items = {}
-        for at in np.argsort(-scores, kind="stable"):
+        for at in np.lexsort((rows, -scores)):
             items.setdefault(self.ids[rows[at]], (rows[at], scores[at]))
             if len(items) == k:
                 break
@@ -222,12 +231,13 @@ def _search(rows: pa.Table, block: pa.Table, book: CodeBook, k: int, fixed_radiu
     found = []
     for query_id, query, code in zip(block["vec_id"].to_pylist(), queries, book.codes(queries), strict=True):
         radius = len(code) - 1 if fixed_radius is None else fixed_radius
-        best = shard.best(query_id, query, code, radius, k)
+        around = WideningSearch(shard.tables, code)
+        best = shard.best(query_id, query, around.widen(radius), {}, k)
         while fixed_radius is None:
             needed = book.radius(query, shard.vectors[list(best)]) if len(best) == k else book.bits
             if needed <= radius:
                 break
             radius = min(needed, radius + len(code))
-            best = shard.best(query_id, query, code, radius, k)
+            best = shard.best(query_id, query, around.widen(radius), best, k)
         found += [(query_id, shard.ids[row], score) for row, score in best.items()]
     return pa.Table.from_struct_array(pa.array(found, pa.struct(_FOUND)))

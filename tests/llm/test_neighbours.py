@@ -1,11 +1,13 @@
 """Multi-index hashing against brute force."""
 
 import math
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shoptally.llm import neighbours, queries
+from shoptally.llm import hamming, neighbours, queries
 from shoptally.llm.hamming import MultiIndex
 from tests.compare import assert_same_rows, frame, rows_of
 from tests.llm.corpora import with_clashing_columns
@@ -39,6 +41,34 @@ def test_probing_finds_exactly_the_codes_within_the_radius(substring, radius):
     assert np.array_equal(MultiIndex(codes).within(codes[:30], radius), expected)
 
 
+@pytest.mark.parametrize("substring", [np.uint8, np.uint16])
+@pytest.mark.parametrize("radii", [range(-1, 66), (3, 3, 19, 7, 27), (500,)])
+def test_widening_adds_exactly_the_codes_that_come_within_the_radius(substring, radii):
+    dice = np.random.default_rng(3)
+    bits = dice.random((400, 64)) < dice.random((400, 1)) ** 2
+    bits[1], bits[2] = bits[0], ~bits[0]
+    codes, distances = np.packbits(bits, axis=1).view(substring), (bits[0] != bits).sum(axis=1)
+    search, covered = hamming.WideningSearch(MultiIndex(codes), codes[0]), -1
+    for radius in radii:
+        assert np.array_equal(search.widen(radius), np.flatnonzero((covered < distances) & (distances <= radius)))
+        covered = max(covered, radius)
+
+
+def test_a_query_reads_no_bucket_and_reranks_no_row_twice():
+    vectors = np.random.default_rng(4).normal(size=(300, 16))
+    book = neighbours._learn_codes(vectors, bits=128, recall=0.98, seed=0)
+    codes = [code.tobytes() for code in book.codes(vectors)]
+    rows = pa.table({"vec_id": range(300), "embedding": vectors.tolist(), "code": codes})
+    with (
+        patch.object(hamming, "ranges", wraps=hamming.ranges) as read,
+        patch.object(np, "einsum", wraps=np.einsum) as reranked,
+    ):
+        assert len(neighbours._search(rows, rows[:1], book, k=300, fixed_radius=None)) == 299
+    bucket_starts = np.concatenate([call.args[0] for call in read.call_args_list])
+    assert len(bucket_starts) == len(set(bucket_starts))
+    assert sum(len(call.args[1]) for call in reranked.call_args_list) == 299
+
+
 def test_recall_on_the_sample(spark, archives):
     rows = rows_of(queries.table(spark, archives["large"], "embeddings"))
     true = brute_force(rows, [row[0] for row in rows if row[0] % 50 == 0], 5)
@@ -75,6 +105,16 @@ def test_ties_in_a_crowd_of_equal_vectors_go_to_the_smallest_ids(spark):
     assert sorted(row[1:3] for row in rows_of(found)) == [(1, 0), (2, 3), (3, 9), (4, 12)]
 
 
+def test_ties_and_repeated_ids_rank_alike_at_whichever_radius_they_are_met(spark):
+    axes = np.eye(12)
+    tied = [(at, (axes[0] + axes[at]).tolist()) for at in range(1, 12)]
+    repeated = [(20, (-axes[0]).tolist()), (20, (3 * axes[0]).tolist()), (20, (axes[0] - axes[1]).tolist())]
+    odd = [(None, axes[0].tolist()), (1, None), (2, [])]
+    table = frame(spark, [(0, axes[0].tolist()), *tied, *repeated, *odd] * 2, VECTORS)
+    found = neighbours.nearest(neighbours.build_index(table), table.where("vec_id = 0"), 4)
+    assert_same_rows(found, [(0, 1, 20, 1.0), *((0, at + 1, at, math.sqrt(0.5)) for at in (1, 2, 3))])
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     usable = [(0, [1.0, 0.0]), (1, [-1e200, 0.0]), (2, [3e-200, 4e-200]), (2, [3e-200, 4e-200]), (3, [2.0])]
