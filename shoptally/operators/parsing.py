Read a purchase's price and quantity once

Symptom: observed_delivery_totals took 1028 CPU seconds a GB on 1.09 million messages, about half of them in parsing.
Evidence: The amount formula repeated the type check and cast of price and quantity in each of its branches: 16 checks in the plan for two fields.
Fix: parse_activity puts both factors into columns first, for purchases only, and works out the amount from those. running_amount now takes the factors, which running_factors gives; results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 746 -> 714 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 10.75 -> 6.74 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2446 -> 2143 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 64.69 -> 40.53 GB, longest task 45 -> 31 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 794 -> 740 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 10.77 -> 6.77 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -95,10 +95,14 @@ def parse_activity(messages: DataFrame) -> DataFrame:
     Only purchases have an amount other than 0. One whose amount cannot be worked out is a
     `parse_error`.
     """
-    amount = F.when(F.col("activity_type") == "purchase", running_amount()).otherwise(money.units(0))
+    is_purchase = F.col("activity_type") == "purchase"
+    price, quantity = (F.when(is_purchase, factor) for factor in running_factors())
+    amount = F.when(is_purchase, running_amount(F.col("_price"), F.col("_quantity"))).otherwise(money.units(0))
     usable = F.col("readable") & F.col("amount").isNotNull()
     return (
         decode(messages, "user_id", "activity_type", details=PRODUCT_DETAILS)
+        # The amount uses each factor many times, and Spark shares no work between the branches of a CASE.
+        .withColumns({"_price": price, "_quantity": quantity})
         .withColumn("amount", computed_once(amount))
         .withColumns(
             {
@@ -107,7 +111,7 @@ def parse_activity(messages: DataFrame) -> DataFrame:
                 "amount": F.coalesce("amount", money.units(0)),
             }
         )
-        .drop("details")
+        .drop("details", "_price", "_quantity")
     )
 
 
@@ -116,12 +120,17 @@ def parse_purchases(messages: DataFrame) -> DataFrame:
     return parse_activity(messages.where(may_be_of_type("purchase"))).where("activity_type = 'purchase'")
 
 
-def running_amount() -> Column:
-    """The amount in decoded `PRODUCT_DETAILS`: what is absent has a default, what is mistyped gives null."""
+def running_factors() -> tuple[Column, Column]:
+    """Price and quantity in decoded `PRODUCT_DETAILS`: what is absent has a default, what is mistyped is null."""
     details = F.col("details")
     price = F.when(details.price.isNull(), 0).otherwise(as_number(details.price))
     quantity = F.when(details.quantity.isNull(), 1).otherwise(as_number(details.quantity))
-    well_typed = (details.isNotNull() | ~F.col("has_details")) & price.isNotNull() & quantity.isNotNull()
+    return price, quantity
+
+
+def running_amount(price: Column, quantity: Column) -> Column:
+    """The product of the `running_factors`; null if one of them is, or if the details are no object."""
+    well_typed = (F.isnotnull("details") | ~F.col("has_details")) & price.isNotNull() & quantity.isNotNull()
     return F.when(well_typed, money.amount_with_defaults(price, quantity))
 
 

@@ -132,7 +132,7 @@ def reconcile_dialects(activity: DataFrame) -> DataFrame:
         .where("activity_type = 'purchase'")
         .select(
             parsing.or_unknown("user_id").alias("user_id"),
-            parsing.running_amount().alias("running"),
+            parsing.running_amount(*parsing.running_factors()).alias("running"),
             parsing.declared_amount().alias("windowed"),
         )
         .groupBy("user_id")

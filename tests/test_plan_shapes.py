@@ -25,6 +25,10 @@ def test_a_message_is_parsed_once_and_without_python(plan_of, job):
     assert plan.count("from_json") == 1 and "Python" not in plan
 
 
+def test_the_types_of_price_and_quantity_are_checked_once_each(plan_of):
+    assert plan_of(topic_tables.parse_user_activity).count("schemaOfVariant") == 2
+
+
 def test_an_event_time_is_parsed_once(plan_of):
     assert plan_of(sessions.session_summary).count("RLIKE") == 1
 

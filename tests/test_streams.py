@@ -151,6 +151,16 @@ def test_every_batch_records_what_the_sink_stored_also_when_it_is_retried(spark,
     assert_same_rows(figures.read().groupBy("batch_id").sum("results_delivered"), rows_of(stored))
 
 
+def test_null_repeated_and_mistyped_activity_is_read_but_only_purchases_are_delivered(spark, tmp_path):
+    # These messages are made up for the test, and some are broken on purpose.
+    usable, mistyped = [{}, {"price": 2.5}, {"quantity": 0.5}], [None, 7, {"price": None}, {"quantity": "2"}]
+    purchases = [json.dumps({"activity_type": "purchase", "details": details}) for details in usable + mistyped]
+    texts = 2 * [*purchases, '{"activity_type": "purchase", "user_id": null}', '{"details": {"price": "9"}}', None, ""]
+    data_dir = write_archive(tmp_path, activity_topic=topic(*enumerate(texts)))
+    size = sum(len(text or "") for text in texts)
+    assert_same_rows(running_job.observed_delivery_totals(spark, data_dir), [(ACTIVITY_TOPIC, 22, size, 4, 8)])
+
+
 def test_only_the_totals_that_a_batch_changes_are_emitted(spark, tmp_path, folder):
     bought = [(0, "ann"), (1, "bob"), (100, "ann"), (9000, "ann")]
     messages = topic(*((second, activity("purchase", user_id=user)) for second, user in bought))
