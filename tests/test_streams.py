@@ -4,6 +4,7 @@ import json
 import time
 from collections import Counter
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -80,6 +81,34 @@ def test_result_messages_have_exactly_their_fields(spark, archives):
         assert isinstance(body.get("count", 0), int)
 
 
+@pytest.mark.parametrize(
+    ("job", "unneeded"),
+    [
+        (running_job.running_metrics_results_job, {"topic", "readable", "size", "place_in_batch"}),
+        (running_job.observed_delivery_totals, {"topic", "user_id", "ts_text", "amount"}),
+    ],
+)
+def test_the_running_job_caches_only_what_its_outputs_need(spark, archives, job, unneeded):
+    frames = type(spark.range(0))
+    with patch.object(frames, "persist", autospec=True, side_effect=frames.persist) as persist:
+        job(spark, archives["odd"])
+    columns = {name for call in persist.call_args_list for name in call.args[0].columns}
+    assert "metric_key" in columns and not columns & unneeded
+
+
+def test_log_results_and_figures_of_one_run_hold_on_odd_rows_and_hot_keys(spark, archives, folder, finely_cut):
+    log, results = AppendTable(folder / "log", running_job.LOG_SCHEMA), folder_topic(folder / "results")
+    figures = AppendTable(folder / "figures", running_job.FIGURES_SCHEMA)
+    with replay_topics(spark, archives["odd"], *INPUT_TOPICS) as source:
+        running_job.run_running_job(source, folder, log, results, figures)
+
+    assert_matches_sql(log.read(), expected_sql(running_job.running_metrics_console_job), archives["odd"])
+    values = read_results(results.read()).select(*METRIC_KEY, "metric_value")
+    assert_matches_sql(values, with_shared_tables(RUNNING_VALUES_SQL), archives["odd"])
+    sums = figures.read().groupBy("topic").agg(*(F.sum(name).alias(name) for name in running_job.FIGURES))
+    assert_matches_sql(sums, expected_sql(running_job.observed_delivery_totals), archives["odd"])
+
+
 def test_the_running_job_counts_nothing_twice_after_a_failure(spark, archives, folder):
     results = folder_topic(folder / "results")
     flaky = FailsOnce(results.append)
