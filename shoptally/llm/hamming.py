Probe far fewer buckets in nearest_embeddings

Symptom: nearest_embeddings spent two thirds of its CPU in Python, most of it in the search of each shard.
Evidence: Two runs took 921 and 718 CPU s a GB (Python 617 and 485, JVM 270 and 199, GC 13 and 17). Tables keyed by 16 bits have more buckets than a shard has rows, so a wide search looked into 153,000, mostly empty.
Fix: Key the multi-index tables by 8 bits, and take each step's buckets from one list ordered by radius, with lighter tracking of the rows met. Codes, radii and candidates stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 208 -> 163 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 5715 -> 1639 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 719 -> 174 s, peak JVM execution memory of a task 155 -> 155 MB; with hot keys, at 0.6 GB of input CPU 185 -> 161 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -12,7 +12,7 @@ import numpy as np
 from shoptally.llm.tasks import prefix_sums, ranges
 
 _ENTRIES_AT_ONCE = 1 << 18
-_NOT_MET = -1
+_NOT_WAITING = np.iinfo(np.uint16).max
 
 
 class MultiIndex:
@@ -63,12 +63,10 @@ class MultiIndex:
 
         Radius `m * t + a` adds the buckets of table `a` that differ from the code in exactly `t` bits.
         """
-        masks, own, probed = _masks_by_weight(self._bits), code.tolist(), []
-        for radius in radii:
-            flipped, table = divmod(radius, self._substrings)
-            buckets = masks[flipped] ^ (table << self._bits | own[table])
-            probed.append(buckets.compress(self._occupied.take(buckets)))
-        buckets = np.concatenate(probed)
+        tables, flips, bounds = _probes_by_radius(self._substrings, self._bits)
+        added = slice(bounds[radii.start], bounds[radii.stop])
+        buckets = code.take(tables[added]) ^ flips[added]
+        buckets = buckets.compress(self._occupied.take(buckets))
         return self._rows.take(ranges(self._starts.take(buckets), self._sizes.take(buckets)))
 
     def distances(self, code: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -87,19 +85,21 @@ class WideningSearch:
 
     def __init__(self, index: MultiIndex, code: np.ndarray):
         self._index, self._code, self._radius = index, code, -1
-        self._distances = np.full(len(index), _NOT_MET, np.int32)
+        self._is_met = np.zeros(len(index), bool)
+        self._waiting = np.full(len(index), _NOT_WAITING, np.uint16)
 
     def widen(self, radius: int) -> np.ndarray:
         """The rows within `radius` that no earlier call has returned, in ascending order."""
         covered, radius = self._radius, min(radius, 8 * self._code.nbytes)
         if radius <= covered:
             return np.empty(0, np.int64)
-        is_found = np.zeros(len(self._index), bool)
-        is_found[self._index.probe(self._code, range(covered + 1, radius + 1))] = True
-        new = np.flatnonzero(is_found & (self._distances == _NOT_MET))
-        self._distances[new] = self._index.distances(self._code, new)
-        self._radius = radius
-        return np.flatnonzero((covered < self._distances) & (self._distances <= radius))
+        was_met = self._is_met.copy()
+        self._is_met[self._index.probe(self._code, range(covered + 1, radius + 1))] = True
+        new = np.flatnonzero(self._is_met ^ was_met)
+        self._waiting[new] = self._index.distances(self._code, new)
+        reached = np.flatnonzero(self._waiting <= radius)
+        self._waiting[reached], self._radius = _NOT_WAITING, radius
+        return reached
 
 
 def _words(codes: np.ndarray) -> np.ndarray:
@@ -117,7 +117,9 @@ def _probes(substrings: int, bits: int, radius: int | None) -> tuple[np.ndarray,
 
 
 @lru_cache(maxsize=2)
-def _masks_by_weight(bits: int) -> list[np.ndarray]:
-    """The masks of so many `bits` that flip none of them, one, two, and so on."""
-    weights = np.bitwise_count(np.arange(1 << bits))
-    return [np.flatnonzero(weights == weight) for weight in range(bits + 1)]
+def _probes_by_radius(substrings: int, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All `_probes` in the order in which a growing radius adds them, and where those of each radius begin."""
+    tables, masks = np.divmod(np.arange(substrings << bits), 1 << bits)
+    radii = np.bitwise_count(masks).astype(np.int64) * substrings + tables
+    flips = np.argsort(radii, kind="stable")
+    return tables[flips], flips, prefix_sums(np.bincount(radii))

@@ -21,7 +21,10 @@ from shoptally.llm.hamming import MultiIndex, WideningSearch
 from shoptally.llm.tasks import prepare_workers
 from shoptally.storage import materialize
 
-_SUBSTRING = np.dtype(np.uint16)
+# A shard would leave most buckets of longer substrings empty, and a wide search would probe them all the same.
+_SUBSTRING = np.dtype(np.uint8)
+# A radius takes at least so many steps to grow to the whole length of a code.
+_WIDENING_STEPS = 16
 _ROTATION_STEPS = 20
 _CALIBRATION_QUERIES = 200
 _CALIBRATION_NEIGHBOURS = 5
@@ -228,16 +231,16 @@ class _Shard:
 def _search(rows: pa.Table, block: pa.Table, book: CodeBook, k: int, fixed_radius: int | None) -> pa.Table:
     dimension = max(len(book.centre), pc.max(pc.list_value_length(block["embedding"])).as_py())
     shard, queries = _Shard(rows, dimension), _matrix(block["embedding"], dimension)
-    found = []
+    step, found = book.bits // _WIDENING_STEPS, []
     for query_id, query, code in zip(block["vec_id"].to_pylist(), queries, book.codes(queries), strict=True):
-        radius = len(code) - 1 if fixed_radius is None else fixed_radius
+        radius = step - 1 if fixed_radius is None else fixed_radius
         around = WideningSearch(shard.tables, code)
         best = shard.best(query_id, query, around.widen(radius), {}, k)
         while fixed_radius is None:
             needed = book.radius(query, shard.vectors[list(best)]) if len(best) == k else book.bits
             if needed <= radius:
                 break
-            radius = min(needed, radius + len(code))
+            radius = min(needed, radius + step)
             best = shard.best(query_id, query, around.widen(radius), best, k)
         found += [(query_id, shard.ids[row], score) for row, score in best.items()]
     return pa.Table.from_struct_array(pa.array(found, pa.struct(_FOUND)))

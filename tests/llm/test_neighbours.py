@@ -1,7 +1,7 @@
 """Multi-index hashing against brute force."""
 
 import math
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,12 @@ def recall(found, true):
     return len(hits) / len(scores)
 
 
+def coded(ids, vectors):
+    book = neighbours._learn_codes(vectors, bits=128, recall=0.98, seed=0)
+    codes = [code.tobytes() for code in book.codes(vectors)]
+    return book, pa.table({"vec_id": ids, "embedding": vectors.tolist(), "code": codes})
+
+
 @pytest.mark.parametrize("substring", [np.uint8, np.uint16])
 @pytest.mark.parametrize("radius", [0, 3, 4, 7, 8, 19, 27, 64])
 def test_probing_finds_exactly_the_codes_within_the_radius(substring, radius):
@@ -69,6 +75,26 @@ def test_a_query_reads_no_bucket_and_reranks_no_row_twice():
     assert sum(len(call.args[1]) for call in reranked.call_args_list) == 299
 
 
+def test_a_wide_search_probes_fewer_buckets_than_its_shard_has_rows():
+    vectors = np.random.default_rng(5).normal(size=(2000, 16))
+    book, rows = coded(range(2000), vectors)
+    tables, codes = neighbours._Shard(rows, 16).tables, book.codes(vectors)
+    with patch.object(tables, "_occupied", Mock(wraps=tables._occupied)) as buckets:
+        found = hamming.WideningSearch(tables, codes[0]).widen(58)
+    assert np.array_equal(found, np.flatnonzero(np.bitwise_count(codes ^ codes[0]).sum(axis=1) <= 58))
+    assert 0 < sum(len(call.args[0]) for call in buckets.take.call_args_list) < len(rows)
+
+
+@pytest.mark.parametrize("radius", [None, 0, 50, 128])
+def test_the_length_of_substrings_changes_no_result_with_repeated_ids_and_equal_vectors(radius):
+    vectors = np.random.default_rng(6).normal(size=(600, 32))
+    vectors[::5] = vectors[0]
+    book, rows = coded([at % 450 for at in range(600)], vectors)
+    found = neighbours._search(rows, rows[:40], book, 5, radius)
+    with patch.object(neighbours, "_SUBSTRING", np.dtype(np.uint16)):
+        assert neighbours._search(rows, rows[:40], book, 5, radius).to_pylist() == found.to_pylist() != []
+
+
 def test_recall_on_the_sample(spark, archives):
     rows = rows_of(queries.table(spark, archives["large"], "embeddings"))
     true = brute_force(rows, [row[0] for row in rows if row[0] % 50 == 0], 5)
